@@ -1,6 +1,6 @@
 """Counts, shares and rankings that many jobs have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,15 @@ def count_by_source(keys: Sequence[str], **sources: DataFrame) -> DataFrame:
     return tagged.groupBy(*keys).agg(*counts)
 
 
+def at_each_level(rows: DataFrame, levels: Mapping[str | int, str], *carried: str) -> DataFrame:
+    """Repeat each row per ``level`` of a hierarchy, with the ``code`` from that level's column."""
+    codes = (
+        F.struct(F.lit(level).alias("level"), F.col(column).alias("code"))
+        for level, column in levels.items()
+    )
+    return rows.select(*carried, F.inline(F.array(*codes)))
+
+
 def with_skill_count(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Add ``n_skills`` to each posting."""
     counted = postings.join(count_rows(skills, *POSTING_KEY, name="n_skills"), POSTING_KEY, "left")

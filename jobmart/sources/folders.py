@@ -25,9 +25,11 @@ from jobmart.execution import spread
 from jobmart.schema import DELIVERY_SCHEMAS, struct_of
 from jobmart.sources.scratch import materialise
 from jobmart.sources.storage import Location
+from jobmart.sources.streams import file_stream, stream_parquet
 
 CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = struct_of(
     "file_name",
     ("size_bytes", T.LongType()),
@@ -55,6 +57,11 @@ class PackedFolder:
         in_folder = rows.where(F.col("folder") == self.name)
         return in_folder.withColumn("path", no_path).select(_LISTING.names)
 
+    def arrivals(self) -> DataFrame:
+        """A stream of the ``file_name`` and ``modified_at`` of each file that is added."""
+        rows = stream_parquet(self.spark, self.table, DELIVERY_SCHEMAS["drop_files"])
+        return rows.where(F.col("folder") == self.name).select("file_name", "modified_at")
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -88,6 +95,17 @@ class Directory:
             return loose
         return self.packed.files().join(loose, "file_name", "left_anti").unionByName(loose)
 
+    def arrivals(self) -> DataFrame:
+        """A stream of the ``file_name`` and ``modified_at`` of each file that is added.
+
+        Files must be moved into the directory whole. An empty file does not count as arrived.
+        """
+        files = file_stream(self.spark, _BINARY_FILE).format("binaryFile").load(self.path)
+        return files.select(
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        )
+
 
 Folder = Directory | PackedFolder
 
