@@ -11,7 +11,7 @@ WITH counts AS (
             FROM dim_snapshot s
             WHERE s.region_code = c.region_code AND s.year * 12 + s.month = c.month_no - 1
         ) THEN coalesce((
-            SELECT e.n_postings FROM counts e
+            SELECT sum(e.n_postings)::BIGINT FROM counts e
             WHERE e.region_code = c.region_code AND e.month_no = c.month_no - 1
                 AND e.idesco_level_4 IS NOT DISTINCT FROM c.idesco_level_4
         ), 0) END AS n_month_before,
@@ -19,7 +19,7 @@ WITH counts AS (
             FROM dim_snapshot s
             WHERE s.region_code = c.region_code AND s.year * 12 + s.month = c.month_no - 12
         ) THEN coalesce((
-            SELECT e.n_postings FROM counts e
+            SELECT sum(e.n_postings)::BIGINT FROM counts e
             WHERE e.region_code = c.region_code AND e.month_no = c.month_no - 12
                 AND e.idesco_level_4 IS NOT DISTINCT FROM c.idesco_level_4
         ), 0) END AS n_year_before

@@ -11,6 +11,7 @@ from jobmart.operators.dimensions import ENTRY_KEY, entries_per_snapshot
 from jobmart.operators.facts import (
     CAPTURE_ORDER,
     first_companies,
+    is_skill_fact,
     latest_captures,
     posting_facts,
     skill_facts,
@@ -22,6 +23,7 @@ from jobmart.schema import (
     POSTING_DIMENSIONS,
     POSTING_KEY,
     SECTOR,
+    SKILL,
     SKILL_DICTIONARY,
     Dimension,
 )
@@ -70,7 +72,8 @@ def build_posting_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery would pass a load, with the counts that decide it. Repeats are fine."""
-    skills = skill_facts(read_table(spark, data_dir, "drop_skills"))
+    if_fact = (F.when(is_skill_fact(), F.col(name)).alias(name) for name in ("general_id", SKILL))
+    skills = read_table(spark, data_dir, "drop_skills").select("snapshot_id", *if_fact).distinct()
     counts = audit(read_table(spark, data_dir, "drop_postings"), skills)
     clean = F.expr("n_records > 0 AND n_null_ids = 0 AND n_orphan_skills = 0")
     return counts.select(

@@ -6,7 +6,7 @@ first and an id with millions of captures never gathers in one place.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.dates import assembled_date, capture_rank
@@ -63,11 +63,11 @@ def posting_facts(records: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def skill_mentions(records: DataFrame) -> DataFrame:
-    """The key columns of the skill records that name both a posting and a skill."""
-    return records.where(F.col("general_id").isNotNull() & non_empty(SKILL)).select(SKILL_FACT_KEY)
+def is_skill_fact() -> Column:
+    """Whether a skill record names both a posting and a skill."""
+    return F.col("general_id").isNotNull() & non_empty(SKILL)
 
 
 def skill_facts(records: DataFrame) -> DataFrame:
     """The rows of ``fact_skills``."""
-    return skill_mentions(records).distinct()
+    return records.where(is_skill_fact()).select(SKILL_FACT_KEY).distinct()

@@ -4,25 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.execution import union_all
-from jobmart.schema import POSTING_KEY
+from jobmart.schema import POSTING_KEY, SKILL
 
 
 def audit(postings: DataFrame, skill_facts: DataFrame) -> DataFrame:
     """Per snapshot of either input, the counts that decide whether it may be published.
 
     ``n_records`` posting rows split into ``n_null_ids``, ``n_postings`` and ``n_repeats``.
-    ``n_orphan_skills`` of the ``n_skills`` facts have no posting in their snapshot.
+    ``n_orphan_skills`` of the ``n_skills`` facts have no posting in their snapshot. A fact whose
+    skill is null counts for nothing, but still has its snapshot listed.
+
     Stacking the inputs finds all of these in one shuffle, where an anti-join would need more.
     """
-    one, zero = F.lit(1), F.lit(0)
-    tallies = union_all(
-        [
-            postings.select(*POSTING_KEY, one.alias("records"), zero.alias("skills")),
-            skill_facts.select(*POSTING_KEY, zero.alias("records"), one.alias("skills")),
-        ]
-    )
-    per_id = tallies.groupBy(POSTING_KEY).agg(
-        F.sum("records").alias("records"), F.sum("skills").alias("skills")
+    posting_rows = postings.select(*POSTING_KEY, F.lit(True).alias("is_record"))
+    per_id = (
+        union_all([posting_rows, skill_facts])
+        .groupBy(POSTING_KEY)
+        .agg(F.count("is_record").alias("records"), F.count(SKILL).alias("skills"))
     )
     records, skills, no_id = F.col("records"), F.col("skills"), F.col("general_id").isNull()
     is_posting = ~no_id & (records > 0)

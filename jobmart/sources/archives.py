@@ -28,6 +28,7 @@ _LONGEST_STEM = 200
 # What damaged, encrypted or unsupported zips raise. Errors of the storage itself are not among
 # them: those fail the task, so that Spark retries it instead of condemning a good archive.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
+_BZIP2_DAMAGE = "Invalid data stream"
 
 _UNPACKED = struct_of(
     "file_name",
@@ -80,8 +81,10 @@ def single_entry(stream: BinaryIO) -> Iterator[BinaryIO]:
                 raise WrongEntryCount(len(entries))
             with archive.open(entries[0]) as entry:
                 yield entry
-    except _DAMAGE as damage:
-        raise UnsoundArchive(f"is not a readable zip ({damage})") from damage
+    except (*_DAMAGE, OSError) as error:
+        if not isinstance(error, _DAMAGE) and str(error) != _BZIP2_DAMAGE:
+            raise
+        raise UnsoundArchive(f"is not a readable zip ({error})") from error
 
 
 def _csv_name(archive_name: str) -> str:

@@ -81,7 +81,7 @@ class Warehouse(StarSchema):
         imports = [load for load in published if CommitLog.label_of(load) == _IMPORT_LABEL]
         loads = published[len(imports) :]
         columns = WAREHOUSE_SCHEMAS[name].names
-        inherited = self._base.table(name) if self._base else self._read(name, imports)
+        inherited = self._base.table(name) if self._base else self._imported(name, imports)
         if not loads:
             return inherited.select(columns)
 
@@ -123,6 +123,11 @@ class Warehouse(StarSchema):
         run_together(self.spark, (partial(load.write, name, rows) for name, rows in typed.items()))
         load.publish()
 
+    def _imported(self, name: str, imports: list[str]) -> DataFrame:
+        rows = self._read(name, imports)
+        # Imported ids are not validated, and Spark reads an empty partition value back as null.
+        return rows.fillna("", ["snapshot_id"]) if name in FACT_TABLES else rows
+
     def _catalogue(self, loads: list[str]) -> DataFrame:
         """The latest row that ``loads`` wrote for each snapshot, with its ``load_id``."""
         rows = self._read("dim_snapshot", loads)

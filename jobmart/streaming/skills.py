@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.execution import union_all
-from jobmart.operators.facts import skill_mentions
+from jobmart.operators.facts import is_skill_fact
 from jobmart.schema import POSTING_KEY, SKILL, SKILL_FACT_KEY, struct_of
 from jobmart.sources.scratch import output_folder
 from jobmart.sources.streams import stream_table
@@ -23,7 +23,8 @@ class SkillFacts(StreamJob):
 
     def __init__(self, skills: DataFrame, postings: DataFrame, folder: str):
         posting_keys = postings.where("general_id IS NOT NULL").select(POSTING_KEY)
-        arrivals = first_sightings(union_all([skill_mentions(skills), posting_keys]))
+        skill_keys = skills.where(is_skill_fact()).select(SKILL_FACT_KEY)
+        arrivals = first_sightings(union_all([skill_keys, posting_keys]))
         kind = F.when(F.col(SKILL).isNull(), "posting").otherwise("skill")
         super().__init__(arrivals.withColumn("kind", kind), folder)
 

@@ -15,6 +15,14 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, table)).to_pylist()
 
 
+def skill_sets(data_dir: str) -> dict[tuple[str, str], set[str]]:
+    """The stored skills of each posting that has any."""
+    sets = {}
+    for snapshot_id, advert, skill in map(dict.values, stored_rows(data_dir, "fact_skills")):
+        sets.setdefault((snapshot_id, advert), set()).add(skill)
+    return sets
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, in this process, over the tables of a folder."""
     with duckdb.connect() as connection:

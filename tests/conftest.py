@@ -33,3 +33,17 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Every table, without a row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(setting: str, value: str) -> None:
+        before.setdefault(setting, spark.conf.get(setting))
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting, value in before.items():
+        spark.conf.set(setting, value)
