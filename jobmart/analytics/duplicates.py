@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobmart.functions.snapshots import month_number
 from jobmart.functions.values import employer, non_empty
 from jobmart.operators.counting import count_rows
 from jobmart.operators.graphs import connected_components, replace_by_root
@@ -24,14 +25,38 @@ def repost_clusters(
     same town and occupation at most ``max_gap_days`` apart. Chains of links may be of any length.
     """
     postings = open_tables(spark, data_dir).postings(selection)
-    components = connected_components(_repost_links(postings, max_gap_days))
-    unlinked = postings.select(*POSTING_KEY, F.col("general_id").alias("cluster_id"))
-    clustered = materialise(replace_by_root(unlinked, "cluster_id", components))
+    clustered = _with_cluster(postings, max_gap_days)
+    clustered = materialise(clustered.select(*POSTING_KEY, "cluster_id"))
     sizes = count_rows(clustered, "cluster_id", name="cluster_size").where("cluster_size > 1")
     sized = clustered.join(materialise(sizes), "cluster_id", "left").fillna({"cluster_size": 1})
     return sized.select(*POSTING_KEY, "cluster_id", "cluster_size")
 
 
+def vacancies_per_snapshot(
+    spark: SparkSession, data_dir: str, *, max_gap_days: int = 7
+) -> DataFrame:
+    """Demand net of reposting: each catalogued snapshot's postings, and the vacancies behind them.
+
+    Vacancies are those of :func:`repost_clusters`. Each is new in exactly one snapshot, its first
+    by month and then by id, so ``n_new_vacancies`` can be added up without counting any twice.
+    """
+    tables = open_tables(spark, data_dir)
+    months = tables.calendar().select("snapshot_id", month_number().alias("month_no"))
+    clustered = _with_cluster(tables.postings(), max_gap_days).join(months, "snapshot_id")
+    # A vacancy now has at most one row per snapshot, however many postings it has.
+    sightings = count_rows(clustered, "cluster_id", "month_no", "snapshot_id")
+    turn = F.row_number().over(Window.partitionBy("cluster_id").orderBy("month_no", "snapshot_id"))
+    return (
+        sightings.withColumn("is_first", turn == 1)
+        .groupBy("snapshot_id")
+        .agg(
+            F.sum("n_postings").alias("n_postings"),
+            F.count("*").alias("n_vacancies"),
+            F.count_if("is_first").alias("n_new_vacancies"),
+        )
+    )
+
+
 def approx_similar_postings(
     spark: SparkSession,
     data_dir: str,
@@ -44,6 +69,12 @@ def approx_similar_postings(
     return similar_postings(open_tables(spark, data_dir).skills(selection), min_jaccard, min_skills)
 
 
+def _with_cluster(postings: DataFrame, max_gap_days: int) -> DataFrame:
+    components = connected_components(_repost_links(postings, max_gap_days))
+    unlinked = postings.withColumn("cluster_id", F.col("general_id"))
+    return replace_by_root(unlinked, "cluster_id", components)
+
+
 def _repost_links(postings: DataFrame, max_gap_days: int) -> DataFrame:
     """Link each advert to the least advert of its burst of reposts.
 

@@ -106,17 +106,16 @@ def _likely_slips(keys: DataFrame) -> DataFrame:
     """
     places = F.explode(F.sequence(F.lit(1), F.length("key") + 1)).alias("place")
     standing = F.struct("n_postings", F.length("key").alias("length"), "key").alias("own")
-    patterns = (
-        spread(keys, "key")
+    patterns = materialise(
+        spread(keys)
         .select("key", standing, places)
         .select("own", F.explode(typo_patterns("key", "place")).alias("pattern"))
         .where("pattern IS NOT NULL")
     )
-    contested = (
-        patterns.groupBy("pattern")
-        .agg(F.max("own").alias("best"), F.min("own").alias("worst"))
-        .where("best != worst")
-    )
-    nearest = patterns.join(contested, "pattern").groupBy("own").agg(F.max("best").alias("best"))
+    # Nearly all patterns are unique, and finding that out shuffles nothing but their hashes.
+    shared = materialise(count_rows(patterns, "pattern", name="n_keys").where("n_keys > 1"))
+    contested = patterns.join(shared, "pattern", "left_semi")
+    winners = contested.groupBy("pattern").agg(F.max("own").alias("best"))
+    nearest = contested.join(winners, "pattern").groupBy("own").agg(F.max("best").alias("best"))
     slips = nearest.where("best != own AND best.n_postings >= 2 * own.n_postings - 1")
     return slips.select("own.key", F.col("best.key").alias("intended"))

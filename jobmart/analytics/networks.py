@@ -11,6 +11,7 @@ from jobmart.operators.communities import find_communities
 from jobmart.operators.counting import count_rows, top_per_group
 from jobmart.operators.graphs import distances, page_rank, replace_by_root
 from jobmart.operators.similarity import profile_products
+from jobmart.operators.vocabulary import Vocabulary
 from jobmart.schema import OCCUPATION, POSTING_KEY, SKILL
 from jobmart.sources.scratch import materialise
 from jobmart.sources.star import EVERYTHING, Selection
@@ -26,12 +27,13 @@ def skill_cooccurrence(
     """
     skills = open_tables(spark, data_dir).skills(selection)
     n_postings = skills.select(POSTING_KEY).distinct().agg(F.count("*")).scalar()
-    demand = count_rows(skills, SKILL)
+    vocabulary = Vocabulary(skills)
     pairs = (
-        pair_counts(skills)
+        pair_counts(vocabulary.encode(skills, min_postings))
         .where(F.col("n_both") >= min_postings)
-        .join(demand.toDF("skill_a", "n_a"), "skill_a")
-        .join(demand.toDF("skill_b", "n_b"), "skill_b")
+        .toDF("code_a", "code_b", "n_both")
+        .join(vocabulary.entries.toDF("skill_a", "n_a", "code_a"), "code_a")
+        .join(vocabulary.entries.toDF("skill_b", "n_b", "code_b"), "code_b")
     )
     both, a, b = F.col("n_both"), F.col("n_a"), F.col("n_b")
     return pairs.select(
@@ -64,8 +66,10 @@ def skill_centrality(
 ) -> DataFrame:
     """Each skill's PageRank, where a link weighs as much as the postings that have both skills."""
     skills = open_tables(spark, data_dir).skills(selection)
-    ranks = page_rank(skills.select(SKILL).distinct(), pair_counts(skills), damping)
-    return ranks.withColumnRenamed("node", SKILL)
+    vocabulary = Vocabulary(skills)
+    links = pair_counts(vocabulary.encode(skills))
+    ranks = page_rank(vocabulary.entries.select("code"), links, damping)
+    return vocabulary.decode(ranks, "node").withColumnRenamed("node", SKILL)
 
 
 def skill_communities(
@@ -73,8 +77,10 @@ def skill_communities(
 ) -> DataFrame:
     """Families of skills that are asked for together, each named after its least skill key."""
     skills = open_tables(spark, data_dir).skills(selection)
-    alone = skills.select(SKILL, F.col(SKILL).alias("label")).distinct()
-    labelled = materialise(replace_by_root(alone, "label", find_communities(pair_counts(skills))))
+    vocabulary = Vocabulary(skills)
+    found = materialise(find_communities(pair_counts(vocabulary.encode(skills))))
+    alone = vocabulary.entries.selectExpr(SKILL, "code AS label")
+    labelled = replace_by_root(alone, "label", found)
     families = labelled.groupBy("label").agg(
         F.min(SKILL).alias("community"), F.count("*").alias("community_size")
     )

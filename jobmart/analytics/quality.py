@@ -18,7 +18,9 @@ def dimension_reference_audit(
     """Per snapshot and dimension, the fact rows whose code is null, stored, or dangling."""
     tables = open_tables(spark, data_dir)
     skill_codes = tables.skills(selection).select(
-        "snapshot_id", F.lit(SKILL_DICTIONARY.table).alias("dim_table"), F.col(SKILL).alias("dim_key")
+        "snapshot_id",
+        F.lit(SKILL_DICTIONARY.table).alias("dim_table"),
+        F.col(SKILL).alias("dim_key"),
     )
     codes = codes_by_dimension(tables.postings(selection), "snapshot_id").unionByName(skill_codes)
     stored = tables.dimension_entries(DIMENSIONS).select(*ENTRY_KEY, F.lit(True).alias("stored"))

@@ -63,7 +63,7 @@ def green_share_by_macro_sector(
 def skills_per_occupation(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Per level-4 occupation: its postings, the skills they ask for, and how many different ones."""
+    """Per level-4 occupation: its postings, their skill rows, and how many different skills."""
     tables = open_tables(spark, data_dir)
     postings = tables.look_up(tables.postings(selection), OCCUPATION, "idesco_level_4")
     skills = _skills_by_occupation(tables, selection)
@@ -166,7 +166,8 @@ def emerging_skills(spark: SparkSession, data_dir: str, *, recent_months: int =
             for period in ("recent", "earlier")
         }
     )
-    return shares.withColumn("growth", F.try_divide("recent_share", "earlier_share")).drop("postings")
+    growth = F.try_divide("recent_share", "earlier_share")
+    return shares.withColumn("growth", growth).drop("postings")
 
 
 def approx_skill_reach(

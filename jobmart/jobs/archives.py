@@ -27,13 +27,13 @@ def read_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_companies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the sound company archives. A missing name is null, a quoted empty one not."""
+    """Every record of the sound company archives, telling missing names from empty ones."""
     return _archives(spark, data_dir, COMPANIES_FILE).numbered_records(COMPANIES_FILE)
 
 
 def read_skills_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the sound skills archives, as 33 text columns found by name in any case."""
-    return _archives(spark, data_dir, SKILLS_FILE).records(SKILLS_FILE)
+    return _archives(spark, data_dir, SKILLS_FILE).records(SKILLS_FILE).drop("row_id")
 
 
 def _archives(spark: SparkSession, data_dir: str, kind: ArchiveKind) -> CsvArchives:

@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.execution import union_all
 from jobmart.functions.values import zero_if_null
 from jobmart.jobs.workspace import catalogue_copy, own_warehouse, supplier_folder, warehouse_copy
 from jobmart.operators.counting import count_by_source, with_skill_count
@@ -88,7 +87,8 @@ def ingest_directory(
 ) -> DataFrame:
     """Load all deliveries of a folder that the catalogue lacks, and say what became of each."""
     warehouse = catalogue_copy(spark, data_dir, warehouse_dir)
-    report = load_folder(warehouse, folder or supplier_folder(spark, data_dir), snapshots, overwrite)
+    source = folder or supplier_folder(spark, data_dir)
+    report = load_folder(warehouse, source, snapshots, overwrite)
     return report.select("snapshot_id", "status", "n_postings", "n_skills")
 
 
@@ -199,7 +199,7 @@ def upsert_posting_dimensions(
     records = read_table(spark, data_dir, "drop_postings").where("general_id IS NOT NULL")
     kept = latest_captures(records, [dimension.key for dimension in POSTING_DIMENSIONS])
     load = warehouse.begin_load()
-    added = insert_posting_dimensions(warehouse, load, kept, records)
+    added = insert_posting_dimensions(load, kept, records, warehouse.dimension_entries())
     load.publish()
     merged = warehouse.dimension_entries()
     return merged.join(added.drop("attributes"), ["dim_table", "dim_key"], "left")
@@ -214,7 +214,8 @@ def upsert_skill_dimension(
     """
     warehouse = warehouse_copy(spark, data_dir, warehouse_dir)
     load = warehouse.begin_load()
-    added = insert_skills(warehouse, load, read_table(spark, data_dir, "drop_skills"))
+    records = read_table(spark, data_dir, "drop_skills")
+    added = insert_skills(load, records, warehouse.table(SKILL_DICTIONARY.table))
     load.publish()
     merged = warehouse.table(SKILL_DICTIONARY.table)
     return merged.join(added.select(SKILL, "added_by"), SKILL, "left")

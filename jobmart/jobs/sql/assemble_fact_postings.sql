@@ -27,7 +27,8 @@ SELECT snapshot_id, general_id, split_part(snapshot_id, '_', 1) AS region_code,
     CASE WHEN y >= 1 THEN try(make_date(y, m, d)) END AS grab_date,
     CASE WHEN ey >= 1 THEN try(make_date(ey, em, ed)) END AS expire_date,
     idcity, idcontract, ideducational_level, idsector, idexperience, idworking_hours, idsalary,
-    CASE WHEN regexp_full_match(salaryvalue, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    CASE WHEN regexp_full_match(salaryvalue,
+        ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
         THEN try_cast(salaryvalue AS DOUBLE)
     END AS salaryvalue,
     idesco_level_5, cp2021_id_level_5, source, companyname

@@ -35,6 +35,7 @@ SELECT snapshot_id, general_id::BIGINT AS general_id, idcity,
     CASE WHEN idesco_level_5 <> ''
         THEN first(esco_level_5) OVER (PARTITION BY idesco_level_5 ORDER BY turn)
     END AS esco_level_5,
-    (SELECT count(*) FROM pairs p WHERE p.snapshot_id = o.snapshot_id AND p.general_id = o.general_id)
+    (SELECT count(*) FROM pairs p
+        WHERE p.snapshot_id = o.snapshot_id AND p.general_id = o.general_id)
         AS n_skills
 FROM ordered o

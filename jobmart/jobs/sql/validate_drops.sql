@@ -20,4 +20,6 @@ SELECT snapshot_id, regexp_full_match(snapshot_id, '[A-Z0-9]+_[0-9]{4}_[0-9]{1,2
     id_ok AND n_records > 0 AND n_null_ids = 0 AND n_orphan_skills = 0 AS passes
 FROM ids LEFT JOIN records USING (snapshot_id),
     LATERAL (SELECT count(*) AS n_skills FROM pairs p WHERE p.snapshot_id = ids.snapshot_id),
-    LATERAL (SELECT count(*) AS n_orphan_skills FROM orphans o WHERE o.snapshot_id = ids.snapshot_id)
+    LATERAL (
+        SELECT count(*) AS n_orphan_skills FROM orphans o WHERE o.snapshot_id = ids.snapshot_id
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.execution import union_all
+from jobmart.functions.dates import assembled_date
 from jobmart.functions.snapshots import id_parts, is_valid_id
-from jobmart.functions.values import non_empty, zero_if_null
+from jobmart.functions.values import decimal_number, non_empty, zero_if_null
 from jobmart.operators.counting import count_by_source, count_rows
 from jobmart.operators.dimensions import ENTRY_KEY, entries_per_snapshot
 from jobmart.operators.facts import (
@@ -26,7 +27,9 @@ from jobmart.schema import (
     SKILL,
     SKILL_DICTIONARY,
     Dimension,
+    date_fields,
 )
+from jobmart.sources.deliveries import UnpackedDeliveries
 from jobmart.sources.tables import TableFolder, read_table
 
 
@@ -64,7 +67,7 @@ def distinct_skill_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_posting_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's own version of the ten posting dimensions, with the record behind each key."""
+    """Each delivery's own ten posting dimensions, with the record behind each key."""
     records = _identified_records(spark, data_dir)
     kept = latest_captures(records, [dimension.key for dimension in POSTING_DIMENSIONS])
     return entries_per_snapshot(kept, records)
@@ -84,12 +87,43 @@ def validate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the stated dates and salaries that a load would turn into null.
+
+    That is no fault, so a supplier's switch to decimal commas would otherwise go unnoticed.
+    ``first_row_id`` is the earliest record with such a value.
+    """
+    fields = (
+        F.struct(
+            F.lit(name).alias("field"),
+            (F.concat_ws("", *sources) != "").alias("stated"),
+            value.isNull().alias("lost"),
+        )
+        for name, sources, value in (
+            ("grab_date", date_fields("grab_date"), assembled_date("grab_date")),
+            ("expire_date", date_fields("expire_date"), assembled_date("expire_date")),
+            ("salaryvalue", ["salaryvalue"], decimal_number("salaryvalue")),
+        )
+    )
+    unreadable = F.col("stated") & F.col("lost")
+    return (
+        read_table(spark, data_dir, "drop_postings")
+        .select("snapshot_id", "row_id", F.inline(F.array(*fields)))
+        .groupBy("snapshot_id", "field")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if("stated").alias("n_stated"),
+            F.count_if(unreadable).alias("n_unreadable"),
+            F.min(F.when(unreadable, F.col("row_id"))).alias("first_row_id"),
+        )
+    )
+
+
 def redelivery_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts that overwriting a stored snapshot with its new delivery would add or remove."""
     tables = TableFolder(spark, data_dir)
     records = read_table(spark, data_dir, "drop_postings")
-    delivered_ids = records.select("snapshot_id").distinct()
-    redelivered = tables.snapshot_ids().join(delivered_ids, "snapshot_id", "left_semi")
+    redelivered = _redelivered(tables, records)
     sides = count_by_source(
         POSTING_KEY,
         delivered=records.join(redelivered, "snapshot_id", "left_semi"),
@@ -100,6 +134,25 @@ def redelivery_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_sided.select(*POSTING_KEY, side.alias("side"))
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What overwriting would change in the postings that stay: per snapshot and fact column."""
+    tables = TableFolder(spark, data_dir)
+    deliveries = UnpackedDeliveries.from_tables(spark, data_dir)
+    redelivered = _redelivered(tables, deliveries.postings)
+    records = deliveries.read(redelivered)
+    old = tables.postings().join(redelivered, "snapshot_id", "left_semi").alias("old")
+    new = posting_facts(records.postings, records.companies).alias("new")
+    columns = old.drop(*POSTING_KEY).columns
+    changes = (F.expr(f"count_if(NOT old.{name} <=> new.{name}) AS {name}") for name in columns)
+    return (
+        old.join(new, POSTING_KEY)
+        .groupBy("snapshot_id")
+        .agg(F.count("*").alias("n_postings"), *changes)
+        .unpivot(["snapshot_id", "n_postings"], columns, "column_name", "n_changed")
+        .select("snapshot_id", "column_name", "n_postings", "n_changed")
+    )
+
+
 def dimension_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered labels that will be ignored, because their code is stored under another label."""
     labelled_in = {
@@ -132,5 +185,10 @@ def dimension_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _redelivered(tables: TableFolder, records: DataFrame) -> DataFrame:
+    delivered = records.select("snapshot_id").distinct()
+    return tables.snapshot_ids().join(delivered, "snapshot_id", "left_semi")
+
+
 def _identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drop_postings").where("general_id IS NOT NULL")

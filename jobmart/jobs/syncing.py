@@ -1,4 +1,4 @@
-"""Jobs that compare the supplier's folder with what has landed and what is stored, and act on it."""
+"""Jobs that compare the supplier's folder with what has landed and is stored, and act on it."""
 
 from collections.abc import Collection
 
@@ -12,6 +12,7 @@ from jobmart.operators.manifest import completeness, copy_plan, manifest
 from jobmart.plans.daily import DEFAULT_REGION, daily_sync
 from jobmart.plans.sync import download, sync
 from jobmart.sources.folders import file_digests
+from jobmart.sources.scratch import materialise
 from jobmart.sources.star import Selection
 from jobmart.sources.tables import read_table
 
@@ -34,6 +35,31 @@ def manifest_copy_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_plan(remote_manifest(spark, data_dir), landed, stored)
 
 
+def verify_landing(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
+    """Compare the bytes of every landed file with the supplier's, and give its ``verdict``.
+
+    That is ``identical``, ``resized``, ``withdrawn`` if the supplier has no such file, or
+    ``damaged``. A sync goes by size alone, so it would keep a damaged copy for ever.
+    """
+    landed = materialise(file_digests(landing_folder(spark, data_dir, landing_dir).files()))
+    originals = supplier_folder(spark, data_dir).files().join(landed, "file_name", "left_semi")
+    remote = file_digests(originals).toDF("file_name", "remote_bytes", "remote_sha256")
+    verdict = (
+        F.when(F.col("remote_bytes").isNull(), "withdrawn")
+        .when(F.col("remote_bytes") != F.col("n_bytes"), "resized")
+        .when(F.col("remote_sha256") != F.col("sha256"), "damaged")
+        .otherwise("identical")
+    )
+    return landed.join(remote, "file_name", "left").select(
+        "file_name",
+        F.col("n_bytes").alias("landing_bytes"),
+        "remote_bytes",
+        verdict.alias("verdict"),
+    )
+
+
 def sync_and_ingest(
     spark: SparkSession,
     data_dir: str,

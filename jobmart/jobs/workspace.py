@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from jobmart.sources.folders import Directory, PackedFolder
 from jobmart.sources.scratch import output_folder
+from jobmart.sources.storage import Location
 from jobmart.sources.tables import read_table, table_path
 from jobmart.sources.warehouse import Warehouse
 
@@ -16,7 +17,9 @@ def supplier_folder(spark: SparkSession, data_dir: str) -> PackedFolder:
 def landing_folder(spark: SparkSession, data_dir: str, landing_dir: str | None) -> Directory:
     """A directory for new copies, on top of the earlier ones in the table ``drop_files``."""
     earlier = PackedFolder(spark, table_path(data_dir, "drop_files"), "landing")
-    return Directory(spark, output_folder(spark, landing_dir, "landing"), earlier)
+    path = output_folder(spark, landing_dir, "landing")
+    Location(spark, path).make_folder()
+    return Directory(spark, path, earlier)
 
 
 def own_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
@@ -25,7 +28,7 @@ def own_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
 
 
 def warehouse_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The warehouse in ``warehouse_dir``; a new one starts as a shallow copy of the stored tables."""
+    """The warehouse in ``warehouse_dir``; a new one starts as a shallow copy of ``data_dir``."""
     root = output_folder(spark, warehouse_dir, "warehouse")
     return Warehouse.initialise(spark, root, base=data_dir)
 
@@ -33,6 +36,6 @@ def warehouse_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def catalogue_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse in ``warehouse_dir``; a new one starts with only the stored catalogue."""
     warehouse = own_warehouse(spark, warehouse_dir)
-    if not warehouse.commits.published():
+    if not warehouse.loads():
         warehouse.import_tables({"dim_snapshot": read_table(spark, data_dir, "dim_snapshot")})
     return warehouse

@@ -30,7 +30,8 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     months = tables.calendar().select("snapshot_id", month_number().alias("month_no"))
     target, n_months = months.agg(F.max("month_no"), F.count_distinct("month_no")).first()
     is_past = F.col("month_no") < F.lit(target)
-    postings = tables.look_up(tables.postings().join(months, "snapshot_id"), SECTOR, "idmacro_sector")
+    postings = tables.postings().join(months, "snapshot_id")
+    postings = tables.look_up(postings, SECTOR, "idmacro_sector")
     counts = materialise(count_rows(postings, "region_code", "idmacro_sector", "month_no"))
 
     def postings_where(condition: Column) -> Column:

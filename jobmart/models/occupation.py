@@ -41,7 +41,7 @@ def classify_occupation(
     if not examples.n_rows:
         return answers.withColumn("predicted_occupation", F.col("stated_occupation"))
     if not examples.metrics["n_training"]:
-        raise NothingToLearnFrom(f"no posting before {first_test_year} has skills and an occupation")
+        raise NothingToLearnFrom(f"no coded posting before {first_test_year} has skills")
 
     # There is one row per code of the occupation dimension, so one task can number them.
     commonest_first = Window.orderBy(F.desc("n_postings"), "stated_occupation")

@@ -1,8 +1,8 @@
 """Job profiles: k-means on the postings' skill vectors, each scaled to unit length.
 
-Spark's own k-means seeds its centres with single postings drawn per partition. Its clusters then
-change with the partitioning, and on vectors as sparse as these many stay tiny. Here the postings
-start out divided by a hash of their skills, and Lloyd's iterations pull the parts apart.
+Spark's own k-means seeds its centres with postings drawn per partition, so its clusters change
+with the partitioning. Here the postings start out divided by a hash of their skills, and Lloyd's
+iterations pull the parts apart. Each iteration is one pass, in which tasks add up their own rows.
 """
 
 import logging
@@ -54,11 +54,11 @@ def cluster_skill_profiles(
 
     @F.arrow_udf("int")
     def nearest(axes: pa.Array) -> pa.Array:
-        flat, lengths = unnest(axes)
-        return pa.array(_nearest(centres, flat.to_numpy(), lengths))
+        return pa.array(_nearest(centres, *unnest(axes)))
 
     n_skills = F.size("skills").cast("long")
-    clustered = materialise(postings.withColumns({"cluster": nearest("axes"), "n_skills": n_skills}))
+    clustered = postings.withColumns({"cluster": nearest("axes"), "n_skills": n_skills})
+    clustered = materialise(clustered.drop("axes"))
     _write_profiles(clustered, output_folder(spark, profile_dir, "skill-profiles"))
     return clustered.select(*POSTING_KEY, "n_skills", "cluster")
 
@@ -85,7 +85,7 @@ def _fit(postings: DataFrame, k: int, max_iterations: int, tolerance: float) ->
         explained = squares @ sizes - (sums.sum(axis=1) ** 2).sum() / max(sizes.sum(), 1)
         if explained <= before * (1 + tolerance):
             break
-    log.info("the clusters explain a sum of squares of %.1f over %d postings", explained, sizes.sum())
+    log.info("the clusters explain %.1f of the squares of %d postings", explained, sizes.sum())
     return centres
 
 
@@ -96,8 +96,7 @@ def _cluster_totals(postings: DataFrame, k: int, centres: Broadcast | None) -> n
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_cells, dtype=np.int64)
         for batch in batches:
-            flat, lengths = unnest(batch["axes"])
-            axes = flat.to_numpy().astype(np.int64)
+            axes, lengths = unnest(batch["axes"])
             cluster = _nearest(centres, axes, lengths) if centres else batch["cluster"].to_numpy()
             coordinate = np.rint(lengths**-0.5 / _UNIT).astype(np.int64)
             np.add.at(totals, axes * k + cluster.repeat(lengths), coordinate.repeat(lengths))
@@ -118,6 +117,7 @@ def _write_profiles(clustered: DataFrame, folder: str) -> None:
         "cluster", F.pow("n_skills", -0.5).alias("coordinate"), F.explode("skills").alias(SKILL)
     )
     sums = coordinates.groupBy("cluster", SKILL).agg(F.sum("coordinate").alias("total"))
-    profiles = sums.join(sizes, "cluster").selectExpr("cluster", SKILL, "total / n_postings AS weight")
+    weight = (F.col("total") / F.col("n_postings")).alias("weight")
+    profiles = sums.join(sizes, "cluster").select("cluster", SKILL, weight)
     sizes.write.parquet(f"{folder}/sizes")
     profiles.write.parquet(f"{folder}/profiles")

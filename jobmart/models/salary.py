@@ -40,18 +40,21 @@ def predict_salary(
     """The stated and the predicted pay of every posting from ``first_test_year`` on.
 
     Pay is modelled as a product of one effect per code in ``PAY_FACTORS``, by ridge regression on
-    its logarithm. A null or unseen code has no effect.
+    its logarithm. A null or unseen code has no effect, and no estimate leaves the training range.
     """
     tables = open_tables(spark, data_dir)
     postings = tables.look_up(tables.postings(), OCCUPATION, "idesco_level_4")
     terms = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in PAY_FACTORS)))
+    training_pay = F.when(F.col("is_training"), F.col("stated_salary"))
     examples = ScratchTable(
         split_by_year(tables, postings, first_test_year)
         .withColumns({"terms": terms, "stated_salary": usable_salary()})
         .where("NOT is_training OR stated_salary IS NOT NULL")
         .select(*POSTING_KEY, "is_training", "terms", "stated_salary"),
         n_training=F.count_if("is_training"),
-        median=F.percentile_approx(F.when(F.col("is_training"), F.col("stated_salary")), 0.5),
+        lowest=F.min(training_pay),
+        median=F.percentile_approx(training_pay, 0.5),
+        highest=F.max(training_pay),
     )
     training, later = examples.rows.where("is_training"), examples.rows.where("NOT is_training")
     answers = later.select(*POSTING_KEY, "stated_salary")
@@ -63,8 +66,9 @@ def predict_salary(
     encoder = term_encoder(training, "terms", _MAX_TERMS)
     model = _fit(encoder.transform(training), examples.metrics["n_training"])
     predicted = model.transform(encoder.transform(later))
+    pay = _clamp(F.exp("prediction"), examples.metrics["lowest"], examples.metrics["highest"])
     result = ScratchTable(
-        predicted.select(*answers.columns, F.exp("prediction").alias("predicted_salary")),
+        predicted.select(*answers.columns, pay.alias("predicted_salary")),
         error=_median_log_error(F.col("predicted_salary")),
         baseline=_median_log_error(F.lit(examples.metrics["median"])),
     )
@@ -73,7 +77,7 @@ def predict_salary(
 
 
 def _fit(training: DataFrame, n_training: int) -> LinearRegressionModel:
-    """Fit twice. The first fit shows which salaries are monthly or mistyped, and are to be muted."""
+    """Fit twice. The first fit finds the monthly or mistyped salaries, which are then muted."""
 
     def fit(rows: DataFrame, log_pay: Column) -> LinearRegressionModel:
         ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False)
@@ -82,9 +86,13 @@ def _fit(training: DataFrame, n_training: int) -> LinearRegressionModel:
 
     penalty = _PRIOR_POSTINGS / n_training
     stated, expected = F.log("stated_salary"), F.col("prediction")
-    muted = F.greatest(expected - _MAX_RESIDUAL, F.least(stated, expected + _MAX_RESIDUAL))
+    muted = _clamp(stated, expected - _MAX_RESIDUAL, expected + _MAX_RESIDUAL)
     return fit(fit(training, stated).transform(training), muted)
 
 
+def _clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    return F.greatest(F.lit(lowest), F.least(value, F.lit(highest)))
+
+
 def _median_log_error(predicted: Column) -> Column:
     return F.percentile_approx(F.abs(F.log(predicted) - F.log("stated_salary")), 0.5)

@@ -5,21 +5,19 @@ one too. All skills seen in training are candidates; none is pruned.
 """
 
 import logging
-import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.models.training import FIRST_TEST_YEAR, split_by_year
-from jobmart.models.vectors import sum_rows, unnest
+from jobmart.models.vectors import largest_per_row, sum_rows, unnest
 from jobmart.operators.baskets import baskets, pair_counts
-from jobmart.operators.counting import count_rows
 from jobmart.operators.graphs import both_ways
+from jobmart.operators.vocabulary import Vocabulary
 from jobmart.schema import POSTING_KEY, SKILL
-from jobmart.sources.scratch import ScratchTable, materialise
+from jobmart.sources.scratch import materialise
 from jobmart.sources.warehouse import open_tables
 
 log = logging.getLogger(__name__)
@@ -27,12 +25,17 @@ log = logging.getLogger(__name__)
 MAX_BROADCAST_VOTES = 1 << 23
 # A rare skill's votes are damped as though this many more of its postings had no other skill.
 _PRIOR_POSTINGS = 10
-_ROWS_AT_ONCE = 256
-_RANKING = "array<struct<score: float, n_postings: long, skill: string>>"
+_ROWS_AT_ONCE = 64
+_RANKING = "array<struct<minus_score: float, code: long, skill: string>>"
 
 
 def suggest_skills(
-    spark: SparkSession, data_dir: str, *, k: int = 10, first_test_year: int = FIRST_TEST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    first_test_year: int = FIRST_TEST_YEAR,
+    max_votes: int = MAX_BROADCAST_VOTES,
 ) -> DataFrame:
     """``k`` suggestions, best first, for each later posting with at least three skills.
 
@@ -41,98 +44,87 @@ def suggest_skills(
     """
     tables = open_tables(spark, data_dir)
     skills = split_by_year(tables, tables.skills(), first_test_year)
-    training = skills.where("is_training")
+    model = SkillSuggester(skills.where("is_training"), max_votes)
     middle = F.element_at("skills", F.ceil(F.size("skills") / 2).cast("int"))
-    tests = ScratchTable(
-        baskets(skills.where("NOT is_training"))
+    tests = (
+        model.baskets(skills.where("NOT is_training"))
         .where(F.size("skills") >= 3)
-        .withColumn("hidden_skill", middle)
-        .withColumn("skills", F.array_remove("skills", F.col("hidden_skill"))),
-        longest=F.max(F.size("skills")),
+        .withColumn("hidden", middle)
+        .withColumn("skills", F.array_remove("skills", F.col("hidden")))
     )
-    suggested = with_suggestions(tests.rows, training, k)
+    suggested = model.suggest(tests, k).withColumn("hidden_skill", F.col("hidden.key"))
 
-    by_use = count_rows(training, SKILL).orderBy(F.desc("n_postings"), SKILL)
-    commonest = by_use.limit(k + (tests.metrics["longest"] or 0)).agg(
-        F.sort_array(F.collect_list(F.struct(-F.col("n_postings"), SKILL)))[SKILL]
-    )
-    naive = F.slice(F.array_except(commonest.scalar(), "skills"), 1, k)
-    hit_rates = suggested.withColumn("naive", naive).agg(
-        *(F.avg(F.array_contains(c, F.col("hidden_skill")).cast("int")) for c in ("suggestions", "naive"))
+    # Codes count the commonest skills first, so this is the hidden skill's place in the baseline.
+    place = "hidden.code - size(filter(skills.code, code -> code < hidden.code))"
+    hit_rates = suggested.selectExpr(
+        "avg(int(array_contains(suggestions, hidden_skill)))", f"avg(if({place} < {k}, 1, 0))"
     )
     log.info("hit rate %s; the commonest skills give %s", *hit_rates.first())
     return suggested.select(*POSTING_KEY, "hidden_skill", "suggestions")
 
 
-def with_suggestions(
-    postings: DataFrame, training: DataFrame, k: int, max_votes: int = MAX_BROADCAST_VOTES
-) -> DataFrame:
-    """Add ``suggestions`` to postings with an array ``skills``, learning from skill facts.
+class SkillSuggester:
+    """The votes that some skill facts teach.
 
-    A join would give each posting a row for every skill. Instead the matrix of votes is broadcast.
-    If it has more than ``max_votes`` cells the candidates are divided into blocks that do not, and
-    each posting carries its best ``k`` from one block to the next, which gives the same result.
+    A join would give each posting a row for every skill, so the matrix of votes is broadcast
+    instead, in blocks of candidates that have at most ``max_votes`` cells. Each posting carries
+    its best candidates from one block to the next, so their number does not change the result.
     """
-    uses = ScratchTable(count_rows(training, F.col(SKILL).alias("node")))
-    vote = F.col("n_both") / (F.col("n_postings") + _PRIOR_POSTINGS)
-    links = both_ways(pair_counts(training)).join(uses.rows, "node")
-    votes = materialise(links.select("node", "neighbour", vote.cast("float").alias("vote")))
-
-    n_blocks = math.ceil(uses.n_rows**2 / max_votes)
-    ranked = postings.withColumn("best", F.array().cast(_RANKING))
-    for block in range(n_blocks):
-        candidates = uses.rows.where(F.pmod(F.xxhash64("node"), n_blocks) == block)
-        their_votes = votes.where(F.pmod(F.xxhash64("neighbour"), n_blocks) == block)
-        ranked = _rank_block(ranked, candidates.toArrow(), their_votes.toArrow(), k)
-    return ranked.withColumn("suggestions", F.col("best.skill")).drop("best")
-
-
-def _rank_block(ranked: DataFrame, candidates: pa.Table, votes: pa.Table, k: int) -> DataFrame:
-    """Merge the best of one block of candidates into each posting's ranking ``best``."""
-    if not candidates.num_rows:
+
+    def __init__(self, training: DataFrame, max_votes: int = MAX_BROADCAST_VOTES):
+        self._vocabulary = vocabulary = Vocabulary(training, F.desc("n_postings"))
+        self._block_width = max(max_votes // max(vocabulary.size, 1), 1)
+        uses = vocabulary.entries.withColumnRenamed("code", "node")
+        links = both_ways(pair_counts(vocabulary.encode(training))).join(uses, "node")
+        vote = (F.col("n_both") / (F.col("n_postings") + _PRIOR_POSTINGS)).cast("float")
+        self._votes = materialise(links.select("node", "neighbour", vote.alias("vote")))
+
+    def baskets(self, skills: DataFrame) -> DataFrame:
+        """Each posting's ``skills`` in key order, as ``key`` and ``code``; null if it is unseen."""
+        coded = skills.join(self._vocabulary.entries, SKILL, "left")
+        return baskets(coded.withColumn(SKILL, F.struct(F.col(SKILL).alias("key"), "code")))
+
+    def suggest(self, postings: DataFrame, k: int) -> DataFrame:
+        """Add ``suggestions`` to rows of :meth:`baskets`. Ties go to the commoner skill."""
+        ranked = postings.withColumn("best", F.array().cast(_RANKING))
+        for first in range(0, self._vocabulary.size, self._block_width):
+            end = min(first + self._block_width, self._vocabulary.size)
+            ranked = self._merge_block(ranked, np.arange(first, end), k)
+        return ranked.withColumn("suggestions", F.col("best.skill")).drop("best")
+
+    def _merge_block(self, ranked: DataFrame, codes: np.ndarray, k: int) -> DataFrame:
+        block = ranked.sparkSession.sparkContext.broadcast(self._load_block(codes))
+
+        @F.arrow_udf(_RANKING)
+        def best_of_block(listed: pa.Array) -> pa.Array:
+            parts = (listed.slice(at, _ROWS_AT_ONCE) for at in range(0, len(listed), _ROWS_AT_ONCE))
+            return pa.concat_arrays([_best(part, k, *block.value) for part in parts])
+
+        found = best_of_block(F.array_compact("skills.code"))
+        allowed = F.filter(found, lambda candidate: candidate["minus_score"] <= 0)
+        merged = F.slice(F.sort_array(F.concat("best", allowed)), 1, k)
+        ranked = materialise(ranked.withColumn("best", merged))
+        block.destroy()
         return ranked
-    # Of equal scores the first is taken, so this order must be the one that rankings sort in.
-    candidates = candidates.sort_by([("n_postings", "descending"), ("node", "descending")])
-    names, n_postings = (candidates[c].combine_chunks() for c in ("node", "n_postings"))
-    voters = pa.chunked_array([names, *votes["node"].chunks]).unique()
-    # A last row of zeros serves unseen skills. A listed skill vetoes itself.
-    matrix = np.zeros((len(voters) + 1, len(names)), dtype=np.float32)
-    matrix[pc.index_in(votes["node"], voters), pc.index_in(votes["neighbour"], names)] = votes["vote"]
-    np.fill_diagonal(matrix, -np.inf)
-    model = ranked.sparkSession.sparkContext.broadcast((matrix, voters, names, n_postings))
-
-    @F.arrow_udf(_RANKING)
-    def best_of_block(skills: pa.Array) -> pa.Array:
-        starts = range(0, len(skills), _ROWS_AT_ONCE)
-        parts = (skills.slice(start, _ROWS_AT_ONCE) for start in starts)
-        return pa.concat_arrays([_best(part, k, *model.value) for part in parts])
-
-    found = F.filter(best_of_block("skills"), lambda candidate: candidate["score"] >= 0)
-    merged = F.slice(F.sort_array(F.concat("best", found), asc=False), 1, k)
-    ranked = materialise(ranked.withColumn("best", merged))
-    model.destroy()
-    return ranked
+
+    def _load_block(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The votes of every skill for the candidates ``codes``, then those and their keys."""
+        first, last = int(codes[0]), int(codes[-1])
+        entries = self._vocabulary.entries.where(F.col("code").between(first, last)).toArrow()
+        votes = self._votes.where(F.col("neighbour").between(first, last)).toArrow()
+        voter, candidate, vote = (column.to_numpy() for column in votes.columns)
+        matrix = np.zeros((self._vocabulary.size, len(codes)), dtype=np.float32)
+        matrix[voter, candidate - first] = vote
+        # A listed skill vetoes itself.
+        matrix[codes, codes - first] = -np.inf
+        return matrix, codes, entries.sort_by("code")[SKILL].combine_chunks()
 
 
 def _best(
-    skills: pa.ListArray,
-    k: int,
-    matrix: np.ndarray,
-    voters: pa.Array,
-    names: pa.Array,
-    n_postings: pa.Array,
+    listed: pa.ListArray, k: int, votes: np.ndarray, codes: np.ndarray, keys: pa.Array
 ) -> pa.ListArray:
-    listed, lengths = unnest(skills)
-    scores = sum_rows(matrix, pc.index_in(listed, voters).fill_null(len(voters)).to_numpy(), lengths)
-    rows = np.arange(len(scores))
-    winners = np.empty((len(rows), k), dtype=np.int64)
-    winning_scores = np.empty((len(rows), k), dtype=np.float32)
-    for place in range(k):
-        winners[:, place] = scores.argmax(axis=1)
-        winning_scores[:, place] = scores[rows, winners[:, place]]
-        scores[rows, winners[:, place]] = -np.inf
+    winners, scores = largest_per_row(sum_rows(votes, *unnest(listed)), k)
     entries = pa.StructArray.from_arrays(
-        [winning_scores.ravel(), n_postings.take(winners.ravel()), names.take(winners.ravel())],
-        ["score", "n_postings", "skill"],
+        [-scores, codes[winners], keys.take(winners)], ["minus_score", "code", "skill"]
     )
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * k, entries)
+    return pa.ListArray.from_arrays(np.arange(len(listed) + 1, dtype=np.int32) * k, entries)

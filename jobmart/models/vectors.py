@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def unnest(arrays: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+def unnest(arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of all arrays end to end, and the length of each array."""
-    return arrays.flatten(), arrays.value_lengths().to_numpy()
+    return arrays.flatten().to_numpy().astype(np.int64), arrays.value_lengths().to_numpy()
 
 
 def sum_rows(matrix: np.ndarray, indices: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -20,3 +20,18 @@ def sum_rows(matrix: np.ndarray, indices: np.ndarray, lengths: np.ndarray) -> np
         (long_enough,) = np.nonzero(lengths > place)
         sums[long_enough] += matrix[indices[starts[long_enough] + place]]
     return sums
+
+
+def largest_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``k`` largest scores, row after row. Uses up ``scores``.
+
+    Of equal scores the first is taken. A row that runs out is padded with minus infinity.
+    """
+    rows = np.arange(len(scores))
+    columns = np.empty((len(rows), k), dtype=np.int64)
+    values = np.empty((len(rows), k), dtype=scores.dtype)
+    for place in range(k):
+        columns[:, place] = best = scores.argmax(axis=1)
+        values[:, place] = scores[rows, best]
+        scores[rows, best] = -np.inf
+    return columns.ravel(), values.ravel()

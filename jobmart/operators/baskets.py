@@ -1,6 +1,6 @@
 """Skills that are asked for together.
 
-A posting's *basket* is its sorted array of skill keys. Skill facts are distinct, so a basket is
+A posting's *basket* is its sorted array of skills. Skill facts are distinct, so a basket is
 never longer than the skill vocabulary, however large the data. Combinations are formed inside a
 basket and counted before any shuffle; nothing is joined on a skill, so the commonest skill costs
 no more per row than the rarest.
@@ -13,10 +13,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.execution import spread, union_all
+from jobmart.execution import run_together, spread, union_all
 from jobmart.operators.counting import count_rows
+from jobmart.operators.vocabulary import Vocabulary
 from jobmart.schema import POSTING_KEY, SKILL
-from jobmart.sources.scratch import ScratchTable
+from jobmart.sources.scratch import materialise
 
 # A longer basket is shared out in pieces, each of which starts combinations from this many skills.
 _PIECE = 128
@@ -62,33 +63,36 @@ def frequent_sets(
     This is Apriori: a set is counted only if all its subsets are frequent. Spark's FP-growth has
     no limit on size, and would list every subset of a long advert that was merely reposted often.
     """
-    pieces = ScratchTable(_pieces(baskets(skills)), n_postings=F.count_if(F.col("start") == 0))
-    n_postings = pieces.metrics["n_postings"]
+    vocabulary, n_postings = run_together(
+        skills.sparkSession,
+        [lambda: Vocabulary(skills), skills.select(POSTING_KEY).distinct().count],
+    )
     threshold = max(min_postings, math.ceil(n_postings * min_support))
+    pieces = materialise(_pieces(baskets(vocabulary.encode(skills, threshold))))
     slots = [f"skill_{place}" for place in range(max_size)]
+    frequent: dict[int, DataFrame] = {}
 
-    def keep_frequent(rows: DataFrame, members: tuple[str, ...]) -> DataFrame:
+    def keep_frequent(rows: DataFrame, members: list[str]) -> DataFrame:
+        if len(members) == 1:
+            return rows
         known = frequent[len(members)].drop("n_postings").toDF(*members)
-        return rows.join(known, list(members), "left_semi")
+        return rows.join(known, members, "left_semi")
 
-    frequent: dict[int, DataFrame] = {}
-    chosen = _first_skill(pieces.rows, slots[0])
-    for size in range(1, max_size + 1):
-        members = tuple(slots[:size])
-        candidates = chosen
-        if size > 1:
-            candidates = chosen = _later_skill(keep_frequent(chosen, members[:-1]), members[-1])
-            for others in itertools.combinations(members[:-1], size - 2):
-                candidates = keep_frequent(candidates, (*others, members[-1]))
-        counts = count_rows(candidates, *members).where(F.col("n_postings") >= threshold)
-        frequent[size] = ScratchTable(counts).rows
+    chosen = _first_skill(pieces, slots[0])
+    for size in range(2, max_size + 1):
+        *earlier, latest = slots[:size]
+        candidates = chosen = _later_skill(keep_frequent(chosen, earlier), latest)
+        for others in itertools.combinations(earlier, size - 2):
+            candidates = keep_frequent(candidates, [*others, latest])
+        counts = count_rows(candidates, *earlier, latest)
+        frequent[size] = materialise(counts.where(F.col("n_postings") >= threshold))
 
     return union_all(
-        frequent[size].select(
+        vocabulary.decode(sets, *slots[:size]).select(
             F.array(*slots[:size]).alias("skills"),
             F.lit(size).alias("n_skills"),
             "n_postings",
             F.try_divide("n_postings", F.lit(n_postings)).alias("support"),
         )
-        for size in range(2, max_size + 1)
+        for size, sets in frequent.items()
     )

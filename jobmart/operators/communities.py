@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.counting import add_up
-from jobmart.operators.graphs import both_ways, replace_by_root
+from jobmart.operators.graphs import replace_by_root, weighted_edges
 from jobmart.sources.scratch import ScratchTable, materialise
 
 
@@ -20,14 +20,14 @@ def find_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
 
     The search ends once it raises modularity by less than ``min_gain``.
     """
-    edges = both_ways(materialise(links.toDF("a", "b", "weight")))
+    edges = weighted_edges(links)
     members = None
     while True:
-        assignment, gain = _move_nodes(edges, min_gain)
-        members = assignment if members is None else replace_by_root(members, "community", assignment)
+        joined, gain = _move_nodes(edges, min_gain)
+        members = joined if members is None else replace_by_root(members, "community", joined)
         if gain < min_gain:
             return members
-        merged = replace_by_root(replace_by_root(edges, "node", assignment), "neighbour", assignment)
+        merged = replace_by_root(replace_by_root(edges, "node", joined), "neighbour", joined)
         edges = materialise(add_up(merged, "node", "neighbour", name="weight"))
 
 

@@ -7,6 +7,7 @@ The ten posting dimensions are handled in one pass, as *entries*: rows of ``dim_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.execution import task_count
 from jobmart.functions.values import non_empty
 from jobmart.operators.facts import CAPTURE_ORDER, first_per_key
 from jobmart.schema import POSTING_DIMENSIONS, SKILL, SKILL_DICTIONARY, Dimension
@@ -85,8 +86,10 @@ def new_skills(records: DataFrame, stored: DataFrame) -> DataFrame:
     """
     attributes = SKILL_DICTIONARY.attributes
     unknown = records.where(non_empty(SKILL)).join(stored.select(SKILL), SKILL, "left_anti")
-    # A skill's records are nearly all copies. Hashing them away spares ``min`` from sorting them.
+    # A skill's records are nearly all copies. Hashing them away spares ``min`` from sorting them,
+    # and the ``coalesce`` keeps the optimiser from dropping that step as redundant.
     variants = unknown.select(SKILL, F.col("snapshot_id").alias("added_by"), *attributes).distinct()
+    variants = variants.coalesce(task_count(records.sparkSession))
     per_snapshot = variants.groupBy(SKILL, "added_by").agg(
         *(F.expr(f"min(nullif({name}, '')) AS {name}") for name in attributes)
     )

@@ -9,7 +9,7 @@ both sides of each join, which is what adaptive execution needs to split the row
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.execution import spread, union_all
+from jobmart.execution import fits_broadcast, task_count, union_all
 from jobmart.sources.scratch import ScratchTable, materialise
 
 _RANK_STEPS_PER_CHECK = 8
@@ -25,6 +25,17 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(*ends)), *others)
 
 
+def weighted_edges(links: DataFrame) -> DataFrame:
+    """``node``, ``neighbour`` and ``weight`` in both directions, stored to be read many times.
+
+    Edges are kept in node order, so that a task adds up a node's edges before any shuffle. The
+    ranges also cut by neighbour, so that a hub is still shared among tasks.
+    """
+    edges = both_ways(materialise(links.toDF("a", "b", "weight")))
+    in_ranges = edges.repartitionByRange(task_count(links.sparkSession), "node", "neighbour")
+    return materialise(in_ranges.sortWithinPartitions("node"))
+
+
 def roots_of(forest: DataFrame) -> DataFrame:
     """The ``root`` of each ``node`` that has a parent, given rows of node and parent.
 
@@ -51,7 +62,7 @@ def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``root``, its component's least node, of every ``node`` that is not itself a root.
 
-    Each pass hangs every node under its least neighbour and contracts the resulting trees. Two
+    Each pass hangs every node under its least neighbour and makes one node of each tree. Two
     passes at least halve the nodes, and finished components drop out at once.
     """
 
@@ -65,7 +76,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while remaining.n_rows:
         roots = roots_of(remaining.rows.groupBy("high").agg(F.min("low")))
         contractions.append(roots)
-        contracted = replace_by_root(replace_by_root(remaining.rows, "high", roots), "low", roots)
+        # Hubs are mostly low ends. They go first, while their rows still differ and show as skew.
+        contracted = replace_by_root(replace_by_root(remaining.rows, "low", roots), "high", roots)
         previous, remaining = remaining, oriented(contracted)
         previous.discard()
 
@@ -87,11 +99,12 @@ def distances(links: DataFrame) -> DataFrame:
     while n_reached:
         steps = frontiers[-1].join(edges.rows, "node").where("neighbour != origin")
         reached = steps.selectExpr("origin", "neighbour AS node").distinct()
-        frontier = ScratchTable(reached.join(union_all(frontiers[-2:]), reached.columns, "left_anti"))
+        recent = union_all(frontiers[-2:])
+        frontier = ScratchTable(reached.join(recent, reached.columns, "left_anti"))
         frontiers.append(frontier.rows)
         n_reached = frontier.n_rows
     return union_all(
-        rows.withColumn("n_steps", F.lit(n_steps)) for n_steps, rows in enumerate(frontiers, start=1)
+        rows.withColumn("n_steps", F.lit(depth)) for depth, rows in enumerate(frontiers, start=1)
     )
 
 
@@ -106,7 +119,7 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges = both_ways(materialise(links.toDF("a", "b", "weight")))
+    edges = weighted_edges(links)
     degrees = ScratchTable(
         edges.groupBy("node").agg(
             F.sum("weight").alias("strength"), F.count("*").alias("n_neighbours")
@@ -114,21 +127,28 @@ def page_rank(
         mean_strength=F.avg("strength"),
     )
     chance = (damping * F.col("weight") / F.col("strength")).alias("chance")
-    moves = edges.join(degrees.rows, "node").select("node", "neighbour", chance)
-    moves = materialise(spread(moves, "node", "neighbour"))
+    origins = degrees.rows.withColumnRenamed("node", "neighbour")
+    arrivals = edges.join(origins, "neighbour", "left").select("node", "neighbour", chance)
+    arrivals = materialise(arrivals)
 
     # A long walk is at a node in proportion to its strength, which makes a close first guess.
     relative_strength = F.col("strength") / F.lit(degrees.metrics["mean_strength"])
     guess = 1 + relative_strength * damping / (1 - damping)
     visits = ScratchTable(degrees.rows.select("node", guess.alias("visits")))
+    # Every step has as many rows as the first guess, which Spark cannot know within one plan.
+    joinable = F.broadcast if fits_broadcast(visits.rows) else lambda rows: rows
     change = float("inf")
     while change > tolerance:
         updated = visits.rows
         for _ in range(_RANK_STEPS_PER_CHECK):
-            arrivals = moves.join(updated, "node").groupBy(F.col("neighbour").alias("node"))
-            updated = arrivals.agg(F.expr("1 + sum(visits * chance) AS visits"))
+            updated = (
+                arrivals.join(joinable(updated.withColumnRenamed("node", "neighbour")), "neighbour")
+                .groupBy("node")
+                .agg(F.expr("1 + sum(visits * chance) AS visits"))
+            )
         compared = updated.join(visits.rows.selectExpr("node", "visits AS before"), "node")
-        previous, visits = visits, ScratchTable(compared, change=F.expr("max(abs(visits/before-1))"))
+        largest_change = F.expr("max(abs(visits / before - 1))")
+        previous, visits = visits, ScratchTable(compared, change=largest_change)
         previous.discard()
         change = visits.metrics["change"] or 0
 

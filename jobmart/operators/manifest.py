@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.snapshots import id_parts, is_valid_id
+from jobmart.functions.snapshots import is_valid_id
 from jobmart.sources.archives import delivery_archives, missing_kinds
 
 COPY_ACTIONS = ("copy_new", "copy_resized")
@@ -11,9 +11,7 @@ COPY_ACTIONS = ("copy_new", "copy_resized")
 
 def manifest(files: DataFrame, region: str | None = None) -> DataFrame:
     """The archives with a valid snapshot id, of one region or of all. Other files are dropped."""
-    archives = delivery_archives(files).where(is_valid_id())
-    if region is not None:
-        archives = archives.where(id_parts()["region_code"] == region)
+    archives = delivery_archives(files, region).where(is_valid_id())
     return archives.select("file_name", "size_bytes", "snapshot_id", "kind")
 
 
@@ -24,7 +22,7 @@ def completeness(archives: DataFrame, stored: DataFrame) -> DataFrame:
     )
     complete = F.col("missing_kinds") == ""
     return (
-        deliveries.join(stored.select("snapshot_id", F.lit(1).alias("found")), "snapshot_id", "left")
+        deliveries.join(stored.selectExpr("snapshot_id", "true AS found"), "snapshot_id", "left")
         .withColumns({"complete": complete, "pending": complete & F.col("found").isNull()})
         .drop("found")
     )

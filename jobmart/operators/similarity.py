@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.execution import spread, union_all
-from jobmart.operators.baskets import pick_skill
+from jobmart.operators.baskets import baskets, pick_skill
 from jobmart.operators.counting import count_rows
-from jobmart.schema import POSTING_KEY, SKILL
+from jobmart.operators.vocabulary import Vocabulary
 from jobmart.sources.scratch import ScratchTable, materialise
 
 # How many skills make a signature, and the largest set size to which that applies. More skills
@@ -51,15 +51,10 @@ def similar_postings(skills: DataFrame, threshold: Fraction, min_skills: int) ->
 
     Postings with equal skills are searched as one set, and expanded only for the result.
     """
-    rarity = materialise(count_rows(skills, SKILL, name="uses"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", SKILL)))[SKILL]
-    set_id = F.unhex(F.sha2(F.to_json(F.struct("snapshot_id", "skills")), 256))
+    rarest_first = baskets(Vocabulary(skills, "n_postings").encode(skills))
+    set_id = F.unhex(F.sha2(F.concat(F.col("skills").cast("string"), "snapshot_id"), 256))
     postings = materialise(
-        spread(skills.join(rarity, SKILL), *POSTING_KEY)
-        .groupBy(POSTING_KEY)
-        .agg(rarest_first.alias("skills"))
-        .where(F.size("skills") >= min_skills)
-        .withColumn("set", set_id)
+        rarest_first.where(F.size("skills") >= min_skills).withColumn("set", set_id)
     )
     sets = materialise(count_rows(postings, "set", "snapshot_id", "skills"))
     equal = sets.where("n_postings > 1").selectExpr(
@@ -80,7 +75,10 @@ def similar_postings(skills: DataFrame, threshold: Fraction, min_skills: int) ->
 
 
 def _similar_sets(sets: DataFrame, threshold: Fraction, min_skills: int) -> DataFrame:
-    signatures = materialise(_signatures(sets, threshold, min_skills))
+    signatures = _signatures(sets, threshold, min_skills)
+    # Nearly all signatures are unique, and finding that out shuffles nothing but their hashes.
+    shared = materialise(count_rows(signatures, "signature", name="n_sets").where("n_sets > 1"))
+    signatures = materialise(signatures.join(shared, "signature", "left_semi"))
     side_a, side_b = (signatures.toDF("signature", f"set_{s}", f"size_{s}") for s in "ab")
 
     def reaches(n_shared: Column) -> Column:
@@ -115,7 +113,7 @@ def _signatures(sets: DataFrame, threshold: Fraction, min_skills: int) -> DataFr
     parts, above = [], 0
     for length, up_to in _SIGNATURE_LENGTHS.items():
         picks = [f"pick_{n}" for n in range(min(length, math.ceil(min_skills * threshold)))]
-        signing = spread(sets.where((size > above) & (least_shared <= up_to)), "set")
+        signing = sets.where((size > above) & (least_shared <= up_to))
         signing = signing.withColumn("place", F.lit(-1))
         for n_picked, pick in enumerate(picks):
             last = (size - least_shared + n_picked).cast("int")

@@ -38,7 +38,9 @@ class Outcome(NamedTuple):
     n_ingested: int | None = None
 
 
-def lock_folder(spark: SparkSession, warehouse_dir: str, environment: Mapping[str, str]) -> Location:
+def lock_folder(
+    spark: SparkSession, warehouse_dir: str, environment: Mapping[str, str]
+) -> Location:
     """Where the writers of a warehouse keep their lock."""
     return Location(spark, environment.get("JOBMART_LOCK_DIR") or f"{warehouse_dir}/_lock")
 

@@ -1,8 +1,8 @@
-"""Loading deliveries into the warehouse: write, audit, publish.
+"""Loading deliveries into the warehouse: reduce, audit, write, publish.
 
 Any number of snapshots go through the same few Spark jobs together, and still succeed or fail
-one by one. Their facts are written where no reader looks, and the written files are audited.
-Only the snapshots that pass add dimension keys and get the catalogue row that makes them visible.
+one by one. Their wide records are reduced to thin facts in the shared folder and audited there.
+Only the snapshots that pass are written to the warehouse, and they appear in it all at once.
 
 Every offered snapshot ends with the first ``status`` that applies:
 
@@ -11,7 +11,7 @@ Every offered snapshot ends with the first ``status`` that applies:
 ``skipped``          it is already stored, and overwriting was not asked for
 ``unsound_archive``  an archive is not a one-entry zip of CSV with the required columns
 ``null_id``          a posting record has no ``general_id``
-``repeated_id``      a posting was written twice
+``repeated_id``      a posting came out with more than one fact row
 ``orphan_skills``    a skill belongs to no posting of the snapshot
 ``ingested``         it was published
 """
@@ -65,7 +65,7 @@ class SnapshotRejected(RuntimeError):
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """Snapshots that are written and audited, but that no reader sees yet."""
+    """Snapshots that are audited and written, but that no reader sees yet."""
 
     load: Load
     report: DataFrame
@@ -104,7 +104,11 @@ class Ingestion:
         elif snapshots is not None:
             offered = offered.where(F.col("snapshot_id").isin(list(snapshots)))
         protected = warehouse.snapshot_ids().where(F.lit(not overwrite))
-        self._plan = ScratchTable(_admit(offered, protected, n_loads), n_loads=F.max("load_no"))
+        self._plan = _logged(_admit(offered, protected, n_loads), n_loads=F.max("load_no"))
+
+    @property
+    def n_offered(self) -> int:
+        return self._plan.n_rows
 
     @property
     def n_loads(self) -> int:
@@ -120,54 +124,59 @@ class Ingestion:
     def run(self) -> DataFrame:
         """Load everything. Returns one row per snapshot; counts are null unless it was ingested."""
         refused = _report(self._plan.rows.where("status IS NOT NULL"), F.lit(None), F.lit(None))
-        report = union_all([refused, *(staged.publish() for staged in self.staged_loads())])
-        rejected = report.where(~F.col("status").isin(INGESTED, SKIPPED))
-        warn_about(log, rejected.select("snapshot_id", "status", "detail"), "rejected %s (%s): %s")
-        return report
+        return union_all([refused, *(staged.publish() for staged in self.staged_loads())])
 
     def _stage(self, snapshots: DataFrame) -> StagedLoad:
         warehouse, spark = self._warehouse, self._warehouse.spark
         load = warehouse.begin_load(self._label)
         records = self._deliveries.read(snapshots)
-        facts = {
-            "fact_postings": posting_facts(records.postings, records.companies),
-            "fact_skills": skill_facts(records.skill_keys),
-        }
-        postings, skills = run_together(spark, (partial(load.write, *f) for f in facts.items()))
-
-        is_accepted = F.col("status") == INGESTED
-        verdicts = _judge(snapshots, records.unsound, audit(postings, skills))
-        report = ScratchTable(verdicts, n_accepted=F.count_if(is_accepted))
-        staged = StagedLoad(load, report.rows, report.metrics["n_accepted"])
-        if not staged.n_accepted:
-            return staged
-
-        accepted = report.rows.where(is_accepted)
-        kept = postings.join(accepted, "snapshot_id", "left_semi")
-        skill_records = records.skills.join(accepted, "snapshot_id", "left_semi")
-        run_together(
+        postings, skills, stored_entries = run_together(
             spark,
             [
-                lambda: insert_posting_dimensions(warehouse, load, kept, records.postings),
-                lambda: insert_skills(warehouse, load, skill_records),
-                lambda: load.write("dim_snapshot", _catalogue_rows(accepted)),
+                lambda: ScratchTable(posting_facts(records.postings, records.companies)),
+                lambda: ScratchTable(skill_facts(records.skill_keys)),
+                warehouse.dimension_entries,
             ],
         )
-        return staged
+        is_accepted = F.col("status") == INGESTED
+        verdicts = _judge(snapshots, records.unsound, audit(postings.rows, skills.rows))
+        report = _logged(verdicts, n_accepted=F.count_if(is_accepted))
+        accepted = report.rows.where(is_accepted)
+
+        def if_accepted(rows: DataFrame) -> DataFrame:
+            if report.metrics["n_accepted"] == report.n_rows:
+                return rows
+            return rows.join(accepted, "snapshot_id", "left_semi")
+
+        if report.metrics["n_accepted"]:
+            kept = if_accepted(postings.rows)
+            sizes = accepted.selectExpr("snapshot_id", "n_postings + n_skills AS size")
+            stored_skills = warehouse.table(SKILL_DICTIONARY.table)
+            writes = [
+                lambda: insert_posting_dimensions(load, kept, records.postings, stored_entries),
+                lambda: insert_skills(load, if_accepted(records.skill_entries), stored_skills),
+                lambda: load.write_facts("fact_postings", kept, sizes),
+                lambda: load.write_facts("fact_skills", if_accepted(skills.rows), sizes),
+                lambda: load.write("dim_snapshot", _catalogue_rows(accepted)),
+            ]
+            run_together(spark, writes)
+        postings.discard()
+        skills.discard()
+        return StagedLoad(load, report.rows, report.metrics["n_accepted"])
 
 
 def load_folder(
     warehouse: Warehouse,
     folder: str | Folder,
-    snapshots: Collection[str] | DataFrame | None = None,
+    snapshots: Collection[str] | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Load every delivery in a folder of archives, or those in ``snapshots``, and report each."""
-    deliveries = ZippedDeliveries(open_folder(warehouse.spark, folder))
-    report = Ingestion(warehouse, deliveries, snapshots, overwrite).run()
-    if report.isEmpty():
+    deliveries = ZippedDeliveries(open_folder(warehouse.spark, folder), snapshots=snapshots)
+    ingestion = Ingestion(warehouse, deliveries, overwrite=overwrite)
+    if not ingestion.n_offered:
         log.warning("the folder holds no delivery to load")
-    return report
+    return ingestion.run()
 
 
 def load_snapshot(
@@ -185,29 +194,37 @@ def load_snapshot(
 
 
 def insert_posting_dimensions(
-    warehouse: Warehouse, load: Load, kept: DataFrame, records: DataFrame
+    load: Load, kept: DataFrame, records: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """Add the keys of the ``kept`` postings that the ten dimensions lack; return the new entries."""
+    """Write the entries of the ``kept`` postings' keys that are not ``stored``, and return them."""
     counts = {d.table: F.count_if(F.col("dim_table") == d.table) for d in POSTING_DIMENSIONS}
-    added = ScratchTable(new_entries(kept, records, warehouse.dimension_entries()), **counts)
+    added = ScratchTable(new_entries(kept, records, stored).hint("rebalance"), **counts)
     grown = [dimension for dimension in POSTING_DIMENSIONS if added.metrics[dimension.table]]
     writes = (partial(load.write, d.table, as_dimension(added.rows, d)) for d in grown)
-    run_together(warehouse.spark, writes)
-    for table in counts:
-        log.info("%s: %d rows inserted", table, added.metrics[table])
+    run_together(kept.sparkSession, writes)
+    log.info("rows inserted: %s", ", ".join(f"{added.metrics[t]} in {t}" for t in counts))
     return added.rows
 
 
-def insert_skills(warehouse: Warehouse, load: Load, records: DataFrame) -> DataFrame:
-    """Add the skills that the dictionary lacks; return the new rows."""
-    table = SKILL_DICTIONARY.table
-    added = ScratchTable(new_skills(records, warehouse.table(table)))
+def insert_skills(load: Load, records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Write the dictionary rows of the skills that are not ``stored``, and return them."""
+    added = ScratchTable(new_skills(records, stored))
     if added.n_rows:
-        load.write(table, added.rows.drop("added_by"))
-    log.info("%s: %d rows inserted", table, added.n_rows)
+        load.write(SKILL_DICTIONARY.table, added.rows.drop("added_by"))
+    log.info("rows inserted: %d in %s", added.n_rows, SKILL_DICTIONARY.table)
     return added.rows
 
 
+def _logged(outcomes: DataFrame, **aggregates: Column) -> ScratchTable:
+    """Compute the statuses of some snapshots, and warn of those that are rejected."""
+    is_rejected = ~F.col("status").isin(INGESTED, SKIPPED)
+    table = ScratchTable(outcomes, n_rejected=F.count_if(is_rejected), **aggregates)
+    if table.metrics["n_rejected"]:
+        rejected = table.rows.where(is_rejected).select("snapshot_id", "status", "detail")
+        warn_about(log, rejected, "rejected %s (%s): %s")
+    return table
+
+
 def _first_fault(*checks: tuple[Column, str, Column]) -> list[Column]:
     """``status`` and ``detail`` of the first ``(condition, status, detail)`` that holds."""
     status = F.coalesce(*(F.when(holds, F.lit(name)) for holds, name, _ in checks))
@@ -232,14 +249,12 @@ def _admit(offered: DataFrame, protected: DataFrame, n_loads: int) -> DataFrame:
 def _judge(snapshots: DataFrame, unsound: DataFrame, counts: DataFrame) -> DataFrame:
     """The report on admitted snapshots, given what reading and auditing them found."""
 
-    def any_of(count: str, status: str, detail: str) -> tuple[Column, str, Column]:
-        return F.col(count) > 0, status, F.format_string(detail, count)
-
+    orphans = F.format_string("%d skill facts have no posting", "n_orphan_skills")
     fault = _first_fault(
         (F.col("problem").isNotNull(), "unsound_archive", F.col("problem")),
-        any_of("n_null_ids", "null_id", "a posting record has no general_id"),
-        any_of("n_repeats", "repeated_id", "%d postings were written twice"),
-        any_of("n_orphan_skills", "orphan_skills", "%d skill facts have no posting"),
+        (F.col("n_null_ids") > 0, "null_id", F.lit("a posting record has no general_id")),
+        (F.col("n_repeats") > 0, "repeated_id", F.lit("a posting has more than one fact row")),
+        (F.col("n_orphan_skills") > 0, "orphan_skills", orphans),
     )
     findings = snapshots.join(unsound, "snapshot_id", "left").join(counts, "snapshot_id", "left")
     judged = findings.select("snapshot_id", "n_postings", "n_skills", *fault).fillna(

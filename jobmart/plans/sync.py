@@ -10,10 +10,10 @@ from jobmart.execution import empty_frame, warn_about
 from jobmart.operators.manifest import COPY_ACTIONS, copy_plan, manifest
 from jobmart.plans.ingest import INGESTED, Ingestion
 from jobmart.schema import struct_of
+from jobmart.sources.archives import delivery_archives
 from jobmart.sources.deliveries import ZippedDeliveries
 from jobmart.sources.folders import Directory, Folder, copy_files, open_folder
 from jobmart.sources.scratch import ScratchTable
-from jobmart.sources.star import Selection
 from jobmart.sources.storage import Location
 from jobmart.sources.warehouse import Warehouse
 
@@ -34,11 +34,10 @@ def download(
     """
     spark = landing.spark
     Location(spark, landing.path).make_folder()
-    files = remote.files()
-    wanted = manifest(files, region).where(Selection(snapshots).in_snapshots())
+    files = delivery_archives(remote.files(), region, snapshots)
     if stored is None:
         stored = empty_frame(spark, struct_of("snapshot_id"))
-    actions = copy_plan(wanted, landing.files(), stored)
+    actions = copy_plan(manifest(files), landing.files(), stored)
     plan = ScratchTable(
         actions.withColumn("downloaded", F.col("action").isin(*COPY_ACTIONS)),
         n_copies=F.count_if("downloaded"),
@@ -48,7 +47,8 @@ def download(
     incomplete = plan.rows.where("action = 'incomplete'").select("snapshot_id").distinct()
     warn_about(log, incomplete, "ignoring %s until all three of its archives are there")
     if plan.metrics["n_copies"]:
-        copy_files(files.join(plan.rows.where("downloaded"), "file_name", "left_semi"), landing.path)
+        to_copy = files.join(plan.rows.where("downloaded"), "file_name", "left_semi")
+        copy_files(to_copy, landing.path)
     log.info("copied %d of %d archives", plan.metrics["n_copies"], plan.n_rows)
     return plan.rows
 
@@ -71,7 +71,8 @@ def sync(
     stored = None if overwrite else warehouse.snapshot_ids()
     plan = download(remote, landing, region, snapshots, stored).where("action != 'incomplete'")
     pending = plan.where("action != 'stored'").select("snapshot_id")
-    report = Ingestion(warehouse, ZippedDeliveries(landing), pending, overwrite).run()
+    landed = ZippedDeliveries(landing, region, snapshots)
+    report = Ingestion(warehouse, landed, pending, overwrite).run()
     deliveries = plan.groupBy("snapshot_id").agg(F.bool_or("downloaded").alias("downloaded"))
     return deliveries.join(report, "snapshot_id", "left").select(
         "snapshot_id",

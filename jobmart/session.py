@@ -15,6 +15,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job adds classes to a session, and looking for them slows down every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A load generates more than the default hundred classes, and the next load reuses them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

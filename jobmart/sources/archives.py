@@ -8,7 +8,7 @@ import hashlib
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
@@ -53,9 +53,21 @@ class WrongEntryCount(UnsoundArchive):
         self.n_entries = n_entries
 
 
-def delivery_archives(files: DataFrame) -> DataFrame:
-    """The files named ``<id>_<kind>.zip``, with ``kind`` and ``snapshot_id``, valid or not."""
-    return files.where(F.col("file_name").rlike(_ARCHIVE_NAME)).withColumns(
+def delivery_archives(
+    files: DataFrame, region: str | None = None, snapshots: Collection[str] | None = None
+) -> DataFrame:
+    """The files named ``<id>_<kind>.zip``, with ``kind`` and ``snapshot_id``, valid or not.
+
+    ``region`` and ``snapshots`` are put as plain conditions on the name, which a packed folder
+    can use to skip the contents of other files.
+    """
+    name = F.col("file_name")
+    if region is not None:
+        files = files.where(name.startswith(f"{region}_"))
+    if snapshots is not None:
+        suffixes = [kind.suffix for kind in ARCHIVE_KINDS.values()]
+        files = files.where(name.isin([one + suffix for one in snapshots for suffix in suffixes]))
+    return files.where(name.rlike(_ARCHIVE_NAME)).withColumns(
         {
             "snapshot_id": F.regexp_extract("file_name", _ARCHIVE_NAME, 1),
             "kind": F.regexp_extract("file_name", _ARCHIVE_NAME, 2),

@@ -1,5 +1,6 @@
 """Deliveries waiting to be loaded, either zipped in a folder or unpacked into tables."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -11,6 +12,7 @@ from jobmart.schema import (
     COMPANIES_FILE,
     POSTINGS_FILE,
     SKILL,
+    SKILL_DICTIONARY,
     SKILL_FACT_KEY,
     SKILLS_FILE,
     struct_of,
@@ -27,9 +29,10 @@ class Records:
 
     postings: DataFrame
     companies: DataFrame
-    skills: DataFrame
     skill_keys: DataFrame
-    """The three key columns of ``skills``, which are far cheaper to read on their own."""
+    """The skill records' three key columns."""
+    skill_entries: DataFrame
+    """The skill records' ``snapshot_id`` and dictionary columns; copies may be left out."""
     unsound: DataFrame
     """``snapshot_id`` and ``problem`` of the snapshots that could not be read."""
 
@@ -69,17 +72,19 @@ class UnpackedDeliveries:
         return Records(
             postings=_of(self.postings, snapshots),
             companies=_of(self.companies, snapshots),
-            skills=skills,
             skill_keys=skills.select(SKILL_FACT_KEY),
+            skill_entries=skills,
             unsound=empty_frame(snapshots.sparkSession, struct_of("snapshot_id", "problem")),
         )
 
 
 class ZippedDeliveries:
-    """The deliveries that a folder holds now, as three zips each."""
+    """The deliveries that a folder holds now, as three zips each; or some of them."""
 
-    def __init__(self, folder: Folder):
-        self._archives = delivery_archives(folder.files())
+    def __init__(
+        self, folder: Folder, region: str | None = None, snapshots: Collection[str] | None = None
+    ):
+        self._archives = delivery_archives(folder.files(), region, snapshots)
 
     def offered(self) -> DataFrame:
         has_postings = F.bool_or(F.col("kind") == POSTINGS_FILE.name).alias("has_postings")
@@ -89,16 +94,10 @@ class ZippedDeliveries:
     def read(self, snapshots: DataFrame) -> Records:
         archives = CsvArchives(_of(self._archives, snapshots))
         problem = F.min(F.concat_ws(" ", "file_name", "problem")).alias("problem")
-        unsound = archives.unsound.groupBy("snapshot_id").agg(problem)
-
-        def of_sound_snapshots(records: DataFrame) -> DataFrame:
-            in_file_order = records.withColumnRenamed("record_no", "row_id")
-            return in_file_order.join(archives.unsound, "snapshot_id", "left_anti")
-
         return Records(
-            postings=of_sound_snapshots(archives.numbered_records(POSTINGS_FILE)),
-            companies=of_sound_snapshots(archives.numbered_records(COMPANIES_FILE)),
-            skills=of_sound_snapshots(archives.records(SKILLS_FILE)),
-            skill_keys=of_sound_snapshots(archives.records(SKILLS_FILE, ["general_id", SKILL])),
-            unsound=unsound,
+            postings=archives.records(POSTINGS_FILE),
+            companies=archives.records(COMPANIES_FILE),
+            skill_keys=archives.records(SKILLS_FILE, ["general_id", SKILL]),
+            skill_entries=archives.variants(SKILLS_FILE, SKILL_DICTIONARY.columns),
+            unsound=archives.unsound.groupBy("snapshot_id").agg(problem),
         )

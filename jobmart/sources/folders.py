@@ -7,6 +7,7 @@ per file. Both list their files with the same columns: ``file_name``, ``size_byt
 
 import hashlib
 import io
+import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -29,6 +30,7 @@ from jobmart.sources.streams import file_stream, stream_parquet
 
 CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 4 << 20
+_DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.part")
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _LISTING = struct_of(
     "file_name",
@@ -87,7 +89,7 @@ class Directory:
                 "path": f"{folder}/{entry.base_name}",
             }
             for entry in storage.get_file_info(fs.FileSelector(inner_path))
-            if entry.is_file
+            if entry.is_file and not _DRAFT_NAME.fullmatch(entry.base_name)
         ]
         listed = pa.Table.from_pylist(entries, to_arrow_schema(_LISTING))
         loose = self.spark.createDataFrame(listed, _LISTING)
@@ -141,7 +143,8 @@ def _open(file: dict) -> BinaryIO:
 def create_whole(folder: str, name: str) -> Iterator[BinaryIO]:
     """Write a file that gets its name only once it is complete.
 
-    Every attempt has a draft of its own, so retried and speculative tasks cannot collide.
+    Every attempt has a draft of its own, so retried and speculative tasks cannot collide. The
+    draft of a task that was killed stays behind, and is left out of listings.
     """
     storage, inner_path = _resolve(folder)
     draft = f"{inner_path}/.{uuid.uuid4().hex}.part"

@@ -122,31 +122,45 @@ class CsvArchives:
             self._blocks = self._blocks.join(faulty.select("file_name"), "file_name", "left_anti")
 
     def records(self, kind: ArchiveKind, columns: Sequence[str] | None = None) -> DataFrame:
-        """``snapshot_id`` and the CSV columns of every record. Name ``columns`` to parse fewer."""
-        blocks = self._blocks.where(F.col("kind") == kind.name)
-        unnumbered = blocks.withColumn("n_before", F.lit(0))
-        return _parse_blocks(unnumbered, list(columns or kind.columns)).drop("record_no")
+        """Every record's ``snapshot_id``, a ``row_id`` that rises in file order, and its columns.
+
+        Name ``columns`` to parse fewer than all.
+        """
+        block_start = F.shiftleft(F.col("block_no").cast("long"), 32)
+        blocks = self._blocks_of(kind).withColumn("first_row", block_start)
+        return _parse_blocks(blocks, list(columns or kind.columns))
 
     def numbered_records(self, kind: ArchiveKind) -> DataFrame:
-        """Like :meth:`records`, with ``record_no`` counting each file's records from 1."""
-        blocks = self._blocks.where(F.col("kind") == kind.name)
+        """Like :meth:`records`, but with ``record_no`` counting each file's records from 1."""
+        blocks = self._blocks_of(kind)
         so_far = F.sum("n_records").over(Window.partitionBy("file_name").orderBy("block_no"))
         # The running total is taken apart from the text, which must not gather in one task.
-        offsets = blocks.select(
-            "file_name", "block_no", (so_far - F.col("n_records")).alias("n_before")
+        starts = blocks.select(
+            "file_name", "block_no", (so_far - F.col("n_records") + 1).alias("first_row")
         )
-        return _parse_blocks(blocks.join(offsets, ["file_name", "block_no"]), list(kind.columns))
+        records = _parse_blocks(blocks.join(starts, ["file_name", "block_no"]), list(kind.columns))
+        return records.withColumnRenamed("row_id", "record_no")
+
+    def variants(self, kind: ArchiveKind, columns: Sequence[str]) -> DataFrame:
+        """``snapshot_id`` and ``columns`` of the records, without the copies within a block."""
+        blocks = self._blocks_of(kind).withColumn("first_row", F.lit(0))
+        return _parse_blocks(blocks, list(columns), drop_copies=True).drop("row_id")
+
+    def _blocks_of(self, kind: ArchiveKind) -> DataFrame:
+        return self._blocks.where(F.col("kind") == kind.name)
 
 
-def _parse_blocks(blocks: DataFrame, columns: list[str]) -> DataFrame:
-    schema = struct_of("snapshot_id", ("record_no", T.LongType()), *columns)
+def _parse_blocks(blocks: DataFrame, columns: list[str], drop_copies: bool = False) -> DataFrame:
+    schema = struct_of("snapshot_id", ("row_id", T.LongType()), *columns)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_block(batches):
             fields = _parse(block, _text_of(block), columns)
+            if drop_copies:
+                fields = fields.group_by(columns, use_threads=False).aggregate([])
             snapshot_id = pa.repeat(block["snapshot_id"], fields.num_rows)
-            record_no = np.arange(fields.num_rows, dtype=np.int64) + block["n_before"] + 1
-            yield from pa.table([snapshot_id, record_no, *fields.columns], schema.names).to_batches()
+            row_id = np.arange(fields.num_rows, dtype=np.int64) + block["first_row"]
+            yield from pa.table([snapshot_id, row_id, *fields.columns], schema.names).to_batches()
 
     return blocks.mapInArrow(parse, schema)
 

@@ -8,10 +8,11 @@
     dim_sector/load_id=<load>/part-*.parquet
 
 A load only ever adds folders. Readers see the dimension rows of all published loads, and each
-snapshot's facts from the last published load that catalogued it. So a crashed load, a rejected
-snapshot and a replaced snapshot are all invisible without anything being deleted.
+snapshot's facts from the last published load that catalogued it. So a crashed load and a
+replaced snapshot are both invisible without anything being deleted.
 """
 
+import copy
 import json
 from collections.abc import Mapping
 from functools import partial
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from jobmart.execution import empty_frame, run_together
+from jobmart.execution import empty_frame, run_together, task_count
 from jobmart.schema import FACT_TABLES, POSTING_KEY, WAREHOUSE_SCHEMAS
 from jobmart.sources.star import StarSchema
 from jobmart.sources.storage import CommitLog, Location
@@ -35,9 +36,9 @@ class WarehouseError(RuntimeError):
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> StarSchema:
-    """Open a folder for reading, be it a warehouse or a folder of plain Parquet tables."""
+    """Open for reading a warehouse, as it is now, or a folder of plain Parquet tables."""
     if Location(spark, f"{data_dir}/{_DECLARATION}").exists():
-        return Warehouse(spark, data_dir)
+        return Warehouse(spark, data_dir).as_of()
     return TableFolder(spark, data_dir)
 
 
@@ -59,6 +60,7 @@ class Warehouse(StarSchema):
         if declared["tables"] != _declared_tables():
             raise WarehouseError(f"{self.root} declares other tables than this version writes")
         self._base = TableFolder(spark, declared["base"]) if declared["base"] else None
+        self._frozen_loads: list[str] | None = None
 
     @classmethod
     def initialise(cls, spark: SparkSession, root: str, base: str | None = None) -> "Warehouse":
@@ -76,8 +78,24 @@ class Warehouse(StarSchema):
             (folder / _DECLARATION).create_whole(json.dumps(declared, indent=2))
         return cls(spark, root)
 
+    def loads(self) -> list[str]:
+        """The ids of the loads that reads see, oldest first."""
+        return self.commits.published() if self._frozen_loads is None else self._frozen_loads
+
+    def as_of(self, load_id: str | None = None) -> "Warehouse":
+        """The warehouse as a load left it, by default the latest. Later loads do not show in it.
+
+        Tables that are to be joined should come from one such view, lest a load fall between them.
+        """
+        loads = self.loads()
+        if load_id is not None and load_id not in loads:
+            raise WarehouseError(f"{self.root} has no published load {load_id}")
+        view = copy.copy(self)
+        view._frozen_loads = loads if load_id is None else loads[: loads.index(load_id) + 1]
+        return view
+
     def table(self, name: str) -> DataFrame:
-        published = self.commits.published()
+        published = self.loads()
         imports = [load for load in published if CommitLog.label_of(load) == _IMPORT_LABEL]
         loads = published[len(imports) :]
         columns = WAREHOUSE_SCHEMAS[name].names
@@ -99,15 +117,14 @@ class Warehouse(StarSchema):
     def calendar(self) -> DataFrame:
         # Spares a shallow copy from counting its base's facts.
         columns = ["snapshot_id", "region_code", "year", "month"]
-        own = self._catalogue(self.commits.published()).select(columns)
+        own = self._catalogue(self.loads()).select(columns)
         if self._base is None:
             return own
         return self._base.calendar().join(own, "snapshot_id", "left_anti").unionByName(own)
 
     def history(self, label: str | None = None) -> DataFrame:
         """Every catalogue row ever published, with its ``load_id``; or those of one label."""
-        published = self.commits.published()
-        loads = [load for load in published if label in (None, CommitLog.label_of(load))]
+        loads = [load for load in self.loads() if label in (None, CommitLog.label_of(load))]
         return self._read("dim_snapshot", loads)
 
     def begin_load(self, label: str = "load") -> "Load":
@@ -116,7 +133,7 @@ class Warehouse(StarSchema):
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Fill a new warehouse with rows from elsewhere, exactly as they are."""
-        if self._base or self.commits.published():
+        if self._base or self.loads():
             raise WarehouseError(f"{self.root} already holds data")
         load = self.begin_load(_IMPORT_LABEL)
         typed = {name: rows.to(WAREHOUSE_SCHEMAS[name]) for name, rows in tables.items()}
@@ -134,7 +151,8 @@ class Warehouse(StarSchema):
         if len(loads) <= 1:
             return rows
         latest_first = Window.partitionBy("snapshot_id").orderBy(F.desc("load_id"))
-        return rows.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
+        aged = rows.withColumn("age", F.row_number().over(latest_first))
+        return aged.where("age = 1").drop("age")
 
     def _read(self, name: str, loads: list[str]) -> DataFrame:
         """All rows that ``loads`` wrote to a table, with their ``load_id``."""
@@ -152,22 +170,41 @@ class Load:
 
     def __init__(self, warehouse: Warehouse, label: str):
         self._warehouse = warehouse
-        self._predecessors = warehouse.commits.published()
+        self._predecessors = warehouse.loads()
         self.id = CommitLog.attempt(len(self._predecessors), label)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write this load's rows of one table, and return them as read back from storage."""
-        path = f"{self._warehouse.root}/{name}/load_id={self.id}"
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Write this load's rows of one table."""
         if name in FACT_TABLES:
-            # Rebalancing gives a small snapshot one file, and splits a large one over many tasks.
-            clustered = rows.hint("rebalance", "snapshot_id").sortWithinPartitions(POSTING_KEY)
-            clustered.write.partitionBy("snapshot_id").parquet(path)
+            sizes = rows.groupBy("snapshot_id").agg(F.count("*").alias("size"))
+            self.write_facts(name, rows, sizes)
         else:
-            rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+            rows.write.parquet(self._folder(name))
+
+    def write_facts(self, name: str, rows: DataFrame, sizes: DataFrame) -> None:
+        """Write facts by snapshot, given the relative ``size`` of each ``snapshot_id``.
+
+        A snapshot gets the share of the tasks that it has of the rows. So a large one is written
+        in parallel, a small one becomes one file, and many small ones do not queue in one task.
+        """
+        n_tasks = task_count(rows.sparkSession)
+        share = F.try_divide("size", sizes.agg(F.sum("size")).scalar())
+        n_files = sizes.select("snapshot_id", F.ceil(share * n_tasks).alias("n_files"))
+        task = F.pmod(F.hash("snapshot_id") + F.pmod(F.xxhash64("general_id"), "n_files"), n_tasks)
+        (
+            rows.join(n_files, "snapshot_id")
+            .repartitionById(n_tasks, task.cast("int"))
+            .select(WAREHOUSE_SCHEMAS[name].names)
+            .sortWithinPartitions(POSTING_KEY)
+            .write.partitionBy("snapshot_id")
+            .parquet(self._folder(name))
+        )
 
     def publish(self) -> None:
         """Make everything written visible at once."""
         if self._warehouse.commits.published() != self._predecessors:
             raise WarehouseError("another load was published meanwhile; run this one again")
         self._warehouse.commits.publish(self.id)
+
+    def _folder(self, name: str) -> str:
+        return f"{self._warehouse.root}/{name}/load_id={self.id}"

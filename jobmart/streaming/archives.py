@@ -68,7 +68,7 @@ def stream_ingest_archives(
 ) -> DataFrame:
     """Load the supplier's newly completed deliveries, and give the status of every delivery.
 
-    The warehouse is the folder ``warehouse`` in ``state_dir``, and starts with the stored catalogue.
+    The warehouse lies in ``state_dir`` as ``warehouse``, and starts with the stored catalogue.
     """
     folder = output_folder(spark, state_dir, "archive-ingest")
     warehouse = catalogue_copy(spark, data_dir, f"{folder}/warehouse")

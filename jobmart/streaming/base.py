@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -82,7 +82,9 @@ class UpsertJob(StreamJob):
     ``compact_after`` batches the table is written whole, so that reads stay short.
     """
 
-    def __init__(self, changes: DataFrame, folder: str, key: Sequence[str], compact_after: int = 50):
+    def __init__(
+        self, changes: DataFrame, folder: str, key: Sequence[str], compact_after: int = 50
+    ):
         super().__init__(changes, folder)
         self.key = list(key)
         self.compact_after = compact_after
@@ -103,7 +105,8 @@ class UpsertJob(StreamJob):
         versions = self.read("rows", self.changes.schema, batch_ids)
         if len(batch_ids) > 1:
             latest_first = Window.partitionBy(self.key).orderBy(F.desc("batch_id"))
-            versions = versions.withColumn("age", F.row_number().over(latest_first)).where("age = 1")
+            aged = versions.withColumn("age", F.row_number().over(latest_first))
+            versions = aged.where("age = 1")
         return versions.select(self.changes.columns)
 
     def _since_compaction(self) -> list[str]:
@@ -120,14 +123,12 @@ class UpsertJob(StreamJob):
             self.commits.publish(batch_id)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the micro-batch in which it first arrives.
+def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The keys in each micro-batch, whether each ``is_new``, and aggregates over all its rows.
 
-    ``dropDuplicates`` would shuffle all copies of a hot row to one task. An aggregation combines
-    them where they are read, and a row is new if all its copies so far came in one batch.
+    ``dropDuplicates`` would shuffle all copies of a hot key to one task. An aggregation combines
+    them where they are read, and a key is new if all its rows so far came in one batch.
     """
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(
-        F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen")
-    )
-    return seen.where("first_seen = last_seen").select(stream.columns)
+    return stamped.groupBy(*key).agg(is_new, *aggregates)

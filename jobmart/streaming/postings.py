@@ -12,7 +12,7 @@ from jobmart.sources.scratch import output_folder
 from jobmart.sources.star import StarSchema
 from jobmart.sources.streams import stream_table
 from jobmart.sources.tables import TableFolder
-from jobmart.streaming.base import UpsertJob, first_sightings
+from jobmart.streaming.base import UpsertJob, sightings
 
 
 class LatestPostings(UpsertJob):
@@ -48,12 +48,12 @@ class WeeklyDemand(UpsertJob):
             records.withColumn("grab_date", assembled_date("grab_date"))
             .where("general_id IS NOT NULL AND grab_date IS NOT NULL")
             .withColumn("week_start", week_start("grab_date"))
-            .select(*cell, "general_id")
         )
+        new_adverts = sightings(captures, [*cell, "general_id"]).where("is_new")
         increments = union_all(
             [
                 captures.selectExpr(*cell, "1L AS n_records", "0L AS n_adverts"),
-                first_sightings(captures).selectExpr(*cell, "0L AS n_records", "1L AS n_adverts"),
+                new_adverts.selectExpr(*cell, "0L AS n_records", "1L AS n_adverts"),
             ]
         )
         super().__init__(increments, folder, cell)
@@ -88,6 +88,6 @@ def stream_new_dimension_keys(
 def stream_weekly_demand(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
-    """Bring the weekly counts up to date. A late capture counts in the week in which it was made."""
+    """Bring the weekly counts up to date. A late capture still counts in its own week."""
     records = stream_table(spark, data_dir, "drop_postings")
     return WeeklyDemand(records, output_folder(spark, state_dir, "weekly-demand")).catch_up()

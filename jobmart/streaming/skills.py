@@ -8,7 +8,7 @@ from jobmart.operators.facts import is_skill_fact
 from jobmart.schema import POSTING_KEY, SKILL, SKILL_FACT_KEY, struct_of
 from jobmart.sources.scratch import output_folder
 from jobmart.sources.streams import stream_table
-from jobmart.streaming.base import StreamJob, first_sightings
+from jobmart.streaming.base import StreamJob, sightings
 
 _FACTS = struct_of(*SKILL_FACT_KEY, "state")
 
@@ -22,23 +22,22 @@ class SkillFacts(StreamJob):
     """
 
     def __init__(self, skills: DataFrame, postings: DataFrame, folder: str):
-        posting_keys = postings.where("general_id IS NOT NULL").select(POSTING_KEY)
-        skill_keys = skills.where(is_skill_fact()).select(SKILL_FACT_KEY)
-        arrivals = first_sightings(union_all([skill_keys, posting_keys]))
-        kind = F.when(F.col(SKILL).isNull(), "posting").otherwise("skill")
-        super().__init__(arrivals.withColumn("kind", kind), folder)
+        # A skill record also touches the key of its posting, which has a null skill. The stream's
+        # state then tells the batch whether that posting has come, and no history need be read.
+        mentions = skills.where(is_skill_fact()).select(
+            *POSTING_KEY, F.explode(F.array(SKILL, F.lit(None))).alias(SKILL)
+        )
+        posted = postings.where("general_id IS NOT NULL").selectExpr(*POSTING_KEY, "true AS posted")
+        has_come = (F.count("posted") > 0).alias("is_posting")
+        seen = sightings(union_all([mentions, posted]), SKILL_FACT_KEY, has_come)
+        news = seen.where(F.col("is_posting") | (F.col("is_new") & F.col(SKILL).isNotNull()))
+        super().__init__(news.drop("is_new"), folder)
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
-        published = self.commits.published()
-        arrived = self.write("arrivals", batch_id, changes, "kind")
-        open_facts = arrived.where("kind = 'skill'").select(SKILL_FACT_KEY)
-        open_facts = open_facts.unionByName(self._facts("waiting", published[-1:]))
-        postings = (
-            self.read("arrivals", changes.schema, [*published, batch_id])
-            .where("kind = 'posting'")
-            .join(open_facts.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
-            .select(*POSTING_KEY, F.lit("matched").alias("state"))
-        )
+        news = self.write("news", batch_id, changes)
+        waiting = self._facts("waiting", self.commits.published()[-1:])
+        open_facts = news.where("NOT is_posting").select(SKILL_FACT_KEY).unionByName(waiting)
+        postings = news.where("is_posting").selectExpr(*POSTING_KEY, "'matched' AS state")
         facts = open_facts.join(postings, POSTING_KEY, "left").fillna({"state": "waiting"})
         self.write("facts", batch_id, facts, "state")
 
@@ -56,6 +55,6 @@ class SkillFacts(StreamJob):
 def stream_skill_facts(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None
 ) -> DataFrame:
-    """Bring the skill facts up to date. ``has_posting`` is false for those that are still orphans."""
+    """Bring the skill facts up to date. ``has_posting`` is false while a fact is an orphan."""
     skills, postings = (stream_table(spark, data_dir, t) for t in ("drop_skills", "drop_postings"))
     return SkillFacts(skills, postings, output_folder(spark, state_dir, "skill-facts")).catch_up()

@@ -91,7 +91,7 @@ def _facts(rng: random.Random) -> dict[str, list[dict]]:
                 }
             )
         adverts = [row["general_id"] for row in postings[-40:]] + ["7", "8"]
-        asked = {one: rng.sample(SKILLS[: rng.choice((8, 40))], rng.randrange(9)) for one in adverts}
+        asked = {a: rng.sample(SKILLS[: rng.choice((8, 40))], rng.randrange(9)) for a in adverts}
         skills += skill_rows(asked, snapshot_id)
     return {"fact_postings": postings, "fact_skills": skills}
 
@@ -165,8 +165,9 @@ def _files(rng: random.Random) -> list[dict]:
 
     remote |= delivery("FEW_2026_1")
     header = ["extra", *reversed(POSTINGS_FILE.required), "extra", "IDCITY"]
-    remote["FEW_2026_1_postings.zip"] = zipped(csv_bytes(header, _records(rng)[0]), name="../up.csv")
-    remote |= {name: content for name, content in delivery("TWIN_2026_1").items() if "raw" not in name}
+    few_columns = csv_bytes(header, _records(rng)[0])
+    remote["FEW_2026_1_postings.zip"] = zipped(few_columns, name="../up.csv")
+    remote |= {name: data for name, data in delivery("TWIN_2026_1").items() if "raw" not in name}
     remote |= {"LONE_2026_1_skills.zip": remote["EMPTY_2026_1_skills.zip"], "notes.txt": b"hello"}
     remote |= dict.fromkeys(("AA_2026_1_postings.ZIP", "a/../b.zip", ".zip"), zipped(names))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from jobmart.schema import COMPANIES_FILE, POSTINGS_FILE, SKILL, SKILLS_FILE, date_fields
+from jobmart.schema import ARCHIVE_KINDS, SKILL, SKILLS_FILE, date_fields
 from jobmart.sources.tables import FILE_SCHEMAS
 
 
@@ -104,7 +104,7 @@ def delivery(
 ) -> dict[str, bytes]:
     """The three archives of a delivery, by file name."""
     files = {}
-    for kind, records in (POSTINGS_FILE, postings), (COMPANIES_FILE, companies), (SKILLS_FILE, skills):
+    for kind, records in zip(ARCHIVE_KINDS.values(), (postings, companies, skills)):
         header = [name.upper() if kind is SKILLS_FILE else name for name in kind.columns]
         files[snapshot_id + kind.suffix] = zipped(csv_bytes(header, records, **dialect))
     return files

@@ -104,6 +104,6 @@ def verdict(files: dict[str, bytes], snapshot_id: str) -> Verdict:
 def fetch(remote: dict[str, bytes], landing: dict[str, bytes], snapshot_id: str) -> list[str]:
     """Copy a delivery's missing or resized files into ``landing``, and return their names."""
     names = archive_names(snapshot_id)
-    copied = [name for name in names if name not in landing or len(landing[name]) != len(remote[name])]
+    copied = [n for n in names if n not in landing or len(landing[n]) != len(remote[n])]
     landing.update({name: remote[name] for name in copied})
     return copied

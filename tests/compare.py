@@ -47,7 +47,8 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
-            return math.isclose(left, right, rel_tol=tolerance) or math.isnan(left) and math.isnan(right)
+            both_nan = math.isnan(left) and math.isnan(right)
+            return both_nan or math.isclose(left, right, rel_tol=tolerance)
         return left == right
 
     actual, expected = rows_of(actual), rows_of(expected)
@@ -60,7 +61,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """The same column names, types and rows."""
     found = actual.toArrow()
     assert found.column_names == expected.column_names
-    assert list(map(_plain_type, found.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert [*map(_plain_type, found.schema.types)] == [*map(_plain_type, expected.schema.types)]
     assert_same_rows(found, expected)
 
 

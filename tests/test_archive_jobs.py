@@ -145,7 +145,8 @@ def test_overwriting_sync_keeps_the_old_rows_of_a_faulty_delivery(spark, data_di
         for table in ("fact_postings", "fact_skills")
     ]
     expected = []
-    for snapshot_id in by_hand.complete_ids(remote) & {"ITC4_2025_12", "ITC4_2026_1", "ITC4_2026_5"}:
+    requested = {"ITC4_2025_12", "ITC4_2026_1", "ITC4_2026_5", "ITC4_2099_1"}
+    for snapshot_id in by_hand.complete_ids(remote) & requested:
         copied = by_hand.fetch(remote, landing, snapshot_id)
         status, *counts = by_hand.verdict(landing, snapshot_id)
         counts = counts if status == "ingested" else [table[snapshot_id] for table in before]
@@ -166,7 +167,8 @@ def test_stream_gives_every_delivery_its_status(spark, data_dir, remote):
     files = stored_rows(data_dir, "drop_files")
     arrived = {row["file_name"]: row["modified_at"] for row in files if row["folder"] == "remote"}
     complete = by_hand.complete_ids(remote)
-    expected = [(one, "waiting", None, None, None) for one in by_hand.offered_ids(remote) - complete]
+    waiting = by_hand.offered_ids(remote) - complete
+    expected = [(snapshot_id, "waiting", None, None, None) for snapshot_id in waiting]
     for snapshot_id in complete:
         is_stored = snapshot_id in by_hand.stored_ids(data_dir)
         status, *counts = Verdict("skipped") if is_stored else by_hand.verdict(remote, snapshot_id)

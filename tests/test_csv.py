@@ -20,12 +20,12 @@ FIELDS = st.none() | st.text(alphabet='NA",;\r\n\\ é﻿\U0001d4b3', max_size=6)
 
 
 def parse(text: bytes, kind=COMPANIES_FILE, block_bytes: int = 1000) -> list[dict]:
-    entry = io.BytesIO(text)
+    entry, columns = io.BytesIO(text), COMPANIES_FILE.columns
     header, separator = read_header(entry, kind)
     return [
         record
         for block in cut_blocks(entry, block_bytes)
-        for record in parse_block(block, header, separator, kind, COMPANIES_FILE.columns).to_pylist()
+        for record in parse_block(block, header, separator, kind, columns).to_pylist()
     ]
 
 
@@ -47,7 +47,10 @@ def test_records_survive_any_dialect_and_block_size(
 
 @pytest.mark.parametrize(
     ("kind", "names"),
-    [(COMPANIES_FILE, [None, None, "", "NA", " NA"]), (SKILLS_FILE, [None, "NA", None, "NA", " NA"])],
+    [
+        (COMPANIES_FILE, [None, None, "", "NA", " NA"]),
+        (SKILLS_FILE, [None, "NA", None, "NA", " NA"]),
+    ],
 )
 def test_each_kind_has_its_own_nulls(kind, names):
     text = b'general_id,companyname\n1,\n2,NA\n3,""\n4,"NA"\n5, NA'

@@ -50,7 +50,8 @@ def test_spellings_and_slips_join_while_different_employers_stay_apart(spark, tm
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_name_gets_exactly_one_identity(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    names = Counter(filter(None, (row["companyname"] for row in stored_rows(data_dir, "fact_postings"))))
+    postings = stored_rows(data_dir, "fact_postings")
+    names = Counter(row["companyname"] for row in postings if row["companyname"])
     resolved = resolve_employers(spark, data_dir).collect()
     assert sorted((row.companyname, row.n_postings) for row in resolved) == sorted(names.items())
     identities = {(row.companyname.strip().lower(), row.employer_id) for row in resolved}

@@ -110,7 +110,7 @@ def test_exact_quantiles_of_spread_out_crowded_and_repeated_values(spark):
     frame = spark.createDataFrame([*rows, ("nothing", None)], "name string, amount double")
     quantiles = {f"q{number}": q for number, q in enumerate((0, 0.1, 1 / 3, 0.5, 0.999, 1))}
     expected = [
-        (name, len(v) + 1, len(v), float(v.mean()), *np.quantile(v, list(quantiles.values())).tolist())
+        (name, len(v) + 1, len(v), v.mean(), *np.quantile(v, list(quantiles.values())))
         for name, v in groups.items()
     ]
     found = describe(frame, ["name"], F.col("amount"), quantiles)

@@ -27,7 +27,7 @@ JANUARY = delivery(
     [
         posting("1", ("2026", "1", "3"), idcity="009", city="Only in a discarded capture"),
         posting("1", ("2026", "1", "20"), idcity="001", city="Newest", salaryvalue=" 2.5e4 "),
-        posting("2", ("2026", "1", "9"), idcity="001", city="Older", idcontract="", contract="None"),
+        posting("2", ("2026", "1", "9"), idcity="001", city="Older", idcontract="", contract="n/a"),
         posting("3", ("2026", "2", "30"), idcity="", city="Nowhere", salaryvalue="1200,50"),
     ],
     [company("1", "Acme"), company("1", "Second"), company("2", ""), company("9", "Unknown")],
@@ -41,7 +41,7 @@ JANUARY = delivery(
 FEBRUARY = delivery(
     "AA_2026_2",
     [posting("1", idcity="001", city="Renamed"), posting("4", idcity="002", city="Added")],
-    skills=[skill("4", "s1", escoskill_level_3="renamed"), skill("4", "s3", escoskill_level_3="new")],
+    skills=[skill("4", "s1", escoskill_level_3="renamed"), skill("4", "s3")],
 )
 ORPHANED = delivery(
     "AA_2025_12", [posting("5", idcity="002", city="Rejected")], skills=[skill("6", "s4")]
@@ -71,7 +71,7 @@ def test_a_delivery_becomes_facts_dimensions_and_a_catalogue_row(warehouse, tmp_
         ("3", None, None, None),
     ]
     assert labels(warehouse, "dim_geography") == {"001": "Newest"}
-    assert labels(warehouse, "dim_contract") == {"": "None"}
+    assert labels(warehouse, "dim_contract") == {"": "n/a"}
     assert labels(warehouse, "dim_salary") == {}
     assert labels(warehouse, "dim_esco_skill") == {"s1": "welding", "s2": "without a posting id"}
     assert rows_of(warehouse.snapshots()) == [
@@ -90,7 +90,8 @@ def test_one_load_equals_loading_one_by_one_with_a_stop(spark, warehouse, tmp_pa
     assert labels(warehouse, "dim_esco_skill")["s1"] == "welding"
 
     stepwise = Warehouse.initialise(spark, str(tmp_path / "stepwise"))
-    loads = Ingestion(stepwise, ZippedDeliveries(open_folder(spark, folder)), n_loads=3).staged_loads()
+    deliveries = ZippedDeliveries(open_folder(spark, folder))
+    loads = Ingestion(stepwise, deliveries, n_loads=3).staged_loads()
     next(loads).publish()
     next(loads).publish()
     before_the_stop = contents(stepwise)
@@ -105,12 +106,13 @@ def test_one_load_equals_loading_one_by_one_with_a_stop(spark, warehouse, tmp_pa
         ("AA_2026_2", "ingested"),
     ]
     assert contents(restarted) == contents(warehouse)
-    assert rows_of(warehouse_integrity(spark, str(restarted.root)).select("intact")) == [(True,)] * 2
+    integrity = warehouse_integrity(spark, str(restarted.root))
+    assert rows_of(integrity.select("intact")) == [(True,), (True,)]
 
 
 def test_overwriting_is_explicit_and_all_or_nothing(warehouse, tmp_path):
     load_snapshot(warehouse, write_files(tmp_path / "first", JANUARY), "AA_2026_1")
-    stored, opened_earlier = contents(warehouse), warehouse.postings()
+    stored, opened_earlier = contents(warehouse), warehouse.as_of()
     second = write_files(tmp_path / "second", delivery("AA_2026_1", [posting("8", idcity="003")]))
     faulty = write_files(tmp_path / "faulty", delivery("AA_2026_1", [posting(None, idcity="004")]))
 
@@ -126,7 +128,8 @@ def test_overwriting_is_explicit_and_all_or_nothing(warehouse, tmp_path):
     assert rows_of(warehouse.snapshots().select("n_postings", "n_skills")) == [(1, 0)]
     assert labels(warehouse, "dim_geography").keys() == {"001", "003"}
     assert warehouse.history().count() == 2
-    assert opened_earlier.count() == 3
+    assert opened_earlier.postings().count() == 3
+    assert contents(warehouse.as_of(warehouse.loads()[0])) == stored
 
 
 @pytest.mark.parametrize(
@@ -140,8 +143,9 @@ def test_overwriting_is_explicit_and_all_or_nothing(warehouse, tmp_path):
         ("AA_2025_12", "1 skill facts have no posting"),
     ],
 )
-def test_a_faulty_snapshot_raises_and_publishes_nothing(warehouse, tmp_path, snapshot_id, complaint):
-    files = {"AA_2026_1_postings.zip": JANUARY["AA_2026_1_postings.zip"], "AA_2026_2_skills.zip": b""}
+def test_a_faulty_snapshot_raises_and_leaves_nothing(warehouse, tmp_path, snapshot_id, complaint):
+    files = {"AA_2026_1_postings.zip": JANUARY["AA_2026_1_postings.zip"]}
+    files["AA_2026_2_skills.zip"] = b""
     folder = write_files(tmp_path / "in", FEBRUARY, ORPHANED, files)
     with pytest.raises(SnapshotRejected, match=complaint):
         load_snapshot(warehouse, folder, snapshot_id)

@@ -8,14 +8,12 @@ from pathlib import Path
 
 import pytest
 
-from jobmart import open_tables
 from jobmart.models.forecast import forecast_demand
 from jobmart.models.occupation import classify_occupation
 from jobmart.models.profiles import cluster_skill_profiles
 from jobmart.models.salary import predict_salary
-from jobmart.models.suggestions import suggest_skills, with_suggestions
+from jobmart.models.suggestions import suggest_skills
 from jobmart.models.training import NothingToLearnFrom
-from jobmart.operators.baskets import baskets
 from tests.builders import catalogued, skill_rows, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql, skill_sets, stored_rows
 
@@ -62,7 +60,8 @@ def test_salaries_are_predicted_for_every_later_posting(spark, data_dir, learnab
     assert_same_rows([row[:3] for row in found], later)
     assert all(0 < row[3] < math.inf for row in found)
     if learnable:
-        usual = statistics.median(r["pay"] for r in postings.values() if r["pay"] and r["year"] < 2026)
+        training = (row["pay"] for row in postings.values() if row["year"] < 2026)
+        usual = statistics.median(filter(None, training))
         error = statistics.median(abs(math.log(row[3] / row[2])) for row in found if row[2])
         baseline = statistics.median(abs(math.log(usual / row[2])) for row in found if row[2])
         assert error <= 0.7 * baseline
@@ -70,7 +69,8 @@ def test_salaries_are_predicted_for_every_later_posting(spark, data_dir, learnab
 
 def test_predicted_salaries_ignore_stated_pay_and_row_order(spark, sample_dir, tmp_path):
     def repriced(row: dict) -> dict:
-        return row | {"salaryvalue": 1.0, "idsalary": "1"} if "_2026_" in row["snapshot_id"] else row
+        is_later = "_2026_" in row["snapshot_id"]
+        return row | {"salaryvalue": 1.0, "idsalary": "1"} if is_later else row
 
     original, changed = (
         rows_of(predict_salary(spark, tables).drop("stated_salary"))
@@ -81,7 +81,8 @@ def test_predicted_salaries_ignore_stated_pay_and_row_order(spark, sample_dir, t
 
 def test_salaries_need_only_one_bare_example_but_not_none(spark, tmp_path):
     catalogue = catalogued("AA_2025_1", "AA_2026_1")
-    earlier = {"snapshot_id": "AA_2025_1", "general_id": "1", "region_code": "AA", "salaryvalue": 3e4}
+    earlier = {"snapshot_id": "AA_2025_1", "general_id": "1", "region_code": "AA"}
+    earlier["salaryvalue"] = 3e4
     later = {"snapshot_id": "AA_2026_1", "general_id": "2", "region_code": "BB"}
     enough = write_tables(tmp_path / "one", dim_snapshot=catalogue, fact_postings=[earlier, later])
     assert predict_salary(spark, enough).first().predicted_salary == pytest.approx(3e4, rel=1e-3)
@@ -131,7 +132,8 @@ def test_clusters_do_not_depend_on_row_order_or_partitions(spark, configure, sam
     assert rows_of(cluster_skill_profiles(spark, reshuffled(sample_dir, tmp_path))) == original
 
 
-def test_suggestions_find_the_hidden_skill(spark, data_dir, learnable):
+def test_suggestions_find_the_hidden_skill(spark, data_dir, learnable, caplog):
+    caplog.set_level("INFO", "jobmart")
     years = {row["snapshot_id"]: row["year"] for row in stored_rows(data_dir, "dim_snapshot")}
     sets = {key: skills for key, skills in skill_sets(data_dir).items() if key[0] in years}
     uses = Counter(skill for key in sets if years[key[0]] < 2026 for skill in sets[key])
@@ -150,12 +152,12 @@ def test_suggestions_find_the_hidden_skill(spark, data_dir, learnable):
         n_naive_hits += hidden_skill in possible[:10]
     if learnable:
         assert n_hits >= 1.15 * n_naive_hits
+        assert caplog.records[-1].args == (n_hits / len(found), n_naive_hits / len(found))
 
 
 def test_suggestions_are_the_same_when_the_model_is_broadcast_in_blocks(spark, awkward_dir):
-    skills = open_tables(spark, awkward_dir).skills()
-    in_blocks = with_suggestions(baskets(skills), skills, 10, max_votes=400)
-    assert_same_rows(in_blocks, with_suggestions(baskets(skills), skills, 10))
+    in_blocks = suggest_skills(spark, awkward_dir, max_votes=500)
+    assert_same_rows(in_blocks, suggest_skills(spark, awkward_dir))
 
 
 def test_suggestions_run_out_rather_than_repeat(spark, tmp_path):

@@ -119,7 +119,8 @@ def test_components_follow_long_chains_and_hubs(spark, shuffled):
 
 def test_distances_on_a_ring_and_an_island(spark):
     links = [(node, (node + 1) % 9) for node in range(9)] + [(20, 21)]
-    expected = [(a, b, min((a - b) % 9, (b - a) % 9)) for a, b in itertools.permutations(range(9), 2)]
+    pairs = itertools.permutations(range(9), 2)
+    expected = [(a, b, min((a - b) % 9, (b - a) % 9)) for a, b in pairs]
     found = distances(spark.createDataFrame(links, "a int, b int"))
     assert_same_rows(found, [*expected, (20, 21, 1), (21, 20, 1)])
 

@@ -85,7 +85,7 @@ def test_all_filters_of_a_selection_must_hold(spark, awkward_dir, imported_dir,
         values = (row["snapshot_id"], row["region_code"], listed.get("year"), listed.get("month"))
         return all(w is None or v in w for v, w in zip(values, vars(selection).values()))
 
-    expected = [row.values() for row in stored_rows(awkward_dir, "fact_postings") if is_selected(row)]
+    expected = map(dict.values, filter(is_selected, stored_rows(awkward_dir, "fact_postings")))
     assert_same_rows(open_tables(spark, imported_dir).postings(selection), expected)
 
 
@@ -103,7 +103,7 @@ def test_sql_parameters_are_values_and_not_text(spark, imported_dir):
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_exports_are_in_id_order_across_files(spark, configure, awkward_dir, tmp_path, broadcast_limit):
+def test_exports_are_in_id_order(spark, configure, awkward_dir, tmp_path, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     tables = open_tables(spark, awkward_dir)
