@@ -28,15 +28,16 @@ def skill_cooccurrence(
     skills = open_tables(spark, data_dir).skills(selection)
     n_postings = skills.select(POSTING_KEY).distinct().agg(F.count("*")).scalar()
     vocabulary = Vocabulary(skills)
+    counts = pair_counts(vocabulary.encode(skills, min_postings), with_self=True)
+    counts = materialise(counts.where(F.col("n_both") >= min_postings))
+    demand = counts.where("skill_a = skill_b").drop("skill_b")
     pairs = (
-        pair_counts(vocabulary.encode(skills, min_postings))
-        .where(F.col("n_both") >= min_postings)
-        .toDF("code_a", "code_b", "n_both")
-        .join(vocabulary.entries.toDF("skill_a", "n_a", "code_a"), "code_a")
-        .join(vocabulary.entries.toDF("skill_b", "n_b", "code_b"), "code_b")
+        counts.where("skill_a < skill_b")
+        .join(demand.toDF("skill_a", "n_a"), "skill_a")
+        .join(demand.toDF("skill_b", "n_b"), "skill_b")
     )
     both, a, b = F.col("n_both"), F.col("n_a"), F.col("n_b")
-    return pairs.select(
+    return vocabulary.decode(pairs, "skill_a", "skill_b").select(
         "skill_a",
         "skill_b",
         both,

@@ -7,7 +7,7 @@ from jobmart.functions.values import non_empty
 from jobmart.operators.counting import count_rows
 from jobmart.operators.dimensions import ENTRY_KEY, codes_by_dimension
 from jobmart.operators.validation import audit
-from jobmart.schema import DIMENSIONS, SKILL, SKILL_DICTIONARY
+from jobmart.schema import DIMENSIONS, SKILL, SKILL_DICTIONARY, SKILL_FACT_KEY
 from jobmart.sources.star import EVERYTHING, Selection
 from jobmart.sources.warehouse import open_tables
 
@@ -39,22 +39,30 @@ def dimension_reference_audit(
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat a load's audit on what is stored, as is wise after an import or a restore.
 
-    A snapshot is ``intact`` if it is catalogued with the counts that its facts have, its posting
-    ids are present and unique, and each of its skill facts has a posting.
+    A snapshot is ``intact`` if it is catalogued with the counts that its facts have, no posting
+    lacks an id, no posting or skill fact is repeated, and each skill fact has a posting.
     """
     tables = open_tables(spark, data_dir)
     catalogue = tables.table("dim_snapshot").select(
         "snapshot_id", F.struct("n_postings", "n_skills").alias("listed")
     )
-    found = audit(tables.postings(), tables.skills())
-    counts = ["n_postings", "n_skills", "n_null_ids", "n_repeats", "n_orphan_skills"]
-    compared = found.join(catalogue, "snapshot_id", "full").fillna(0, counts)
+    copies = count_rows(tables.skills(), *SKILL_FACT_KEY, name="n").where("n > 1")
+    repeated_skills = copies.groupBy("snapshot_id").agg(F.expr("sum(n - 1) AS n_repeated_skills"))
+    sizes = ["n_postings", "n_skills"]
+    faults = ["n_null_ids", "n_repeats", "n_repeated_skills", "n_orphan_skills"]
     as_listed = "listed.n_postings <=> n_postings AND listed.n_skills <=> n_skills"
-    return compared.selectExpr(
-        "snapshot_id",
-        "listed IS NOT NULL AS catalogued",
-        *counts,
-        f"{as_listed} AND n_null_ids + n_repeats + n_orphan_skills = 0 AS intact",
+    return (
+        audit(tables.postings(), tables.skills())
+        .join(repeated_skills, "snapshot_id", "left")
+        .join(catalogue, "snapshot_id", "full")
+        .fillna(0, sizes + faults)
+        .select(
+            "snapshot_id",
+            F.col("listed").isNotNull().alias("catalogued"),
+            *sizes,
+            *faults,
+            (F.expr(as_listed) & (F.greatest(*faults) == 0)).alias("intact"),
+        )
     )
 
 

@@ -2,7 +2,7 @@
 WITH counted AS (
     SELECT snapshot_id, general_id, idescoskill_level_3 AS skill,
         count(*) OVER (PARTITION BY idescoskill_level_3) AS n
-    FROM fact_skills
+    FROM (SELECT DISTINCT * FROM fact_skills)
 ), pairs AS (
     SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS n_both, a.n AS n_a, b.n AS n_b
     FROM counted a JOIN counted b USING (snapshot_id, general_id)

@@ -1,21 +1,22 @@
--- Whether each stored snapshot is catalogued, with unique postings and no orphan skills.
+-- Whether each stored snapshot is catalogued, with no repeated facts and no orphan skills.
 WITH ids AS (
     SELECT snapshot_id FROM dim_snapshot
     UNION SELECT snapshot_id FROM fact_postings
     UNION SELECT snapshot_id FROM fact_skills
 ), found AS (
     SELECT ids.snapshot_id, ids.snapshot_id IN (SELECT snapshot_id FROM dim_snapshot) AS catalogued,
-        n_postings, n_skills, n_null_ids, n_repeats, n_orphan_skills
+        n_postings, n_skills, n_null_ids, n_repeats, n_repeated_skills, n_orphan_skills
     FROM ids, LATERAL (
         SELECT count(DISTINCT general_id) AS n_postings, count(*) - count(general_id) AS n_null_ids,
             count(general_id) - n_postings AS n_repeats
         FROM fact_postings p
         WHERE p.snapshot_id = ids.snapshot_id
     ), LATERAL (
-        SELECT count(*) AS n_skills, count(*) - count(region_code) AS n_orphan_skills
+        SELECT count(*) AS n_skills, count(*) - count(region_code) AS n_orphan_skills,
+            count(*) - count(DISTINCT (general_id, idescoskill_level_3)) AS n_repeated_skills
         FROM fact_skills s LEFT JOIN fact_postings USING (snapshot_id, general_id)
         WHERE s.snapshot_id = ids.snapshot_id
     )
 )
-SELECT *, catalogued AND n_null_ids = 0 AND n_repeats = 0 AND n_orphan_skills = 0 AS intact
+SELECT *, catalogued AND n_null_ids + n_repeats + n_repeated_skills + n_orphan_skills = 0 AS intact
 FROM found

@@ -27,10 +27,24 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a table that is stored in too few bytes for Spark to read it with many tasks.
+
+    A month of skill facts compresses to about a megabyte, and would be joined and widened by one
+    core. A table large enough to occupy a fair part of the cluster is left as it is.
+    """
+    spark = scan.sparkSession
+    n_splits = _estimated_bytes(scan) / spark._jconf.filesOpenCostInBytes()
+    return spread(scan, *keys) if n_splits < spark.sparkContext.defaultParallelism / 4 else scan
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the frame's size is known to be within the session's limit for broadcast joins."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable]) -> list:

@@ -49,16 +49,15 @@ def cluster_skill_profiles(
     axes = F.transform("skills", lambda skill: F.pmod(F.xxhash64(skill), _N_AXES).cast("int"))
     start = F.pmod(F.xxhash64("skills"), k).cast("int")
     skills = open_tables(spark, data_dir).skills(selection)
-    postings = materialise(baskets(skills).withColumns({"axes": axes, "cluster": start}))
+    postings = baskets(skills, F.count("*").alias("n_skills"))
+    postings = materialise(postings.withColumns({"axes": axes, "cluster": start}))
     centres = _fit(postings.select("axes", "cluster"), k, max_iterations, tolerance)
 
     @F.arrow_udf("int")
     def nearest(axes: pa.Array) -> pa.Array:
         return pa.array(_nearest(centres, *unnest(axes)))
 
-    n_skills = F.size("skills").cast("long")
-    clustered = postings.withColumns({"cluster": nearest("axes"), "n_skills": n_skills})
-    clustered = materialise(clustered.drop("axes"))
+    clustered = materialise(postings.withColumn("cluster", nearest("axes")).drop("axes"))
     _write_profiles(clustered, output_folder(spark, profile_dir, "skill-profiles"))
     return clustered.select(*POSTING_KEY, "n_skills", "cluster")
 
@@ -114,7 +113,9 @@ def _cluster_totals(postings: DataFrame, k: int, centres: Broadcast | None) -> n
 def _write_profiles(clustered: DataFrame, folder: str) -> None:
     sizes = materialise(count_rows(clustered, "cluster"))
     coordinates = clustered.select(
-        "cluster", F.pow("n_skills", -0.5).alias("coordinate"), F.explode("skills").alias(SKILL)
+        "cluster",
+        F.pow(F.size("skills"), -0.5).alias("coordinate"),
+        F.explode("skills").alias(SKILL),
     )
     sums = coordinates.groupBy("cluster", SKILL).agg(F.sum("coordinate").alias("total"))
     weight = (F.col("total") / F.col("n_postings")).alias("weight")

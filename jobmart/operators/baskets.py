@@ -1,9 +1,9 @@
 """Skills that are asked for together.
 
-A posting's *basket* is its sorted array of skills. Skill facts are distinct, so a basket is
-never longer than the skill vocabulary, however large the data. Combinations are formed inside a
-basket and counted before any shuffle; nothing is joined on a skill, so the commonest skill costs
-no more per row than the rarest.
+A posting's *basket* is the sorted array of its distinct skills, so it is never longer than the
+skill vocabulary, however large the data. Combinations are formed inside a basket and counted
+before any shuffle. Postings are never joined on a skill, so the commonest skill costs no more per
+row than the rarest.
 """
 
 import itertools
@@ -23,10 +23,10 @@ from jobmart.sources.scratch import materialise
 _PIECE = 128
 
 
-def baskets(skills: DataFrame) -> DataFrame:
-    """One row per posting that has skills, with the sorted array ``skills``."""
-    by_posting = spread(skills, *POSTING_KEY).groupBy(POSTING_KEY)
-    return by_posting.agg(F.sort_array(F.collect_list(SKILL)).alias("skills"))
+def baskets(skills: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per posting that has skills, with its basket ``skills`` and any ``aggregates``."""
+    basket = F.sort_array(F.collect_set(SKILL)).alias("skills")
+    return skills.groupBy(POSTING_KEY).agg(basket, *aggregates)
 
 
 def pick_skill(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
@@ -49,9 +49,14 @@ def _later_skill(rows: DataFrame, name: str) -> DataFrame:
     return pick_skill(rows, name, F.col("place") + 1, F.size("skills") - 1)
 
 
-def pair_counts(skills: DataFrame) -> DataFrame:
-    """``n_both``, the postings that ask for both, for each ``skill_a`` before ``skill_b``."""
-    pairs = _later_skill(_first_skill(_pieces(baskets(skills)), "skill_a"), "skill_b")
+def pair_counts(skills: DataFrame, with_self: bool = False) -> DataFrame:
+    """``n_both``, the postings that ask for both, for each ``skill_a`` before ``skill_b``.
+
+    ``with_self`` pairs each skill with itself too, which counts all the postings that have it.
+    """
+    first = _first_skill(_pieces(baskets(skills)), "skill_a")
+    start = F.col("place") + (0 if with_self else 1)
+    pairs = pick_skill(first, "skill_b", start, F.size("skills") - 1)
     return count_rows(pairs, "skill_a", "skill_b", name="n_both")
 
 

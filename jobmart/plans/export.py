@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.execution import fits_broadcast, run_together
+from jobmart.execution import fits_broadcast, run_together, spread_if_small
 from jobmart.functions.values import numeric_advert_id
 from jobmart.operators.wide import named_companies, widen_postings, widen_skills
 from jobmart.schema import POSTING_DIMENSIONS, POSTING_KEY, SKILL_DICTIONARY, Dimension
@@ -21,15 +21,18 @@ class WideTables(NamedTuple):
 
 
 def wide_postings(tables: StarSchema, selection: Selection = EVERYTHING) -> DataFrame:
-    return widen_postings(tables.postings(selection), _read(tables, POSTING_DIMENSIONS))
+    """Each posting with the labels of its ten dimensions."""
+    postings = spread_if_small(tables.postings(selection), *POSTING_KEY)
+    return widen_postings(postings, _read(tables, POSTING_DIMENSIONS))
 
 
 def wide_skills(tables: StarSchema, selection: Selection = EVERYTHING) -> DataFrame:
-    """A skill fact without a posting stays, undated, unless regions are selected."""
+    """Each skill fact with its entry. An orphan stays, undated, unless regions are selected."""
     return widen_skills(_dated_skills(tables, selection), _read(tables, [SKILL_DICTIONARY]))
 
 
 def wide_companies(tables: StarSchema, selection: Selection = EVERYTHING) -> DataFrame:
+    """The company name of each posting that has one."""
     return named_companies(tables.postings(selection))
 
 
@@ -68,7 +71,8 @@ def _read(tables: StarSchema, dimensions: Iterable[Dimension]) -> dict[str, Data
 def _dated_skills(tables: StarSchema, selection: Selection) -> DataFrame:
     dates = tables.postings(selection).select(*POSTING_KEY, "grab_date")
     how = "left" if selection.regions is None else "inner"
-    return tables.facts("fact_skills", selection).join(dates, POSTING_KEY, how)
+    skills = spread_if_small(tables.facts("fact_skills", selection), *POSTING_KEY)
+    return skills.join(dates, POSTING_KEY, how)
 
 
 def _in_id_order(widen: Callable, facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join the two fact tables by hashing instead of sorting while the partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Codes compress so well that a megabyte of shuffle can be a hundred thousand rows.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.compression.codec": "zstd",
     # The streams never forget a key, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

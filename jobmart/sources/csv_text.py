@@ -23,18 +23,18 @@ _LONGEST_RECORD = 256 << 20
 
 def _finish_record(start: bytes, entry: BinaryIO) -> bytes:
     """Extend ``start``, which begins a record, up to the next line end outside quotes."""
-    text = bytearray(start)
+    rest = bytearray()
     n_quotes = start.count(b'"')
     while line := entry.readline(_LONGEST_RECORD):
-        text += line
+        rest += line
         n_quotes += line.count(b'"')
-        if len(text) - len(start) >= _LONGEST_RECORD:
+        if len(rest) >= _LONGEST_RECORD:
             raise UnsoundArchive("has a record that does not end")
         if n_quotes % 2 == 0:
             break
     if n_quotes % 2:
         raise UnsoundArchive("ends inside a quoted field")
-    return bytes(text)
+    return start + rest
 
 
 def read_header(entry: BinaryIO, kind: ArchiveKind) -> tuple[list[str], str]:

@@ -93,7 +93,7 @@ def _facts(rng: random.Random) -> dict[str, list[dict]]:
         adverts = [row["general_id"] for row in postings[-40:]] + ["7", "8"]
         asked = {a: rng.sample(SKILLS[: rng.choice((8, 40))], rng.randrange(9)) for a in adverts}
         skills += skill_rows(asked, snapshot_id)
-    return {"fact_postings": postings, "fact_skills": skills}
+    return {"fact_postings": postings, "fact_skills": skills + skills[::9]}
 
 
 def _records(rng: random.Random) -> tuple[list[dict], list[dict], list[dict]]:

@@ -109,15 +109,17 @@ def test_occupations_are_predicted_from_skills_alone(spark, data_dir, learnable)
 def test_clusters_are_tight_and_their_profiles_are_written(spark, data_dir, learnable, tmp_path):
     sets = skill_sets(data_dir)
     found = rows_of(cluster_skill_profiles(spark, data_dir, profile_dir=str(tmp_path)))
-    assert_same_rows([row[:3] for row in found], [(*key, len(s)) for key, s in sets.items()])
+    row_counts = "SELECT snapshot_id, general_id, count(*) FROM fact_skills GROUP BY ALL"
+    assert_same_rows([row[:3] for row in found], run_sql(data_dir, row_counts))
     answers = {(frozenset(sets[row[:2]]), row[3]) for row in found}
     assert len(answers) == len(dict(answers)) and {row[3] for row in found} <= set(range(20))
 
     sizes, means, overall = Counter(row[3] for row in found), defaultdict(float), defaultdict(float)
-    for *key, n_skills, cluster in found:
-        for skill in sets[tuple(key)]:
-            means[cluster, skill] += n_skills**-0.5 / sizes[cluster]
-            overall[skill] += n_skills**-0.5 / len(found)
+    for *key, _, cluster in found:
+        skills = sets[tuple(key)]
+        for skill in skills:
+            means[cluster, skill] += len(skills) ** -0.5 / sizes[cluster]
+            overall[skill] += len(skills) ** -0.5 / len(found)
     assert_same_rows(spark.read.parquet(str(tmp_path / "sizes")), sizes.items())
     profiles = spark.read.parquet(str(tmp_path / "profiles"))
     assert_same_rows(profiles, [(*key, mean) for key, mean in means.items()])
