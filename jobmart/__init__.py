@@ -8,6 +8,7 @@ from jobmart.plans.export import WideTables, export, wide_tables
 from jobmart.plans.ingest import Ingestion, SnapshotRejected, load_folder, load_snapshot
 from jobmart.plans.sync import download, sync
 from jobmart.session import build_session
+from jobmart.sources.bucketed import BucketedFacts
 from jobmart.sources.deliveries import UnpackedDeliveries, ZippedDeliveries
 from jobmart.sources.folders import open_folder
 from jobmart.sources.star import Selection
@@ -15,6 +16,7 @@ from jobmart.sources.warehouse import Warehouse, WarehouseError, open_tables
 from jobmart.version import __version__
 
 __all__ = [
+    "BucketedFacts",
     "Ingestion",
     "Selection",
     "SnapshotRejected",

@@ -71,7 +71,7 @@ def skill_salary_premium(
     going_rates = materialise(paid.groupBy(market).agg(F.avg("log_pay").alias("going_rate")))
     gaps = paid.join(going_rates, market).selectExpr(*POSTING_KEY, "log_pay - going_rate AS gap")
     return (
-        tables.facts("fact_skills", selection)
+        tables.skills_to_join(selection)
         .join(gaps, POSTING_KEY)
         .groupBy(SKILL)
         .agg(F.count("*").alias("n_postings"), F.exp(F.avg("gap")).alias("premium"))

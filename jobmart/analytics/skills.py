@@ -44,7 +44,7 @@ def green_share_by_macro_sector(
     """The fraction of requested skills that are flagged green, per snapshot and macro-sector."""
     tables = open_tables(spark, data_dir)
     flag = SKILL_FLAGS["green"]
-    skills = tables.look_up(tables.facts("fact_skills", selection), SKILL_DICTIONARY, flag)
+    skills = tables.look_up(tables.skills_to_join(selection), SKILL_DICTIONARY, flag)
     per_posting = skills.groupBy(POSTING_KEY).agg(
         F.count("*").alias("n_skills"), F.count_if(F.col(flag) == "Y").alias("n_green")
     )
@@ -89,9 +89,7 @@ def skill_flag_shares(
     flags = tables.table(SKILL_DICTIONARY.table).selectExpr(
         SKILL, *(f"{column} <=> 'Y' AS {name}" for name, column in SKILL_FLAGS.items())
     )
-    flagged = tables.facts("fact_skills", selection).join(
-        flags.where(F.greatest(*SKILL_FLAGS)), SKILL
-    )
+    flagged = tables.skills_to_join(selection).join(flags.where(F.greatest(*SKILL_FLAGS)), SKILL)
     per_posting = flagged.groupBy(POSTING_KEY).agg(*(F.bool_or(n).alias(n) for n in SKILL_FLAGS))
     postings = tables.postings(selection).join(per_posting, POSTING_KEY, "left")
     shares = ((F.count_if(name) / F.count("*")).alias(f"{name}_share") for name in SKILL_FLAGS)

@@ -55,6 +55,7 @@ def open_postings_by_day(
     one when it closes, and the stock is the running total.
     """
     postings = open_tables(spark, data_dir).postings(selection).where("expire_date >= grab_date")
+    # An advert has at most one posting per snapshot, which bounds this window.
     earlier_postings = (
         Window.partitionBy("region_code", "general_id")
         .orderBy("grab_date")

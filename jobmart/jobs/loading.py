@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.values import zero_if_null
-from jobmart.jobs.workspace import catalogue_copy, own_warehouse, supplier_folder, warehouse_copy
+from jobmart.jobs.workspace import (
+    catalogue_copy,
+    dimensions_copy,
+    own_warehouse,
+    supplier_folder,
+    warehouse_copy,
+)
 from jobmart.operators.counting import count_by_source, with_skill_count
 from jobmart.operators.facts import latest_captures
 from jobmart.plans.export import export
@@ -195,7 +201,7 @@ def upsert_posting_dimensions(
 
     Stored rows never change. ``added_by`` is the snapshot that defined a new key, else null.
     """
-    warehouse = warehouse_copy(spark, data_dir, warehouse_dir)
+    warehouse = dimensions_copy(spark, data_dir, warehouse_dir, POSTING_DIMENSIONS)
     records = read_table(spark, data_dir, "drop_postings").where("general_id IS NOT NULL")
     kept = latest_captures(records, [dimension.key for dimension in POSTING_DIMENSIONS])
     load = warehouse.begin_load()
@@ -212,7 +218,7 @@ def upsert_skill_dimension(
 
     Stored rows never change. ``added_by`` is the snapshot that defined a new skill, else null.
     """
-    warehouse = warehouse_copy(spark, data_dir, warehouse_dir)
+    warehouse = dimensions_copy(spark, data_dir, warehouse_dir, [SKILL_DICTIONARY])
     load = warehouse.begin_load()
     records = read_table(spark, data_dir, "drop_skills")
     added = insert_skills(load, records, warehouse.table(SKILL_DICTIONARY.table))

@@ -30,16 +30,19 @@ PERIOD_REQUESTS = {
     "nothing": Selection(snapshots=(), years=(2025,)),
 }
 ICT_DEMAND_STATEMENT = """
-    WITH chosen AS (
-        SELECT p.* FROM fact_postings p
-        LEFT SEMI JOIN dim_snapshot s ON s.snapshot_id = p.snapshot_id AND s.year = ?
+    WITH period AS (
+        SELECT snapshot_id FROM dim_snapshot WHERE year = ?
     ), asking AS (
-        SELECT DISTINCT snapshot_id, general_id, true AS asks
-        FROM fact_skills JOIN dim_esco_skill USING (idescoskill_level_3)
+        SELECT snapshot_id, general_id, count(*) AS n_ict_skills
+        FROM fact_skills
+        JOIN period USING (snapshot_id)
+        JOIN dim_esco_skill USING (idescoskill_level_3)
         WHERE esco_v0101_ict = ?
+        GROUP BY snapshot_id, general_id
     )
-    SELECT idprovince, contract, count(*) AS n_postings, count(asks) AS n_ict_postings
-    FROM chosen
+    SELECT idprovince, contract, count(*) AS n_postings, count(n_ict_skills) AS n_ict_postings
+    FROM fact_postings
+    JOIN period USING (snapshot_id)
     LEFT JOIN asking USING (snapshot_id, general_id)
     LEFT JOIN dim_geography USING (idcity)
     LEFT JOIN dim_contract USING (idcontract)

@@ -1,11 +1,14 @@
 """The folders and warehouses that a job starts from."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+
+from jobmart.schema import Dimension
 from jobmart.sources.folders import Directory, PackedFolder
 from jobmart.sources.scratch import output_folder
 from jobmart.sources.storage import Location
-from jobmart.sources.tables import read_table, table_path
+from jobmart.sources.tables import TableFolder, read_table, table_path
 from jobmart.sources.warehouse import Warehouse
 
 
@@ -35,7 +38,20 @@ def warehouse_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def catalogue_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse in ``warehouse_dir``; a new one starts with only the stored catalogue."""
-    warehouse = own_warehouse(spark, warehouse_dir)
-    if not warehouse.loads():
-        warehouse.import_tables({"dim_snapshot": read_table(spark, data_dir, "dim_snapshot")})
+    catalogue = read_table(spark, data_dir, "dim_snapshot")
+    return _starting_with(own_warehouse(spark, warehouse_dir), {"dim_snapshot": catalogue})
+
+
+def dimensions_copy(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, dimensions: Iterable[Dimension]
+) -> Warehouse:
+    """The warehouse in ``warehouse_dir``; a new one starts with only these stored dimensions."""
+    stored = TableFolder(spark, data_dir)
+    tables = {dimension.table: stored.table(dimension.table) for dimension in dimensions}
+    return _starting_with(own_warehouse(spark, warehouse_dir), tables)
+
+
+def _starting_with(warehouse: Warehouse, tables: dict[str, DataFrame]) -> Warehouse:
+    if not warehouse.holds_data():
+        warehouse.import_tables(tables)
     return warehouse

@@ -71,7 +71,7 @@ def _read(tables: StarSchema, dimensions: Iterable[Dimension]) -> dict[str, Data
 def _dated_skills(tables: StarSchema, selection: Selection) -> DataFrame:
     dates = tables.postings(selection).select(*POSTING_KEY, "grab_date")
     how = "left" if selection.regions is None else "inner"
-    skills = spread_if_small(tables.facts("fact_skills", selection), *POSTING_KEY)
+    skills = spread_if_small(tables.skills_to_join(selection), *POSTING_KEY)
     return skills.join(dates, POSTING_KEY, how)
 
 

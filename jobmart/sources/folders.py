@@ -182,7 +182,7 @@ def map_files(
                             rows, n_bytes = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spread(files, "file_name").mapInArrow(visit_all, schema)
+    return spread(files, F.xxhash64("file_name")).mapInArrow(visit_all, schema)
 
 
 def copy_files(files: DataFrame, directory: str) -> DataFrame:

@@ -20,7 +20,7 @@ from jobmart.schema import ARCHIVE_KINDS, ArchiveKind, struct_of
 from jobmart.sources.archives import UnsoundArchive, delivery_archives, single_entry
 from jobmart.sources.csv_text import cut_blocks, parse_block, read_header
 from jobmart.sources.folders import CHUNK_BYTES, map_files
-from jobmart.sources.scratch import ScratchTable
+from jobmart.sources.scratch import ScratchTable, materialise
 
 log = logging.getLogger(__name__)
 
@@ -112,14 +112,19 @@ class CsvArchives:
         inspected = ScratchTable(
             blocks.mapInArrow(_inspect_blocks, _BLOCKS), n_problems=F.count("problem")
         )
-        faulty = inspected.rows.where(F.col("problem").isNotNull())
-        self.unsound = faulty.groupBy("file_name", "snapshot_id").agg(
-            F.min("problem").alias("problem")
-        )
         self._blocks = inspected.rows
+        self.unsound = (
+            inspected.rows.where(F.col("problem").isNotNull())
+            .groupBy("file_name", "snapshot_id")
+            .agg(F.min("problem").alias("problem"))
+        )
         if inspected.metrics["n_problems"]:
+            # Stored, so that Spark sees how small it is and need not shuffle the blocks by file.
+            self.unsound = materialise(self.unsound)
+            self._blocks = self._blocks.join(self.unsound, "file_name", "left_anti")
             warn_about(log, self.unsound.select("file_name", "problem"), "archive %s %s")
-            self._blocks = self._blocks.join(faulty.select("file_name"), "file_name", "left_anti")
+        else:
+            self.unsound = self.unsound.limit(0)
 
     def records(self, kind: ArchiveKind, columns: Sequence[str] | None = None) -> DataFrame:
         """Every record's ``snapshot_id``, a ``row_id`` that rises in file order, and its columns.

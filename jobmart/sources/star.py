@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.execution import union_all
+from jobmart.execution import fits_broadcast, union_all
 from jobmart.schema import POSTING_DIMENSIONS, POSTING_KEY, WAREHOUSE_SCHEMAS, Dimension
 
 
@@ -73,23 +73,14 @@ class StarSchema(ABC):
         wanted = selection.in_snapshots() & selection.in_period()
         return self.calendar().where(wanted).select("snapshot_id")
 
-    def facts(self, name: str, selection: Selection = EVERYTHING) -> DataFrame:
-        """A fact table cut down to the selected snapshots; the others' partitions are not read."""
-        facts = self.table(name)
-        if selection.snapshots is not None:
-            facts = facts.where(selection.in_snapshots())
-        if selection.has_period:
-            facts = facts.join(self.snapshot_ids(selection), "snapshot_id", "left_semi")
-        return facts
-
     def postings(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected rows of ``fact_postings``."""
-        postings = self.facts("fact_postings", selection)
+        postings = self._of_snapshots("fact_postings", selection)
         return postings if selection.regions is None else postings.where(selection.in_regions())
 
     def skills(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The selected rows of ``fact_skills``. Only a region filter needs their postings."""
-        skills = self.facts("fact_skills", selection)
+        skills = self.skills_to_join(selection)
         if selection.regions is None:
             return skills
         return skills.join(self.postings(selection), POSTING_KEY, "left_semi")
@@ -101,7 +92,22 @@ class StarSchema(ABC):
     ) -> DataFrame:
         """The skill rows of the selected postings, with the named columns of their posting."""
         postings = self.postings(selection).select(*POSTING_KEY, *columns)
-        return self.facts("fact_skills", selection).join(postings, POSTING_KEY)
+        return self.skills_to_join(selection).join(postings, POSTING_KEY)
+
+    def skills_to_join(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """The skill rows of the selection's snapshots, for a caller that joins its postings anyway.
+
+        Skill facts have no region. Unless the postings can be broadcast, the snapshots in which a
+        wanted region occurs are found first, so that the others are neither read nor shuffled.
+        """
+        skills = self._of_snapshots("fact_skills", selection)
+        if selection.regions is None:
+            return skills
+        postings = self.postings(selection).select(POSTING_KEY)
+        if fits_broadcast(postings):
+            return skills
+        snapshot_ids = postings.agg(F.collect_set("snapshot_id")).scalar()
+        return skills.where(F.array_contains(snapshot_ids, F.col("snapshot_id")))
 
     def look_up(self, rows: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
         """Add attributes of a dimension to ``rows``; they are null for a null or unknown key."""
@@ -129,3 +135,12 @@ class StarSchema(ABC):
         words = set(re.findall(r"\w+", statement.lower()))
         self.register_views(name for name in WAREHOUSE_SCHEMAS if name in words)
         return self.spark.sql(statement, args=list(parameters))
+
+    def _of_snapshots(self, name: str, selection: Selection) -> DataFrame:
+        """A fact table cut down to the selected snapshots; the others' partitions are not read."""
+        facts = self.table(name)
+        if selection.snapshots is not None:
+            facts = facts.where(selection.in_snapshots())
+        if selection.has_period:
+            facts = facts.join(self.snapshot_ids(selection), "snapshot_id", "left_semi")
+        return facts

@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from jobmart.execution import empty_frame, run_together, task_count
 from jobmart.schema import FACT_TABLES, POSTING_KEY, WAREHOUSE_SCHEMAS
+from jobmart.sources.scratch import materialise
 from jobmart.sources.star import StarSchema
 from jobmart.sources.storage import CommitLog, Location
 from jobmart.sources.tables import TableFolder
@@ -35,8 +36,13 @@ class WarehouseError(RuntimeError):
     """The warehouse is not in the state that an operation needs."""
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> StarSchema:
-    """Open for reading a warehouse, as it is now, or a folder of plain Parquet tables."""
+def open_tables(spark: SparkSession, data_dir: str | StarSchema) -> StarSchema:
+    """Open for reading a warehouse, as it is now, or a folder of plain Parquet tables.
+
+    Tables that are open already are passed through, so every report accepts those too.
+    """
+    if isinstance(data_dir, StarSchema):
+        return data_dir
     if Location(spark, f"{data_dir}/{_DECLARATION}").exists():
         return Warehouse(spark, data_dir).as_of()
     return TableFolder(spark, data_dir)
@@ -127,13 +133,17 @@ class Warehouse(StarSchema):
         loads = [load for load in self.loads() if label in (None, CommitLog.label_of(load))]
         return self._read("dim_snapshot", loads)
 
+    def holds_data(self) -> bool:
+        """Whether it is a copy of other tables, or anything has been imported or loaded."""
+        return bool(self._base or self.loads())
+
     def begin_load(self, label: str = "load") -> "Load":
         """Start a write that stays invisible until it is published."""
         return Load(self, label)
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Fill a new warehouse with rows from elsewhere, exactly as they are."""
-        if self._base or self.loads():
+        if self.holds_data():
             raise WarehouseError(f"{self.root} already holds data")
         load = self.begin_load(_IMPORT_LABEL)
         typed = {name: rows.to(WAREHOUSE_SCHEMAS[name]) for name, rows in tables.items()}
@@ -177,7 +187,7 @@ class Load:
         """Write this load's rows of one table."""
         if name in FACT_TABLES:
             sizes = rows.groupBy("snapshot_id").agg(F.count("*").alias("size"))
-            self.write_facts(name, rows, sizes)
+            self.write_facts(name, rows, materialise(sizes))
         else:
             rows.write.parquet(self._folder(name))
 

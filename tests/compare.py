@@ -23,6 +23,23 @@ def skill_sets(data_dir: str) -> dict[tuple[str, str], set[str]]:
     return sets
 
 
+def labelled_postings(data_dir: str) -> dict[tuple[str, str], dict]:
+    """Each stored posting with its period, occupation, macro-sector and usable ``pay``."""
+    postings = stored_rows(data_dir, "fact_postings")
+    for table, key, attribute in (
+        ("dim_snapshot", "snapshot_id", "year"),
+        ("dim_snapshot", "snapshot_id", "month"),
+        ("dim_esco_occupation", "idesco_level_5", "idesco_level_4"),
+        ("dim_sector", "idsector", "idmacro_sector"),
+    ):
+        values = {row[key]: row[attribute] for row in stored_rows(data_dir, table)}
+        for row in postings:
+            row[attribute] = values.get(row[key])
+    for row in postings:
+        row["pay"] = row["salaryvalue"] if 0 < (row["salaryvalue"] or 0) < math.inf else None
+    return {(row["snapshot_id"], row["general_id"]): row for row in postings}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, in this process, over the tables of a folder."""
     with duckdb.connect() as connection:

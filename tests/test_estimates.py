@@ -13,21 +13,7 @@ from jobmart.analytics.skills import approx_skill_reach, reach_from_summaries
 from jobmart.operators.quantiles import describe
 from jobmart.schema import SKILL
 from tests.builders import write_tables
-from tests.compare import assert_same_rows, rows_of, run_sql, stored_rows
-
-EXACT_REACH = """
-    SELECT idescoskill_level_3, count(*), count(DISTINCT general_id),
-        count(DISTINCT nullif(companyname, ''))
-    FROM fact_skills LEFT JOIN fact_postings USING (snapshot_id, general_id)
-    WHERE snapshot_id LIKE '{}'
-    GROUP BY ALL
-"""
-USABLE_SALARIES = """
-    SELECT region_code, idmacro_sector, list(salaryvalue)
-    FROM fact_postings LEFT JOIN dim_sector USING (idsector)
-    WHERE isfinite(salaryvalue) AND salaryvalue > 0
-    GROUP BY ALL
-"""
+from tests.compare import assert_same_rows, labelled_postings, rows_of, stored_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir", "crowded_dir"])
@@ -56,12 +42,25 @@ def crowded_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowded"), fact_postings=rows, fact_skills=rows)
 
 
+def exact_reach(data_dir: str, year: str) -> list[tuple]:
+    postings = labelled_postings(data_dir)
+    asking = defaultdict(list)
+    for snapshot_id, advert, skill in map(dict.values, stored_rows(data_dir, "fact_skills")):
+        if year in snapshot_id:
+            name = postings.get((snapshot_id, advert), {}).get("companyname")
+            asking[skill].append((advert, name))
+    return rows_of(
+        (skill, len(rows), len(dict(rows)), len({name for _, name in rows if name}))
+        for skill, rows in asking.items()
+    )
+
+
 def test_skill_reach_is_close_for_all_snapshots_and_for_some(spark, data_dir, tmp_path):
     folder = str(tmp_path / "summaries")
     overall = approx_skill_reach(spark, data_dir, summary_dir=folder)
     one_year = reach_from_summaries(spark.read.parquet(folder).where("snapshot_id LIKE '%2025%'"))
-    for estimates, snapshots in ((rows_of(overall), "%"), (rows_of(one_year), "%2025%")):
-        exact = rows_of(run_sql(data_dir, EXACT_REACH.format(snapshots)))
+    for estimates, year in ((rows_of(overall), ""), (rows_of(one_year), "2025")):
+        exact = exact_reach(data_dir, year)
         assert [row[:2] for row in estimates] == [row[:2] for row in exact]
         for column in (2, 3):
             truth = np.array([row[column] for row in exact])
@@ -74,9 +73,13 @@ def test_salary_percentiles_are_within_one_point_of_rank(spark, data_dir):
     found = defaultdict(list)
     for region, sector, *estimate in rows_of(approx_salary_quantiles(spark, data_dir)):
         found[region, sector].append(estimate)
-    groups = {(r, s): np.array(pay) for r, s, pay in rows_of(run_sql(data_dir, USABLE_SALARIES))}
+    groups = defaultdict(list)
+    for row in labelled_postings(data_dir).values():
+        if row["pay"]:
+            groups[row["region_code"], row["idmacro_sector"]].append(row["pay"])
     assert found.keys() == groups.keys()
-    for group, values in groups.items():
+    for group in groups:
+        values = np.array(groups[group])
         percentiles, counts, salaries = zip(*found[group])
         assert percentiles == (10, 25, 50, 75, 90) and set(counts) == {len(values)}
         assert list(salaries) == sorted(salaries) and set(salaries) <= set(values)

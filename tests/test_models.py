@@ -15,18 +15,9 @@ from jobmart.models.salary import predict_salary
 from jobmart.models.suggestions import suggest_skills
 from jobmart.models.training import NothingToLearnFrom
 from tests.builders import catalogued, skill_rows, write_tables
-from tests.compare import assert_same_rows, rows_of, run_sql, skill_sets, stored_rows
+from tests.compare import assert_same_rows, labelled_postings, rows_of, skill_sets, stored_rows
 
 MODEL_TABLES = ("fact_postings", "fact_skills", "dim_snapshot", "dim_sector", "dim_esco_occupation")
-POSTINGS = """
-    SELECT snapshot_id, general_id, p.region_code, year, year * 12 + month AS month_no,
-        idesco_level_4, idmacro_sector,
-        CASE WHEN isfinite(salaryvalue) AND salaryvalue > 0 THEN salaryvalue END AS pay
-    FROM fact_postings p
-    JOIN dim_snapshot USING (snapshot_id)
-    LEFT JOIN dim_esco_occupation USING (idesco_level_5)
-    LEFT JOIN dim_sector USING (idsector)
-"""
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -40,9 +31,8 @@ def learnable(data_dir, sample_dir) -> bool:
     return data_dir == sample_dir
 
 
-def postings_of(data_dir: str) -> dict[tuple, dict]:
-    rows = run_sql(data_dir, POSTINGS).to_pylist()
-    return {(row["snapshot_id"], row["general_id"]): row for row in rows}
+def catalogued_postings(data_dir: str) -> dict[tuple, dict]:
+    return {key: row for key, row in labelled_postings(data_dir).items() if row["year"]}
 
 
 def reshuffled(data_dir: str, folder: Path, change_posting=lambda row: row) -> str:
@@ -55,7 +45,7 @@ def reshuffled(data_dir: str, folder: Path, change_posting=lambda row: row) -> s
 
 
 def test_salaries_are_predicted_for_every_later_posting(spark, data_dir, learnable):
-    postings, found = postings_of(data_dir), rows_of(predict_salary(spark, data_dir))
+    postings, found = catalogued_postings(data_dir), rows_of(predict_salary(spark, data_dir))
     later = [(*key, row["pay"]) for key, row in postings.items() if row["year"] >= 2026]
     assert_same_rows([row[:3] for row in found], later)
     assert all(0 < row[3] < math.inf for row in found)
@@ -93,7 +83,7 @@ def test_salaries_need_only_one_bare_example_but_not_none(spark, tmp_path):
 
 def test_occupations_are_predicted_from_skills_alone(spark, data_dir, learnable):
     sets, found = skill_sets(data_dir), rows_of(classify_occupation(spark, data_dir))
-    used = {key: row for key, row in postings_of(data_dir).items() if key in sets}
+    used = {key: row for key, row in catalogued_postings(data_dir).items() if key in sets}
     later = [(*key, row["idesco_level_4"]) for key, row in used.items() if row["year"] >= 2026]
     assert_same_rows([row[:3] for row in found], later)
     seen = Counter(row["idesco_level_4"] for row in used.values() if row["year"] < 2026)
@@ -109,8 +99,8 @@ def test_occupations_are_predicted_from_skills_alone(spark, data_dir, learnable)
 def test_clusters_are_tight_and_their_profiles_are_written(spark, data_dir, learnable, tmp_path):
     sets = skill_sets(data_dir)
     found = rows_of(cluster_skill_profiles(spark, data_dir, profile_dir=str(tmp_path)))
-    row_counts = "SELECT snapshot_id, general_id, count(*) FROM fact_skills GROUP BY ALL"
-    assert_same_rows([row[:3] for row in found], run_sql(data_dir, row_counts))
+    n_rows = Counter(tuple(row.values())[:2] for row in stored_rows(data_dir, "fact_skills"))
+    assert_same_rows([row[:3] for row in found], [(*key, n) for key, n in n_rows.items()])
     answers = {(frozenset(sets[row[:2]]), row[3]) for row in found}
     assert len(answers) == len(dict(answers)) and {row[3] for row in found} <= set(range(20))
 
@@ -174,8 +164,9 @@ def test_forecasts_are_as_good_as_the_baselines(spark, data_dir, learnable):
     catalogue = stored_rows(data_dir, "dim_snapshot")
     months = sorted({row["year"] * 12 + row["month"] for row in catalogue})
     counts = defaultdict(lambda: [0] * len(months))
-    for row in postings_of(data_dir).values():
-        counts[row["region_code"], row["idmacro_sector"]][months.index(row["month_no"])] += 1
+    for row in catalogued_postings(data_dir).values():
+        month = months.index(row["year"] * 12 + row["month"])
+        counts[row["region_code"], row["idmacro_sector"]][month] += 1
     series = {key: monthly for key, monthly in counts.items() if any(monthly[:-1])}
     assert_same_rows([row[:3] for row in found], [(*key, n[-1]) for key, n in series.items()])
     assert all(0 <= row[3] < math.inf for row in found)

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from jobmart import Selection, Warehouse
+from jobmart import BucketedFacts, Selection, Warehouse, open_tables
 from jobmart.analytics import demand, pay, quality, skills, trends
 from jobmart.jobs import reading, staging, syncing
 from jobmart.operators.similarity import join_in_tiles
 from jobmart.operators.vocabulary import number_rows
 from jobmart.sources.scratch import ScratchTable, shared_folder
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -84,6 +84,18 @@ def test_a_large_snapshot_is_split_and_a_selection_prunes_partitions(spark, tmp_
     assert re.search(r"PartitionFilters: .*snapshot_id.*AA_2025_3", plan)
 
 
+def test_bucketed_facts_join_without_a_shuffle(spark, configure, sample_dir, tmp_path, plan_of):
+    # As on large data, the dimensions fit under this limit and the facts do not.
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    facts = BucketedFacts.create(open_tables(spark, sample_dir), "study", str(tmp_path))
+    by_posting = re.compile(r"hashpartitioning\([^)]*general_id")
+    for job in (skills.green_share_by_macro_sector, skills.skills_per_occupation):
+        assert by_posting.search(plan_of(job(spark, sample_dir)))
+        plan = plan_of(job(spark, facts))
+        assert "SortMergeJoin" in plan and not by_posting.search(plan)
+        assert_same_rows(job(spark, facts), job(spark, sample_dir))
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) AS key", "id")
     joined = join_in_tiles(rows.toDF("key", "a"), rows.toDF("key", "b"), ["key"], tile_rows=20)

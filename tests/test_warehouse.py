@@ -1,5 +1,6 @@
 """Creating, copying, reading and exporting a warehouse."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -53,6 +54,16 @@ def test_reports_read_a_warehouse_as_they_read_plain_tables(spark, awkward_dir,
         assert_same_table(job(spark, imported_dir), run_sql(awkward_dir, expected_sql(job)))
 
 
+def test_a_region_filter_prunes_skill_partitions_when_postings_are_too_large_to_broadcast(
+    spark, configure, awkward_dir, imported_dir, capsys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = reading.read_skills_joined(spark, imported_dir)
+    result.explain("formatted")
+    assert re.search("PartitionFilters: .*array_contains", capsys.readouterr().out)
+    assert_same_table(result, run_sql(awkward_dir, expected_sql(reading.read_skills_joined)))
+
+
 def test_overwriting_twice_equals_once_and_keeps_all_dimension_rows(spark, awkward_dir, tmp_path):
     expected = run_sql(awkward_dir, expected_sql(loading.overwrite_snapshots))
     for _ in range(2):
