@@ -35,7 +35,8 @@ def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
     """
     spark = scan.sparkSession
     n_splits = _estimated_bytes(scan) / spark._jconf.filesOpenCostInBytes()
-    return spread(scan, *keys) if n_splits < spark.sparkContext.defaultParallelism / 4 else scan
+    n_cores = spark.sparkContext.defaultParallelism
+    return scan.repartition(n_cores, *keys) if n_splits < n_cores / 4 else scan
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -9,10 +9,10 @@ both sides of each join, which is what adaptive execution needs to split the row
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.execution import fits_broadcast, task_count, union_all
+from jobmart.execution import union_all
 from jobmart.sources.scratch import ScratchTable, materialise
 
-_RANK_STEPS_PER_CHECK = 8
+_LINKS_PER_TASK = 100_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -31,8 +31,9 @@ def weighted_edges(links: DataFrame) -> DataFrame:
     Edges are kept in node order, so that a task adds up a node's edges before any shuffle. The
     ranges also cut by neighbour, so that a hub is still shared among tasks.
     """
-    edges = both_ways(materialise(links.toDF("a", "b", "weight")))
-    in_ranges = edges.repartitionByRange(task_count(links.sparkSession), "node", "neighbour")
+    stored = ScratchTable(links.toDF("a", "b", "weight"))
+    n_tasks = stored.n_rows // _LINKS_PER_TASK + 1
+    in_ranges = both_ways(stored.rows).repartitionByRange(n_tasks, "node", "neighbour")
     return materialise(in_ranges.sortWithinPartitions("node"))
 
 
@@ -109,55 +110,60 @@ def distances(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Weighted PageRank: ``n_neighbours`` and ``score`` of each ``node``. Scores add up to 1.
 
-    Iterates until no score changes by more than the fraction ``tolerance``. Each node gets one
-    unit of jumps per step and the scores are scaled at the end; that accounts exactly for the
-    nodes without links, from which a walker always jumps.
+    No score is off by much more than the fraction ``tolerance``. Each node is given one unit of
+    jumps and the visits are scaled at the end; that accounts exactly for the nodes without links,
+    from which a walker always jumps.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges = weighted_edges(links)
-    degrees = ScratchTable(
-        edges.groupBy("node").agg(
-            F.sum("weight").alias("strength"), F.count("*").alias("n_neighbours")
-        ),
-        mean_strength=F.avg("strength"),
-    )
-    chance = (damping * F.col("weight") / F.col("strength")).alias("chance")
-    origins = degrees.rows.withColumnRenamed("node", "neighbour")
-    arrivals = edges.join(origins, "neighbour", "left").select("node", "neighbour", chance)
-    arrivals = materialise(arrivals)
-
-    # A long walk is at a node in proportion to its strength, which makes a close first guess.
-    relative_strength = F.col("strength") / F.lit(degrees.metrics["mean_strength"])
-    guess = 1 + relative_strength * damping / (1 - damping)
-    visits = ScratchTable(degrees.rows.select("node", guess.alias("visits")))
-    # Every step has as many rows as the first guess, which Spark cannot know within one plan.
-    joinable = F.broadcast if fits_broadcast(visits.rows) else lambda rows: rows
-    change = float("inf")
-    while change > tolerance:
-        updated = visits.rows
-        for _ in range(_RANK_STEPS_PER_CHECK):
-            updated = (
-                arrivals.join(joinable(updated.withColumnRenamed("node", "neighbour")), "neighbour")
-                .groupBy("node")
-                .agg(F.expr("1 + sum(visits * chance) AS visits"))
-            )
-        compared = updated.join(visits.rows.selectExpr("node", "visits AS before"), "node")
-        largest_change = F.expr("max(abs(visits / before - 1))")
-        previous, visits = visits, ScratchTable(compared, change=largest_change)
-        previous.discard()
-        change = visits.metrics["change"] or 0
-
-    scored = (
-        nodes.toDF("node")
-        .join(degrees.rows, "node", "left")
-        .join(visits.rows, "node", "left")
-        .fillna({"n_neighbours": 0, "visits": 1.0})
-    )
-    result = ScratchTable(scored, total=F.sum("visits"))
+    linked = _visits(weighted_edges(links), damping, tolerance)
+    visited = nodes.toDF("node").join(linked, "node", "left")
+    result = ScratchTable(visited.fillna({"n_neighbours": 0, "visits": 1.0}), total=F.sum("visits"))
     score = (F.col("visits") / F.lit(result.metrics["total"])).alias("score")
     return result.rows.select("node", "n_neighbours", score)
+
+
+def _visits(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Solve the walk by conjugate gradients, in half the passes or fewer that following it takes.
+
+    With W the weights and D their sum per node, its strength, the visits are D x where
+    (D - damping W) x = 1. That system is symmetric because links run both ways, and its largest
+    residual bounds the relative error of every node's visits.
+    """
+    strength, residual = F.col("strength"), F.col("residual")
+    direction, image = F.col("direction"), F.col("image")
+    degrees = edges.groupBy("node").agg(
+        F.sum("weight").alias("strength"), F.count("*").alias("n_neighbours")
+    )
+    stored = ScratchTable(degrees)
+    start = {"x": F.lit(0.0), "residual": F.lit(1.0), "direction": 1 / strength}
+    state = stored.rows.withColumns(start)
+    while True:
+        inflows = (
+            edges.join(state.selectExpr("node AS neighbour", "direction"), "neighbour")
+            .groupBy("node")
+            .agg(F.sum(F.col("weight") * direction).alias("inflow"))
+        )
+        applied = strength * direction - damping * F.col("inflow")
+        previous = stored
+        stored = ScratchTable(
+            state.join(inflows, "node").withColumn("image", applied).drop("inflow"),
+            error=F.max(F.abs(residual)),
+            norm=F.sum(residual * residual / strength),
+            curvature=F.sum(direction * image),
+            overlap=F.sum(residual * image / strength),
+            image_norm=F.sum(image * image / strength),
+        )
+        previous.discard()
+        sums = stored.metrics
+        if not stored.n_rows or sums["error"] <= tolerance:
+            return stored.rows.selectExpr("node", "n_neighbours", "strength * x AS visits")
+        step = sums["norm"] / sums["curvature"]
+        carry = 1 + step * (step * sums["image_norm"] - 2 * sums["overlap"]) / sums["norm"]
+        moved = {"x": F.col("x") + step * direction, "residual": residual - step * image}
+        turned = residual / strength + carry * direction
+        state = stored.rows.withColumns(moved).withColumn("direction", turned)

@@ -248,7 +248,6 @@ def _admit(offered: DataFrame, protected: DataFrame, n_loads: int) -> DataFrame:
 
 def _judge(snapshots: DataFrame, unsound: DataFrame, counts: DataFrame) -> DataFrame:
     """The report on admitted snapshots, given what reading and auditing them found."""
-
     orphans = F.format_string("%d skill facts have no posting", "n_orphan_skills")
     fault = _first_fault(
         (F.col("problem").isNotNull(), "unsound_archive", F.col("problem")),

@@ -30,6 +30,7 @@ from jobmart.sources.tables import TableFolder
 
 _DECLARATION = "_warehouse.json"
 _IMPORT_LABEL = "import"
+_MIN_ROWS_TO_SPLIT = 200_000
 
 
 class WarehouseError(RuntimeError):
@@ -192,14 +193,15 @@ class Load:
             rows.write.parquet(self._folder(name))
 
     def write_facts(self, name: str, rows: DataFrame, sizes: DataFrame) -> None:
-        """Write facts by snapshot, given the relative ``size`` of each ``snapshot_id``.
+        """Write facts by snapshot, given each ``snapshot_id``'s rough ``size`` in rows.
 
         A snapshot gets the share of the tasks that it has of the rows. So a large one is written
         in parallel, a small one becomes one file, and many small ones do not queue in one task.
         """
         n_tasks = task_count(rows.sparkSession)
         share = F.try_divide("size", sizes.agg(F.sum("size")).scalar())
-        n_files = sizes.select("snapshot_id", F.ceil(share * n_tasks).alias("n_files"))
+        wanted = F.least(share * n_tasks, F.col("size") / _MIN_ROWS_TO_SPLIT)
+        n_files = sizes.select("snapshot_id", F.ceil(wanted).alias("n_files"))
         task = F.pmod(F.hash("snapshot_id") + F.pmod(F.xxhash64("general_id"), "n_files"), n_tasks)
         (
             rows.join(n_files, "snapshot_id")

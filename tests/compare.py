@@ -61,11 +61,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, result), key=exact_values_first)
 
 
-def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual, expected) -> None:
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
             both_nan = math.isnan(left) and math.isnan(right)
-            return both_nan or math.isclose(left, right, rel_tol=tolerance)
+            return both_nan or math.isclose(left, right, rel_tol=1e-9)
         return left == right
 
     actual, expected = rows_of(actual), rows_of(expected)

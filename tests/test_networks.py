@@ -69,7 +69,7 @@ def test_page_rank_solves_the_walk_exactly(spark, data_dir):
     walk = np.where(strengths > 0, weights / np.maximum(strengths, 1), jump)
     scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * walk.T, 0.15 * jump)
     expected = zip(nodes, (weights > 0).sum(axis=1).tolist(), scores.tolist())
-    assert_same_rows(networks.skill_centrality(spark, data_dir), expected, tolerance=1e-8)
+    assert_same_rows(networks.skill_centrality(spark, data_dir), expected)
 
 
 def test_communities_beat_the_official_hierarchy(spark, data_dir):

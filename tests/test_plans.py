@@ -71,8 +71,8 @@ def test_duplicates_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
 
 
 def test_a_large_snapshot_is_split_and_a_selection_prunes_partitions(spark, tmp_path, plan_of):
-    facts = spark.range(9000).selectExpr(
-        "if(id < 8000, 'BIG_2025_1', concat('AA_2025_', id % 10)) AS snapshot_id",
+    facts = spark.range(1_601_000).selectExpr(
+        "if(id < 1600000, 'BIG_2025_1', concat('AA_2025_', id % 10)) AS snapshot_id",
         "string(id) AS general_id",
         "'s' AS idescoskill_level_3",
     )
