@@ -160,8 +160,8 @@ class Ingestion:
                 lambda: load.write("dim_snapshot", _catalogue_rows(accepted)),
             ]
             run_together(spark, writes)
-        postings.discard()
-        skills.discard()
+        for used_up in (records, postings, skills):
+            used_up.discard()
         return StagedLoad(load, report.rows, report.metrics["n_accepted"])
 
 

@@ -1,6 +1,6 @@
 """Deliveries waiting to be loaded, either zipped in a folder or unpacked into tables."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -35,6 +35,8 @@ class Records:
     """The skill records' ``snapshot_id`` and dictionary columns; copies may be left out."""
     unsound: DataFrame
     """``snapshot_id`` and ``problem`` of the snapshots that could not be read."""
+    discard: Callable[[], None] = lambda: None
+    """Frees any working space behind the records, which cannot be read afterwards."""
 
 
 class Deliveries(Protocol):
@@ -100,4 +102,5 @@ class ZippedDeliveries:
             skill_keys=archives.records(SKILLS_FILE, ["general_id", SKILL]),
             skill_entries=archives.variants(SKILLS_FILE, SKILL_DICTIONARY.columns),
             unsound=archives.unsound.groupBy("snapshot_id").agg(problem),
+            discard=archives.discard,
         )

@@ -109,7 +109,7 @@ class CsvArchives:
             return _cut_archive(ARCHIVE_KINDS[file["kind"]], stream, block_bytes)
 
         blocks = spread(map_files(delivery_archives(files), cut, _BLOCKS), "file_name", "block_no")
-        inspected = ScratchTable(
+        self._inspected = inspected = ScratchTable(
             blocks.mapInArrow(_inspect_blocks, _BLOCKS), n_problems=F.count("problem")
         )
         self._blocks = inspected.rows
@@ -151,6 +151,10 @@ class CsvArchives:
         blocks = self._blocks_of(kind).withColumn("first_row", F.lit(0))
         return _parse_blocks(blocks, list(columns), drop_copies=True).drop("row_id")
 
+    def discard(self) -> None:
+        """Free the space of the inflated text, once its records have been used."""
+        self._inspected.discard()
+
     def _blocks_of(self, kind: ArchiveKind) -> DataFrame:
         return self._blocks.where(F.col("kind") == kind.name)
 
