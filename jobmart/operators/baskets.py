@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.execution import run_together, spread, union_all
-from jobmart.operators.counting import count_rows
+from jobmart.operators.counting import add_up, count_rows
 from jobmart.operators.vocabulary import Vocabulary
 from jobmart.schema import POSTING_KEY, SKILL
 from jobmart.sources.scratch import materialise
@@ -36,8 +36,9 @@ def pick_skill(rows: DataFrame, name: str, first: Column, last: Column) -> DataF
 
 
 def _pieces(whole: DataFrame) -> DataFrame:
+    """The distinct baskets with their ``n_postings``, so that copies of an advert cost nothing."""
     start = F.explode(F.sequence(F.lit(0), F.size("skills") - 1, F.lit(_PIECE)))
-    return spread(whole.withColumn("start", start), *POSTING_KEY, "start").drop(*POSTING_KEY)
+    return spread(count_rows(whole, "skills").withColumn("start", start), "skills", "start")
 
 
 def _first_skill(pieces: DataFrame, name: str) -> DataFrame:
@@ -57,7 +58,7 @@ def pair_counts(skills: DataFrame, with_self: bool = False) -> DataFrame:
     first = _first_skill(_pieces(baskets(skills)), "skill_a")
     start = F.col("place") + (0 if with_self else 1)
     pairs = pick_skill(first, "skill_b", start, F.size("skills") - 1)
-    return count_rows(pairs, "skill_a", "skill_b", name="n_both")
+    return add_up(pairs, "skill_a", "skill_b").withColumnRenamed("n_postings", "n_both")
 
 
 def frequent_sets(
@@ -89,7 +90,7 @@ def frequent_sets(
         candidates = chosen = _later_skill(keep_frequent(chosen, earlier), latest)
         for others in itertools.combinations(earlier, size - 2):
             candidates = keep_frequent(candidates, [*others, latest])
-        counts = count_rows(candidates, *earlier, latest)
+        counts = add_up(candidates, *earlier, latest)
         frequent[size] = materialise(counts.where(F.col("n_postings") >= threshold))
 
     return union_all(

@@ -36,8 +36,11 @@ def _move_nodes(edges: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
     strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
     state = ScratchTable(strengths.withColumn("community", F.col("node")), total=F.sum("strength"))
     total = state.metrics["total"]
+    if not total:
+        return state.rows.select("node", "community"), 0.0
+
     best, qualities = state, []
-    for step in itertools.count() if total else ():
+    for step in itertools.count():
         following = ScratchTable(
             _step(edges, state.rows.select("node", "strength", "community"), total, step),
             inside=F.sum("own_weight"),
@@ -51,9 +54,8 @@ def _move_nodes(edges: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
             best = state
         stalled = step >= 2 and max(qualities) - max(qualities[:-2]) < 2 * min_gain
         if stalled or not measured["n_restless"]:
-            break
+            return best.rows.select("node", "community"), max(qualities) - qualities[0]
         state = following
-    return best.rows.select("node", "community"), max(qualities) - qualities[0] if total else 0.0
 
 
 def _step(edges: DataFrame, nodes: DataFrame, total: int, step: int) -> DataFrame:

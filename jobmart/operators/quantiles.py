@@ -1,7 +1,8 @@
 """Exact quantiles of groups that are too large for one task.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here values are
-counted first, and then ranked in two steps: narrow bands within the group, values within a band.
+counted and sorted across the cluster. Each partition of that order is a *band*: the bands' sizes
+tell which of them hold a wanted rank, and only those are ranked value by value.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators.counting import count_rows
-
-# Bands are about 0.1% wide, so even the whole range of a double makes a bounded number of them.
-_BANDS_PER_LOG_UNIT = 1024
+from jobmart.sources.scratch import materialise
 
 
 def describe(
@@ -23,16 +22,19 @@ def describe(
     Quantile q lies at position q * (n - 1) of the n sorted values, and is interpolated linearly.
     Values must be finite. Null is a group like any other.
     """
-    group_key = F.struct(*group).alias("group")
     counts = count_rows(rows, *group, value.cast("double").alias("value"), name="n")
-    band = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT)
-    values = counts.select(group_key, F.struct(band.alias("no")).alias("band"), "value", "n")
+    # As a struct, a null group joins like any other.
+    values = materialise(
+        counts.repartitionByRange(*group, "value").select(
+            F.struct(*group).alias("group"), F.spark_partition_id().alias("band"), "value", "n"
+        )
+    )
 
-    has_value = F.col("value").isNotNull()
+    n_values = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0))
     whole_group = Window.partitionBy("group")
     bands = values.groupBy("group", "band").agg(
         F.sum("n").alias("n_rows"),
-        F.sum(F.when(has_value, F.col("n")).otherwise(0)).alias("n_in_band"),
+        n_values.alias("n_in_band"),
         F.sum(F.col("value") * F.col("n")).alias("total"),
     )
     bands = bands.select(
@@ -51,7 +53,7 @@ def describe(
         needed |= (position > F.col("below") - 1) & (position < F.col("below") + F.col("n_in_band"))
     in_band = Window.partitionBy("group", "band").orderBy("value")
     ranked = values.join(bands.where(needed), ["group", "band"]).withColumn(
-        "up_to", F.col("below") + F.sum("n").over(in_band)
+        "up_to", F.col("below") + n_values.over(in_band)
     )
 
     def value_at(rank: Column) -> Column:

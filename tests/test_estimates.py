@@ -100,11 +100,13 @@ def test_top_employers_are_all_found_and_closely_counted(spark, data_dir):
         assert abs(estimate - counts[region, name]) <= 0.001 * n_named
 
 
-def test_exact_quantiles_of_spread_out_crowded_and_repeated_values(spark):
+def test_exact_quantiles_of_groups_that_span_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", "40")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(4)
     groups = {
         "both signs": rng.normal(0, 1e6, 1001),
-        "one band": rng.normal(30_000, 0.01, 500),
+        "crowded": rng.normal(30_000, 0.01, 500),
         "repeats": rng.integers(0, 3, 400).astype(float),
         "two": np.array([1.0, 1e9]),
         None: np.array([5.0]),

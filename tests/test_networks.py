@@ -159,10 +159,11 @@ def test_bundles_are_all_the_frequent_sets(spark, data_dir):
 
 
 def test_a_long_advert_reposted_often_gives_no_bundle_above_four(spark, tmp_path):
-    copies = {str(copy): [f"s{number}" for number in range(30)] for copy in range(10)}
+    copies = {str(copy): [f"s{number}" for number in range(30)] for copy in range(5000)}
     data_dir = write_tables(tmp_path, fact_skills=skill_rows(copies))
     bundles = rows_of(networks.frequent_skill_bundles(spark, data_dir))
     assert Counter(bundle[1] for bundle in bundles) == {2: 435, 3: 4060, 4: 27405}
+    assert {bundle[2:] for bundle in bundles} == {(5000, 1.0)}
 
 
 def test_long_baskets_lose_no_pair_when_shared_out(spark, tmp_path):
