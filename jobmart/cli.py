@@ -8,18 +8,22 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.plans import daily
 from jobmart.plans.export import export
 from jobmart.plans.ingest import load_folder, load_snapshot
+from jobmart.plans.sync import download
 from jobmart.registry import all_jobs
 from jobmart.session import build_session
+from jobmart.sources.folders import Directory, open_folder
 from jobmart.sources.lock import LockHeld, writer_lock
 from jobmart.sources.star import Selection
 from jobmart.sources.warehouse import Warehouse, open_tables
+from jobmart.streaming.archives import ArchiveIngest
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     add("init", _init, "warehouse")
     add("sync", _sync)
     add("jobs", _list_jobs)
+    add("download", _download, "folder", "landing").add_argument("--region")
+    watching = add("watch", _watch, "warehouse", "folder", "state_dir")
+    watching.add_argument("--every", help='keep running at an interval such as "10 minutes"')
     one = add("load-snapshot", _load_snapshot, "warehouse", "folder", "snapshot_id")
     many = add("load-folder", _load_folder, "warehouse", "folder")
     many.add_argument("--snapshots", nargs="+")
@@ -65,7 +72,10 @@ def _parser() -> argparse.ArgumentParser:
         exporting.add_argument(f"--{name}", nargs="+", type=value_type)
     sql = add("sql", _sql, "data_dir", "statement")
     sql.add_argument("parameters", nargs="*", help="the values for each ? in the statement")
-    for querying in (sql, add("run", _run, "job", "data_dir")):
+    run = add("run", _run)
+    run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command jobs")
+    run.add_argument("data_dir")
+    for querying in (sql, run):
         querying.add_argument("--output", help="write the result as Parquet instead of showing it")
     return parser
 
@@ -80,17 +90,27 @@ def _sync(spark: SparkSession, _: argparse.Namespace) -> int:
     return daily.daily_sync(spark, os.environ).exit_code
 
 
+def _download(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Mirror a folder's complete deliveries into a landing directory, without loading them."""
+    download(open_folder(spark, options.folder), Directory(spark, options.landing), options.region)
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a folder's deliveries as their third archives arrive."""
+    with _for_writing(spark, options.warehouse) as warehouse:
+        job = ArchiveIngest(open_folder(spark, options.folder), warehouse, options.state_dir)
+        job.start(options.every).awaitTermination()
+
+
 def _load_snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one delivery from a folder of archives, or fail."""
-    with writer_lock(daily.lock_folder(spark, options.warehouse, os.environ)):
-        warehouse = Warehouse.initialise(spark, options.warehouse)
+    with _for_writing(spark, options.warehouse) as warehouse:
         print(load_snapshot(warehouse, options.folder, options.snapshot_id, options.overwrite))
 
 
 def _load_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the deliveries in a folder of archives, carrying on after faulty ones."""
-    with writer_lock(daily.lock_folder(spark, options.warehouse, os.environ)):
-        warehouse = Warehouse.initialise(spark, options.warehouse)
+    with _for_writing(spark, options.warehouse) as warehouse:
         report = load_folder(warehouse, options.folder, options.snapshots, options.overwrite)
     report.groupBy("status").count().show()
 
@@ -116,11 +136,17 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _list_jobs() -> int:
     """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    sys.stdout.write("".join(f"{name:28} {purpose}\n" for name, purpose in purposes.items()))
     return daily.EXIT_OK
 
 
+@contextmanager
+def _for_writing(spark: SparkSession, warehouse_dir: str) -> Iterator[Warehouse]:
+    with writer_lock(daily.lock_folder(spark, warehouse_dir, os.environ)):
+        yield Warehouse.initialise(spark, warehouse_dir)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

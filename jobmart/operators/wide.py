@@ -9,27 +9,65 @@ from pyspark.sql import DataFrame
 
 from jobmart.functions.dates import split_date
 from jobmart.functions.values import non_empty, numeric_advert_id
-from jobmart.schema import POSTING_DIMENSIONS, SKILL, SKILL_DICTIONARY, SKILLS_FILE, date_fields
+from jobmart.schema import POSTING_DIMENSIONS, SKILL, SKILL_DICTIONARY, SKILLS_FILE
 
 # The column order that downstream users expect of the wide postings table.
 WIDE_POSTING_COLUMNS = (
     "general_id",
-    *date_fields("grab_date"),
-    *date_fields("expire_date"),
-    *("idcity", "idprovince", "idregion", "idmacro_region", "idcountry"),
-    *("city", "province", "region", "macro_region", "country"),
-    *("idcontract", "contract"),
-    *("ideducational_level", "educational_level"),
-    *("idsector", "sector", "idmacro_sector", "macro_sector"),
-    *("idcategory_sector", "category_sector"),
-    *("idexperience", "experience"),
-    *("idworking_hours", "working_hours"),
-    *("idsalary", "salary", "salaryvalue"),
-    *(f"cp2021_id_level_{level}" for level in (5, 4, 3, 2, 1)),
-    *(f"cp2021_level_{level}" for level in (5, 4, 3, 2, 1)),
-    *("source", "source_category_analysis", "source_relevance"),
-    *("idesco_level_4", "idesco_level_5", "uri", "esco_level_5", "esco_level_4"),
-    *("snapshot_id", "region_code", "companyname"),
+    "year_grab_date",
+    "month_grab_date",
+    "day_grab_date",
+    "year_expire_date",
+    "month_expire_date",
+    "day_expire_date",
+    "idcity",
+    "idprovince",
+    "idregion",
+    "idmacro_region",
+    "idcountry",
+    "city",
+    "province",
+    "region",
+    "macro_region",
+    "country",
+    "idcontract",
+    "contract",
+    "ideducational_level",
+    "educational_level",
+    "idsector",
+    "sector",
+    "idmacro_sector",
+    "macro_sector",
+    "idcategory_sector",
+    "category_sector",
+    "idexperience",
+    "experience",
+    "idworking_hours",
+    "working_hours",
+    "idsalary",
+    "salary",
+    "salaryvalue",
+    "cp2021_id_level_5",
+    "cp2021_id_level_4",
+    "cp2021_id_level_3",
+    "cp2021_id_level_2",
+    "cp2021_id_level_1",
+    "cp2021_level_5",
+    "cp2021_level_4",
+    "cp2021_level_3",
+    "cp2021_level_2",
+    "cp2021_level_1",
+    "source",
+    "source_category_analysis",
+    "source_relevance",
+    "idesco_level_4",
+    "idesco_level_5",
+    "uri",
+    "esco_level_5",
+    "esco_level_4",
+    "snapshot_id",
+    "region_code",
+    "companyname",
 )
 
 # The supplier writes the skill columns in upper case, but for one letter of this one.

@@ -27,6 +27,7 @@ class Dimension:
         return (self.key, *self.attributes)
 
 
+# The eleven dimensions. Keys and attributes have the names of the supplier's CSV columns.
 GEOGRAPHY = Dimension(
     "dim_geography",
     "idcity",
@@ -64,7 +65,14 @@ PROFESSION = Dimension(
     "cp2021_id_level_5",
     (
         "cp2021_level_5",
-        *(f"cp2021_{part}_{level}" for level in (4, 3, 2, 1) for part in ("id_level", "level")),
+        "cp2021_id_level_4",
+        "cp2021_level_4",
+        "cp2021_id_level_3",
+        "cp2021_level_3",
+        "cp2021_id_level_2",
+        "cp2021_level_2",
+        "cp2021_id_level_1",
+        "cp2021_level_1",
     ),
     empty_is_key=False,
 )
@@ -78,7 +86,9 @@ SKILL_DICTIONARY = Dimension(
         "escoskill_level_3",
         "esco_v0101_obsolete",
         "esco_v0101_description",
-        *(f"onet_hier_level_{level}" for level in (1, 2, 3)),
+        "onet_hier_level_1",
+        "onet_hier_level_2",
+        "onet_hier_level_3",
         "pillar_softskills",
         "pillar_digitalskills",
         "pillar_bigdata",
@@ -90,11 +100,18 @@ SKILL_DICTIONARY = Dimension(
         "esco_v0101_ict",
         "esco_v0101_language",
         "esco_v0101_transversal",
-        *(
-            f"esco_v0101_hier_{part}_{level}"
-            for level in (3, 2, 1, 0)
-            for part in ("code", "uri", "label")
-        ),
+        "esco_v0101_hier_code_3",
+        "esco_v0101_hier_uri_3",
+        "esco_v0101_hier_label_3",
+        "esco_v0101_hier_code_2",
+        "esco_v0101_hier_uri_2",
+        "esco_v0101_hier_label_2",
+        "esco_v0101_hier_code_1",
+        "esco_v0101_hier_uri_1",
+        "esco_v0101_hier_label_1",
+        "esco_v0101_hier_code_0",
+        "esco_v0101_hier_uri_0",
+        "esco_v0101_hier_label_0",
     ),
     empty_is_key=False,
 )
@@ -139,6 +156,7 @@ class ArchiveKind:
         return f"_{self.name}.zip"
 
 
+# The supplier's three kinds of file, with the columns that each has.
 POSTINGS_FILE = ArchiveKind(
     "postings",
     (
@@ -177,6 +195,7 @@ def struct_of(*columns: str | tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in typed])
 
 
+# The fourteen tables of a warehouse, with the columns that readers see.
 WAREHOUSE_SCHEMAS = {
     "fact_postings": struct_of(
         *POSTING_KEY,

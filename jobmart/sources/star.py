@@ -138,9 +138,14 @@ class StarSchema(ABC):
 
     def _of_snapshots(self, name: str, selection: Selection) -> DataFrame:
         """A fact table cut down to the selected snapshots; the others' partitions are not read."""
-        facts = self.table(name)
-        if selection.snapshots is not None:
-            facts = facts.where(selection.in_snapshots())
+        if selection.snapshots is None:
+            facts = self.table(name)
+        else:
+            facts = self._covering(name, selection.snapshots).where(selection.in_snapshots())
         if selection.has_period:
             facts = facts.join(self.snapshot_ids(selection), "snapshot_id", "left_semi")
         return facts
+
+    def _covering(self, name: str, snapshots: Collection[str]) -> DataFrame:
+        """Rows of a fact table that include all those of ``snapshots``."""
+        return self.table(name)

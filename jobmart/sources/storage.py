@@ -33,6 +33,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths under this folder that match a glob pattern, relative to the folder."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        return sorted(entry.getPath().toString().removeprefix(f"{self}/") for entry in found)
+
     def modified_at(self) -> float:
         """Seconds since the epoch, by the storage's clock."""
         return self._files.getFileStatus(self._path).getModificationTime() / 1000

@@ -14,7 +14,8 @@ replaced snapshot are both invisible without anything being deleted.
 
 import copy
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,24 +103,7 @@ class Warehouse(StarSchema):
         return view
 
     def table(self, name: str) -> DataFrame:
-        published = self.loads()
-        imports = [load for load in published if CommitLog.label_of(load) == _IMPORT_LABEL]
-        loads = published[len(imports) :]
-        columns = WAREHOUSE_SCHEMAS[name].names
-        inherited = self._base.table(name) if self._base else self._imported(name, imports)
-        if not loads:
-            return inherited.select(columns)
-
-        if name == "dim_snapshot":
-            loaded = catalogue = self._catalogue(loads)
-            inherited = inherited.join(catalogue, "snapshot_id", "left_anti")
-        elif name in FACT_TABLES:
-            current = self._catalogue(loads).select("snapshot_id", "load_id")
-            loaded = self._read(name, loads).join(current, current.columns, "left_semi")
-            inherited = inherited.join(current, "snapshot_id", "left_anti")
-        else:
-            loaded = self._read(name, loads)
-        return inherited.select(columns).unionByName(loaded.select(columns))
+        return self._covering(name, None)
 
     def calendar(self) -> DataFrame:
         # Spares a shallow copy from counting its base's facts.
@@ -151,10 +135,28 @@ class Warehouse(StarSchema):
         run_together(self.spark, (partial(load.write, name, rows) for name, rows in typed.items()))
         load.publish()
 
-    def _imported(self, name: str, imports: list[str]) -> DataFrame:
-        rows = self._read(name, imports)
-        # Imported ids are not validated, and Spark reads an empty partition value back as null.
-        return rows.fillna("", ["snapshot_id"]) if name in FACT_TABLES else rows
+    def _covering(self, name: str, snapshots: Collection[str] | None) -> DataFrame:
+        published = self.loads()
+        imports = [load for load in published if CommitLog.label_of(load) == _IMPORT_LABEL]
+        loads = published[len(imports) :]
+        columns = WAREHOUSE_SCHEMAS[name].names
+        inherited = self._base.table(name) if self._base else self._read(name, imports, snapshots)
+        if imports and name in FACT_TABLES:
+            # Imported ids are not validated, and Spark reads an empty partition value as null.
+            inherited = inherited.fillna("", ["snapshot_id"])
+        if not loads:
+            return inherited.select(columns)
+
+        if name == "dim_snapshot":
+            loaded = catalogue = self._catalogue(loads)
+            inherited = inherited.join(catalogue, "snapshot_id", "left_anti")
+        elif name in FACT_TABLES:
+            current = self._catalogue(loads).select("snapshot_id", "load_id")
+            loaded = self._read(name, loads, snapshots).join(current, current.columns, "left_semi")
+            inherited = inherited.join(current, "snapshot_id", "left_anti")
+        else:
+            loaded = self._read(name, loads)
+        return inherited.select(columns).unionByName(loaded.select(columns))
 
     def _catalogue(self, loads: list[str]) -> DataFrame:
         """The latest row that ``loads`` wrote for each snapshot, with its ``load_id``."""
@@ -165,15 +167,25 @@ class Warehouse(StarSchema):
         aged = rows.withColumn("age", F.row_number().over(latest_first))
         return aged.where("age = 1").drop("age")
 
-    def _read(self, name: str, loads: list[str]) -> DataFrame:
-        """All rows that ``loads`` wrote to a table, with their ``load_id``."""
+    def _read(
+        self, name: str, loads: list[str], snapshots: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows that ``loads`` wrote to a table, with their ``load_id``.
+
+        Spark lists all files before it prunes partitions, which on a large table takes longer than
+        reading one snapshot. So where ``snapshots`` are plain names, only their folders are given.
+        """
         schema = StructType([*WAREHOUSE_SCHEMAS[name], StructField("load_id", StringType())])
         folder = self.root / name
-        written = {f"load_id={load}" for load in loads}.intersection(folder.names())
-        if not written:
+        if snapshots and all(re.fullmatch(r"[A-Za-z0-9_]+", one) for one in snapshots):
+            present = folder.matches(f"load_id=*/snapshot_id={{{','.join(set(snapshots))}}}")
+        else:
+            present = folder.names()
+        wanted = {f"load_id={load}" for load in loads}
+        paths = [f"{folder}/{path}" for path in present if path.partition("/")[0] in wanted]
+        if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(folder))
-        return reader.parquet(*(f"{folder}/{load}" for load in sorted(written)))
+        return self.spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths)
 
 
 class Load:

@@ -80,8 +80,9 @@ def test_a_large_snapshot_is_split_and_a_selection_prunes_partitions(spark, tmp_
     warehouse.import_tables({"fact_skills": facts})
     assert len(list(tmp_path.glob("fact_skills/*/snapshot_id=BIG_*/*.parquet"))) >= 8
     assert len(list(tmp_path.glob("fact_skills/*/snapshot_id=AA_*/*.parquet"))) == 10
-    plan = plan_of(warehouse.skills(Selection(snapshots=["AA_2025_3"])))
-    assert re.search(r"PartitionFilters: .*snapshot_id.*AA_2025_3", plan)
+    selected = warehouse.skills(Selection(snapshots=["AA_2025_3", "AA_2099_1"]))
+    assert re.search(r"PartitionFilters: .*snapshot_id.*AA_2025_3", plan_of(selected))
+    assert (len(selected.inputFiles()), selected.count()) == (1, 100)
 
 
 def test_bucketed_facts_join_without_a_shuffle(spark, configure, sample_dir, tmp_path, plan_of):

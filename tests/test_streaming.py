@@ -82,7 +82,10 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, awkward_dir, tmp
         records = stream_table(spark, str(tmp_path / "in"), "drop_postings")
         job = postings.LatestPostings(records, str(tmp_path / "state"))
         job.compact_after = 2
-        result = job.catch_up()
+        running = job.start(every="100 milliseconds")
+        running.processAllAvailable()
+        running.stop()
+    result = job.result()
     assert len({Path(file).parent for file in result.inputFiles()}) == 2
     assert_same_table(result, run_sql(awkward_dir, expected_sql(postings.stream_latest_postings)))
 

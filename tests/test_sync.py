@@ -111,3 +111,10 @@ def test_command_line_from_sync_to_report(spark, environment, tmp_path, monkeypa
     assert "ITC41_2026_4" in capsys.readouterr().out
     assert main(["jobs"]) == 0
     assert "top_occupations" in capsys.readouterr().out
+
+
+def test_command_line_downloads_and_then_watches(spark, environment, tmp_path):
+    remote, landing, warehouse = list(environment.values())[:3]
+    assert main(["download", remote, landing, "--region", "ITC4"]) == 0
+    assert main(["watch", warehouse, landing, str(tmp_path / "state")]) == 0
+    assert rows_of(Warehouse(spark, warehouse).snapshot_ids()) == [("ITC4_2026_4",)]

@@ -83,6 +83,7 @@ def test_overwriting_twice_equals_once_and_keeps_all_dimension_rows(spark, awkwa
         Selection(snapshots=[]),
         Selection(months=[]),
         Selection(snapshots=["ITC4_2026_2", "ITC4_2026_2", "ITC7_2026_2", "itc4_2026_1"]),
+        Selection(snapshots=["not a/valid=id%", "ITC4_*"]),
         Selection(regions=["ITK1", ""]),
         Selection(years=[2026], months=[2, 8]),
         Selection(snapshots=["ITC4_2025_08", "ITC4_2026_1"], regions=["ITC4"], months=[8]),
