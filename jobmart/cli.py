@@ -8,6 +8,7 @@ import argparse
 import inspect
 import logging
 import os
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
