@@ -63,7 +63,7 @@ def sync(
 ) -> DataFrame:
     """Download the complete deliveries that the warehouse lacks, and load them from ``landing``.
 
-    With ``overwrite``, stored snapshots are fetched and loaded again too. Returns one row per
+    With ``overwrite``, stored snapshots are treated like new ones. Returns one row per
     complete delivery: whether any of its files was ``downloaded``, whether it was ``ingested``,
     and if so its ``n_postings`` and ``n_skills``. A faulty delivery does not stop the others.
     """

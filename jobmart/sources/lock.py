@@ -33,7 +33,10 @@ def writer_lock(folder: Location, stale_after: float = STALE_AFTER_SECONDS) -> I
 
     def keep_renewing() -> None:
         while not released.wait(stale_after / 5):
-            lease.write_text("")
+            try:
+                lease.write_text("")
+            except Exception:
+                log.exception("could not renew %s; trying again later", lease)
 
     renewal = threading.Thread(target=keep_renewing, daemon=True)
     lease.write_text("")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small data would not reveal, but large data depends on."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,10 @@ def test_intermediate_results_live_in_the_shared_folder(spark):
     assert table.metrics == {"n_rows": 5, "total": 10}
     shared = str(shared_folder(spark)).removeprefix("file:")
     assert all(f"{shared}/scratch-" in file for file in table.rows.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_is_never_given_a_machine_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
