@@ -104,6 +104,14 @@ def test_communities_are_the_planted_ones_however_partitioned(spark, configure):
     assert len({(node[0], label) for node, label in results[0]}) == 5
 
 
+def test_skill_communities_ignore_row_order_and_partitions(spark, configure, awkward_dir, tmp_path):
+    original = rows_of(networks.skill_communities(spark, awkward_dir))
+    configure("spark.sql.shuffle.partitions", "3")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    backwards = write_tables(tmp_path, fact_skills=stored_rows(awkward_dir, "fact_skills")[::-1])
+    assert rows_of(networks.skill_communities(spark, backwards)) == original
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_components_follow_long_chains_and_hubs(spark, shuffled):
     chain = [f"c{number:04}" for number in range(1500)]

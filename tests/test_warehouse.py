@@ -76,6 +76,13 @@ def test_overwriting_twice_equals_once_and_keeps_all_dimension_rows(spark, awkwa
     assert_same_rows(after.snapshots().select("snapshot_id"), before.snapshot_ids())
 
 
+@pytest.mark.parametrize("job", [loading.upsert_posting_dimensions, loading.upsert_skill_dimension])
+def test_merging_dimensions_again_adds_nothing(spark, awkward_dir, tmp_path, job):
+    once, twice = (job(spark, awkward_dir, warehouse_dir=str(tmp_path)) for _ in range(2))
+    assert_same_rows(twice.drop("added_by"), once.drop("added_by"))
+    assert twice.where("added_by IS NOT NULL").isEmpty()
+
+
 @pytest.mark.parametrize(
     "selection",
     [
