@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -52,7 +53,8 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable]) -> list:
     """Submit independent Spark actions at once, and return their results in order."""
     jobs = list(jobs)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = map(inheritable_thread_target(spark), jobs)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]
 
 

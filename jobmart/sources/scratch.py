@@ -6,6 +6,7 @@ executor, and their size on storage lets Spark decide which side of a join it ma
 
 import logging
 import tempfile
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from jobmart.sources.storage import Location, OwnLocation
 
 log = logging.getLogger(__name__)
 
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -37,7 +40,7 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 class ScratchTable:
-    """A result computed once and kept until it is discarded or the application ends.
+    """A result computed once and kept until it is discarded, or its scope or the application ends.
 
     ``rows`` reads it back. ``metrics`` holds ``n_rows`` and any aggregates given by keyword,
     which are gathered during the write and so cost no second pass.
@@ -46,6 +49,8 @@ class ScratchTable:
     def __init__(self, frame: DataFrame, **aggregates: Column):
         spark = frame.sparkSession
         self._folder = OwnLocation(shared_folder(spark), "scratch-")
+        if scope := _open_scope.get():
+            scope.tables.append(self)
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         observed = frame.observe(observation, F.count("*").alias("n_rows"), *named)
@@ -63,6 +68,32 @@ class ScratchTable:
         self._folder.remove()
 
 
+class ScratchScope:
+    """A ``with`` block that frees the scratch tables made in it, except those it is told to keep."""
+
+    def __enter__(self) -> "ScratchScope":
+        self.tables: list[ScratchTable] = []
+        self._outer = _open_scope.get()
+        self._token = _open_scope.set(self)
+        return self
+
+    def keep(self, table: ScratchTable) -> ScratchTable:
+        """Let a table of this block live on, as if it had been made just outside."""
+        self.tables.remove(table)
+        if self._outer:
+            self._outer.tables.append(table)
+        return table
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` while the block's tables exist, into a table that outlives them."""
+        return self.keep(ScratchTable(frame)).rows
+
+    def __exit__(self, *failure) -> None:
+        _open_scope.reset(self._token)
+        for table in self.tables:
+            table.discard()
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage."""
     return ScratchTable(frame).rows
