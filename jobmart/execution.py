@@ -28,16 +28,16 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+def spread_if_small(scan: DataFrame, *keys: str, share: float = 0.25) -> DataFrame:
     """Spread a table that is stored in too few bytes for Spark to read it with many tasks.
 
     A month of skill facts compresses to about a megabyte, and would be joined and widened by one
-    core. A table large enough to occupy a fair part of the cluster is left as it is.
+    core. A table large enough to occupy ``share`` of the cluster is left as it is.
     """
     spark = scan.sparkSession
     n_splits = _estimated_bytes(scan) / spark._jconf.filesOpenCostInBytes()
     n_cores = spark.sparkContext.defaultParallelism
-    return scan.repartition(n_cores, *keys) if n_splits < n_cores / 4 else scan
+    return scan.repartition(n_cores, *keys) if n_splits < n_cores * share else scan
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from jobmart.execution import spread
 from jobmart.schema import DELIVERY_SCHEMAS, struct_of
 from jobmart.sources.scratch import materialise
-from jobmart.sources.storage import Location
+from jobmart.sources.storage import Location, task_file_system
 from jobmart.sources.streams import file_stream, stream_parquet
 
 CHUNK_BYTES = 1 << 20
@@ -80,7 +80,7 @@ class Directory:
     def files(self) -> DataFrame:
         # Spark's binaryFile source would hide empty files, and these must be reported.
         folder = str(Location(self.spark, self.path))
-        storage, inner_path = _resolve(folder)
+        storage, inner_path = task_file_system(folder)
         entries = [
             {
                 "file_name": entry.base_name,
@@ -122,20 +122,10 @@ def open_folder(spark: SparkSession, address: str | Folder) -> Folder:
     return Directory(spark, str(address))
 
 
-def _resolve(qualified: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a qualified Hadoop path, and the path within it."""
-    scheme, _, rest = qualified.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    authority, _, inner_path = rest.removeprefix("//").partition("/")
-    storage, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return storage, f"{root.rstrip('/')}/{inner_path}"
-
-
 def _open(file: dict) -> BinaryIO:
     if file["path"] is None:
         return io.BytesIO(file["content"])
-    storage, inner_path = _resolve(file["path"])
+    storage, inner_path = task_file_system(file["path"])
     return storage.open_input_file(inner_path)
 
 
@@ -146,7 +136,7 @@ def create_whole(folder: str, name: str) -> Iterator[BinaryIO]:
     Every attempt has a draft of its own, so retried and speculative tasks cannot collide. The
     draft of a task that was killed stays behind, and is left out of listings.
     """
-    storage, inner_path = _resolve(folder)
+    storage, inner_path = task_file_system(folder)
     draft = f"{inner_path}/.{uuid.uuid4().hex}.part"
     target = storage.open_output_stream(draft, compression=None)
     try:

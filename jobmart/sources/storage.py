@@ -2,9 +2,20 @@
 
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system by which a task reaches a qualified Hadoop path, and the path in it."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    authority, _, inner_path = rest.removeprefix("//").partition("/")
+    storage, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return storage, f"{root.rstrip('/')}/{inner_path}"
+
+
 class Location:
     """A file or folder on shared storage. ``str()`` gives its fully qualified path."""
 

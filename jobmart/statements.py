@@ -1,11 +1,11 @@
 """The SQL that states, independently of its Spark code, what a job must return."""
 
+import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 
 def expected_sql(job: Callable) -> str | None:
     """The DuckDB statement for a job's default arguments, or ``None`` if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
