@@ -15,12 +15,12 @@ def for_all_cores(rows: DataFrame) -> DataFrame:
     return spread_if_small(rows, share=1)
 
 
-def id_and_text(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Only ``id`` and ``text``, so that no other column can clash. A null text becomes empty."""
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    return for_all_cores(
-        documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
-    )
+def id_and_text(
+    documents: DataFrame, id_column: str, text_column: str, null_text: str | None = ""
+) -> DataFrame:
+    """Only ``id`` and ``text``, so that no other column can clash, with ``null_text`` for nulls."""
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(null_text))
+    return for_all_cores(documents.select(F.col(id_column).cast("long"), text).toDF("id", "text"))
 
 
 def boxed(rows: DataFrame, **beside: Column) -> DataFrame:
