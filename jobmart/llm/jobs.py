@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from jobmart.llm.exact_copies import find_exact_copies
 from jobmart.llm.language import LanguageModel, fit_languages, identify_languages
 from jobmart.llm.lattice import PieceVocabulary
+from jobmart.llm.licences import fit_licences, scan_licences
 from jobmart.llm.mixing import Corpus, Mix
 from jobmart.llm.near_copies import find_near_copies
 from jobmart.llm.packing import cut_into_pieces, place_pieces
+from jobmart.llm.personal_data import replace_personal_data, secret_of
+from jobmart.llm.sharding import ShardDirectory, text_bytes
+from jobmart.llm.similar_vectors import find_similar_vectors
 from jobmart.llm.tokens import tokenizer_file
 from jobmart.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
 from jobmart.operators.vocabulary import number_rows
+from jobmart.sources.scratch import output_folder
 from jobmart.sources.tables import table_path
 
 URL_RULES = (
@@ -92,3 +97,37 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents linked by sharing 80% of their word pairs. The smallest id stays."""
     return find_near_copies(read_corpus_table(spark, data_dir), shingle_words=2, threshold=0.8)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of vectors linked by a cosine of 0.95 or more. The smallest id stays."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def pseudonymised_documents(
+    spark: SparkSession, data_dir: str, secret: bytes | None = None
+) -> DataFrame:
+    """Every document with surrogates in place of its personal data and secrets.
+
+    Without a ``secret`` one is derived from all the texts, so surrogates change with the corpus. Give
+    your own to keep them from one release to the next.
+    """
+    documents = read_corpus_table(spark, data_dir)
+    return replace_personal_data(documents, secret or secret_of(documents))
+
+
+def document_shards(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_bytes: int = 16 << 20
+) -> DataFrame:
+    """Write the documents as shards of at most 16 MiB of text, and read back where each one lies."""
+    directory = ShardDirectory(read_corpus_table(spark, data_dir), max_bytes)
+    written = directory.write(output_folder(spark, folder, "shards"))
+    placed = written.select("doc_id", "shard_id", text_bytes("text").alias("n_bytes"))
+    manifest = directory.manifest()
+    return placed.join(manifest, "shard_id", "left").select("doc_id", "n_bytes", *manifest.columns)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The family of licences that each document gives notice of, or ``unknown``."""
+    documents = read_corpus_table(spark, data_dir)
+    return scan_licences(documents, fit_licences(documents))
