@@ -13,8 +13,6 @@ import pyarrow.compute as pc
 Batches = Iterator[pa.RecordBatch]
 
 _SLICE_BYTES = 8 << 20
-_MEMO_BYTES = 128 << 20
-_MEMO_ENTRY_BYTES = 130
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -80,26 +78,37 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemo:
     """Computes something once for each distinct word, as most words of a corpus are repeats.
 
-    ``compute`` turns a list of words into one byte string each. The memo starts afresh when it is
-    full, which costs time and changes no result. Sent as a broadcast variable, one memo serves
-    all the tasks that a Python worker runs.
+    ``compute`` turns an array of words into an array of their values. A full memo forgets the words
+    that it met last, which are the rarest; that costs time and changes no result. Sent as a broadcast
+    variable, one memo serves all the tasks that a Python worker runs.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 96 << 20):
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._max_bytes = max_bytes
+        self._known: list[pa.RecordBatch] = []
 
-    def look_up(self, words: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The values of the distinct words, and for every word the index of its value."""
-        if self._n_bytes > _MEMO_BYTES:
-            self._known, self._n_bytes = {}, 0
-        encoded = words.cast(pa.large_binary()).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, distinct))
-        if missing := [at for at, value in enumerate(values) if value is None]:
-            computed = self._compute([distinct[at] for at in missing])
-            for at, value in zip(missing, computed, strict=True):
-                values[at] = self._known[distinct[at]] = value
-                self._n_bytes += len(distinct[at]) + len(value) + _MEMO_ENTRY_BYTES
-        return values, encoded.indices.to_numpy()
+        encoded = words.dictionary_encode()
+        places, values = [], []
+        is_new = np.ones(len(encoded.dictionary), bool)
+        if self._known:
+            known = pa.Table.from_batches(self._known)
+            found = pc.index_in(known["word"], encoded.dictionary)
+            places.append(found.drop_null().to_numpy())
+            values += known["value"].filter(found.is_valid()).chunks
+            is_new[places[0]] = False
+        new_words = encoded.dictionary.filter(is_new)
+        places.append(np.flatnonzero(is_new))
+        values.append(self._compute(new_words))
+        self._remember(pa.record_batch({"word": new_words, "value": values[-1]}))
+        value_index = np.empty(len(is_new), np.int32)
+        value_index[np.concatenate(places)] = np.arange(len(is_new))
+        return pa.concat_arrays(values), value_index[encoded.indices.to_numpy()]
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        if entries.nbytes + sum(each.nbytes for each in self._known) > self._max_bytes:
+            del self._known[len(self._known) // 4 :]
+        if len(entries):
+            self._known.append(entries)

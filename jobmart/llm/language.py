@@ -56,18 +56,18 @@ class LanguageModel:
             for batch in in_slices([pa.record_batch({"text": texts})]):
                 tokens, offsets = split_words(batch["text"])
                 values, indices = memo.value.look_up(tokens)
-                columns = np.frombuffer(b"".join(values)).reshape(-1, len(labels) + 1).T.copy()
+                columns = values.flatten().to_numpy().reshape(-1, len(labels) + 1).T.copy()
                 totals.append(np.column_stack([row_sums(c[indices], offsets) for c in columns]))
             best, scores = _decide(np.concatenate(totals))
             return pa.StructArray.from_arrays([labels.take(best), scores], ["lang_pred", "score"])
 
         return predict(text)
 
-    def _evidence(self, tokens: list[bytes]) -> list[bytes]:
+    def _evidence(self, tokens: pa.Array) -> pa.Array:
         """Per token: its log-likelihood in each language and in none, and its words with letters."""
         uniform = np.full(len(self.vocabulary), -np.log(len(self.vocabulary)))
         models = np.column_stack([self.log_probabilities, uniform])
-        words, offsets = _letter_runs(pa.array([each.decode(errors="replace") for each in tokens]))
+        words, offsets = _letter_runs(tokens)
         encoded = words.dictionary_encode()
         distinct = encoded.dictionary
         evidence = np.empty((len(distinct), models.shape[1] + 1))
@@ -75,7 +75,8 @@ class LanguageModel:
         for start, stop in bounded_runs(distinct, _LATTICE_CELLS // evidence.shape[1]):
             lattice = Lattice(self.vocabulary, distinct[start:stop])
             evidence[start:stop, :-1] = lattice.log_likelihoods(models)
-        return [row.tobytes() for row in row_sums(evidence[encoded.indices.to_numpy()], offsets)]
+        of_tokens = row_sums(evidence[encoded.indices.to_numpy()], offsets)
+        return pa.FixedSizeListArray.from_arrays(of_tokens.ravel(), evidence.shape[1])
 
 
 def fit_languages(

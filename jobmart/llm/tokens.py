@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from jobmart.llm.batches import WordMemo, binary_array, bytes_of
+from jobmart.llm.batches import WordMemo, binary_array, bounded_runs, bytes_of, offsets_of
 
 TOKEN_TYPE = np.dtype("<u4")
 
+_BYTES_PER_CALL = 4096
+_SPACES, _STOPS = b" \n", b"!#$%&)*,-."
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, or else in the folder ``TOKENIZER_DIR`` names."""
@@ -39,28 +42,30 @@ class TextEncoder:
         if self._tokenizer is None:
             self._load()
         data, offsets = bytes_of(texts)
-        is_cut = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
+        if self._by_word:
+            is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
         values, indices = self._memo.look_up(binary_array(data, cuts))
-        ids, starts = bytes_of(pa.array(values, pa.large_binary()).take(indices))
+        ids, starts = bytes_of(values.take(indices))
         return ids.view(TOKEN_TYPE), starts[np.searchsorted(cuts, offsets)] // TOKEN_TYPE.itemsize
 
     def _load(self) -> None:
-        # A task has one core, and the library would start a thread for each core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._memo = WordMemo(self._encode_each)
 
-    def _encode_each(self, words: list[bytes], step: int = 4096) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(words), step):
-            texts = [word.decode(errors="replace") for word in words[start : start + step]]
-            found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded += (np.array(each.ids, TOKEN_TYPE).tobytes() for each in found)
-        return encoded
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes. A call for each word would cost as much as the encoding."""
+        ids, n_ids = [np.zeros(0, TOKEN_TYPE)], np.zeros(len(words), np.int64)
+        for start, stop in bounded_runs(words, _BYTES_PER_CALL):
+            texts = [word.decode(errors="replace") for word in words[start:stop].to_numpy(False)]
+            found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, TOKEN_TYPE))
+            n_ids[start:stop] = np.bincount(np.array(found.word_ids, int), minlength=len(texts))
+        return binary_array(np.concatenate(ids), offsets_of(n_ids))
 
 
 def _never_merges_words(definition: dict) -> bool:
@@ -70,16 +75,19 @@ def _never_merges_words(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in added["content"] or added["rstrip"] for added in definition["added_tokens"])
+        and not any(
+            added["rstrip"] or set(added["content"].encode()) & set(_SPACES + _STOPS)
+            for added in definition["added_tokens"]
+        )
     )
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Marks, among all positions up to the end, the spaces that surely follow no white space."""
-    spaces = np.flatnonzero(data[3:] == 0x20) + 3
-    last, second_last, third_last = (data[spaces - back] for back in (1, 2, 3))
+    """The positions of spaces that surely follow no white space, and of stops after a letter."""
+    places = np.flatnonzero(data[3:] <= max(_SPACES + _STOPS)) + 3
+    here, last, second_last, third_last = (data[places - back] for back in range(4))
     # In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1 to E3.
-    doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    marks = np.zeros(len(data) + 1, bool)
-    marks[spaces] = (last > 0x20) & ~doubtful
-    return marks
+    after_sign = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_space, is_stop = (np.isin(here, list(signs), kind="sort") for signs in (_SPACES, _STOPS))
+    return places[is_space & after_sign | is_stop & after_letter]
