@@ -2,21 +2,21 @@
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmart.models.training import FIRST_TEST_YEAR, NothingToLearnFrom, split_by_year, term_encoder
+from jobmart.models.training import FIRST_TEST_YEAR, NothingToLearnFrom, split_by_year
 from jobmart.operators.baskets import baskets
 from jobmart.operators.counting import count_rows
-from jobmart.schema import OCCUPATION, POSTING_KEY
-from jobmart.sources.scratch import ScratchTable
+from jobmart.schema import OCCUPATION, POSTING_KEY, SKILL
+from jobmart.sources.scratch import ScratchScope, ScratchTable, materialise
 from jobmart.sources.warehouse import open_tables
 
 log = logging.getLogger(__name__)
 
-_MAX_SKILLS = 1 << 15
 _SMOOTHING = 0.1
+# Logarithms are added as whole multiples of a millionth, so that their order does not matter.
+_UNITS = 10**6
 
 
 def classify_occupation(
@@ -24,44 +24,65 @@ def classify_occupation(
 ) -> DataFrame:
     """The stated and the predicted level-4 occupation of each later posting that has skills.
 
-    The model is multinomial naive Bayes, which is fitted by a single aggregation. Its size is the
-    occupation dimension times the skill vocabulary, whatever the number of postings.
+    The model is multinomial naive Bayes. It is a table of counts, fitted by aggregation and applied by
+    a join, so every skill counts however many there are. It chooses among the occupations that asked
+    for any of the posting's skills, and answers the commonest occupation if none did.
     """
     tables = open_tables(spark, data_dir)
     postings = baskets(tables.skills()).join(tables.postings(), POSTING_KEY)
     postings = tables.look_up(postings, OCCUPATION, "idesco_level_4")
-    examples = ScratchTable(
-        split_by_year(tables, postings, first_test_year)
-        .where("NOT is_training OR idesco_level_4 IS NOT NULL")
-        .selectExpr(*POSTING_KEY, "is_training", "skills", "idesco_level_4 AS stated_occupation"),
-        n_training=F.count_if("is_training"),
-    )
-    training, later = examples.rows.where("is_training"), examples.rows.where("NOT is_training")
-    answers = later.select(*POSTING_KEY, "stated_occupation")
-    if not examples.n_rows:
-        return answers.withColumn("predicted_occupation", F.col("stated_occupation"))
-    if not examples.metrics["n_training"]:
-        raise NothingToLearnFrom(f"no coded posting before {first_test_year} has skills")
-
-    # There is one row per code of the occupation dimension, so one task can number them.
-    commonest_first = Window.orderBy(F.desc("n_postings"), "stated_occupation")
-    classes = ScratchTable(
-        count_rows(training, "stated_occupation").select(
-            "stated_occupation", (F.row_number().over(commonest_first) - 1.0).alias("label")
-        ),
-        commonest=F.min_by("stated_occupation", "label"),
-    )
-    encoder = term_encoder(training, "skills", _MAX_SKILLS)
-    labelled = encoder.transform(training).join(classes.rows, "stated_occupation")
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(labelled)
-    predicted = model.transform(encoder.transform(later)).join(
-        classes.rows.toDF("predicted_occupation", "prediction"), "prediction"
-    )
     stated = F.col("stated_occupation")
-    result = ScratchTable(
-        predicted.select(*answers.columns, "predicted_occupation"),
-        accuracy=F.avg((stated == F.col("predicted_occupation")).cast("int")),
-        baseline=F.avg((stated == classes.metrics["commonest"]).cast("int")),
+    with ScratchScope() as scope:
+        examples = ScratchTable(
+            split_by_year(tables, postings, first_test_year)
+            .where("NOT is_training OR idesco_level_4 IS NOT NULL")
+            .selectExpr(*POSTING_KEY, "is_training", "skills", "idesco_level_4 AS stated_occupation"),
+            n_training=F.count_if("is_training"),
+        )
+        if examples.n_rows and not examples.metrics["n_training"]:
+            raise NothingToLearnFrom(f"no coded posting before {first_test_year} has skills")
+        training = examples.rows.where("is_training").select(stated.alias("occupation"), "skills")
+        later = examples.rows.where("NOT is_training")
+        classes = ScratchTable(
+            training.groupBy("occupation").agg(
+                F.count("*").alias("n_postings"), F.sum(F.size("skills")).alias("n_uses")
+            ),
+            commonest=F.min_by("occupation", F.struct(-F.col("n_postings"), "occupation")),
+        )
+        commonest = F.lit(classes.metrics["commonest"])
+        predicted = later.join(_likeliest(later, training, classes.rows), POSTING_KEY, "left")
+        answer = F.coalesce("occupation", commonest).alias("predicted_occupation")
+        result = ScratchTable(
+            predicted.select(*POSTING_KEY, stated, answer),
+            accuracy=F.avg((stated == F.col("predicted_occupation")).cast("int")),
+            baseline=F.avg((stated == commonest).cast("int")),
+        )
+        log.info("accuracy %(accuracy)s; the commonest occupation gives %(baseline)s", result.metrics)
+        return scope.keep(result).rows
+
+
+def _likeliest(postings: DataFrame, training: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each posting's best ``occupation``; a tie goes to the least code.
+
+    An occupation starts out as if it had asked for none of the skills, and gains for each that it did.
+    """
+    uses = training.select("occupation", F.explode("skills").alias(SKILL))
+    counts = materialise(count_rows(uses, SKILL, "occupation", name="n"))
+    gain = _whole_log(F.col("n") / _SMOOTHING + 1).alias("gain")
+    model = ScratchTable(counts.groupBy(SKILL).agg(F.collect_list(F.struct("occupation", gain)).alias("gains")))
+    evidence = (
+        postings.select(*POSTING_KEY, F.explode("skills").alias(SKILL))
+        .join(model.rows, SKILL)
+        .withColumn("n_known", F.count("*").over(Window.partitionBy(POSTING_KEY)))
+        .select(*POSTING_KEY, "n_known", F.inline("gains"))
+        .groupBy(*POSTING_KEY, "n_known", "occupation")
+        .agg(F.sum("gain").alias("gain"))
     )
-    log.info("accuracy %(accuracy)s; the commonest occupation gives %(baseline)s", result.metrics)
-    return result.rows
+    if_unseen = _whole_log(_SMOOTHING / (F.col("n_uses") + _SMOOTHING * model.n_rows))
+    score = _whole_log(F.col("n_postings")) + F.col("n_known") * if_unseen + F.col("gain")
+    best = F.min(F.struct(-score, "occupation"))["occupation"].alias("occupation")
+    return evidence.join(classes, "occupation").groupBy(POSTING_KEY).agg(best)
+
+
+def _whole_log(value: Column) -> Column:
+    return F.rint(F.log(value) * _UNITS).cast("long")

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from jobmart.models.vectors import sum_rows, unnest
 from jobmart.operators.baskets import baskets
 from jobmart.operators.counting import count_rows
+from jobmart.operators.vocabulary import Vocabulary
 from jobmart.schema import POSTING_KEY, SKILL
-from jobmart.sources.scratch import materialise, output_folder
+from jobmart.sources.scratch import ScratchScope, materialise, output_folder
 from jobmart.sources.star import EVERYTHING, Selection
 from jobmart.sources.warehouse import open_tables
 
 log = logging.getLogger(__name__)
 
-# Skills are hashed to this many axes, which bounds the centres that are collected and broadcast.
-_N_AXES = 1 << 17
+# The centres are broadcast. This is room for 20 clusters over three million different skills.
+_MAX_COORDINATES = 1 << 26
 # Coordinates are added up as whole multiples of this, so that their order does not matter.
 _UNIT = 2**-20
 
@@ -35,30 +36,32 @@ def cluster_skill_profiles(
     data_dir: str,
     *,
     k: int = 20,
-    max_iterations: int = 25,
     tolerance: float = 0.01,
     selection: Selection = EVERYTHING,
     profile_dir: str | None = None,
 ) -> DataFrame:
     """The ``cluster``, from 0 to ``k - 1``, of each posting that has skills.
 
-    Iterates until the variance that the clusters explain grows by less than the fraction
-    ``tolerance``. Writes ``sizes`` and ``profiles``, each cluster's mean weight per skill, under
-    ``profile_dir``.
+    Every skill has an axis of its own. The fit goes on until the variance that the clusters explain
+    grows by no more than the fraction ``tolerance``. Writes ``sizes`` and ``profiles``, each
+    cluster's mean weight per skill, under ``profile_dir``.
     """
-    axes = F.transform("skills", lambda skill: F.pmod(F.xxhash64(skill), _N_AXES).cast("int"))
-    start = F.pmod(F.xxhash64("skills"), k).cast("int")
     skills = open_tables(spark, data_dir).skills(selection)
-    postings = baskets(skills, F.count("*").alias("n_skills"))
-    postings = materialise(postings.withColumns({"axes": axes, "cluster": start}))
-    centres = _fit(postings.select("axes", "cluster"), k, max_iterations, tolerance)
-
-    @F.arrow_udf("int")
-    def nearest(axes: pa.Array) -> pa.Array:
-        return pa.array(_nearest(centres, *unnest(axes)))
-
-    clustered = materialise(postings.withColumn("cluster", nearest("axes")).drop("axes"))
-    _write_profiles(clustered, output_folder(spark, profile_dir, "skill-profiles"))
+    with ScratchScope() as scope:
+        vocabulary = Vocabulary(skills)
+        if vocabulary.size * k > _MAX_COORDINATES:
+            raise ValueError(f"{k} centres over {vocabulary.size} skills are too large to broadcast")
+        postings = baskets(vocabulary.encode(skills), F.count("*").alias("n_skills"))
+        start = F.pmod(F.xxhash64("axes"), k).cast("int")
+        postings = materialise(postings.withColumnRenamed("skills", "axes").withColumn("cluster", start))
+        centres = _fit(postings.select("axes", "cluster"), vocabulary.size, k, tolerance)
+
+        @F.arrow_udf("int")
+        def nearest(axes: pa.Array) -> pa.Array:
+            return pa.array(_nearest(centres, *unnest(axes)))
+
+        clustered = scope.result(postings.withColumn("cluster", nearest("axes")))
+        _write_profiles(clustered, vocabulary, output_folder(spark, profile_dir, "skill-profiles"))
     return clustered.select(*POSTING_KEY, "n_skills", "cluster")
 
 
@@ -68,11 +71,11 @@ def _nearest(centres: Broadcast, axes: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.argmin(squared_lengths - 2 * products, axis=1).astype(np.int32)
 
 
-def _fit(postings: DataFrame, k: int, max_iterations: int, tolerance: float) -> Broadcast:
+def _fit(postings: DataFrame, n_axes: int, k: int, tolerance: float) -> Broadcast:
     centres, explained = None, 0.0
-    for _ in range(max_iterations):
-        totals = _cluster_totals(postings, k, centres)
-        sums, sizes = totals[:_N_AXES] * _UNIT, totals[_N_AXES]
+    while True:
+        totals = _cluster_totals(postings, n_axes, k, centres)
+        sums, sizes = totals[:-1] * _UNIT, totals[-1]
         means = sums / np.maximum(sizes, 1)
         squares = (means**2).sum(axis=0)
         if centres is not None:
@@ -88,9 +91,11 @@ def _fit(postings: DataFrame, k: int, max_iterations: int, tolerance: float) ->
     return centres
 
 
-def _cluster_totals(postings: DataFrame, k: int, centres: Broadcast | None) -> np.ndarray:
+def _cluster_totals(
+    postings: DataFrame, n_axes: int, k: int, centres: Broadcast | None
+) -> np.ndarray:
     """One Lloyd step. A row per axis holds each cluster's sum, and a last row its size."""
-    n_cells = (_N_AXES + 1) * k
+    n_cells = (n_axes + 1) * k
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n_cells, dtype=np.int64)
@@ -110,15 +115,15 @@ def _cluster_totals(postings: DataFrame, k: int, centres: Broadcast | None) -> n
     return totals.reshape(-1, k)
 
 
-def _write_profiles(clustered: DataFrame, folder: str) -> None:
+def _write_profiles(clustered: DataFrame, vocabulary: Vocabulary, folder: str) -> None:
     sizes = materialise(count_rows(clustered, "cluster"))
     coordinates = clustered.select(
         "cluster",
-        F.pow(F.size("skills"), -0.5).alias("coordinate"),
-        F.explode("skills").alias(SKILL),
+        F.pow(F.size("axes"), -0.5).alias("coordinate"),
+        F.explode("axes").alias(SKILL),
     )
     sums = coordinates.groupBy("cluster", SKILL).agg(F.sum("coordinate").alias("total"))
     weight = (F.col("total") / F.col("n_postings")).alias("weight")
     profiles = sums.join(sizes, "cluster").select("cluster", SKILL, weight)
     sizes.write.parquet(f"{folder}/sizes")
-    profiles.write.parquet(f"{folder}/profiles")
+    vocabulary.decode(profiles, SKILL).write.parquet(f"{folder}/profiles")

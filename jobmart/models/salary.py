@@ -1,15 +1,15 @@
 """Estimating pay for postings, most of which state none."""
 
 import logging
+from fractions import Fraction
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.values import usable_salary
-from jobmart.models.training import FIRST_TEST_YEAR, NothingToLearnFrom, split_by_year, term_encoder
+from jobmart.models.training import FIRST_TEST_YEAR, NothingToLearnFrom, split_by_year
 from jobmart.schema import OCCUPATION, POSTING_KEY
-from jobmart.sources.scratch import ScratchTable
+from jobmart.sources.scratch import ScratchScope, ScratchTable
 from jobmart.sources.warehouse import open_tables
 
 log = logging.getLogger(__name__)
@@ -25,69 +25,90 @@ PAY_FACTORS = (
     "idcontract",
     "idworking_hours",
 )
-_MAX_TERMS = 2048
-# A code's effect is shrunk as though this many more postings had shown none.
-_PRIOR_POSTINGS = 1.0
-# In the second fit, no salary pulls harder than one that is this far off in logarithms.
-_MAX_RESIDUAL = 0.4
-# Sums of multiples of this are exact, and so do not depend on the order in which tasks finish.
-_LOG_STEP = 2**-12
+# Each step shrinks a code's effect as though this many more postings had shown none.
+_PRIOR_POSTINGS = 4
+# Logarithms are kept as whole multiples of 1/4096, so that sums do not depend on their order.
+_UNITS = 4096
+# No salary, monthly or mistyped ones included, pulls harder than one that is 50% off.
+_MAX_PULL = round(0.4 * _UNITS)
 
 
 def predict_salary(
-    spark: SparkSession, data_dir: str, *, first_test_year: int = FIRST_TEST_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_test_year: int = FIRST_TEST_YEAR,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """The stated and the predicted pay of every posting from ``first_test_year`` on.
 
-    Pay is modelled as a product of one effect per code in ``PAY_FACTORS``, by ridge regression on
-    its logarithm. A null or unseen code has no effect, and no estimate leaves the training range.
+    Pay is modelled as a product of one effect per code in ``PAY_FACTORS``, however many codes there
+    are. The effects are fitted in steps of aggregations and joins, until one explains no more than the
+    fraction ``tolerance`` beyond what so many codes would by chance. A null or unseen code has no effect, and no estimate leaves
+    the training range.
     """
     tables = open_tables(spark, data_dir)
     postings = tables.look_up(tables.postings(), OCCUPATION, "idesco_level_4")
-    terms = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in PAY_FACTORS)))
     training_pay = F.when(F.col("is_training"), F.col("stated_salary"))
-    examples = ScratchTable(
-        split_by_year(tables, postings, first_test_year)
-        .withColumns({"terms": terms, "stated_salary": usable_salary()})
-        .where("NOT is_training OR stated_salary IS NOT NULL")
-        .select(*POSTING_KEY, "is_training", "terms", "stated_salary"),
-        n_training=F.count_if("is_training"),
-        lowest=F.min(training_pay),
-        median=F.percentile_approx(training_pay, 0.5),
-        highest=F.max(training_pay),
-    )
-    training, later = examples.rows.where("is_training"), examples.rows.where("NOT is_training")
-    answers = later.select(*POSTING_KEY, "stated_salary")
-    if not examples.n_rows:
-        return answers.withColumn("predicted_salary", F.col("stated_salary"))
-    if not examples.metrics["n_training"]:
-        raise NothingToLearnFrom(f"no posting before {first_test_year} states a usable salary")
-
-    encoder = term_encoder(training, "terms", _MAX_TERMS)
-    model = _fit(encoder.transform(training), examples.metrics["n_training"])
-    predicted = model.transform(encoder.transform(later))
-    pay = _clamp(F.exp("prediction"), examples.metrics["lowest"], examples.metrics["highest"])
-    result = ScratchTable(
-        predicted.select(*answers.columns, pay.alias("predicted_salary")),
-        error=_median_log_error(F.col("predicted_salary")),
-        baseline=_median_log_error(F.lit(examples.metrics["median"])),
+    with ScratchScope() as scope:
+        examples = ScratchTable(
+            split_by_year(tables, postings, first_test_year)
+            .select(*POSTING_KEY, *PAY_FACTORS, "is_training", usable_salary().alias("stated_salary"))
+            .where("NOT is_training OR stated_salary IS NOT NULL")
+            .withColumn("log_pay", F.rint(F.log(training_pay) * _UNITS).cast("long")),
+            n_training=F.count("log_pay"),
+            start=F.median("log_pay"),
+            lowest=F.min(training_pay),
+            median=F.percentile_approx(training_pay, 0.5),
+            highest=F.max(training_pay),
+        )
+        known = examples.metrics
+        if examples.n_rows and not known["n_training"]:
+            raise NothingToLearnFrom(f"no posting before {first_test_year} states a usable salary")
+        estimated, gain = examples.rows.withColumn("estimate", F.lit(known["start"]).cast("long")), 1
+        while examples.n_rows and gain > tolerance:
+            estimated, gain = _improve(estimated)
+        pay = _clamp(F.exp(F.col("estimate") / _UNITS), known["lowest"], known["highest"])
+        later = estimated.where("NOT is_training")
+        result = ScratchTable(
+            later.select(*POSTING_KEY, "stated_salary", pay.alias("predicted_salary")),
+            error=_median_log_error(F.col("predicted_salary")),
+            baseline=_median_log_error(F.lit(known["median"])),
+        )
+        log.info("median log error %(error)s; the training median gives %(baseline)s", result.metrics)
+        return scope.keep(result).rows
+
+
+def _improve(estimated: DataFrame) -> tuple[DataFrame, float]:
+    """Move every ``estimate`` one step; also give what this explains beyond chance, as a share.
+
+    Each code proposes the mean pull of its training postings. As factors overlap, the sum of the
+    proposals is scaled by a line fitted to the pulls.
+    """
+    residual = F.col("log_pay") - F.col("estimate")
+    pull = F.when(F.col("is_training"), _clamp(residual, -_MAX_PULL, _MAX_PULL))
+    rows = estimated.withColumns({"pull": pull, "proposal": F.lit(0)})
+    terms = [F.concat(F.lit(f"{factor}="), factor) for factor in PAY_FACTORS]
+    uses = rows.where("is_training").select("pull", F.explode(F.array(*terms)).alias("term"))
+    effect = F.rint(F.sum("pull") / (F.count("*") + _PRIOR_POSTINGS)).cast("long")
+    effects = ScratchTable(uses.groupBy("term").agg(effect.alias("effect")))
+    for term in terms:
+        proposal = F.col("proposal") + F.coalesce("effect", F.lit(0))
+        joined = rows.join(effects.rows, term == F.col("term"), "left")
+        rows = joined.withColumn("proposal", proposal).drop("term", "effect")
+
+    x = F.when(F.col("is_training"), F.col("proposal")).cast("decimal(9)")
+    y = F.col("pull").cast("decimal(9)")
+    stored = ScratchTable(
+        rows, n=F.count(y), x=F.sum(x), y=F.sum(y), xx=F.sum(x * x), xy=F.sum(x * y), yy=F.sum(y * y)
     )
-    log.info("median log error %(error)s; the training median gives %(baseline)s", result.metrics)
-    return result.rows
-
-
-def _fit(training: DataFrame, n_training: int) -> LinearRegressionModel:
-    """Fit twice. The first fit finds the monthly or mistyped salaries, which are then muted."""
-
-    def fit(rows: DataFrame, log_pay: Column) -> LinearRegressionModel:
-        ridge = LinearRegression(solver="normal", regParam=penalty, standardization=False)
-        label = F.rint(log_pay / _LOG_STEP) * _LOG_STEP
-        return ridge.fit(rows.select("features", label.alias("label")))
-
-    penalty = _PRIOR_POSTINGS / n_training
-    stated, expected = F.log("stated_salary"), F.col("prediction")
-    muted = _clamp(stated, expected - _MAX_RESIDUAL, expected + _MAX_RESIDUAL)
-    return fit(fit(training, stated).transform(training), muted)
+    n, x, y, xx, xy, yy = (Fraction(stored.metrics[name]) for name in "n x y xx xy yy".split())
+    slope = (n * xy - x * y) / (n * xx - x * x) if n * xx != x * x else 0
+    shift = (y - slope * x) / n
+    step = F.rint(float(shift) + float(slope) * F.col("proposal")).cast("long")
+    # Adding to the squares what rounding alone could leave ends the search on an exact fit.
+    gain = (shift * y + slope * xy) / (yy + 100 * n) - effects.n_rows / n
+    return stored.rows.withColumn("estimate", F.col("estimate") + step), float(gain)
 
 
 def _clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:

@@ -5,9 +5,12 @@ one too. All skills seen in training are candidates; none is pruned.
 """
 
 import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +20,17 @@ from jobmart.operators.baskets import baskets, pair_counts
 from jobmart.operators.graphs import both_ways
 from jobmart.operators.vocabulary import Vocabulary
 from jobmart.schema import POSTING_KEY, SKILL
-from jobmart.sources.scratch import materialise
+from jobmart.sources.scratch import ScratchScope, ScratchTable
+from jobmart.sources.storage import task_file_system
 from jobmart.sources.warehouse import open_tables
 
 log = logging.getLogger(__name__)
 
-MAX_BROADCAST_VOTES = 1 << 23
+MAX_VOTES_IN_MEMORY = 1 << 23
 # A rare skill's votes are damped as though this many more of its postings had no other skill.
 _PRIOR_POSTINGS = 10
 _ROWS_AT_ONCE = 64
-_RANKING = "array<struct<minus_score: float, code: long, skill: string>>"
+_ROWS_PER_READING = 200_000
 
 
 def suggest_skills(
@@ -35,7 +39,7 @@ def suggest_skills(
     *,
     k: int = 10,
     first_test_year: int = FIRST_TEST_YEAR,
-    max_votes: int = MAX_BROADCAST_VOTES,
+    max_votes: int = MAX_VOTES_IN_MEMORY,
 ) -> DataFrame:
     """``k`` suggestions, best first, for each later posting with at least three skills.
 
@@ -44,15 +48,16 @@ def suggest_skills(
     """
     tables = open_tables(spark, data_dir)
     skills = split_by_year(tables, tables.skills(), first_test_year)
-    model = SkillSuggester(skills.where("is_training"), max_votes)
     middle = F.element_at("skills", F.ceil(F.size("skills") / 2).cast("int"))
-    tests = (
-        model.baskets(skills.where("NOT is_training"))
-        .where(F.size("skills") >= 3)
-        .withColumn("hidden", middle)
-        .withColumn("skills", F.array_remove("skills", F.col("hidden")))
-    )
-    suggested = model.suggest(tests, k).withColumn("hidden_skill", F.col("hidden.key"))
+    with ScratchScope() as scope:
+        model = SkillSuggester(skills.where("is_training"), max_votes)
+        tests = (
+            model.baskets(skills.where("NOT is_training"))
+            .where(F.size("skills") >= 3)
+            .withColumn("hidden", middle)
+            .withColumn("skills", F.array_remove("skills", F.col("hidden")))
+        )
+        suggested = scope.result(model.suggest(tests, k)).withColumn("hidden_skill", F.col("hidden.key"))
 
     # Codes count the commonest skills first, so this is the hidden skill's place in the baseline.
     place = "hidden.code - size(filter(skills.code, code -> code < hidden.code))"
@@ -66,18 +71,22 @@ def suggest_skills(
 class SkillSuggester:
     """The votes that some skill facts teach.
 
-    A join would give each posting a row for every skill, so the matrix of votes is broadcast
-    instead, in blocks of candidates that have at most ``max_votes`` cells. Each posting carries
-    its best candidates from one block to the next, so their number does not change the result.
+    A join would give each posting a row for every skill. So the votes stay a sparse table in the shared
+    folder, and tasks read it themselves, in blocks of candidates that have at most ``max_votes`` cells.
+    Each posting carries its best candidates from block to block, so their number changes no result.
     """
 
-    def __init__(self, training: DataFrame, max_votes: int = MAX_BROADCAST_VOTES):
+    def __init__(self, training: DataFrame, max_votes: int = MAX_VOTES_IN_MEMORY):
         self._vocabulary = vocabulary = Vocabulary(training, F.desc("n_postings"))
-        self._block_width = max(max_votes // max(vocabulary.size, 1), 1)
         uses = vocabulary.entries.withColumnRenamed("code", "node")
         links = both_ways(pair_counts(vocabulary.encode(training))).join(uses, "node")
         vote = (F.col("n_both") / (F.col("n_postings") + _PRIOR_POSTINGS)).cast("float")
-        self._votes = materialise(links.select("node", "neighbour", vote.alias("vote")))
+        # A listed skill vetoes itself. These rows also tell the tasks each candidate's key.
+        vetoes = uses.select("node", "node", F.lit(-np.inf).cast("float"), SKILL)
+        votes = vetoes.union(links.select("node", "neighbour", vote, F.lit(None)))
+        stored = ScratchTable(votes.toDF("voter", "candidate", "vote", "key").orderBy("candidate"))
+        block_width = max(max_votes // max(vocabulary.size, 1), 1)
+        self._votes = _StoredVotes(stored.path, vocabulary.size, block_width)
 
     def baskets(self, skills: DataFrame) -> DataFrame:
         """Each posting's ``skills`` in key order, as ``key`` and ``code``; null if it is unseen."""
@@ -86,45 +95,62 @@ class SkillSuggester:
 
     def suggest(self, postings: DataFrame, k: int) -> DataFrame:
         """Add ``suggestions`` to rows of :meth:`baskets`. Ties go to the commoner skill."""
-        ranked = postings.withColumn("best", F.array().cast(_RANKING))
-        for first in range(0, self._vocabulary.size, self._block_width):
-            end = min(first + self._block_width, self._vocabulary.size)
-            ranked = self._merge_block(ranked, np.arange(first, end), k)
-        return ranked.withColumn("suggestions", F.col("best.skill")).drop("best")
-
-    def _merge_block(self, ranked: DataFrame, codes: np.ndarray, k: int) -> DataFrame:
-        block = ranked.sparkSession.sparkContext.broadcast(self._load_block(codes))
-
-        @F.arrow_udf(_RANKING)
-        def best_of_block(listed: pa.Array) -> pa.Array:
-            parts = (listed.slice(at, _ROWS_AT_ONCE) for at in range(0, len(listed), _ROWS_AT_ONCE))
-            return pa.concat_arrays([_best(part, k, *block.value) for part in parts])
-
-        found = best_of_block(F.array_compact("skills.code"))
-        allowed = F.filter(found, lambda candidate: candidate["minus_score"] <= 0)
-        merged = F.slice(F.sort_array(F.concat("best", allowed)), 1, k)
-        ranked = materialise(ranked.withColumn("best", merged))
-        block.destroy()
-        return ranked
-
-    def _load_block(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """The votes of every skill for the candidates ``codes``, then those and their keys."""
-        first, last = int(codes[0]), int(codes[-1])
-        entries = self._vocabulary.entries.where(F.col("code").between(first, last)).toArrow()
-        votes = self._votes.where(F.col("neighbour").between(first, last)).toArrow()
-        voter, candidate, vote = (column.to_numpy() for column in votes.columns)
-        matrix = np.zeros((self._vocabulary.size, len(codes)), dtype=np.float32)
-        matrix[voter, candidate - first] = vote
-        # A listed skill vetoes itself.
-        matrix[codes, codes - first] = -np.inf
-        return matrix, codes, entries.sort_by("code")[SKILL].combine_chunks()
-
-
-def _best(
-    listed: pa.ListArray, k: int, votes: np.ndarray, codes: np.ndarray, keys: pa.Array
-) -> pa.ListArray:
-    winners, scores = largest_per_row(sum_rows(votes, *unnest(listed)), k)
-    entries = pa.StructArray.from_arrays(
-        [-scores, codes[winners], keys.take(winners)], ["minus_score", "code", "skill"]
-    )
-    return pa.ListArray.from_arrays(np.arange(len(listed) + 1, dtype=np.int32) * k, entries)
+        votes = self._votes
+
+        def add_suggestions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _gathered(batches):
+                best = votes.best(rows["listed"], k)
+                yield rows.drop_columns("listed").append_column("suggestions", best)
+
+        schema = postings.withColumn("suggestions", F.lit(None).cast("array<string>")).schema
+        listed = postings.withColumn("listed", F.array_compact("skills.code"))
+        return listed.mapInArrow(add_suggestions, schema)
+
+
+@dataclass(frozen=True)
+class _StoredVotes:
+    """The table of votes as a task sees it."""
+
+    path: str
+    n_skills: int
+    block_width: int
+
+    def best(self, listed: pa.ListArray, k: int) -> pa.ListArray:
+        """The keys of the ``k`` candidates with the most votes from each list of skill codes."""
+        codes = np.zeros((len(listed), k), np.int64)
+        scores = np.full((len(listed), k), -np.inf, np.float32)
+        keys = [pa.array([], pa.string())]
+        for first in range(0, self.n_skills, self.block_width):
+            votes, block_keys = self._block(first, min(first + self.block_width, self.n_skills))
+            keys += block_keys.chunks
+            for start in range(0, len(listed), _ROWS_AT_ONCE):
+                rows = slice(start, start + _ROWS_AT_ONCE)
+                rivals = np.hstack((scores[rows], sum_rows(votes, *unnest(listed[rows]))))
+                places, scores[rows] = largest_per_row(rivals, k)
+                earlier = np.take_along_axis(codes[rows], places.clip(max=k - 1), axis=1)
+                codes[rows] = np.where(places < k, earlier, first + places - k)
+        allowed = scores >= 0
+        offsets = np.append(0, allowed.sum(axis=1).cumsum())
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(keys).take(codes[allowed]))
+
+    def _block(self, first: int, end: int) -> tuple[np.ndarray, pa.ChunkedArray]:
+        """The votes of every skill for a range of candidates, and those candidates' keys."""
+        files, path = task_file_system(self.path)
+        wanted = [("candidate", ">=", first), ("candidate", "<", end)]
+        rows = pq.read_table(path, filesystem=files, filters=wanted, use_threads=False)
+        voter, candidate, vote = (column.to_numpy() for column in rows.columns[:3])
+        votes = np.zeros((self.n_skills, end - first), np.float32)
+        votes[voter, candidate - first] = vote
+        return votes, rows.filter(voter == candidate).sort_by("candidate")["key"]
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger batches, so that one reading of the votes serves many postings."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _ROWS_PER_READING:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)

@@ -1,10 +1,8 @@
-"""What the models have in common: the split in time, and features of bounded size."""
+"""What the models have in common: the split in time."""
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.counting import count_rows
 from jobmart.sources.star import StarSchema
 
 FIRST_TEST_YEAR = 2026
@@ -16,17 +14,5 @@ def split_by_year(tables: StarSchema, facts: DataFrame, first_test_year: int) ->
     return facts.join(tables.calendar().select("snapshot_id", is_training), "snapshot_id")
 
 
-def term_encoder(training: DataFrame, terms: str, max_terms: int) -> CountVectorizerModel:
-    """Encodes an array of ``terms`` as ``features``, one for each of the commonest training terms.
-
-    ``max_terms`` bounds the size of the model. Ties go by name, which fitting a
-    ``CountVectorizer`` would leave to chance.
-    """
-    counts = count_rows(training.select(F.explode(terms).alias("term")), "term", name="n")
-    commonest = counts.orderBy(F.desc("n"), "term").take(max_terms)
-    vocabulary = [row.term for row in commonest]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=terms, outputCol="features")
-
-
 class NothingToLearnFrom(ValueError):
     """There are postings to answer for, but no training postings."""

@@ -23,7 +23,7 @@ def sum_rows(matrix: np.ndarray, indices: np.ndarray, lengths: np.ndarray) -> np
 
 
 def largest_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's ``k`` largest scores, row after row. Uses up ``scores``.
+    """The columns and values of each row's ``k`` largest scores. Uses up ``scores``.
 
     Of equal scores the first is taken. A row that runs out is padded with minus infinity.
     """
@@ -34,4 +34,4 @@ def largest_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]
         columns[:, place] = best = scores.argmax(axis=1)
         values[:, place] = scores[rows, best]
         scores[rows, best] = -np.inf
-    return columns.ravel(), values.ravel()
+    return columns, values

@@ -63,6 +63,10 @@ class ScratchTable:
     def n_rows(self) -> int:
         return self.metrics["n_rows"]
 
+    @property
+    def path(self) -> str:
+        return str(self._folder)
+
     def discard(self) -> None:
         """Free the space early, once nothing will read ``rows`` again."""
         self._folder.remove()

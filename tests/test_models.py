@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobmart.models.forecast import forecast_demand
 from jobmart.models.occupation import classify_occupation
@@ -124,6 +125,46 @@ def test_clusters_do_not_depend_on_row_order_or_partitions(spark, configure, sam
     assert rows_of(cluster_skill_profiles(spark, reshuffled(sample_dir, tmp_path))) == original
 
 
+def test_the_rarest_of_very_many_codes_and_skills_still_count(spark, tmp_path):
+    """Ten postings that are alike in all else differ in a sector and a skill that sort last."""
+
+    def rare_posting(snapshot_id: str, advert: int, sort: str) -> dict:
+        pay = 2e4 if sort == "za" else 6e4
+        codes = {"idsector": sort, "idesco_level_5": sort if "2025" in snapshot_id else None}
+        return {"snapshot_id": snapshot_id, "general_id": f"{sort}{advert}", "salaryvalue": pay, **codes}
+
+    common = [
+        {"snapshot_id": "AA_2025_1", "general_id": str(n), "idsector": str(n % 2500)}
+        | {"salaryvalue": 3.5e4, "idesco_level_5": "usual"}
+        for n in range(15_000)
+    ]
+    rare = [rare_posting("AA_2025_1", n, sort) for sort in ("za", "zb") for n in range(4)]
+    rare += [rare_posting("AA_2026_1", 9, sort) for sort in ("za", "zb")]
+    asked = {str(n): [f"s{(n * 14 + m) % 35_000}" for m in range(14)] for n in range(15_000)}
+    skills = skill_rows(asked)
+    for row in rare:
+        skills += skill_rows({row["general_id"]: [row["idsector"] + n for n in "123"]}, row["snapshot_id"])
+    occupations = [{"idesco_level_5": code, "idesco_level_4": code} for code in ("usual", "za", "zb")]
+    data_dir = write_tables(
+        tmp_path,
+        dim_snapshot=catalogued("AA_2025_1", "AA_2026_1"),
+        dim_esco_occupation=occupations,
+        fact_postings=common + rare,
+        fact_skills=skills,
+    )
+    low, high = (row[3] for row in rows_of(predict_salary(spark, data_dir)))
+    assert low < 3.1e4 and high > 3.9e4
+    assert [row[3] for row in rows_of(classify_occupation(spark, data_dir))] == ["za", "zb"]
+
+
+def test_skills_with_equal_short_hashes_get_clusters_of_their_own(spark, tmp_path):
+    keys = spark.range(3000).selectExpr("concat('s', id) AS key")
+    alike = keys.groupBy(F.pmod(F.xxhash64("key"), 2**17)).agg(F.min("key"), F.max("key"))
+    _, one, other = min(row for row in rows_of(alike) if row[1] != row[2])
+    data_dir = write_tables(tmp_path, fact_skills=skill_rows({"1": [one], "2": [other]}))
+    assert len({row.cluster for row in cluster_skill_profiles(spark, data_dir).collect()}) == 2
+
+
 def test_suggestions_find_the_hidden_skill(spark, data_dir, learnable, caplog):
     caplog.set_level("INFO", "jobmart")
     years = {row["snapshot_id"]: row["year"] for row in stored_rows(data_dir, "dim_snapshot")}
@@ -147,7 +188,7 @@ def test_suggestions_find_the_hidden_skill(spark, data_dir, learnable, caplog):
         assert caplog.records[-1].args == (n_hits / len(found), n_naive_hits / len(found))
 
 
-def test_suggestions_are_the_same_when_the_model_is_broadcast_in_blocks(spark, awkward_dir):
+def test_suggestions_are_the_same_when_the_votes_are_read_in_blocks(spark, awkward_dir):
     in_blocks = suggest_skills(spark, awkward_dir, max_votes=500)
     assert_same_rows(in_blocks, suggest_skills(spark, awkward_dir))
 
