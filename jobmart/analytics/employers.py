@@ -9,12 +9,17 @@ from jobmart.execution import spread
 from jobmart.functions.names import name_key, typo_patterns
 from jobmart.functions.values import employer, non_empty
 from jobmart.operators.counting import add_up, count_rows
-from jobmart.operators.graphs import replace_by_root, roots_of
+from jobmart.operators.graphs import replace_by_root
 from jobmart.schema import OCCUPATION
-from jobmart.sources.scratch import materialise
+from jobmart.sources.scratch import ScratchScope, materialise
 from jobmart.sources.star import EVERYTHING, Selection
 from jobmart.sources.warehouse import open_tables
 
+# From this length on, two words that are one letter apart are hardly ever two names.
+_DISTINCTIVE_LENGTH = 8
+# However common a slip is, it need not be rarer than one in so many postings, times the doubt.
+_MOST_RARITY = 50
+
 
 def employer_concentration(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
@@ -66,22 +71,23 @@ def approx_top_employers(
 
 
 def resolve_employers(
-    spark: SparkSession, data_dir: str, *, min_length: int = 7, selection: Selection = EVERYTHING
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """One identity per employer: a row for each distinct ``companyname``, to join postings with.
 
-    Names that differ only in case, spacing, accents, punctuation or legal form share a key. A key
-    of at least ``min_length`` characters is also taken for a slip of a much commoner key that is
-    one typing error away. ``employer_id`` is the key that remains, ``employer_name`` its commonest
-    spelling, and ``matched_by`` says whether a name got there by ``spelling`` or as a ``typo``.
+    Names that differ only in case, spacing, accents, punctuation or legal form share a key. A key is
+    also taken for a slip of an employer's own key that is one typing error away, if it is rare enough
+    beside it. ``employer_id`` is the key that remains, ``employer_name`` its commonest spelling, and
+    ``matched_by`` says whether a name got there by ``spelling`` or as a ``typo``.
     """
     named = open_tables(spark, data_dir).postings(selection).where(non_empty("companyname"))
-    names = materialise(count_rows(named, "companyname").withColumn("key", name_key("companyname")))
-    keys = add_up(names.where(F.length("key") >= min_length), "key")
-    corrections = roots_of(_likely_slips(keys))
-    identified = materialise(
-        replace_by_root(names.withColumn("employer_id", F.col("key")), "employer_id", corrections)
-    )
+    with ScratchScope() as scope:
+        counted = count_rows(named, "companyname")
+        names = materialise(counted.withColumn("key", name_key("companyname")))
+        corrections = _likely_slips(materialise(add_up(names, "key")))
+        identified = scope.result(
+            replace_by_root(names.withColumn("employer_id", F.col("key")), "employer_id", corrections)
+        )
     is_typo = F.col("key") != F.col("employer_id")
     commonest = F.min(F.struct(is_typo.alias("typo"), -F.col("n_postings"), "companyname"))
     employers = identified.groupBy("employer_id").agg(
@@ -99,23 +105,29 @@ def resolve_employers(
 
 
 def _likely_slips(keys: DataFrame) -> DataFrame:
-    """Each mistyped key, with the commonest key that is one error away.
+    """Each mistyped key, with the key that was meant: one error away, and no slip itself.
 
-    The keys under one pattern are all one error apart, so each is compared with the commonest of
-    them only, and no pairs are formed. Two well-used names stay apart however alike they are.
+    A key with n postings is a slip only of one with n * n * doubt or more, as the same slip seldom
+    recurs. The doubt is 2 in a long word and doubles with each letter less, because short names such as
+    Rossi and Russi lie close together. Equally common names therefore never merge.
+
+    The keys under one pattern are all one error apart, so each is compared with the commonest of them
+    only, and no pairs are formed.
     """
-    places = F.explode(F.sequence(F.lit(1), F.length("key") + 1)).alias("place")
-    standing = F.struct("n_postings", F.length("key").alias("length"), "key").alias("own")
-    patterns = materialise(
-        spread(keys)
-        .select("key", standing, places)
-        .select("own", F.explode(typo_patterns("key", "place")).alias("pattern"))
-        .where("pattern IS NOT NULL")
-    )
+    numbered = keys.withColumn("id", F.xxhash64("key"))
+    standing = F.struct("n_postings", "id", "word_length").alias("own")
+    patterns = spread(numbered).select("n_postings", "id", F.inline(typo_patterns("key")))
+    patterns = materialise(patterns.select("pattern", standing))
     # Nearly all patterns are unique, and finding that out shuffles nothing but their hashes.
     shared = materialise(count_rows(patterns, "pattern", name="n_keys").where("n_keys > 1"))
     contested = patterns.join(shared, "pattern", "left_semi")
     winners = contested.groupBy("pattern").agg(F.max("own").alias("best"))
-    nearest = contested.join(winners, "pattern").groupBy("own").agg(F.max("best").alias("best"))
-    slips = nearest.where("best != own AND best.n_postings >= 2 * own.n_postings - 1")
-    return slips.select("own.key", F.col("best.key").alias("intended"))
+
+    n, word_length = F.col("own.n_postings"), F.greatest("own.word_length", "best.word_length")
+    doubt = F.pow(2, F.greatest(_DISTINCTIVE_LENGTH - word_length, F.lit(0)) + 1)
+    is_rare = F.col("best.n_postings") >= n * F.least(n, F.lit(_MOST_RARITY)) * doubt
+    slips = materialise(contested.join(winners, "pattern").where(is_rare).select("own.id", "best"))
+    of_employers = slips.join(slips.selectExpr("id AS slip"), F.expr("best.id = slip"), "left_anti")
+    chosen = of_employers.groupBy("id").agg(F.max("best")["id"].alias("meant"))
+    intended = numbered.selectExpr("id AS meant", "key AS intended")
+    return chosen.join(numbered, "id").join(intended, "meant").select("key", "intended")

@@ -1,5 +1,6 @@
 """Company names, reduced to what tells one employer from another."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -28,6 +29,10 @@ LEGAL_FORMS = (
 )
 _TRAILING_FORM = " (?:{})\\z".format("|".join(" ?".join(form) for form in LEGAL_FORMS))
 
+_BASE = 0x2545F4914F6CDD1D
+# Two values beyond all code points stand for a missing character and mark a swapped pair.
+_GAP, _SWAPPED = 1 << 21, 1 << 22
+
 
 def _decomposed(names: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_normalize(names, "NFKD"))
@@ -44,26 +49,38 @@ def name_key(column: str) -> Column:
     return F.coalesce(F.nullif(F.regexp_replace(words, _TRAILING_FORM, ""), F.lit("")), column)
 
 
-def typo_patterns(key: str, place: str) -> Column:
-    """Hashes of the ways in which a key could have been mistyped at one place, counted from 1.
+def typo_patterns(key: str) -> Column:
+    """The ways in which a key could have been mistyped, as ``pattern`` and ``word_length``.
 
-    Two keys share a pattern, at some place, exactly if one turns into the other by changing,
-    adding or dropping a letter or by swapping two neighbours. Digits are never taken for slips.
+    Two keys share a pattern if one turns into the other by changing, adding or dropping a character
+    or by swapping two neighbours. Digits are never taken for slips. ``word_length`` is that of the word
+    at that place. All patterns come from one running hash, so the cost is linear in the key's length.
     """
-    at = F.col(place)
-    before = F.substring(key, 1, at - 1)
-    this, following = F.substring(key, at, 1), F.substring(key, at + 1, 1)
-
-    def rest(skipped: int) -> Column:
-        return F.substr(key, at + skipped)
-
-    def no_digit(length: int) -> Column:
-        return ~F.substring(key, at, length).rlike(r"\p{N}")
-
-    gap = F.lit("?")
-    swapped = F.concat(F.lit("!"), F.least(this, following), F.greatest(this, following))
-    return F.array(
-        F.xxhash64(before, gap, rest(0)),
-        F.when(no_digit(1), F.xxhash64(before, gap, rest(1))),
-        F.when(no_digit(2), F.xxhash64(before, swapped, rest(2))),
-    )
+
+    @F.arrow_udf("array<struct<pattern: long, word_length: long>>")
+    def patterns(keys: pa.Array) -> pa.Array:
+        found = [_patterns_of(each) for each in keys.to_pylist()]
+        entries = pa.StructArray.from_arrays(list(np.hstack(found)), ["pattern", "word_length"])
+        return pa.ListArray.from_arrays(np.cumsum([0, *(len(each.T) for each in found)]), entries)
+
+    return patterns(key)
+
+
+def _patterns_of(key: str) -> np.ndarray:
+    signs = np.append(np.frombuffer(key.encode("utf-32-le"), np.uint32), 0).astype(np.int64)
+    weights = np.cumprod(np.full(len(signs), _BASE))
+    before = np.cumsum(signs * weights) - signs * weights
+    whole, following = before[-1], np.roll(signs, -1)
+    added = before + _GAP * weights + (whole - before) * _BASE
+    changed = whole + (_GAP - signs) * weights
+    low, high = np.minimum(signs, following), np.maximum(signs, following)
+    swapped = whole + (_SWAPPED + low - signs + (high - following) * _BASE) * weights
+
+    lengths = [len(word) for word in key.split(" ")]
+    word_length = np.repeat(lengths, np.add(lengths, 1))
+    # A slip at a space concerns the words on both sides.
+    word_length += np.where(signs == ord(" "), np.roll(word_length, -1), 0)
+    may_change = np.array([*(not sign.isnumeric() for sign in key), False])
+    may_swap = may_change & np.roll(may_change, -1)
+    possible = np.concatenate((np.ones(len(signs), bool), may_change, may_swap))
+    return np.stack((np.concatenate((added, changed, swapped)), np.tile(word_length, 3)))[:, possible]

@@ -1,5 +1,6 @@
 """Resolving company names. The companies and their typing errors are made up."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -16,15 +17,20 @@ EMPLOYERS = [
         "Caffè Bellavista  s. r. l.": 1,
         " Caffe' Bellavista ": 2,
         "Caffè Belavista Srl": 3,
-        "Caffè Belavita Srl": 1,
         "Caffè Bellavistta": 1,
         "Caffè Bellavosta": 1,
         "Cafèf Bellavista": 1,
         "CaffèBellavista": 1,
     },
+    # One error from a slip, but two from the employer.
+    {"Caffè Belavita Srl": 1},
     {"Orti & Vigne Coop": 5, "Orti & Vigne Soc. Coop.": 2, "ORTI & VIGNE Società Cooperativa": 1},
     {"Officine Marini Spa": 20, "Officine Marini S.p.A.": 1},
     {"Officine Martini Spa": 18},
+    {"Fonderie Marini Spa": 1000, "Fonderie Mraini Spa": 4},
+    {"Fonderie Martini Spa": 500},
+    *({f"Studio {name}": 1} for name in ("Bassi", "Massi", "Mossi", "Rossi", "Russi", "Russo")),
+    {"Omni Spa": 200, "Onmi Spa": 1},
     {"Studio Tecnico 21": 30},
     {"Studio Tecnico 22": 1},
     {"Studio Tecnico 212": 1},
@@ -33,7 +39,8 @@ EMPLOYERS = [
     {"Coop": 2, "COOP": 1},
     {"***": 1},
     {" ": 1},
-    {"Lunga " * 200 + "Fine Snc": 3, "Lunga " * 200 + "Fin Snc": 1},
+    {"Lunga " * 200 + "Terminale Snc": 3, "Lunga " * 200 + "Terminal Snc": 1},
+    {"ab" * 160_000: 2, "ab" * 80_000 + "c" + "ab" * 80_000: 1},
     {"Lunga " * 200 + "Coda Snc": 3},
 ]
 
@@ -47,6 +54,25 @@ def test_spellings_and_slips_join_while_different_employers_stay_apart(spark, tm
     assert found == {(next(iter(names)), sum(names.values())): names for names in EMPLOYERS}
 
 
+def test_precision_and_recall_among_surnames_one_letter_apart(spark, tmp_path):
+    chance = random.Random(1)
+    stems = ("Ross", "Russ", "Bass", "Mass", "Marin", "Martin", "Ferrar", "Ferrer", "Bianch")
+    trades = ("Studio Legale", "Officine", "Trasporti", "Costruzioni", "Farmacia", "Panificio")
+    firms = [f"{trade} {stem}{end}" for trade in trades for stem in stems for end in "aio"]
+    postings = []
+    for firm in firms:
+        for _ in range(round(chance.lognormvariate(3, 1)) + 1):
+            at, letter = chance.randrange(len(firm)), chance.choice(["", "x", "k", "q"])
+            mistyped = firm[:at] + letter + firm[at + chance.randint(not letter, 1) :]
+            postings.append((mistyped if chance.random() < 0.03 else firm, firm))
+    tables = write_tables(tmp_path, fact_postings=[{"companyname": name} for name, _ in postings])
+    resolved = {row.companyname: row.employer_name for row in resolve_employers(spark, tables).collect()}
+    slips = {(name, firm) for name, firm in postings if name != firm}
+    merged = {(name, employer) for name, employer in resolved.items() if name != employer}
+    assert len(merged & slips) >= 0.9 * len(merged) and len(merged & slips) >= 0.85 * len(slips)
+    assert sum(resolved[firm] == firm for firm in firms) >= 0.97 * len(firms)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_name_gets_exactly_one_identity(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
