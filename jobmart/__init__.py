@@ -5,7 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from jobmart.plans.export import WideTables, export, wide_tables
+from jobmart.plans.importing import import_checked
 from jobmart.plans.ingest import Ingestion, SnapshotRejected, load_folder, load_snapshot
+from jobmart.plans.monthly import MonthlyTable
+from jobmart.plans.retention import reclaim, withdraw_snapshots
 from jobmart.plans.sync import download, sync
 from jobmart.session import build_session
 from jobmart.sources.bucketed import BucketedFacts
@@ -18,6 +21,7 @@ from jobmart.version import __version__
 __all__ = [
     "BucketedFacts",
     "Ingestion",
+    "MonthlyTable",
     "Selection",
     "SnapshotRejected",
     "UnpackedDeliveries",
@@ -29,12 +33,15 @@ __all__ = [
     "build_session",
     "download",
     "export",
+    "import_checked",
     "load_folder",
     "load_snapshot",
     "open_folder",
     "open_tables",
+    "reclaim",
     "sync",
     "wide_tables",
+    "withdraw_snapshots",
 ]
 
 # Tasks carry the few helpers that they need, so executors need not have this package installed.

@@ -1,6 +1,5 @@
-"""Helpers for running Spark jobs: spreading work, overlapping jobs and logging findings."""
+"""Helpers for running Spark jobs: spreading work and overlapping jobs."""
 
-import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -10,8 +9,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_MAX_LOG_LINES = 200
-
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the whole cluster busy."""
@@ -67,12 +64,3 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame without rows, which the optimiser can fold out of any plan."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.range(0).selectExpr(*nulls).limit(0)
-
-
-def warn_about(log: logging.Logger, findings: DataFrame, template: str) -> None:
-    """Log one warning per row, filling ``template`` with its values, without flooding the log."""
-    rows = findings.orderBy(*findings.columns).take(_MAX_LOG_LINES + 1)
-    for row in rows[:_MAX_LOG_LINES]:
-        log.warning(template, *row)
-    if len(rows) > _MAX_LOG_LINES:
-        log.warning("and %d more of these", findings.count() - _MAX_LOG_LINES)

@@ -1,4 +1,7 @@
-"""Jobs that look inside the supplier's archives without loading them."""
+"""Jobs that look inside the supplier's archives without loading them.
+
+Those that read records list every unsound archive in a table under ``report_dir``, and log its path.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +24,29 @@ def check_archive_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_report(supplier_folder(spark, data_dir).files())
 
 
-def read_postings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_postings_csv(
+    spark: SparkSession, data_dir: str, *, report_dir: str | None = None
+) -> DataFrame:
     """Every record of the sound postings archives, as 52 text columns found by name."""
-    return _archives(spark, data_dir, POSTINGS_FILE).numbered_records(POSTINGS_FILE)
+    return _archives(spark, data_dir, POSTINGS_FILE, report_dir).numbered_records(POSTINGS_FILE)
 
 
-def read_companies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_companies_csv(
+    spark: SparkSession, data_dir: str, *, report_dir: str | None = None
+) -> DataFrame:
     """Every record of the sound company archives, telling missing names from empty ones."""
-    return _archives(spark, data_dir, COMPANIES_FILE).numbered_records(COMPANIES_FILE)
+    return _archives(spark, data_dir, COMPANIES_FILE, report_dir).numbered_records(COMPANIES_FILE)
 
 
-def read_skills_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_skills_csv(
+    spark: SparkSession, data_dir: str, *, report_dir: str | None = None
+) -> DataFrame:
     """Every record of the sound skills archives, as 33 text columns found by name in any case."""
-    return _archives(spark, data_dir, SKILLS_FILE).records(SKILLS_FILE).drop("row_id")
+    return _archives(spark, data_dir, SKILLS_FILE, report_dir).records(SKILLS_FILE).drop("row_id")
 
 
-def _archives(spark: SparkSession, data_dir: str, kind: ArchiveKind) -> CsvArchives:
+def _archives(
+    spark: SparkSession, data_dir: str, kind: ArchiveKind, report_dir: str | None
+) -> CsvArchives:
     files = supplier_folder(spark, data_dir).files()
-    return CsvArchives(files.where(F.col("file_name").endswith(kind.suffix)))
+    return CsvArchives(files.where(F.col("file_name").endswith(kind.suffix)), report_dir=report_dir)

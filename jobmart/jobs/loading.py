@@ -1,6 +1,7 @@
 """Jobs that create a warehouse and load deliveries into it."""
 
 from collections.abc import Collection
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,16 +104,16 @@ def ingest_all_drops(
 ) -> DataFrame:
     """Append the unpacked deliveries to a copy of the stored warehouse, and report on each.
 
-    The counts of an ingested snapshot are read back from the warehouse; ``n_named`` is the number
-    of its postings that have a company name.
+    Every stored row stays, catalogued or not. The counts are of the rows that an ingested snapshot
+    gained, as read back; ``n_named`` is the number of those postings that have a company name.
     """
     warehouse = warehouse_copy(spark, data_dir, warehouse_dir)
+    before = warehouse.as_of()
     report = Ingestion(warehouse, UnpackedDeliveries.from_tables(spark, data_dir)).run()
-    ingested = report.where(F.col("status") == INGESTED)
-    postings = warehouse.postings().join(ingested, "snapshot_id", "left_semi")
+    postings = warehouse.added_since(before, "fact_postings")
     sources = {
         "n_postings": postings,
-        "n_skills": warehouse.skills().join(ingested, "snapshot_id", "left_semi"),
+        "n_skills": warehouse.added_since(before, "fact_skills"),
         "n_named": postings.where("companyname != ''"),
     }
     counts = (F.when(F.col("status") == INGESTED, zero_if_null(n)).alias(n) for n in sources)
@@ -143,20 +144,29 @@ def overwrite_snapshots(
 def ingest_restart(
     spark: SparkSession, data_dir: str, *, n_loads: int = 2, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """A recovery drill: break off a backlog before its last load is published, then resume.
+    """A recovery drill: twice break off a backlog between writing and publishing, then finish it.
 
-    The second pass knows only what is on storage. Returns each visible snapshot's catalogue,
-    posting and skill rows, which must be those of a pass that was never interrupted.
+    The first stop falls in the first load that has a good snapshot, and the second in the next such
+    load, if there is one. Each pass knows only what is on storage, and the drill fails if a stop shows
+    readers part of a snapshot. Returns each visible snapshot's catalogue, posting and skill rows,
+    which must be those of a pass that was never interrupted.
     """
     deliveries = UnpackedDeliveries.from_tables(spark, data_dir)
-    interrupted = own_warehouse(spark, warehouse_dir)
-    first_pass = Ingestion(interrupted, deliveries, n_loads=n_loads)
-    for load_no, staged in enumerate(first_pass.staged_loads(), start=1):
-        if load_no < first_pass.n_loads:
+    root = str(own_warehouse(spark, warehouse_dir).root)
+    for n_published in (0, 1):
+        loads = Ingestion(Warehouse(spark, root), deliveries, n_loads=n_loads).staged_loads()
+        with_facts = (staged for staged in loads if staged.n_accepted)
+        for staged in islice(with_facts, n_published):
             staged.publish()
+        if next(with_facts, None):
+            _require_whole_snapshots(Warehouse(spark, root))
 
-    warehouse = Warehouse(spark, str(interrupted.root))
+    warehouse = Warehouse(spark, root)
     Ingestion(warehouse, deliveries).run()
+    return _visible_rows(warehouse)
+
+
+def _visible_rows(warehouse: Warehouse) -> DataFrame:
     return count_by_source(
         ["snapshot_id"],
         n_catalogue_rows=warehouse.table("dim_snapshot"),
@@ -165,6 +175,13 @@ def ingest_restart(
     )
 
 
+def _require_whole_snapshots(warehouse: Warehouse) -> None:
+    counted = ["snapshot_id", "n_postings", "n_skills"]
+    partial = _visible_rows(warehouse).join(warehouse.table("dim_snapshot"), counted, "left_anti")
+    if example := partial.first():
+        raise WarehouseError(f"after a stop readers see part of a snapshot: {example}")
+
+
 def deliveries_to_wide_tables(
     spark: SparkSession,
     data_dir: str,

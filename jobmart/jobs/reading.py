@@ -1,14 +1,16 @@
 """Jobs that read the warehouse: filtered facts, the catalogue, wide tables and ad-hoc SQL."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmart.execution import union_all
+from jobmart.execution import run_together, union_all
 from jobmart.functions.values import numeric_advert_id, zero_if_null
 from jobmart.operators.counting import count_by_source, count_rows
-from jobmart.plans.export import export, wide_companies, wide_postings, wide_skills
+from jobmart.operators.vocabulary import number_rows
+from jobmart.plans.export import export, wide_companies, wide_postings, wide_skills, wide_tables
 from jobmart.schema import POSTING_KEY, SKILL, SKILL_DICTIONARY
 from jobmart.sources.scratch import output_folder
 from jobmart.sources.star import EVERYTHING, Selection
@@ -139,6 +141,27 @@ def normalised_companies(
     return wide_companies(open_tables(spark, data_dir), selection)
 
 
+def keyed_wide_tables(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Where each advert's rows lie in the three wide tables when they are requested in id order.
+
+    Positions count from 1 in the order in which a caller receives the rows of that ``dataset``.
+    """
+    ordered = wide_tables(open_tables(spark, data_dir), selection, in_id_order=True)
+
+    def locate(dataset: str, rows: DataFrame) -> DataFrame:
+        numbered = number_rows(rows.select("general_id")).rows
+        return numbered.groupBy(F.lit(dataset).alias("dataset"), "general_id").agg(
+            F.count("*").alias("n_rows"),
+            (F.min("code") + 1).alias("first_position"),
+            (F.max("code") + 1).alias("last_position"),
+        )
+
+    datasets = (partial(locate, *named) for named in ordered._asdict().items())
+    return union_all(run_together(spark, datasets))
+
+
 def normalised_export(
     spark: SparkSession,
     data_dir: str,

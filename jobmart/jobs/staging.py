@@ -7,8 +7,8 @@ from jobmart.execution import union_all
 from jobmart.functions.dates import assembled_date
 from jobmart.functions.snapshots import id_parts, is_valid_id
 from jobmart.functions.values import decimal_number, non_empty, zero_if_null
-from jobmart.operators.counting import count_by_source, count_rows
-from jobmart.operators.dimensions import ENTRY_KEY, entries_per_snapshot
+from jobmart.operators.counting import add_up, count_by_source, count_rows
+from jobmart.operators.dimensions import ENTRY_KEY, codes_by_dimension, entries_per_snapshot
 from jobmart.operators.facts import (
     CAPTURE_ORDER,
     first_companies,
@@ -30,6 +30,7 @@ from jobmart.schema import (
     date_fields,
 )
 from jobmart.sources.deliveries import UnpackedDeliveries
+from jobmart.sources.scratch import materialise
 from jobmart.sources.tables import TableFolder, read_table
 
 
@@ -192,3 +193,50 @@ def _redelivered(tables: TableFolder, records: DataFrame) -> DataFrame:
 
 def _identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "drop_postings").where("general_id IS NOT NULL")
+
+
+def delivery_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivery's mix of codes lies from that of its region's last stored month.
+
+    A recoded or emptied column passes validation, but shows here. Per posting dimension, ``distance``
+    is the share of postings that would have to change their code, null and ``''`` included, for the
+    two mixes to agree. It is null if the baseline is missing or has no postings.
+    """
+    tables = TableFolder(spark, data_dir)
+    records = read_table(spark, data_dir, "drop_postings")
+    identified = records.where(is_valid_id() & F.col("general_id").isNotNull())
+    kept = latest_captures(identified, [dimension.key for dimension in POSTING_DIMENSIONS])
+    delivered = materialise(_code_counts(kept))
+    sizes = add_up(delivered, "snapshot_id", "dim_table", name="n")
+    baselines = materialise(_baselines(sizes.select("snapshot_id").distinct(), tables.calendar()))
+    compared = baselines.selectExpr("baseline_id AS snapshot_id")
+    stored = _code_counts(tables.postings().join(compared, "snapshot_id", "left_semi"))
+    expected = baselines.join(stored.withColumnRenamed("snapshot_id", "baseline_id"), "baseline_id")
+
+    sides = [delivered.withColumnRenamed("n", "now"), expected.withColumnRenamed("n", "before")]
+    counts = union_all(sides).fillna(0).groupBy("snapshot_id", *ENTRY_KEY).sum("now", "before")
+    counts = counts.toDF("snapshot_id", *ENTRY_KEY, "now", "before")
+    totals = counts.groupBy("snapshot_id", "dim_table").agg(
+        F.sum("now").alias("n_delivered"), F.sum("before").alias("n_baseline")
+    )
+    gap = F.abs(F.col("now") / F.col("n_delivered") - F.try_divide("before", "n_baseline"))
+    return (
+        counts.join(totals.join(baselines, "snapshot_id"), ["snapshot_id", "dim_table"])
+        .groupBy("snapshot_id", "dim_table", "baseline_id", "n_delivered", "n_baseline")
+        .agg(F.when(F.sum(gap) > 2, 1.0).otherwise(F.sum(gap) / 2).alias("distance"))
+    )
+
+
+def _code_counts(postings: DataFrame) -> DataFrame:
+    return count_rows(codes_by_dimension(postings, "snapshot_id"), "snapshot_id", *ENTRY_KEY, name="n")
+
+
+def _baselines(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each ``snapshot_id``, the latest earlier snapshot of its region, or null."""
+    stored = calendar.select(F.struct("*").alias("stored"))
+    is_earlier = F.expr(
+        "stored.region_code = region_code AND (stored.year, stored.month) < (year, month)"
+    )
+    earlier = snapshots.withColumns(id_parts()).join(stored, is_earlier, "left")
+    latest = F.expr("min(struct(-stored.year, -stored.month, stored.snapshot_id)).snapshot_id")
+    return earlier.groupBy("snapshot_id").agg(latest.alias("baseline_id"))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobmart.schema import Dimension
+from jobmart.schema import WAREHOUSE_SCHEMAS, Dimension
 from jobmart.sources.folders import Directory, PackedFolder
 from jobmart.sources.scratch import output_folder
 from jobmart.sources.storage import Location
@@ -36,6 +36,13 @@ def warehouse_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return Warehouse.initialise(spark, root, base=data_dir)
 
 
+def full_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """The warehouse in ``warehouse_dir``; a new one starts with its own files of all stored rows."""
+    stored = TableFolder(spark, data_dir)
+    tables = {name: stored.table(name) for name in WAREHOUSE_SCHEMAS}
+    return _starting_with(own_warehouse(spark, warehouse_dir), tables)
+
+
 def catalogue_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     """The warehouse in ``warehouse_dir``; a new one starts with only the stored catalogue."""
     catalogue = read_table(spark, data_dir, "dim_snapshot")

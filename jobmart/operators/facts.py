@@ -27,19 +27,28 @@ def first_per_key(
     return grouped.select(*key, "first.*", "n_records")
 
 
+def _typed_columns(names: Sequence[str]) -> dict[str, Column]:
+    readings = {
+        "grab_date": assembled_date,
+        "expire_date": assembled_date,
+        "salaryvalue": decimal_number,
+    }
+    return {name: read(name) for name, read in readings.items() if name in names}
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """Every posting record as it is, but with its region, dates and salary as a fact has them."""
+    typed = _typed_columns(WAREHOUSE_SCHEMAS["fact_postings"].names)
+    return records.withColumns({"region_code": id_parts()["region_code"], **typed})
+
+
 def latest_captures(records: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The most recently captured record of each posting; works on streams too.
 
     ``columns`` are the raw columns to keep, or the typed ``grab_date``, ``expire_date`` and
     ``salaryvalue``. The records of a snapshot that have no id count as one posting.
     """
-    typed = {
-        "grab_date": lambda: assembled_date("grab_date"),
-        "expire_date": lambda: assembled_date("expire_date"),
-        "salaryvalue": lambda: decimal_number("salaryvalue"),
-    }
-    derived = {name: build() for name, build in typed.items() if name in columns}
-    ranked = records.withColumns({"capture_rank": capture_rank(), **derived})
+    ranked = records.withColumns({"capture_rank": capture_rank(), **_typed_columns(columns)})
     return first_per_key(ranked, POSTING_KEY, CAPTURE_ORDER, columns)
 
 

@@ -9,10 +9,13 @@ from jobmart.sources.scratch import ScratchTable
 
 
 def number_rows(rows: DataFrame, *order: str | Column) -> ScratchTable:
-    """Add a ``code`` that counts from 0 in the given total order, without using a single task."""
+    """Add a ``code`` that counts from 0, without using a single task.
+
+    It follows the given total ``order``, or else the order in which the rows come.
+    """
+    ordered = rows.orderBy(*order) if order else rows
     placed = ScratchTable(
-        rows.orderBy(*order).withColumn("code", F.monotonically_increasing_id()),
-        highest=F.max("code"),
+        ordered.withColumn("code", F.monotonically_increasing_id()), highest=F.max("code")
     )
     if placed.metrics["highest"] in (None, placed.n_rows - 1):
         return placed

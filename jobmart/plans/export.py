@@ -36,10 +36,19 @@ def wide_companies(tables: StarSchema, selection: Selection = EVERYTHING) -> Dat
     return named_companies(tables.postings(selection))
 
 
-def wide_tables(tables: StarSchema, selection: Selection = EVERYTHING) -> WideTables:
-    """All three wide tables of one selection, lazily and in no particular order."""
-    builders = (wide_postings, wide_skills, wide_companies)
-    return WideTables(*(build(tables, selection) for build in builders))
+def wide_tables(
+    tables: StarSchema, selection: Selection = EVERYTHING, in_id_order: bool = False
+) -> WideTables:
+    """All three wide tables of one selection, lazily; by ascending ``general_id`` if asked."""
+    if not in_id_order:
+        builders = (wide_postings, wide_skills, wide_companies)
+        return WideTables(*(build(tables, selection) for build in builders))
+    postings, skills = tables.postings(selection), _dated_skills(tables, selection)
+    return WideTables(
+        _in_id_order(widen_postings, postings, _read(tables, POSTING_DIMENSIONS)),
+        _in_id_order(widen_skills, skills, _read(tables, [SKILL_DICTIONARY])),
+        named_companies(postings).orderBy("general_id"),
+    )
 
 
 def export(tables: StarSchema, directory: str, selection: Selection = EVERYTHING) -> WideTables:
@@ -47,14 +56,7 @@ def export(tables: StarSchema, directory: str, selection: Selection = EVERYTHING
 
     Returns them as read back. An earlier export in the same place is an error, not overwritten.
     """
-    postings = tables.postings(selection)
-    ordered = WideTables(
-        _in_id_order(widen_postings, postings, _read(tables, POSTING_DIMENSIONS)),
-        _in_id_order(
-            widen_skills, _dated_skills(tables, selection), _read(tables, [SKILL_DICTIONARY])
-        ),
-        named_companies(postings).orderBy("general_id"),
-    )
+    ordered = wide_tables(tables, selection, in_id_order=True)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(f"{directory}/{name}")

@@ -1,8 +1,11 @@
-"""Loading deliveries into the warehouse: reduce, audit, write, publish.
+"""Loading deliveries into the warehouse: reduce, write, audit, publish.
 
 Any number of snapshots go through the same few Spark jobs together, and still succeed or fail
-one by one. Their wide records are reduced to thin facts in the shared folder and audited there.
-Only the snapshots that pass are written to the warehouse, and they appear in it all at once.
+one by one. Their wide records are reduced to thin facts, which are written once, to the folders of an
+unpublished load, and audited there. The snapshots that pass appear in the warehouse all at once.
+
+Imported facts may lack a catalogue row. A delivery of their snapshot is added to them and audited
+with them; only an overwrite takes rows away.
 
 Every offered snapshot ends with the first ``status`` that applies:
 
@@ -11,7 +14,7 @@ Every offered snapshot ends with the first ``status`` that applies:
 ``skipped``          it is already stored, and overwriting was not asked for
 ``unsound_archive``  an archive is not a one-entry zip of CSV with the required columns
 ``null_id``          a posting record has no ``general_id``
-``repeated_id``      a posting came out with more than one fact row
+``stored_key``       a delivered posting is among the stored facts already
 ``orphan_skills``    a skill belongs to no posting of the snapshot
 ``ingested``         it was published
 """
@@ -26,7 +29,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from jobmart.execution import run_together, union_all, warn_about
+from jobmart.execution import run_together, union_all
 from jobmart.functions.snapshots import SNAPSHOT_ID_FORMAT, id_parts, is_valid_id
 from jobmart.functions.values import non_empty
 from jobmart.operators.dimensions import as_dimension, new_entries, new_skills
@@ -34,14 +37,17 @@ from jobmart.operators.facts import posting_facts, skill_facts
 from jobmart.operators.validation import audit
 from jobmart.schema import (
     POSTING_DIMENSIONS,
+    POSTING_KEY,
     POSTINGS_FILE,
     SKILL_DICTIONARY,
+    SKILL_FACT_KEY,
     SKILLS_FILE,
     WAREHOUSE_SCHEMAS,
 )
-from jobmart.sources.deliveries import Deliveries, ZippedDeliveries
+from jobmart.sources.deliveries import Deliveries, Records, ZippedDeliveries
+from jobmart.sources.findings import report
 from jobmart.sources.folders import Folder, open_folder
-from jobmart.sources.scratch import ScratchTable
+from jobmart.sources.scratch import ScratchScope, ScratchTable
 from jobmart.sources.warehouse import Load, Warehouse
 from jobmart.version import __version__
 
@@ -98,13 +104,14 @@ class Ingestion:
         self._warehouse = warehouse
         self._deliveries = deliveries
         self._label = label
+        self._overwrite = overwrite
         offered = deliveries.offered()
         if isinstance(snapshots, DataFrame):
             offered = offered.join(snapshots, "snapshot_id", "left_semi")
         elif snapshots is not None:
             offered = offered.where(F.col("snapshot_id").isin(list(snapshots)))
         protected = warehouse.snapshot_ids().where(F.lit(not overwrite))
-        self._plan = _logged(_admit(offered, protected, n_loads), n_loads=F.max("load_no"))
+        self._plan = self._reported(_admit(offered, protected, n_loads), n_loads=F.max("load_no"))
 
     @property
     def n_offered(self) -> int:
@@ -127,42 +134,68 @@ class Ingestion:
         return union_all([refused, *(staged.publish() for staged in self.staged_loads())])
 
     def _stage(self, snapshots: DataFrame) -> StagedLoad:
-        warehouse, spark = self._warehouse, self._warehouse.spark
-        load = warehouse.begin_load(self._label)
-        records = self._deliveries.read(snapshots)
-        postings, skills, stored_entries = run_together(
-            spark,
-            [
-                lambda: ScratchTable(posting_facts(records.postings, records.companies)),
-                lambda: ScratchTable(skill_facts(records.skill_keys)),
-                warehouse.dimension_entries,
-            ],
-        )
+        stored = self._warehouse.as_of()
+        load = stored.begin_load(self._label)
         is_accepted = F.col("status") == INGESTED
-        verdicts = _judge(snapshots, records.unsound, audit(postings.rows, skills.rows))
-        report = _logged(verdicts, n_accepted=F.count_if(is_accepted))
-        accepted = report.rows.where(is_accepted)
-
-        def if_accepted(rows: DataFrame) -> DataFrame:
-            if report.metrics["n_accepted"] == report.n_rows:
-                return rows
-            return rows.join(accepted, "snapshot_id", "left_semi")
-
-        if report.metrics["n_accepted"]:
-            kept = if_accepted(postings.rows)
-            sizes = accepted.selectExpr("snapshot_id", "n_postings + n_skills AS size")
-            stored_skills = warehouse.table(SKILL_DICTIONARY.table)
+        with ScratchScope() as scope:
+            records = self._deliveries.read(snapshots, stored.report_dir)
+            (postings, counts), stored_entries = run_together(
+                stored.spark,
+                [lambda: self._write_facts(load, records, snapshots), stored.dimension_entries],
+            )
+            verdicts = _judge(snapshots, records.unsound, counts)
+            outcomes = scope.keep(self._reported(verdicts, n_accepted=F.count_if(is_accepted)))
+            accepted, n_accepted = outcomes.rows.where(is_accepted), outcomes.metrics["n_accepted"]
+            if not n_accepted:
+                load.remove_files()
+                return StagedLoad(load, outcomes.rows, 0)
+
+            skills = records.skill_entries
+            if n_accepted < outcomes.n_rows:
+                rejected = outcomes.rows.where(~is_accepted).select("snapshot_id").toArrow()
+                load.remove_facts(set(rejected[0].to_pylist()))
+                postings = load.read("fact_postings", postings.schema)
+                skills = skills.join(accepted, "snapshot_id", "left_semi")
             writes = [
-                lambda: insert_posting_dimensions(load, kept, records.postings, stored_entries),
-                lambda: insert_skills(load, if_accepted(records.skill_entries), stored_skills),
-                lambda: load.write_facts("fact_postings", kept, sizes),
-                lambda: load.write_facts("fact_skills", if_accepted(skills.rows), sizes),
+                lambda: insert_posting_dimensions(load, postings, records.postings, stored_entries),
+                lambda: insert_skills(load, skills, stored.table(SKILL_DICTIONARY.table)),
                 lambda: load.write("dim_snapshot", _catalogue_rows(accepted)),
             ]
-            run_together(spark, writes)
-        for used_up in (records, postings, skills):
-            used_up.discard()
-        return StagedLoad(load, report.rows, report.metrics["n_accepted"])
+            if self._overwrite:
+                writes.append(lambda: load.withdraw(accepted))
+            run_together(stored.spark, writes)
+        return StagedLoad(load, outcomes.rows, n_accepted)
+
+    def _write_facts(
+        self, load: Load, records: Records, snapshots: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The postings as written, and the audit of all facts that the snapshots would have."""
+
+        def staying(name: str) -> DataFrame:
+            facts = self._warehouse.imported_facts(name).where(F.lit(not self._overwrite))
+            return facts.join(snapshots, "snapshot_id", "left_semi")
+
+        def write_postings() -> tuple[DataFrame, DataFrame]:
+            added = load.write("fact_postings", posting_facts(records.postings, records.companies))
+            earlier = staying("fact_postings").select(POSTING_KEY).dropna().distinct()
+            return added, earlier.union(added.select(POSTING_KEY))
+
+        def write_skills() -> DataFrame:
+            earlier = staying("fact_skills")
+            new = skill_facts(records.skill_keys).join(earlier, SKILL_FACT_KEY, "left_anti")
+            return earlier.unionByName(load.write("fact_skills", new))
+
+        (added, postings), skills = run_together(snapshots.sparkSession, [write_postings, write_skills])
+        return added, audit(postings, skills)
+
+    def _reported(self, outcomes: DataFrame, **aggregates: Column) -> ScratchTable:
+        """Compute the statuses of some snapshots, and report those that are rejected."""
+        is_rejected = ~F.col("status").isin(INGESTED, SKIPPED)
+        table = ScratchTable(outcomes, n_rejected=F.count_if(is_rejected), **aggregates)
+        if table.metrics["n_rejected"]:
+            rejected = table.rows.where(is_rejected).select("snapshot_id", "status", "detail")
+            report(rejected, "rejected snapshots", self._warehouse.report_dir)
+        return table
 
 
 def load_folder(
@@ -215,16 +248,6 @@ def insert_skills(load: Load, records: DataFrame, stored: DataFrame) -> DataFram
     return added.rows
 
 
-def _logged(outcomes: DataFrame, **aggregates: Column) -> ScratchTable:
-    """Compute the statuses of some snapshots, and warn of those that are rejected."""
-    is_rejected = ~F.col("status").isin(INGESTED, SKIPPED)
-    table = ScratchTable(outcomes, n_rejected=F.count_if(is_rejected), **aggregates)
-    if table.metrics["n_rejected"]:
-        rejected = table.rows.where(is_rejected).select("snapshot_id", "status", "detail")
-        warn_about(log, rejected, "rejected %s (%s): %s")
-    return table
-
-
 def _first_fault(*checks: tuple[Column, str, Column]) -> list[Column]:
     """``status`` and ``detail`` of the first ``(condition, status, detail)`` that holds."""
     status = F.coalesce(*(F.when(holds, F.lit(name)) for holds, name, _ in checks))
@@ -252,7 +275,7 @@ def _judge(snapshots: DataFrame, unsound: DataFrame, counts: DataFrame) -> DataF
     fault = _first_fault(
         (F.col("problem").isNotNull(), "unsound_archive", F.col("problem")),
         (F.col("n_null_ids") > 0, "null_id", F.lit("a posting record has no general_id")),
-        (F.col("n_repeats") > 0, "repeated_id", F.lit("a posting has more than one fact row")),
+        (F.col("n_repeats") > 0, "stored_key", F.lit("a delivered posting is stored already")),
         (F.col("n_orphan_skills") > 0, "orphan_skills", orphans),
     )
     findings = snapshots.join(unsound, "snapshot_id", "left").join(counts, "snapshot_id", "left")

@@ -6,12 +6,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.execution import empty_frame, warn_about
+from jobmart.execution import empty_frame
 from jobmart.operators.manifest import COPY_ACTIONS, copy_plan, manifest
 from jobmart.plans.ingest import INGESTED, Ingestion
 from jobmart.schema import struct_of
 from jobmart.sources.archives import delivery_archives
 from jobmart.sources.deliveries import ZippedDeliveries
+from jobmart.sources.findings import report
 from jobmart.sources.folders import Directory, Folder, copy_files, open_folder
 from jobmart.sources.scratch import ScratchTable
 from jobmart.sources.storage import Location
@@ -26,11 +27,13 @@ def download(
     region: str | None = None,
     snapshots: Collection[str] | None = None,
     stored: DataFrame | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Copy the complete deliveries that are not ``stored``; return the plan that was carried out.
 
     A file is copied if it has not landed, or has landed with another size. Every other file in
     the landing folder is left as it is. ``downloaded`` marks the plan's rows that were copied.
+    Incomplete deliveries are left for later, and listed in a table under ``report_dir``.
     """
     spark = landing.spark
     Location(spark, landing.path).make_folder()
@@ -41,11 +44,13 @@ def download(
     plan = ScratchTable(
         actions.withColumn("downloaded", F.col("action").isin(*COPY_ACTIONS)),
         n_copies=F.count_if("downloaded"),
+        n_incomplete=F.count_if(F.col("action") == "incomplete"),
     )
     if not plan.n_rows:
         log.warning("the supplier's folder holds no archive to sync")
-    incomplete = plan.rows.where("action = 'incomplete'").select("snapshot_id").distinct()
-    warn_about(log, incomplete, "ignoring %s until all three of its archives are there")
+    if plan.metrics["n_incomplete"]:
+        incomplete = plan.rows.where("action = 'incomplete'").select("snapshot_id").distinct()
+        report(incomplete, "incomplete deliveries", report_dir)
     if plan.metrics["n_copies"]:
         to_copy = files.join(plan.rows.where("downloaded"), "file_name", "left_semi")
         copy_files(to_copy, landing.path)
@@ -69,12 +74,13 @@ def sync(
     """
     remote, landing = (open_folder(warehouse.spark, folder) for folder in (remote, landing))
     stored = None if overwrite else warehouse.snapshot_ids()
-    plan = download(remote, landing, region, snapshots, stored).where("action != 'incomplete'")
+    plan = download(remote, landing, region, snapshots, stored, warehouse.report_dir)
+    plan = plan.where("action != 'incomplete'")
     pending = plan.where("action != 'stored'").select("snapshot_id")
     landed = ZippedDeliveries(landing, region, snapshots)
-    report = Ingestion(warehouse, landed, pending, overwrite).run()
+    outcomes = Ingestion(warehouse, landed, pending, overwrite).run()
     deliveries = plan.groupBy("snapshot_id").agg(F.bool_or("downloaded").alias("downloaded"))
-    return deliveries.join(report, "snapshot_id", "left").select(
+    return deliveries.join(outcomes, "snapshot_id", "left").select(
         "snapshot_id",
         "downloaded",
         F.col("status").eqNullSafe(INGESTED).alias("ingested"),

@@ -231,6 +231,12 @@ WAREHOUSE_SCHEMAS = {
     **{dimension.table: struct_of(*dimension.columns) for dimension in DIMENSIONS},
 }
 FACT_TABLES = ("fact_postings", "fact_skills")
+PRIMARY_KEYS = {
+    "fact_postings": POSTING_KEY,
+    "fact_skills": SKILL_FACT_KEY,
+    "dim_snapshot": ["snapshot_id"],
+    **{dimension.table: [dimension.key] for dimension in DIMENSIONS},
+}
 
 # Deliveries that are kept as Parquet tables: whole files, or the records unpacked from them.
 # ``row_id`` rises in file order.

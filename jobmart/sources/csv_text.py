@@ -5,6 +5,7 @@ does not find columns by name when each file orders them differently, and gives
 multi-line fields to a single task.
 """
 
+import codecs
 import csv
 import io
 import re
@@ -17,29 +18,60 @@ from pyarrow import csv as arrow_csv
 from jobmart.schema import ArchiveKind
 from jobmart.sources.archives import UnsoundArchive
 
-# Past this length a record is taken for a quote that was never closed.
-_LONGEST_RECORD = 256 << 20
+LONGEST_RECORD = 256 << 20
 
+_LINE_PIECE = 1 << 20
+_QUOTE = ord('"')
 
-def _finish_record(start: bytes, entry: BinaryIO) -> bytes:
+
+class RecordTooLong(Exception):
+    """A well-formed record is too long to be held. That fails the job; the archive is not at fault."""
+
+
+def _ends_in_quotes(text: bytes, separators: bytes, begins_in_quotes: bool) -> bool:
+    """Whether a text ends inside a quoted field, by Arrow's rule: only a field's first quote opens.
+
+    An even run of quotes never changes the answer. An odd run at the start of a field reverses it,
+    and anywhere else leaves the field unquoted. So the last run of that sort usually settles it.
+    """
+    is_reversed, first = False, len(text)
+    while (last := text.rfind(_QUOTE, 0, first)) >= 0:
+        first = last
+        while first and text[first - 1] == _QUOTE:
+            first -= 1
+        if (last - first) % 2 == 0:
+            if first and text[first - 1] not in separators + b"\r\n":
+                return is_reversed
+            is_reversed = not is_reversed
+    return begins_in_quotes != is_reversed
+
+
+def _finish_record(start: bytes, entry: BinaryIO, separators: bytes, limit: int) -> bytes:
     """Extend ``start``, which begins a record, up to the next line end outside quotes."""
-    rest = bytearray()
-    n_quotes = start.count(b'"')
-    while line := entry.readline(_LONGEST_RECORD):
-        rest += line
-        n_quotes += line.count(b'"')
-        if len(rest) >= _LONGEST_RECORD:
-            raise UnsoundArchive("has a record that does not end")
-        if n_quotes % 2 == 0:
+    pieces, n_added, unjudged, in_quotes = [start], 0, start, False
+    while True:
+        piece = entry.readline(_LINE_PIECE)
+        n_added += len(piece)
+        if n_added <= limit:
+            pieces.append(piece)
+        text = unjudged + piece
+        # A long line comes in pieces, and its quotes are judged with what stands on either side.
+        judged = text.rstrip(b'"') if piece else text
+        in_quotes = _ends_in_quotes(judged, separators, in_quotes)
+        unjudged = text[max(len(judged) - 1, 0) :]
+        if not piece or (piece.endswith(b"\n") and not in_quotes):
             break
-    if n_quotes % 2:
+    if in_quotes:
         raise UnsoundArchive("ends inside a quoted field")
-    return start + rest
+    if n_added > limit:
+        raise RecordTooLong(f"a CSV record is longer than the limit of {limit} bytes")
+    return b"".join(pieces)
 
 
 def read_header(entry: BinaryIO, kind: ArchiveKind) -> tuple[list[str], str]:
     """Consume the header; return its column names and the separator that it shows."""
-    line = _finish_record(b"", entry).decode("utf-8-sig", errors="replace")
+    before_a_name = b",;" + codecs.BOM_UTF8[-1:]
+    line = _finish_record(b"", entry, before_a_name, LONGEST_RECORD).decode("utf-8-sig", "replace")
     unquoted = re.sub(r'"[^"]*"', "", line)
     separator = ";" if unquoted.count(";") > unquoted.count(",") else ","
     try:
@@ -49,10 +81,12 @@ def read_header(entry: BinaryIO, kind: ArchiveKind) -> tuple[list[str], str]:
     return [name.lower() for name in names] if kind.header_ignores_case else names, separator
 
 
-def cut_blocks(entry: BinaryIO, block_bytes: int) -> Iterator[bytes]:
+def cut_blocks(
+    entry: BinaryIO, separator: str, block_bytes: int, longest_record: int = LONGEST_RECORD
+) -> Iterator[bytes]:
     """The rest of ``entry`` in pieces of about ``block_bytes`` that hold whole records."""
     while start := entry.read(block_bytes):
-        yield _finish_record(start, entry)
+        yield _finish_record(start, entry, separator.encode(), longest_record)
 
 
 def parse_block(

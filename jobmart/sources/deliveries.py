@@ -1,14 +1,19 @@
 """Deliveries waiting to be loaded, either zipped in a folder or unpacked into tables."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobmart.execution import empty_frame
 from jobmart.schema import (
+    ARCHIVE_KINDS,
     COMPANIES_FILE,
     POSTINGS_FILE,
     SKILL,
@@ -17,11 +22,25 @@ from jobmart.schema import (
     SKILLS_FILE,
     struct_of,
 )
-from jobmart.sources.archives import delivery_archives, missing_kinds
+from jobmart.sources.archives import UnsoundArchive, delivery_archives, missing_kinds
 from jobmart.sources.folders import Folder
-from jobmart.sources.records import CsvArchives
+from jobmart.sources.records import checked_fields, cut_archives, each_block, unsound_archives
+from jobmart.sources.scratch import ScratchTable
 from jobmart.sources.tables import read_table
 
+# All that a load needs from the archives. A row fills only the columns of its ``part``.
+_PARSED = struct_of(
+    "file_name",
+    "snapshot_id",
+    "part",
+    "problem",
+    ("row_id", T.LongType()),
+    *POSTINGS_FILE.columns,
+    "companyname",
+    ("skills", T.ArrayType(T.StringType())),
+    *SKILL_DICTIONARY.columns,
+)
+
 
 @dataclass(frozen=True)
 class Records:
@@ -35,8 +54,6 @@ class Records:
     """The skill records' ``snapshot_id`` and dictionary columns; copies may be left out."""
     unsound: DataFrame
     """``snapshot_id`` and ``problem`` of the snapshots that could not be read."""
-    discard: Callable[[], None] = lambda: None
-    """Frees any working space behind the records, which cannot be read afterwards."""
 
 
 class Deliveries(Protocol):
@@ -45,8 +62,8 @@ class Deliveries(Protocol):
     def offered(self) -> DataFrame:
         """One row per ``snapshot_id`` with postings, and its ``missing_kinds`` (``''`` if none)."""
 
-    def read(self, snapshots: DataFrame) -> Records:
-        """The records of the snapshots in the given frame of ids."""
+    def read(self, snapshots: DataFrame, report_dir: str | None = None) -> Records:
+        """The records of the snapshots in a frame of ids. Unsound files go on a report."""
 
 
 def _of(records: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -69,7 +86,7 @@ class UnpackedDeliveries:
     def offered(self) -> DataFrame:
         return self.postings.select("snapshot_id").distinct().withColumn("missing_kinds", F.lit(""))
 
-    def read(self, snapshots: DataFrame) -> Records:
+    def read(self, snapshots: DataFrame, report_dir: str | None = None) -> Records:
         skills = _of(self.skills, snapshots)
         return Records(
             postings=_of(self.postings, snapshots),
@@ -93,14 +110,45 @@ class ZippedDeliveries:
         found = self._archives.groupBy("snapshot_id").agg(missing_kinds(), has_postings)
         return found.where("has_postings").drop("has_postings")
 
-    def read(self, snapshots: DataFrame) -> Records:
-        archives = CsvArchives(_of(self._archives, snapshots))
+    def read(self, snapshots: DataFrame, report_dir: str | None = None) -> Records:
+        blocks = cut_archives(_of(self._archives, snapshots))
+        parsed = ScratchTable(blocks.mapInArrow(_parse, _PARSED), n_problems=F.count("problem"))
+
+        def part(name: str, *columns) -> DataFrame:
+            return parsed.rows.where(F.col("part") == name).select("snapshot_id", *columns)
+
         problem = F.min(F.concat_ws(" ", "file_name", "problem")).alias("problem")
         return Records(
-            postings=archives.records(POSTINGS_FILE),
-            companies=archives.records(COMPANIES_FILE),
-            skill_keys=archives.records(SKILLS_FILE, ["general_id", SKILL]),
-            skill_entries=archives.variants(SKILLS_FILE, SKILL_DICTIONARY.columns),
-            unsound=archives.unsound.groupBy("snapshot_id").agg(problem),
-            discard=archives.discard,
+            postings=part(POSTINGS_FILE.name, "row_id", *POSTINGS_FILE.columns),
+            companies=part(COMPANIES_FILE.name, "row_id", *COMPANIES_FILE.columns),
+            skill_keys=part("skill_keys", "general_id", F.explode("skills").alias(SKILL)),
+            skill_entries=part("skill_entries", *SKILL_DICTIONARY.columns),
+            unsound=unsound_archives(parsed, report_dir).groupBy("snapshot_id").agg(problem),
         )
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Check and parse each block once, whatever is read from it later."""
+    schema = to_arrow_schema(_PARSED)
+    for block in each_block(batches):
+        for part, rows in _parts_of(block).items():
+            origin = {"file_name": block["file_name"], "snapshot_id": block["snapshot_id"]}
+            for name, value in {**origin, "part": part}.items():
+                rows = rows.append_column(name, pa.repeat(value, len(rows)))
+            padded = pa.concat_tables([schema.empty_table(), rows], promote_options="default")
+            yield from padded.to_batches()
+
+
+def _parts_of(block: dict) -> dict[str, pa.Table]:
+    kind = ARCHIVE_KINDS[block["kind"]]
+    try:
+        fields = checked_fields(block, kind.columns)
+    except UnsoundArchive as fault:
+        return {"fault": pa.table({"problem": [str(fault)]})}
+    if kind.name != SKILLS_FILE.name:
+        row_ids = np.arange(len(fields), dtype=np.int64) + (block["block_no"] << 32)
+        return {kind.name: fields.append_column("row_id", pa.array(row_ids))}
+    # Nearly all bytes of a skills file are repeats of dictionary entries, and stop here.
+    keys = fields.group_by("general_id", use_threads=False).aggregate([(SKILL, "distinct")])
+    entries = fields.group_by(list(SKILL_DICTIONARY.columns), use_threads=False).aggregate([])
+    return {"skill_keys": keys.rename_columns(["general_id", "skills"]), "skill_entries": entries}

@@ -2,12 +2,14 @@
 
 import logging
 import os
+import random
 import socket
 import threading
+import time
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
-from jobmart.sources.storage import Location, OwnLocation
+from jobmart.sources.storage import CommitLog, Location, OwnLocation
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +58,24 @@ def writer_lock(folder: Location, stale_after: float = STALE_AFTER_SECONDS) -> I
         lease.remove()
 
 
+def publish_after(commits: CommitLog, predecessors: list[str], attempt: str) -> bool:
+    """Publish an attempt unless anything but its ``predecessors`` has been; say whether it was.
+
+    The check and the marker are made under a lock, so of simultaneous writers exactly one succeeds.
+    """
+    with ExitStack() as held:
+        while True:
+            try:
+                held.enter_context(writer_lock(commits.root / "_publishing"))
+                break
+            except LockHeld:
+                time.sleep(random.uniform(0.05, 0.5))
+        is_next = commits.published() == predecessors
+        if is_next:
+            commits.publish(attempt)
+        return is_next
+
+
 def _known_to_be_dead(lease_name: str) -> bool:
     _, host, process_id, _ = lease_name.split("@")
     if host != socket.gethostname():

@@ -5,7 +5,6 @@ records, and Spark shuffles the blocks, so that one huge delivery is checked and
 whole cluster while thousands of tiny ones share a few files.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 
@@ -15,14 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.execution import spread, warn_about
+from jobmart.execution import spread
 from jobmart.schema import ARCHIVE_KINDS, ArchiveKind, struct_of
 from jobmart.sources.archives import UnsoundArchive, delivery_archives, single_entry
 from jobmart.sources.csv_text import cut_blocks, parse_block, read_header
+from jobmart.sources.findings import report
 from jobmart.sources.folders import CHUNK_BYTES, map_files
-from jobmart.sources.scratch import ScratchTable, materialise
-
-log = logging.getLogger(__name__)
+from jobmart.sources.scratch import ScratchTable
 
 BLOCK_BYTES = 8 << 20
 _CODEC = "zstd"
@@ -40,7 +38,7 @@ _BLOCKS = struct_of(
 )
 
 
-def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for index in range(batch.num_rows):
             yield from batch.slice(index, 1).to_pylist()
@@ -61,7 +59,7 @@ def _cut_archive(kind: ArchiveKind, stream: BinaryIO, block_bytes: int) -> Itera
             header, separator = read_header(entry, kind)
             if missing := sorted(set(kind.required) - set(header)):
                 raise UnsoundArchive(f"lacks the columns {', '.join(missing)}")
-            for block_no, text in enumerate(cut_blocks(entry, block_bytes)):
+            for block_no, text in enumerate(cut_blocks(entry, separator, block_bytes)):
                 yield {
                     "block_no": block_no,
                     "header": header,
@@ -73,23 +71,51 @@ def _cut_archive(kind: ArchiveKind, stream: BinaryIO, block_bytes: int) -> Itera
         yield {"problem": str(fault)}
 
 
-def _inspect(block: dict) -> tuple[int | None, str | None]:
-    """The number of records in a block, or what is wrong with it."""
+def cut_archives(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The delivery archives of a listing as blocks, spread over the cluster."""
+
+    def cut(file: dict, stream: BinaryIO) -> Iterator[dict]:
+        return _cut_archive(ARCHIVE_KINDS[file["kind"]], stream, block_bytes)
+
+    return spread(map_files(delivery_archives(files), cut, _BLOCKS), "file_name", "block_no")
+
+
+def checked_fields(block: dict, columns: Sequence[str]) -> pa.Table:
+    """Some columns of a block. Raises :class:`UnsoundArchive` if any part of it is faulty."""
     if block["problem"] is not None:
-        return None, block["problem"]
+        raise UnsoundArchive(block["problem"])
     text = _text_of(block)
     try:
         text.decode()
-        return _parse(block, text, ["general_id"]).num_rows, None
-    except UnicodeDecodeError:
-        return None, "is not UTF-8 text"
+        return _parse(block, text, columns)
+    except UnicodeDecodeError as error:
+        raise UnsoundArchive("is not UTF-8 text") from error
     except pa.ArrowInvalid as error:
-        return None, f"is not well-formed ({error})"
+        raise UnsoundArchive(f"is not well-formed ({error})") from error
+
+
+def unsound_archives(parsed: ScratchTable, report_dir: str | None) -> DataFrame:
+    """Report and return each archive with a ``problem`` in a table that counted ``n_problems``."""
+    faults = parsed.rows.where(F.col("problem").isNotNull())
+    unsound = faults.groupBy("file_name", "snapshot_id").agg(F.min("problem").alias("problem"))
+    if not parsed.metrics["n_problems"]:
+        return unsound.limit(0)
+    # Read back, so that Spark sees how small it is and need not shuffle by file to join it.
+    path = report(unsound, "unsound archives", report_dir)
+    return unsound.sparkSession.read.schema(unsound.schema).parquet(path)
+
+
+def _inspect(block: dict) -> tuple[int | None, str | None]:
+    """The number of records in a block, or what is wrong with it."""
+    try:
+        return checked_fields(block, ["general_id"]).num_rows, None
+    except UnsoundArchive as fault:
+        return None, str(fault)
 
 
 def _inspect_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        findings = [_inspect(block) for block in _each_block([batch])]
+        findings = [_inspect(block) for block in each_block([batch])]
         for name, values in zip(("n_records", "problem"), zip(*findings)):
             field = batch.field(name)
             batch = batch.set_column(_BLOCKS.names.index(name), field, pa.array(values, field.type))
@@ -101,39 +127,23 @@ class CsvArchives:
 
     An archive is *sound* if it is a readable zip whose only entry is well-formed UTF-8 CSV with
     the columns that its kind requires. ``unsound`` has one row for each of the others:
-    ``file_name``, ``snapshot_id`` and its ``problem``. These are logged and give no records.
+    ``file_name``, ``snapshot_id`` and its ``problem``. These give no records, and are reported in a
+    table under ``report_dir``.
     """
 
-    def __init__(self, files: DataFrame, block_bytes: int = BLOCK_BYTES):
-        def cut(file: dict, stream: BinaryIO) -> Iterator[dict]:
-            return _cut_archive(ARCHIVE_KINDS[file["kind"]], stream, block_bytes)
+    def __init__(
+        self, files: DataFrame, block_bytes: int = BLOCK_BYTES, report_dir: str | None = None
+    ):
+        blocks = cut_archives(files, block_bytes).mapInArrow(_inspect_blocks, _BLOCKS)
+        inspected = ScratchTable(blocks, n_problems=F.count("problem"))
+        self.unsound = unsound_archives(inspected, report_dir)
+        self._blocks = inspected.rows.join(self.unsound, "file_name", "left_anti")
 
-        blocks = spread(map_files(delivery_archives(files), cut, _BLOCKS), "file_name", "block_no")
-        self._inspected = inspected = ScratchTable(
-            blocks.mapInArrow(_inspect_blocks, _BLOCKS), n_problems=F.count("problem")
-        )
-        self._blocks = inspected.rows
-        self.unsound = (
-            inspected.rows.where(F.col("problem").isNotNull())
-            .groupBy("file_name", "snapshot_id")
-            .agg(F.min("problem").alias("problem"))
-        )
-        if inspected.metrics["n_problems"]:
-            # Stored, so that Spark sees how small it is and need not shuffle the blocks by file.
-            self.unsound = materialise(self.unsound)
-            self._blocks = self._blocks.join(self.unsound, "file_name", "left_anti")
-            warn_about(log, self.unsound.select("file_name", "problem"), "archive %s %s")
-        else:
-            self.unsound = self.unsound.limit(0)
-
-    def records(self, kind: ArchiveKind, columns: Sequence[str] | None = None) -> DataFrame:
-        """Every record's ``snapshot_id``, a ``row_id`` that rises in file order, and its columns.
-
-        Name ``columns`` to parse fewer than all.
-        """
+    def records(self, kind: ArchiveKind) -> DataFrame:
+        """Every record's ``snapshot_id``, a ``row_id`` that rises in file order, and its columns."""
         block_start = F.shiftleft(F.col("block_no").cast("long"), 32)
         blocks = self._blocks_of(kind).withColumn("first_row", block_start)
-        return _parse_blocks(blocks, list(columns or kind.columns))
+        return _parse_blocks(blocks, list(kind.columns))
 
     def numbered_records(self, kind: ArchiveKind) -> DataFrame:
         """Like :meth:`records`, but with ``record_no`` counting each file's records from 1."""
@@ -146,27 +156,16 @@ class CsvArchives:
         records = _parse_blocks(blocks.join(starts, ["file_name", "block_no"]), list(kind.columns))
         return records.withColumnRenamed("row_id", "record_no")
 
-    def variants(self, kind: ArchiveKind, columns: Sequence[str]) -> DataFrame:
-        """``snapshot_id`` and ``columns`` of the records, without the copies within a block."""
-        blocks = self._blocks_of(kind).withColumn("first_row", F.lit(0))
-        return _parse_blocks(blocks, list(columns), drop_copies=True).drop("row_id")
-
-    def discard(self) -> None:
-        """Free the space of the inflated text, once its records have been used."""
-        self._inspected.discard()
-
     def _blocks_of(self, kind: ArchiveKind) -> DataFrame:
         return self._blocks.where(F.col("kind") == kind.name)
 
 
-def _parse_blocks(blocks: DataFrame, columns: list[str], drop_copies: bool = False) -> DataFrame:
+def _parse_blocks(blocks: DataFrame, columns: list[str]) -> DataFrame:
     schema = struct_of("snapshot_id", ("row_id", T.LongType()), *columns)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each_block(batches):
+        for block in each_block(batches):
             fields = _parse(block, _text_of(block), columns)
-            if drop_copies:
-                fields = fields.group_by(columns, use_threads=False).aggregate([])
             snapshot_id = pa.repeat(block["snapshot_id"], fields.num_rows)
             row_id = np.arange(fields.num_rows, dtype=np.int64) + block["first_row"]
             yield from pa.table([snapshot_id, row_id, *fields.columns], schema.names).to_batches()

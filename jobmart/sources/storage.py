@@ -1,6 +1,7 @@
 """Small bookkeeping files, kept through the same Hadoop file systems that Spark writes with."""
 
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -81,15 +82,26 @@ class Location:
 
 
 class OwnLocation(Location):
-    """A new, uniquely named child of a folder. Only these can be removed."""
+    """A new, uniquely named child of a folder. Only these, and what is in them, can be removed.
 
-    def __init__(self, parent: Location, prefix: str):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
+    ``attempt`` is a fresh id of :meth:`CommitLog.attempt`, for folders that must share their name.
+    """
+
+    def __init__(self, parent: Location, prefix: str, attempt: str | None = None):
+        self.name = f"{prefix}{attempt or uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent}/{self.name}")
+        if attempt and self.exists():
+            raise FileExistsError(f"{self} was made by another run")
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_children(self, is_unwanted: Callable[[str], bool]) -> None:
+        """Remove what this folder holds under the names that the test picks."""
+        for entry in self._files.listStatus(self._path):
+            if is_unwanted(entry.getPath().getName()):
+                self._files.delete(entry.getPath(), True)
+
     def remove_at_exit(self) -> None:
         """Remove it when the Spark application ends; it must exist by now."""
         self._files.deleteOnExit(self._path)
@@ -104,6 +116,7 @@ class CommitLog:
     """
 
     def __init__(self, root: Location):
+        self.root = root
         self._markers = root / "_published"
 
     @staticmethod

@@ -6,10 +6,12 @@
     _published/<load>                     one empty marker per finished load
     fact_postings/load_id=<load>/snapshot_id=<id>/part-*.parquet
     dim_sector/load_id=<load>/part-*.parquet
+    withdrawals/load_id=<load>/           the snapshots that a load replaced or removed
+    reports/                              what loads and imports found wrong
 
-A load only ever adds folders. Readers see the dimension rows of all published loads, and each
-snapshot's facts from the last published load that catalogued it. So a crashed load and a
-replaced snapshot are both invisible without anything being deleted.
+A load only ever adds folders. Readers see the rows of all published loads, but for the facts and
+catalogue rows of a snapshot that a later load withdrew. So a crashed load and a replaced snapshot
+are both invisible without anything being deleted.
 """
 
 import copy
@@ -17,21 +19,27 @@ import json
 import re
 from collections.abc import Collection, Mapping
 from functools import partial
+from typing import ClassVar
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from jobmart.execution import empty_frame, run_together, task_count
-from jobmart.schema import FACT_TABLES, POSTING_KEY, WAREHOUSE_SCHEMAS
-from jobmart.sources.scratch import materialise
+from jobmart.execution import empty_frame, run_together, union_all
+from jobmart.schema import DIMENSIONS, FACT_TABLES, POSTING_KEY, WAREHOUSE_SCHEMAS, struct_of
+from jobmart.sources.findings import report
+from jobmart.sources.lock import publish_after
 from jobmart.sources.star import StarSchema
-from jobmart.sources.storage import CommitLog, Location
+from jobmart.sources.storage import CommitLog, Location, OwnLocation
 from jobmart.sources.tables import TableFolder
 
+IMPORT_LABEL = "import"
+WITHDRAWALS = "withdrawals"
+STORED_SCHEMAS = {**WAREHOUSE_SCHEMAS, WITHDRAWALS: struct_of("snapshot_id")}
+
 _DECLARATION = "_warehouse.json"
-_IMPORT_LABEL = "import"
-_MIN_ROWS_TO_SPLIT = 200_000
+_CALENDAR = ["snapshot_id", "region_code", "year", "month"]
 
 
 class WarehouseError(RuntimeError):
@@ -51,16 +59,17 @@ def open_tables(spark: SparkSession, data_dir: str | StarSchema) -> StarSchema:
 
 
 def _declared_tables() -> dict[str, str]:
-    return {name: schema.simpleString() for name, schema in WAREHOUSE_SCHEMAS.items()}
+    return {name: schema.simpleString() for name, schema in STORED_SCHEMAS.items()}
 
 
 class Warehouse(StarSchema):
-    """An existing warehouse; :meth:`initialise` makes one. It takes one writer at a time."""
+    """An existing warehouse; :meth:`initialise` makes one. Of rival loads, one is published."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
         self.commits = CommitLog(self.root)
+        self.report_dir = f"{self.root}/reports"
         declaration = self.root / _DECLARATION
         if not declaration.exists():
             raise WarehouseError(f"there is no warehouse in {self.root}; initialise one first")
@@ -106,12 +115,39 @@ class Warehouse(StarSchema):
         return self._covering(name, None)
 
     def calendar(self) -> DataFrame:
-        # Spares a shallow copy from counting its base's facts.
-        columns = ["snapshot_id", "region_code", "year", "month"]
-        own = self._catalogue(self.loads()).select(columns)
-        if self._base is None:
-            return own
-        return self._base.calendar().join(own, "snapshot_id", "left_anti").unionByName(own)
+        return self._dated(self.loads()).select(_CALENDAR)
+
+    def versions(self) -> DataFrame:
+        """The calendar, with a ``version`` that changes whenever a snapshot's facts do."""
+        loads = self.loads()
+        dated = self._dated(loads)
+        writes = union_all([dated, *(self._read(name, _imports(loads)) for name in FACT_TABLES)])
+        latest = writes.groupBy("snapshot_id").agg(F.max("load_id").alias("version"))
+        return dated.select(_CALENDAR).join(latest, "snapshot_id")
+
+    def imported_facts(self, name: str) -> DataFrame:
+        """The current facts that came from elsewhere. Only these can lack a catalogue row."""
+        loads = self.loads()
+        return self._current(name, _imports(loads), loads)
+
+    def added_since(self, earlier: "Warehouse", name: str) -> DataFrame:
+        """The rows that were written to a table after an earlier :meth:`as_of`."""
+        loads = self.loads()[len(earlier.loads()) :]
+        return self._read(name, loads).select(WAREHOUSE_SCHEMAS[name].names)
+
+    def on_storage(self, name: str) -> DataFrame:
+        """All rows in a table's files, whether or not readers see them, with their ``load_id``."""
+        rows = self._read(name, self.written_loads(name))
+        return rows.select(*WAREHOUSE_SCHEMAS[name].names, "load_id")
+
+    def written_loads(self, name: str) -> list[str]:
+        """The loads, published or not, that have a folder in a table."""
+        folders = (self.root / name).names()
+        return [one.removeprefix("load_id=") for one in folders if one.startswith("load_id=")]
+
+    def withdrawals(self) -> DataFrame:
+        """Each replaced or removed ``snapshot_id``, and the last load that did so, ``withdrawn_by``."""
+        return self._withdrawals(self.loads())
 
     def history(self, label: str | None = None) -> DataFrame:
         """Every catalogue row ever published, with its ``load_id``; or those of one label."""
@@ -127,45 +163,62 @@ class Warehouse(StarSchema):
         return Load(self, label)
 
     def import_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Fill a new warehouse with rows from elsewhere, exactly as they are."""
+        """Fill a new warehouse with rows from elsewhere, exactly as they are.
+
+        Only a repeated dimension key is refused, as it would multiply the rows of every join.
+        :func:`jobmart.import_checked` enforces all keys, and also adds to a warehouse in use.
+        """
         if self.holds_data():
             raise WarehouseError(f"{self.root} already holds data")
-        load = self.begin_load(_IMPORT_LABEL)
-        typed = {name: rows.to(WAREHOUSE_SCHEMAS[name]) for name, rows in tables.items()}
-        run_together(self.spark, (partial(load.write, name, rows) for name, rows in typed.items()))
+        keys = [
+            tables[each.table].select(F.lit(each.table), each.key).toDF("table_name", "key")
+            for each in DIMENSIONS
+            if each.table in tables
+        ]
+        if keys:
+            repeated = union_all(keys).groupBy("table_name", "key").count().where("count > 1")
+            if not repeated.isEmpty():
+                path = report(repeated, "repeated dimension keys", self.report_dir)
+                raise WarehouseError(f"dimension keys are repeated; see {path}")
+        load = self.begin_load(IMPORT_LABEL)
+        load.write_all(tables)
         load.publish()
 
     def _covering(self, name: str, snapshots: Collection[str] | None) -> DataFrame:
-        published = self.loads()
-        imports = [load for load in published if CommitLog.label_of(load) == _IMPORT_LABEL]
-        loads = published[len(imports) :]
-        columns = WAREHOUSE_SCHEMAS[name].names
-        inherited = self._base.table(name) if self._base else self._read(name, imports, snapshots)
-        if imports and name in FACT_TABLES:
-            # Imported ids are not validated, and Spark reads an empty partition value as null.
-            inherited = inherited.fillna("", ["snapshot_id"])
-        if not loads:
-            return inherited.select(columns)
-
-        if name == "dim_snapshot":
-            loaded = catalogue = self._catalogue(loads)
-            inherited = inherited.join(catalogue, "snapshot_id", "left_anti")
-        elif name in FACT_TABLES:
-            current = self._catalogue(loads).select("snapshot_id", "load_id")
-            loaded = self._read(name, loads, snapshots).join(current, current.columns, "left_semi")
-            inherited = inherited.join(current, "snapshot_id", "left_anti")
-        else:
-            loaded = self._read(name, loads)
-        return inherited.select(columns).unionByName(loaded.select(columns))
-
-    def _catalogue(self, loads: list[str]) -> DataFrame:
-        """The latest row that ``loads`` wrote for each snapshot, with its ``load_id``."""
-        rows = self._read("dim_snapshot", loads)
-        if len(loads) <= 1:
-            return rows
-        latest_first = Window.partitionBy("snapshot_id").orderBy(F.desc("load_id"))
-        aged = rows.withColumn("age", F.row_number().over(latest_first))
-        return aged.where("age = 1").drop("age")
+        loads = self.loads()
+        return self._current(name, loads, loads, snapshots)
+
+    def _current(
+        self, name: str, writers: list[str], loads: list[str], snapshots: Collection | None = None
+    ) -> DataFrame:
+        """The rows of the base and of the loads ``writers`` that none of ``loads`` withdrew."""
+        own = self._read(name, writers, snapshots)
+        inherited = [self._base.table(name).withColumn("load_id", F.lit(""))] if self._base else []
+        if name in (*FACT_TABLES, "dim_snapshot") and self._withdraws_any(loads):
+            inherited = [self._not_withdrawn(rows, loads) for rows in inherited]
+            # Unlike a join, this condition keeps Spark from opening the withdrawn partitions.
+            as_map = F.map_from_entries(F.collect_list(F.struct("snapshot_id", "withdrawn_by")))
+            withdrawn_by = self._withdrawals(loads).agg(as_map).scalar()[F.col("snapshot_id")]
+            own = own.where(F.col("load_id") >= F.coalesce(withdrawn_by, F.lit("")))
+        return union_all([*inherited, own]).select(WAREHOUSE_SCHEMAS[name].names)
+
+    def _dated(self, loads: list[str]) -> DataFrame:
+        """The calendar with each row's ``load_id``. Spares a shallow copy from counting facts."""
+        inherited = [self._base.calendar().withColumn("load_id", F.lit(""))] if self._base else []
+        own = self._read("dim_snapshot", loads).select(*_CALENDAR, "load_id")
+        return self._not_withdrawn(union_all([*inherited, own]), loads)
+
+    def _withdraws_any(self, loads: list[str]) -> bool:
+        return not set(loads).isdisjoint(self.written_loads(WITHDRAWALS))
+
+    def _withdrawals(self, loads: list[str]) -> DataFrame:
+        by_snapshot = self._read(WITHDRAWALS, loads).groupBy("snapshot_id")
+        return by_snapshot.agg(F.max("load_id").alias("withdrawn_by"))
+
+    def _not_withdrawn(self, rows: DataFrame, loads: list[str]) -> DataFrame:
+        withdrawals = self._read(WITHDRAWALS, loads).toDF("withdrawn", "withdrawn_by")
+        is_older = F.expr("snapshot_id = withdrawn AND load_id < withdrawn_by")
+        return rows.join(withdrawals, is_older, "left_anti")
 
     def _read(
         self, name: str, loads: list[str], snapshots: Collection[str] | None = None
@@ -175,7 +228,7 @@ class Warehouse(StarSchema):
         Spark lists all files before it prunes partitions, which on a large table takes longer than
         reading one snapshot. So where ``snapshots`` are plain names, only their folders are given.
         """
-        schema = StructType([*WAREHOUSE_SCHEMAS[name], StructField("load_id", StringType())])
+        schema = StructType([*STORED_SCHEMAS[name], StructField("load_id", StringType())])
         folder = self.root / name
         if snapshots and all(re.fullmatch(r"[A-Za-z0-9_]+", one) for one in snapshots):
             present = folder.matches(f"load_id=*/snapshot_id={{{','.join(set(snapshots))}}}")
@@ -185,50 +238,92 @@ class Warehouse(StarSchema):
         paths = [f"{folder}/{path}" for path in present if path.partition("/")[0] in wanted]
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths)
+        rows = self.spark.read.schema(schema).option("basePath", str(folder)).parquet(*paths)
+        if name in FACT_TABLES and _imports(loads):
+            # Imported ids are not validated, and Spark reads an empty partition value as null.
+            return rows.fillna("", ["snapshot_id"])
+        return rows
+
+
+def _imports(loads: list[str]) -> list[str]:
+    return [load for load in loads if CommitLog.label_of(load) == IMPORT_LABEL]
+
+
+def snapshot_in(folder_name: str) -> str | None:
+    """The snapshot whose facts a load keeps under this name; ``None`` for any other file."""
+    column, _, value = folder_name.partition("=")
+    return unquote(value) if column == "snapshot_id" else None
 
 
 class Load:
-    """One all-or-nothing write to any number of a warehouse's tables."""
+    """One all-or-nothing write to any number of a warehouse's tables.
+
+    Only the object that wrote a folder can remove it. ``of_this_run`` finds those by their id.
+    """
+
+    of_this_run: ClassVar[dict[str, "Load"]] = {}
 
     def __init__(self, warehouse: Warehouse, label: str):
         self._warehouse = warehouse
         self._predecessors = warehouse.loads()
+        self._folders: dict[str, OwnLocation] = {}
         self.id = CommitLog.attempt(len(self._predecessors), label)
+        self.is_abandoned = False
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Write this load's rows of one table."""
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write this load's rows of one table, and return them as read back.
+
+        Facts are cut into even ranges of postings. So a large snapshot is written in parallel, a
+        small one becomes one file, and a search for an id opens one file of each snapshot.
+        """
+        folder = self._folders[name] = OwnLocation(self._warehouse.root / name, "load_id=", self.id)
+        Load.of_this_run[self.id] = self
         if name in FACT_TABLES:
-            sizes = rows.groupBy("snapshot_id").agg(F.count("*").alias("size"))
-            self.write_facts(name, rows, materialise(sizes))
+            in_ranges = rows.repartitionByRange(*POSTING_KEY).sortWithinPartitions(POSTING_KEY)
+            in_ranges.write.partitionBy("snapshot_id").parquet(str(folder))
         else:
-            rows.write.parquet(self._folder(name))
+            rows.write.parquet(str(folder))
+        return self.read(name, rows.schema)
 
-    def write_facts(self, name: str, rows: DataFrame, sizes: DataFrame) -> None:
-        """Write facts by snapshot, given each ``snapshot_id``'s rough ``size`` in rows.
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """What this load has written to a table. It may have more columns than readers see."""
+        return self._warehouse.spark.read.schema(schema).parquet(str(self._folders[name]))
 
-        A snapshot gets the share of the tasks that it has of the rows. So a large one is written
-        in parallel, a small one becomes one file, and many small ones do not queue in one task.
-        """
-        n_tasks = task_count(rows.sparkSession)
-        share = F.try_divide("size", sizes.agg(F.sum("size")).scalar())
-        wanted = F.least(share * n_tasks, F.col("size") / _MIN_ROWS_TO_SPLIT)
-        n_files = sizes.select("snapshot_id", F.ceil(wanted).alias("n_files"))
-        task = F.pmod(F.hash("snapshot_id") + F.pmod(F.xxhash64("general_id"), "n_files"), n_tasks)
-        (
-            rows.join(n_files, "snapshot_id")
-            .repartitionById(n_tasks, task.cast("int"))
-            .select(WAREHOUSE_SCHEMAS[name].names)
-            .sortWithinPartitions(POSTING_KEY)
-            .write.partitionBy("snapshot_id")
-            .parquet(self._folder(name))
-        )
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write the declared columns of several tables at once."""
+        typed = {name: rows.to(WAREHOUSE_SCHEMAS[name]) for name, rows in tables.items()}
+        writes = (partial(self.write, name, rows) for name, rows in typed.items())
+        run_together(self._warehouse.spark, writes)
+
+    def withdraw(self, snapshots: DataFrame) -> DataFrame:
+        """Hide the facts and catalogue rows that each ``snapshot_id`` had before this load."""
+        return self.write(WITHDRAWALS, snapshots.select("snapshot_id"))
 
     def publish(self) -> None:
         """Make everything written visible at once."""
-        if self._warehouse.commits.published() != self._predecessors:
+        if self.is_abandoned:
+            raise WarehouseError(f"load {self.id} was abandoned")
+        if not publish_after(self._warehouse.commits, self._predecessors, self.id):
             raise WarehouseError("another load was published meanwhile; run this one again")
-        self._warehouse.commits.publish(self.id)
 
-    def _folder(self, name: str) -> str:
-        return f"{self._warehouse.root}/{name}/load_id={self.id}"
+    def abandon(self) -> None:
+        """Give up the right to publish, so that the load's files may be reclaimed."""
+        self.is_abandoned = True
+
+    def wrote(self, path: str) -> bool:
+        """Whether a path is, or lies in, a folder that this load made."""
+        return any(f"{path}/".startswith(f"{folder}/") for folder in self._folders.values())
+
+    def remove_facts(self, snapshot_ids: Collection[str]) -> None:
+        """Remove the facts that this load wrote for some snapshots, which no reader may need."""
+        for name in self._folders.keys() & FACT_TABLES:
+            self._folders[name].remove_children(lambda child: snapshot_in(child) in snapshot_ids)
+
+    def remove_files(self) -> None:
+        """Abandon this load, which must not be published, and remove all that it wrote."""
+        if self.id in self._warehouse.commits.published():
+            raise WarehouseError(f"load {self.id} is published")
+        self.abandon()
+        Load.of_this_run.pop(self.id, None)
+        for folder in self._folders.values():
+            folder.remove()

@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from jobmart.sources.tables import FILE_SCHEMAS, table_path
+from jobmart.sources.scratch import shared_folder
+from jobmart.sources.tables import table_path
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:
@@ -40,11 +42,22 @@ def labelled_postings(data_dir: str) -> dict[tuple[str, str], dict]:
     return {(row["snapshot_id"], row["general_id"]): row for row in postings}
 
 
+def reported(spark: SparkSession, caplog, title: str) -> list[Row]:
+    """The rows of all reports with this title that the log points to."""
+    notices = (record.args for record in caplog.records if record.name.endswith("findings"))
+    paths = [notice["path"] for notice in notices if notice["title"] == title]
+    return spark.read.parquet(*paths).collect() if paths else []
+
+
+def scratch_tables(spark: SparkSession) -> set[str]:
+    return {name for name in shared_folder(spark).names() if name.startswith("scratch-")}
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, in this process, over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in FILE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 

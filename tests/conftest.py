@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables: about 8,000 stored postings and 30 deliveries."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -13,7 +13,7 @@ from jobmart.streaming.archives import stream_ingest_archives
 from tests import by_hand
 from tests.builders import write_tables
 from tests.by_hand import Verdict
-from tests.compare import assert_same_rows, rows_of, run_sql, stored_rows
+from tests.compare import assert_same_rows, reported, rows_of, run_sql, stored_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -83,7 +83,7 @@ def test_sound_archives_give_their_records(spark, data_dir, remote, kind, job, c
             numbering = () if kind == "skills" else (number,)
             expected.append((name.removesuffix(f"_{kind}.zip"), *numbering, *record.values()))
     assert_same_rows(job(spark, data_dir), expected)
-    assert all(name in caplog.text for name in unsound)
+    assert {row.file_name for row in reported(spark, caplog, "unsound archives")} == set(unsound)
 
 
 @pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)

@@ -4,17 +4,19 @@ import io
 import random
 import zipfile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobmart.schema import COMPANIES_FILE, SKILLS_FILE
-from jobmart.sources.archives import unpack
-from jobmart.sources.csv_text import cut_blocks, parse_block, read_header
+from jobmart.sources import csv_text
+from jobmart.sources.archives import UnsoundArchive, unpack
+from jobmart.sources.csv_text import RecordTooLong, cut_blocks, parse_block, read_header
 from jobmart.sources.folders import Directory
 from jobmart.sources.records import CsvArchives
 from tests.builders import company, csv_bytes, write_files, zipped
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, reported
 
 FIELDS = st.none() | st.text(alphabet='NA",;\r\n\\ é﻿\U0001d4b3', max_size=6)
 
@@ -24,7 +26,7 @@ def parse(text: bytes, kind=COMPANIES_FILE, block_bytes: int = 1000) -> list[dic
     header, separator = read_header(entry, kind)
     return [
         record
-        for block in cut_blocks(entry, block_bytes)
+        for block in cut_blocks(entry, separator, block_bytes)
         for record in parse_block(block, header, separator, kind, columns).to_pylist()
     ]
 
@@ -57,6 +59,47 @@ def test_each_kind_has_its_own_nulls(kind, names):
     assert [record["companyname"] for record in parse(text, kind)] == names
 
 
+@settings(max_examples=2000, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.text('a"",\n', max_size=5), min_size=2, max_size=2), max_size=5),
+    st.integers(1, 12),
+)
+def test_stray_quotes_mean_the_same_at_any_block_size(records, n_bytes):
+    text = "\n".join(map(",".join, [COMPANIES_FILE.columns, *records])).encode()
+
+    def outcome(block_bytes: int) -> list[dict] | None:
+        try:
+            return parse(text, block_bytes=block_bytes)
+        except (UnsoundArchive, pa.ArrowInvalid):
+            return None
+
+    as_one_block = outcome(1000)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_text, "_LINE_PIECE", n_bytes)
+        assert outcome(n_bytes) == as_one_block
+
+
+def test_a_quote_inside_a_bare_field_is_text():
+    text = b'general_id,companyname\n1,Pipes 3" Srl\n2,"two\nlines"\n'
+    assert parse(text, block_bytes=1) == [company("1", 'Pipes 3" Srl'), company("2", "two\nlines")]
+
+
+def test_an_overlong_record_is_an_error_and_only_an_unclosed_one_is_unsound():
+    record = b'1,"' + b"line\n" * 100
+    with pytest.raises(RecordTooLong, match="limit of 50 bytes"):
+        list(cut_blocks(io.BytesIO(record + b'"\n'), ",", 1, longest_record=50))
+    with pytest.raises(UnsoundArchive, match="inside a quoted field"):
+        list(cut_blocks(io.BytesIO(record), ",", 1, longest_record=50))
+
+
+def test_hundreds_of_unsound_archives_are_all_reported_by_name(spark, tmp_path, caplog):
+    files = {f"A{n}_skills.zip": b"not a zip" for n in range(250)}
+    listing = Directory(spark, write_files(tmp_path / "in", files)).files()
+    CsvArchives(listing, report_dir=str(tmp_path / "reports"))
+    assert sorted(row.file_name for row in reported(spark, caplog, "unsound archives")) == sorted(files)
+    assert any(tmp_path.glob("reports/unsound-archives-*/*.parquet"))
+
+
 def test_separator_is_not_taken_from_a_quoted_column_name():
     text = b'"a,b,c,d";"general_id";companyname\nx;007;1,5\n'
     assert parse(text) == [company("007", "1,5")]

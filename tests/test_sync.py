@@ -15,7 +15,7 @@ from jobmart.sources.folders import create_whole
 from jobmart.sources.lock import LockHeld, writer_lock
 from jobmart.sources.storage import Location
 from tests.builders import delivery, posting, skill, write_files
-from tests.compare import rows_of
+from tests.compare import reported, rows_of
 
 APRIL = delivery("ITC4_2026_4", [posting("1"), posting("2")], skills=[skill("1", "s")])
 ELSEWHERE = delivery("ITC41_2026_4", [posting("3")])
@@ -43,7 +43,7 @@ def test_sync_copies_only_what_is_needed(spark, environment, tmp_path, caplog):
     assert rows_of(sync(warehouse, *folders, "ITC4")) == [("ITC4_2026_4", True, True, 2, 1)]
     assert {file.name: file.read_bytes() for file in kept.parent.iterdir()} == APRIL
     assert kept.stat().st_mtime == 0
-    assert "ignoring ITC4_2026_5" in caplog.text
+    assert rows_of(reported(spark, caplog, "incomplete deliveries")) == [("ITC4_2026_5",)]
     assert rows_of(sync(warehouse, *folders, "ITC4")) == [("ITC4_2026_4", False, False, None, None)]
     assert rows_of(sync(warehouse, *folders, "ITC.")) == []
 
