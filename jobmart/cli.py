@@ -12,11 +12,13 @@ import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.plans import daily
 from jobmart.plans.export import export
 from jobmart.plans.ingest import load_folder, load_snapshot
+from jobmart.plans.retention import reclaim, withdraw_snapshots
 from jobmart.plans.sync import download
 from jobmart.registry import all_jobs
 from jobmart.session import build_session
@@ -62,7 +64,11 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _list_jobs)
     add("download", _download, "folder", "landing").add_argument("--region")
     watching = add("watch", _watch, "warehouse", "folder", "state_dir")
-    watching.add_argument("--every", help='keep running at an interval such as "10 minutes"')
+    watching.add_argument("--every", type=pd.Timedelta, help='keep running, such as "10 minutes"')
+    removing = add("remove", _remove, "warehouse").add_mutually_exclusive_group(required=True)
+    removing.add_argument("--snapshots", nargs="+")
+    removing.add_argument("--keep-months", type=int)
+    unused = add("unused", _unused, "warehouse")
     one = add("load-snapshot", _load_snapshot, "warehouse", "folder", "snapshot_id")
     many = add("load-folder", _load_folder, "warehouse", "folder")
     many.add_argument("--snapshots", nargs="+")
@@ -76,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command jobs")
     run.add_argument("data_dir")
-    for querying in (sql, run):
+    for querying in (sql, run, unused):
         querying.add_argument("--output", help="write the result as Parquet instead of showing it")
     return parser
 
@@ -100,7 +106,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder's deliveries as their third archives arrive."""
     with _for_writing(spark, options.warehouse) as warehouse:
         job = ArchiveIngest(open_folder(spark, options.folder), warehouse, options.state_dir)
-        job.start(options.every).awaitTermination()
+        if options.every:
+            job.watch(options.every.total_seconds())
+        else:
+            job.catch_up()
 
 
 def _load_snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,6 +125,17 @@ def _load_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     report.groupBy("status").count().show()
 
 
+def _remove(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw the named snapshots, or all but the latest months."""
+    with _for_writing(spark, options.warehouse) as warehouse:
+        withdraw_snapshots(warehouse, options.snapshots, options.keep_months)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of replaced snapshots and dead loads, which may be deleted."""
+    _deliver(reclaim(Warehouse(spark, options.warehouse)).drop("freed"), options.output)
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the wide postings, skills and companies tables."""
     selection = Selection(options.snapshots, options.regions, options.years, options.months)

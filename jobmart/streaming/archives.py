@@ -1,43 +1,62 @@
 """Loading each delivery as soon as its third archive arrives, in place of a daily poll."""
 
 import hashlib
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from jobmart.execution import union_all
 from jobmart.functions.snapshots import is_valid_id
 from jobmart.jobs.workspace import catalogue_copy, supplier_folder
 from jobmart.plans.ingest import INGESTED, SKIPPED, Ingestion
+from jobmart.schema import struct_of
 from jobmart.sources.archives import delivery_archives, missing_kinds
 from jobmart.sources.deliveries import ZippedDeliveries
 from jobmart.sources.folders import Folder
-from jobmart.sources.scratch import output_folder
+from jobmart.sources.scratch import ScratchScope, ScratchTable, output_folder
 from jobmart.sources.warehouse import Warehouse
 from jobmart.streaming.base import UpsertJob
 
+_EXAMINED = struct_of(
+    "snapshot_id", ("complete", T.BooleanType()), ("last_arrival", T.TimestampNTZType()), "files"
+)
+
 
 class ArchiveIngest(UpsertJob):
     """Watches a folder, and loads its deliveries into a warehouse as they become complete.
 
     The stream's state is one small row per delivery; archives are read from the folder when their
     turn comes. A replayed batch finds its snapshots catalogued, and so loads nothing twice.
+
+    A stream of files never shows an empty file, or one that is sent again under its name. So the job
+    also records the sizes and times of the files that it has examined, and compares the folder with that.
     """
 
     def __init__(self, watched: Folder, warehouse: Warehouse, folder: str):
-        archives = delivery_archives(watched.arrivals()).where(is_valid_id())
-        deliveries = archives.groupBy("snapshot_id").agg(
-            (missing_kinds() == "").alias("complete"), F.max("modified_at").alias("last_arrival")
-        )
-        super().__init__(deliveries, folder, ["snapshot_id"])
+        super().__init__(_deliveries(watched.arrivals()), folder, ["snapshot_id"])
+        (self.folder / "examined").make_folder()
         self._watched = watched
         self._warehouse = warehouse
         # Marks this stream's loads across restarts, to tell them from snapshots stored by others.
         self._label = f"stream{hashlib.sha256(str(self.folder).encode()).hexdigest()[:8]}"
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
-        complete = self.upsert(changes, batch_id).where("complete")
-        deliveries = ZippedDeliveries(self._watched)
-        Ingestion(self._warehouse, deliveries, complete, label=self._label).run()
+        self._examine(self.upsert(changes, batch_id))
+
+    def catch_up(self) -> DataFrame:
+        """Process all that has arrived or changed, and return :meth:`result`."""
+        self.start().awaitTermination()
+        with ScratchScope():
+            self._examine()
+        return self.result()
+
+    def watch(self, pause_seconds: float) -> None:
+        """Catch up again and again, until the process is stopped."""
+        while True:
+            self.catch_up()
+            time.sleep(pause_seconds)
 
     def result(self) -> DataFrame:
         """Per delivery: ``waiting``, ``ingested``, ``skipped`` as already stored, or ``failed``."""
@@ -50,7 +69,9 @@ class ArchiveIngest(UpsertJob):
             .otherwise("failed")
         )
         return (
-            self.current()
+            union_all([self.current(), self._examined()])
+            .groupBy("snapshot_id")
+            .agg(F.bool_or("complete").alias("complete"), F.max("last_arrival").alias("last_arrival"))
             .join(loaded, "snapshot_id", "left")
             .join(stored, "snapshot_id", "left")
             .select(
@@ -62,6 +83,29 @@ class ArchiveIngest(UpsertJob):
             )
         )
 
+    def _examined(self) -> DataFrame:
+        return self.spark.read.schema(_EXAMINED).parquet(f"{self.folder}/examined")
+
+    def _examine(self, snapshots: DataFrame | None = None) -> None:
+        """Try to load the complete deliveries, of all or of some, whose files are new or changed."""
+        described = F.concat_ws(" ", "kind", "size_bytes", "modified_at")
+        files = F.array_join(F.sort_array(F.collect_set(described)), ", ").alias("files")
+        listed = _deliveries(self._watched.files(), files)
+        if snapshots is not None:
+            listed = listed.join(snapshots, "snapshot_id", "left_semi")
+        changed = ScratchTable(listed.join(self._examined(), ["snapshot_id", "files"], "left_anti"))
+        if changed.n_rows:
+            complete, deliveries = changed.rows.where("complete"), ZippedDeliveries(self._watched)
+            Ingestion(self._warehouse, deliveries, complete, label=self._label).run()
+            changed.rows.write.mode("append").parquet(f"{self.folder}/examined")
+
+
+def _deliveries(files: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per valid ``snapshot_id``: whether it is ``complete``, and its ``last_arrival``."""
+    archives = delivery_archives(files).where(is_valid_id()).groupBy("snapshot_id")
+    is_complete = (missing_kinds() == "").alias("complete")
+    return archives.agg(is_complete, F.max("modified_at").alias("last_arrival"), *aggregates)
+
 
 def stream_ingest_archives(
     spark: SparkSession, data_dir: str, *, state_dir: str | None = None

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from jobmart.execution import empty_frame
+from jobmart.sources.scratch import ScratchScope
 from jobmart.sources.storage import CommitLog, Location
 
 _WHOLE = "whole"
@@ -18,10 +19,12 @@ class StreamJob(ABC):
     """A stream with the tables that it maintains, all kept under one folder.
 
     Each micro-batch writes to folders of its own and is then published as a whole. After a crash
-    Spark replays the last batch: it is written afresh if it was not published, else skipped.
+    Spark replays the last batch: it is written afresh if it was not published, else skipped. After
+    every ``compact_after`` batches the table is written whole, so that reads stay short.
     """
 
-    def __init__(self, changes: DataFrame, folder: str):
+    def __init__(self, changes: DataFrame, folder: str, compact_after: int = 50):
+        self.compact_after = compact_after
         self.spark = changes.sparkSession
         self.changes = changes
         self.folder = Location(self.spark, folder)
@@ -31,6 +34,10 @@ class StreamJob(ABC):
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
         """Write what one micro-batch changes, reading ``changes`` exactly once."""
 
+    @abstractmethod
+    def compact(self, batch_id: str) -> None:
+        """Write the whole table, so that it takes the place of all :meth:`live_batches`."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The maintained table as of the last published batch."""
@@ -64,6 +71,12 @@ class StreamJob(ABC):
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{table}")
         return reader.parquet(*(f"{self.folder}/{table}/batch_id={one}" for one in batch_ids))
 
+    def live_batches(self) -> list[str]:
+        """The published batches that make up the table: the last whole one and all after it."""
+        published = self.commits.published()
+        wholes = (n for n, one in enumerate(published) if CommitLog.label_of(one) == _WHOLE)
+        return published[max(wholes, default=0) :]
+
     def _on_batch(self, changes: DataFrame, batch_no: int) -> None:
         published = self.commits.published()
         if published and CommitLog.sequence_of(published[-1]) >= batch_no:
@@ -71,27 +84,34 @@ class StreamJob(ABC):
             changes.write.format("noop").mode("append").save()
             return
         batch_id = CommitLog.attempt(batch_no, "changes")
-        self.absorb(changes, batch_id)
+        with ScratchScope():
+            self.absorb(changes, batch_id)
         self.commits.publish(batch_id)
+        if len(self.live_batches()) > self.compact_after:
+            # Its label sorts this after the batch that it follows.
+            batch_id = CommitLog.attempt(batch_no, _WHOLE)
+            self.compact(batch_id)
+            self.commits.publish(batch_id)
 
 
 class UpsertJob(StreamJob):
     """Maintains one row per ``key``.
 
-    A batch writes only the rows that it changes, and readers take each key's latest. After every
-    ``compact_after`` batches the table is written whole, so that reads stay short.
+    A batch writes only the rows that it changes, and readers take each key's latest.
     """
 
     def __init__(
         self, changes: DataFrame, folder: str, key: Sequence[str], compact_after: int = 50
     ):
-        super().__init__(changes, folder)
+        super().__init__(changes, folder, compact_after)
         self.key = list(key)
-        self.compact_after = compact_after
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
         self.upsert(changes, batch_id)
 
+    def compact(self, batch_id: str) -> None:
+        self.upsert(self.current(), batch_id)
+
     def result(self) -> DataFrame:
         return self.current()
 
@@ -101,7 +121,7 @@ class UpsertJob(StreamJob):
 
     def current(self) -> DataFrame:
         """The latest published version of every row."""
-        batch_ids = self._since_compaction()
+        batch_ids = self.live_batches()
         versions = self.read("rows", self.changes.schema, batch_ids)
         if len(batch_ids) > 1:
             latest_first = Window.partitionBy(self.key).orderBy(F.desc("batch_id"))
@@ -109,19 +129,6 @@ class UpsertJob(StreamJob):
             versions = aged.where("age = 1")
         return versions.select(self.changes.columns)
 
-    def _since_compaction(self) -> list[str]:
-        published = self.commits.published()
-        wholes = (n for n, one in enumerate(published) if CommitLog.label_of(one) == _WHOLE)
-        return published[max(wholes, default=0) :]
-
-    def _on_batch(self, changes: DataFrame, batch_no: int) -> None:
-        super()._on_batch(changes, batch_no)
-        if len(self._since_compaction()) > self.compact_after:
-            # Its label sorts this after the batch that it follows.
-            batch_id = CommitLog.attempt(batch_no, _WHOLE)
-            self.upsert(self.current(), batch_id)
-            self.commits.publish(batch_id)
-
 
 def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """The keys in each micro-batch, whether each ``is_new``, and aggregates over all its rows.

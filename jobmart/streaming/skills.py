@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.execution import union_all
 from jobmart.operators.facts import is_skill_fact
 from jobmart.schema import POSTING_KEY, SKILL, SKILL_FACT_KEY, struct_of
-from jobmart.sources.scratch import output_folder
+from jobmart.sources.scratch import materialise, output_folder
 from jobmart.sources.streams import stream_table
 from jobmart.streaming.base import StreamJob, sightings
 
@@ -16,9 +16,10 @@ _FACTS = struct_of(*SKILL_FACT_KEY, "state")
 class SkillFacts(StreamJob):
     """Distinct skill facts, and whether each has its posting.
 
-    A fact is written to the ``matched`` partition once, by the batch that brings the later of it
-    and its posting. Until then each batch carries it forward in the ``waiting`` partition. A join
-    of the two streams could not say which facts are still orphans without giving up on them.
+    A fact is written once, by the batch that brings it: as ``matched`` if its posting has come, else as
+    ``waiting``. A posting that comes after some of its facts is written as ``late``, and that one row
+    promotes them all. So a batch reads nothing that earlier batches wrote, however large the backlog.
+    A join of the two streams could not say which facts are still orphans without giving up on them.
     """
 
     def __init__(self, skills: DataFrame, postings: DataFrame, folder: str):
@@ -28,28 +29,34 @@ class SkillFacts(StreamJob):
             *POSTING_KEY, F.explode(F.array(SKILL, F.lit(None))).alias(SKILL)
         )
         posted = postings.where("general_id IS NOT NULL").selectExpr(*POSTING_KEY, "true AS posted")
-        has_come = (F.count("posted") > 0).alias("is_posting")
-        seen = sightings(union_all([mentions, posted]), SKILL_FACT_KEY, has_come)
+        posted_at = F.min(F.when(F.col("posted"), F.col("batch_time")))
+        is_late = (posted_at > F.min("batch_time")) & (posted_at == F.max("batch_time"))
+        seen = sightings(
+            union_all([mentions, posted]),
+            SKILL_FACT_KEY,
+            posted_at.isNotNull().alias("is_posting"),
+            is_late.alias("is_late"),
+        )
         news = seen.where(F.col("is_posting") | (F.col("is_new") & F.col(SKILL).isNotNull()))
         super().__init__(news.drop("is_new"), folder)
 
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
-        news = self.write("news", batch_id, changes)
-        waiting = self._facts("waiting", self.commits.published()[-1:])
-        open_facts = news.where("NOT is_posting").select(SKILL_FACT_KEY).unionByName(waiting)
+        news = materialise(changes)
         postings = news.where("is_posting").selectExpr(*POSTING_KEY, "'matched' AS state")
-        facts = open_facts.join(postings, POSTING_KEY, "left").fillna({"state": "waiting"})
-        self.write("facts", batch_id, facts, "state")
+        facts = news.where("NOT is_posting").select(SKILL_FACT_KEY).join(postings, POSTING_KEY, "left")
+        late = news.where("is_late").selectExpr(*SKILL_FACT_KEY, "'late' AS state")
+        self.write("facts", batch_id, facts.fillna({"state": "waiting"}).union(late), "state")
+
+    def compact(self, batch_id: str) -> None:
+        state = F.when(F.col("has_posting"), "matched").otherwise("waiting").alias("state")
+        self.write("facts", batch_id, self.result().select(*SKILL_FACT_KEY, state), "state")
 
     def result(self) -> DataFrame:
-        published = self.commits.published()
-        matched = self._facts("matched", published).withColumn("has_posting", F.lit(True))
-        waiting = self._facts("waiting", published[-1:]).withColumn("has_posting", F.lit(False))
-        return matched.unionByName(waiting)
-
-    def _facts(self, state: str, batch_ids: list[str]) -> DataFrame:
-        facts = self.read("facts", _FACTS, batch_ids)
-        return facts.where(F.col("state") == state).select(SKILL_FACT_KEY)
+        written = self.read("facts", _FACTS, self.live_batches())
+        matched = written.where("state = 'matched'").selectExpr(*SKILL_FACT_KEY, "true AS has_posting")
+        late = written.where("state = 'late'").selectExpr(*POSTING_KEY, "true AS has_posting")
+        waiting = written.where("state = 'waiting'").select(SKILL_FACT_KEY)
+        return matched.union(waiting.join(late, POSTING_KEY, "left").fillna(False))
 
 
 def stream_skill_facts(

@@ -16,7 +16,7 @@ from jobmart.streaming import postings, skills
 from jobmart.streaming.archives import ArchiveIngest
 from tests.awkward import awkward_tables
 from tests.builders import arrow_table, delivery, posting, skill, write_files
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import assert_same_table, rows_of, run_sql, scratch_tables
 
 STREAMED = ("drop_postings", "drop_skills")
 
@@ -110,3 +110,40 @@ def test_a_delivery_is_loaded_once_when_its_third_archive_arrives(spark, tmp_pat
     assert run() == [("AA_2026_1", "ingested", 1, 1), ("AA_2026_2", "failed", None, None)]
     assert warehouse.history().count() == 1
     assert rows_of(warehouse.skills()) == [("AA_2026_1", "1", "s")]
+
+
+def test_an_empty_archive_fails_its_delivery_until_it_is_sent_again(spark, tmp_path):
+    files = delivery("AA_2026_1", [posting("1")], skills=[skill("1", "s")])
+    warehouse = Warehouse.initialise(spark, str(tmp_path / "warehouse"))
+    watched = open_folder(spark, write_files(tmp_path / "in"))
+    job, before = ArchiveIngest(watched, warehouse, str(tmp_path / "state")), scratch_tables(spark)
+    for n_bytes, status in ((0, "failed"), (40, "failed"), (None, "ingested")):
+        sent = {"AA_2026_1_skills.zip": files["AA_2026_1_skills.zip"][:n_bytes]}
+        write_files(tmp_path / "in", files if n_bytes == 0 else {}, sent)
+        assert [job.catch_up().first().status for _ in range(2)] == [status] * 2
+        assert scratch_tables(spark) == before
+    assert len(list(tmp_path.glob("warehouse/reports/rejected-snapshots-*"))) == 2
+    assert rows_of(warehouse.skills()) == [("AA_2026_1", "1", "s")]
+
+
+def test_a_waiting_fact_is_written_once_until_the_table_is_compacted(spark, tmp_path):
+    def feed(number: int, **tables: list[dict]) -> list[tuple]:
+        for name in STREAMED:
+            rows = (row | {"snapshot_id": "AA_2026_1"} for row in tables.get(name, []))
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet/{number}.parquet")
+        streams = (stream_table(spark, str(tmp_path), name) for name in reversed(STREAMED))
+        job = skills.SkillFacts(*streams, str(tmp_path / "state"))
+        job.compact_after = 3
+        return rows_of(job.catch_up().select("general_id", "has_posting"))
+
+    def batches_with(state: str) -> int:
+        return len(list(tmp_path.glob(f"state/facts/*/state={state}")))
+
+    assert feed(0, drop_skills=[skill("1", "s"), skill("2", "s")]) == [("1", False), ("2", False)]
+    assert feed(1, drop_postings=[posting("3")]) == [("1", False), ("2", False)]
+    assert feed(2, drop_postings=[posting("1")]) == [("1", True), ("2", False)]
+    assert (batches_with("waiting"), batches_with("matched")) == (1, 0)
+    assert feed(3, drop_postings=[posting("1")]) == [("1", True), ("2", False)]
+    assert (batches_with("waiting"), batches_with("matched")) == (2, 1)
+    assert feed(4, drop_postings=[posting("2")]) == [("1", True), ("2", True)]
