@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from jobmart.sources.scratch import materialise
 from jobmart.sources.star import EVERYTHING, Selection
 from jobmart.sources.warehouse import open_tables
 
+JOB_TYPE = ("idesco_level_5", "idexperience", "idworking_hours")
+
 
 def salary_by_occupation(
     spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
@@ -76,3 +80,74 @@ def skill_salary_premium(
         .groupBy(SKILL)
         .agg(F.count("*").alias("n_postings"), F.exp(F.avg("gap")).alias("premium"))
     )
+
+
+def advertised_pay_index(
+    spark: SparkSession, data_dir: str, *, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Each region's pay month by month, with its first month at 100.
+
+    ``raw_index`` follows the geometric mean, and so also moves when other jobs are advertised.
+    ``adjusted_index`` compares like with like: it is the month's effect in a least-squares fit of log
+    pay on month and ``JOB_TYPE``. It is null for a month that no chain of shared job types connects
+    with the first.
+
+    The job types' effects are eliminated by aggregation, which leaves one equation for each month.
+    """
+    tables = open_tables(spark, data_dir)
+    months = tables.calendar().select("snapshot_id", F.struct("year", "month").alias("period"))
+    salaried = tables.postings(selection).where(usable_salary().isNotNull()).join(months, "snapshot_id")
+    cells = salaried.groupBy("region_code", *JOB_TYPE, "period").agg(
+        F.count("*").alias("n"), F.sum(F.log("salaryvalue")).alias("log_pay")
+    )
+    job_types = cells.groupBy("region_code", *JOB_TYPE).agg(
+        F.collect_list(F.struct("period", "n", "log_pay")).alias("cells"),
+        F.sum("n").alias("n_of_type"),
+        (F.sum("log_pay") / F.sum("n")).alias("usual"),
+    )
+    within_type = job_types.withColumn("one", F.explode("cells")).withColumn("other", F.explode("cells"))
+    periods = F.col("one.period"), F.col("other.period").alias("other_period")
+    equations = within_type.groupBy("region_code", *periods).agg(
+        F.expr("sum(one.n / n_of_type * other.n) AS overlap"),
+        F.expr("sum(one.n) AS n"),
+        F.expr("sum(one.log_pay) AS log_pay"),
+        F.expr("sum(one.log_pay - one.n * usual) AS excess"),
+    )
+    return equations.groupBy("region_code").applyInArrow(
+        _solve_month_effects,
+        "region_code string, year int, month int, n_salaried long, raw_index double,"
+        " adjusted_index double",
+    )
+
+
+def _solve_month_effects(equations: pa.Table) -> pa.Table:
+    """One region's indices. The rows that pair a month with itself hold that month's totals."""
+    equations = equations.flatten()
+    one, other = (
+        list(zip(equations[f"{side}.year"].to_pylist(), equations[f"{side}.month"].to_pylist()))
+        for side in ("period", "other_period")
+    )
+    place = {period: number for number, period in enumerate(sorted(set(one)))}
+    rows, columns = ([place[period] for period in side] for side in (one, other))
+    overlaps = np.zeros((len(place), len(place)))
+    overlaps[rows, columns] = equations["overlap"].to_numpy()
+    months = equations.filter(np.equal(rows, columns))
+    months = months.sort_by([("period.year", "ascending"), ("period.month", "ascending")])
+    n, log_pay, excess = (months[name].to_numpy() for name in ("n", "log_pay", "excess"))
+
+    connected = overlaps[0] > 0
+    while not np.array_equal(connected, wider := overlaps[connected].any(axis=0)):
+        connected = wider
+    later = np.flatnonzero(connected)[1:]
+    effects = np.zeros(len(place))
+    effects[later] = np.linalg.solve((np.diag(n) - overlaps)[np.ix_(later, later)], excess[later])
+    return pa.table(
+        {
+            "region_code": months["region_code"],
+            "year": months["period.year"],
+            "month": months["period.month"],
+            "n_salaried": n,
+            "raw_index": 100 * np.exp(log_pay / n - log_pay[0] / n[0]),
+            "adjusted_index": pa.array(100 * np.exp(effects), mask=~connected),
+        }
+    )
