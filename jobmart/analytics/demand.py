@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobmart.execution import union_all
 from jobmart.functions.values import non_empty, usable_salary
 from jobmart.operators.counting import add_up, at_each_level, count_rows, top_per_group
 from jobmart.schema import GEOGRAPHY, OCCUPATION, PROFESSION, SECTOR
@@ -49,13 +50,27 @@ def unique_postings(
     An advert recurs in every month and region in which it was seen, so adverts do not add up.
     """
     postings = open_tables(spark, data_dir).postings(selection)
-    counts = [
-        F.count("*").alias("n_postings"),
-        F.count_distinct("general_id").alias("n_adverts"),
-        F.count_distinct("snapshot_id").alias("n_snapshots"),
-    ]
-    per_region = postings.groupBy("region_code").agg(*counts)
-    return per_region.unionByName(postings.agg(*counts), allowMissingColumns=True)
+    # An advert has one row per snapshot at most. Marking its first, overall and in each region, gives
+    # both distinct counts from a single scan and a single shuffle of the postings.
+    by_region = Window.partitionBy("general_id").orderBy("region_code")
+    region, previous = F.struct("region_code"), F.lag(F.struct("region_code")).over(by_region)
+    marked = postings.select("snapshot_id", "general_id", region.alias("region"), previous.alias("previous"))
+    levels = marked.selectExpr(
+        "snapshot_id",
+        "general_id",
+        "stack(2, region, NOT region <=> previous, NULL, previous IS NULL) AS (level, is_first)",
+    )
+    # This row counts for nothing, and gives a table without postings its total.
+    return (
+        union_all([levels, spark.range(1, numPartitions=1).select()])
+        .groupBy("level")
+        .agg(
+            F.count("is_first").alias("n_postings"),
+            F.count(F.when(F.col("is_first"), F.col("general_id"))).alias("n_adverts"),
+            F.size(F.collect_set("snapshot_id")).cast("long").alias("n_snapshots"),
+        )
+        .select("level.region_code", "n_postings", "n_adverts", "n_snapshots")
+    )
 
 
 def geography_rollup(

@@ -13,7 +13,7 @@ from jobmart.operators.graphs import distances, page_rank, replace_by_root
 from jobmart.operators.similarity import profile_products
 from jobmart.operators.vocabulary import Vocabulary
 from jobmart.schema import OCCUPATION, POSTING_KEY, SKILL
-from jobmart.sources.scratch import materialise
+from jobmart.sources.scratch import ScratchScope, materialise
 from jobmart.sources.star import EVERYTHING, Selection
 from jobmart.sources.warehouse import open_tables
 
@@ -78,10 +78,11 @@ def skill_communities(
 ) -> DataFrame:
     """Families of skills that are asked for together, each named after its least skill key."""
     skills = open_tables(spark, data_dir).skills(selection)
-    vocabulary = Vocabulary(skills)
-    found = materialise(find_communities(pair_counts(vocabulary.encode(skills))))
-    alone = vocabulary.entries.selectExpr(SKILL, "code AS label")
-    labelled = replace_by_root(alone, "label", found)
+    with ScratchScope() as scope:
+        vocabulary = Vocabulary(skills)
+        found = find_communities(pair_counts(vocabulary.encode(skills)))
+        alone = vocabulary.entries.selectExpr(SKILL, "code AS label")
+        labelled = scope.result(replace_by_root(alone, "label", found))
     families = labelled.groupBy("label").agg(
         F.min(SKILL).alias("community"), F.count("*").alias("community_size")
     )

@@ -209,5 +209,6 @@ def reach_from_summaries(summaries: DataFrame) -> DataFrame:
 
 def _skills_by_occupation(tables: StarSchema, selection: Selection) -> DataFrame:
     """The skill facts that have a posting, with that posting's ``idesco_level_4``."""
-    skills = tables.skills_with_postings(selection, [OCCUPATION.key])
-    return tables.look_up(skills, OCCUPATION, "idesco_level_4")
+    postings = tables.look_up(tables.postings(selection), OCCUPATION, "idesco_level_4")
+    occupations = postings.select(*POSTING_KEY, "idesco_level_4")
+    return tables.skills_to_join(selection).join(occupations, POSTING_KEY)

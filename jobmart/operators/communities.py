@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.counting import add_up
 from jobmart.operators.graphs import replace_by_root, weighted_edges
-from jobmart.sources.scratch import ScratchTable, materialise
+from jobmart.sources.scratch import ScratchScope, ScratchTable, materialise
 
 
 def find_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
@@ -20,15 +20,16 @@ def find_communities(links: DataFrame, min_gain: float = 0.002) -> DataFrame:
 
     The search ends once it raises modularity by less than ``min_gain``.
     """
-    edges = weighted_edges(links)
-    members = None
-    while True:
-        joined, gain = _move_nodes(edges, min_gain)
-        members = joined if members is None else replace_by_root(members, "community", joined)
-        if gain < min_gain:
-            return members
-        merged = replace_by_root(replace_by_root(edges, "node", joined), "neighbour", joined)
-        edges = materialise(add_up(merged, "node", "neighbour", name="weight"))
+    with ScratchScope() as search:
+        edges = weighted_edges(links)
+        members = None
+        while True:
+            joined, gain = _move_nodes(edges, min_gain)
+            members = joined if members is None else replace_by_root(members, "community", joined)
+            if gain < min_gain:
+                return search.result(members)
+            merged = replace_by_root(replace_by_root(edges, "node", joined), "neighbour", joined)
+            edges = materialise(add_up(merged, "node", "neighbour", name="weight"))
 
 
 def _move_nodes(edges: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
@@ -50,8 +51,9 @@ def _move_nodes(edges: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
         # A step also measures the assignment that it starts from.
         measured = following.metrics
         qualities.append(measured["inside"] / total - int(measured["expected"]) / total**2)
-        if qualities[-1] == max(qualities):
-            best = state
+        best, beaten = (state, best) if qualities[-1] == max(qualities) else (best, state)
+        if beaten is not best:
+            beaten.discard()
         stalled = step >= 2 and max(qualities) - max(qualities[:-2]) < 2 * min_gain
         if stalled or not measured["n_restless"]:
             return best.rows.select("node", "community"), max(qualities) - qualities[0]

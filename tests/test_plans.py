@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobmart import BucketedFacts, Selection, Warehouse, open_tables
-from jobmart.analytics import demand, pay, quality, skills, trends
+from jobmart.analytics import demand, networks, pay, quality, skills, trends
 from jobmart.jobs import reading, staging, syncing
 from jobmart.operators.similarity import join_in_tiles
 from jobmart.operators.vocabulary import number_rows
-from jobmart.sources.scratch import ScratchTable, shared_folder
-from tests.compare import assert_same_rows, rows_of
+from jobmart.sources.scratch import ScratchScope, ScratchTable, shared_folder
+from tests.compare import assert_same_rows, rows_of, scratch_tables
 
 
 @pytest.fixture
@@ -71,6 +71,19 @@ def test_duplicates_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     assert "partial_min" in plan and "Window" not in plan
 
 
+def test_distinct_adverts_are_counted_in_one_scan_without_multiplying_rows(spark, sample_dir, plan_of):
+    plan = plan_of(demand.unique_postings(spark, sample_dir))
+    assert "Expand" not in plan and plan.count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize("job", [skills.top_skills_by_occupation, skills.skills_per_occupation])
+def test_the_occupation_is_looked_up_per_posting(spark, configure, sample_dir, plan_of, job):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    by_occupation = r"Input (.*)\nArguments: hashpartitioning\(idesco_level_5"
+    shuffled = re.findall(by_occupation, plan_of(job(spark, sample_dir)))
+    assert shuffled and not any("skill" in columns for columns in shuffled)
+
+
 def test_a_large_snapshot_is_split_and_a_selection_prunes_partitions(spark, tmp_path, plan_of):
     facts = spark.range(1_601_000).selectExpr(
         "if(id < 1600000, 'BIG_2025_1', concat('AA_2025_', id % 10)) AS snapshot_id",
@@ -120,6 +133,22 @@ def test_intermediate_results_live_in_the_shared_folder(spark):
     assert all(f"{shared}/scratch-" in file for file in table.rows.inputFiles())
 
 
+def test_a_scope_frees_all_but_its_result_also_after_a_failure(spark):
+    before = scratch_tables(spark)
+    with pytest.raises(ZeroDivisionError), ScratchScope():
+        with ScratchScope() as inner:
+            result = inner.result(ScratchTable(spark.range(3)).rows)
+        assert result.count() == 3 and len(scratch_tables(spark) - before) == 1
+        raise ZeroDivisionError
+    assert scratch_tables(spark) == before
+
+
+def test_the_community_search_leaves_none_of_its_iterations_behind(spark, sample_dir):
+    before = scratch_tables(spark)
+    result = networks.skill_communities(spark, sample_dir)
+    assert len(scratch_tables(spark) - before) == 1 and result.count()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_is_never_given_a_machine_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
