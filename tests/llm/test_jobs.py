@@ -1,6 +1,5 @@
 """The ready-made corpus jobs, against SQL where it can state them, and on tables without rows."""
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +7,7 @@ import pytest
 from jobmart.llm import jobs
 from jobmart.sources.tables import table_path
 from jobmart.statements import expected_sql
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 
 TABLES = ("documents", "embeddings", "pages")
 JOBS = (
@@ -27,11 +26,7 @@ JOBS = (
 
 @pytest.mark.parametrize("job", filter(expected_sql, JOBS))
 def test_job_returns_what_its_sql_states(spark, sample_dir, job):
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(sample_dir, name)}'")
-        expected = pa.table(connection.sql(expected_sql(job)))
-    assert_same_table(job(spark, sample_dir), expected)
+    assert_same_table(job(spark, sample_dir), run_sql(sample_dir, expected_sql(job)))
 
 
 @pytest.mark.parametrize("job", JOBS)
