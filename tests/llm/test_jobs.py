@@ -24,7 +24,7 @@ JOBS = (
 )
 
 
-@pytest.mark.parametrize("job", filter(expected_sql, JOBS))
+@pytest.mark.parametrize("job", [job for job in JOBS if expected_sql(job)])
 def test_job_returns_what_its_sql_states(spark, sample_dir, job):
     assert_same_table(job(spark, sample_dir), run_sql(sample_dir, expected_sql(job)))
 
