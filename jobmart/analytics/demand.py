@@ -50,11 +50,11 @@ def unique_postings(
     An advert recurs in every month and region in which it was seen, so adverts do not add up.
     """
     postings = open_tables(spark, data_dir).postings(selection)
-    # An advert has one row per snapshot at most. Marking its first, overall and in each region, gives
-    # both distinct counts from a single scan and a single shuffle of the postings.
+    # An advert has one row per snapshot at most. Marking its first, overall and in each region,
+    # gives both distinct counts from a single scan and a single shuffle of the postings.
     by_region = Window.partitionBy("general_id").orderBy("region_code")
-    region, previous = F.struct("region_code"), F.lag(F.struct("region_code")).over(by_region)
-    marked = postings.select("snapshot_id", "general_id", region.alias("region"), previous.alias("previous"))
+    region = F.struct("region_code")
+    marked = postings.withColumns({"region": region, "previous": F.lag(region).over(by_region)})
     levels = marked.selectExpr(
         "snapshot_id",
         "general_id",

@@ -75,19 +75,18 @@ def resolve_employers(
 ) -> DataFrame:
     """One identity per employer: a row for each distinct ``companyname``, to join postings with.
 
-    Names that differ only in case, spacing, accents, punctuation or legal form share a key. A key is
-    also taken for a slip of an employer's own key that is one typing error away, if it is rare enough
-    beside it. ``employer_id`` is the key that remains, ``employer_name`` its commonest spelling, and
-    ``matched_by`` says whether a name got there by ``spelling`` or as a ``typo``.
+    Names that differ only in case, spacing, accents, punctuation or legal form share a key. A key
+    is also taken for a slip of an employer's own key that is one typing error away, if it is rare
+    enough beside it. ``employer_id`` is the key that remains, ``employer_name`` its commonest
+    spelling, and ``matched_by`` says whether a name got there by ``spelling`` or as a ``typo``.
     """
     named = open_tables(spark, data_dir).postings(selection).where(non_empty("companyname"))
     with ScratchScope() as scope:
         counted = count_rows(named, "companyname")
         names = materialise(counted.withColumn("key", name_key("companyname")))
         corrections = _likely_slips(materialise(add_up(names, "key")))
-        identified = scope.result(
-            replace_by_root(names.withColumn("employer_id", F.col("key")), "employer_id", corrections)
-        )
+        as_spelt = names.withColumn("employer_id", F.col("key"))
+        identified = scope.result(replace_by_root(as_spelt, "employer_id", corrections))
     is_typo = F.col("key") != F.col("employer_id")
     commonest = F.min(F.struct(is_typo.alias("typo"), -F.col("n_postings"), "companyname"))
     employers = identified.groupBy("employer_id").agg(
@@ -108,11 +107,11 @@ def _likely_slips(keys: DataFrame) -> DataFrame:
     """Each mistyped key, with the key that was meant: one error away, and no slip itself.
 
     A key with n postings is a slip only of one with n * n * doubt or more, as the same slip seldom
-    recurs. The doubt is 2 in a long word and doubles with each letter less, because short names such as
-    Rossi and Russi lie close together. Equally common names therefore never merge.
+    recurs. The doubt is 2 in a long word and doubles with each letter less, because short names
+    such as Rossi and Russi lie close together. Equally common names therefore never merge.
 
-    The keys under one pattern are all one error apart, so each is compared with the commonest of them
-    only, and no pairs are formed.
+    The keys under one pattern are all one error apart, so each is compared with the commonest of
+    them only, and no pairs are formed.
     """
     numbered = keys.withColumn("id", F.xxhash64("key"))
     standing = F.struct("n_postings", "id", "word_length").alias("own")

@@ -88,16 +88,17 @@ def advertised_pay_index(
     """Each region's pay month by month, with its first month at 100.
 
     ``raw_index`` follows the geometric mean, and so also moves when other jobs are advertised.
-    ``adjusted_index`` compares like with like: it is the month's effect in a least-squares fit of log
-    pay on month and ``JOB_TYPE``. It is null for a month that no chain of shared job types connects
-    with the first.
+    ``adjusted_index`` compares like with like: it is the month's effect in a least-squares fit of
+    log pay on month and ``JOB_TYPE``. It is null for a month that no chain of shared job types
+    connects with the first.
 
     The job types' effects are eliminated by aggregation, which leaves one equation for each month.
     """
     tables = open_tables(spark, data_dir)
     months = tables.calendar().select("snapshot_id", F.struct("year", "month").alias("period"))
-    salaried = tables.postings(selection).where(usable_salary().isNotNull()).join(months, "snapshot_id")
-    cells = salaried.groupBy("region_code", *JOB_TYPE, "period").agg(
+    salaried = tables.postings(selection).where(usable_salary().isNotNull())
+    dated = salaried.join(months, "snapshot_id")
+    cells = dated.groupBy("region_code", *JOB_TYPE, "period").agg(
         F.count("*").alias("n"), F.sum(F.log("salaryvalue")).alias("log_pay")
     )
     job_types = cells.groupBy("region_code", *JOB_TYPE).agg(
@@ -105,7 +106,7 @@ def advertised_pay_index(
         F.sum("n").alias("n_of_type"),
         (F.sum("log_pay") / F.sum("n")).alias("usual"),
     )
-    within_type = job_types.withColumn("one", F.explode("cells")).withColumn("other", F.explode("cells"))
+    within_type = job_types.withColumns({"one": F.explode("cells"), "other": F.explode("cells")})
     periods = F.col("one.period"), F.col("other.period").alias("other_period")
     equations = within_type.groupBy("region_code", *periods).agg(
         F.expr("sum(one.n / n_of_type * other.n) AS overlap"),

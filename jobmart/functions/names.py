@@ -53,8 +53,9 @@ def typo_patterns(key: str) -> Column:
     """The ways in which a key could have been mistyped, as ``pattern`` and ``word_length``.
 
     Two keys share a pattern if one turns into the other by changing, adding or dropping a character
-    or by swapping two neighbours. Digits are never taken for slips. ``word_length`` is that of the word
-    at that place. All patterns come from one running hash, so the cost is linear in the key's length.
+    or by swapping two neighbours. Digits are never taken for slips. ``word_length`` is that of the
+    word at that place. All patterns come from one running hash, so the cost is linear in the key's
+    length.
     """
 
     @F.arrow_udf("array<struct<pattern: long, word_length: long>>")
@@ -83,4 +84,5 @@ def _patterns_of(key: str) -> np.ndarray:
     may_change = np.array([*(not sign.isnumeric() for sign in key), False])
     may_swap = may_change & np.roll(may_change, -1)
     possible = np.concatenate((np.ones(len(signs), bool), may_change, may_swap))
-    return np.stack((np.concatenate((added, changed, swapped)), np.tile(word_length, 3)))[:, possible]
+    patterns = np.concatenate((added, changed, swapped))
+    return np.stack((patterns, np.tile(word_length, 3)))[:, possible]

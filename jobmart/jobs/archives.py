@@ -1,6 +1,7 @@
 """Jobs that look inside the supplier's archives without loading them.
 
-Those that read records list every unsound archive in a table under ``report_dir``, and log its path.
+Those that read records list every unsound archive in a table under ``report_dir``, and log its
+path.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -147,9 +147,9 @@ def ingest_restart(
     """A recovery drill: twice break off a backlog between writing and publishing, then finish it.
 
     The first stop falls in the first load that has a good snapshot, and the second in the next such
-    load, if there is one. Each pass knows only what is on storage, and the drill fails if a stop shows
-    readers part of a snapshot. Returns each visible snapshot's catalogue, posting and skill rows,
-    which must be those of a pass that was never interrupted.
+    load, if there is one. Each pass knows only what is on storage, and the drill fails if a stop
+    shows readers part of a snapshot. Returns each visible snapshot's catalogue, posting and skill
+    rows, which must be those of a pass that was never interrupted.
     """
     deliveries = UnpackedDeliveries.from_tables(spark, data_dir)
     root = str(own_warehouse(spark, warehouse_dir).root)

@@ -7,7 +7,7 @@ from jobmart.execution import union_all
 from jobmart.functions.dates import assembled_date
 from jobmart.functions.snapshots import id_parts, is_valid_id
 from jobmart.functions.values import decimal_number, non_empty, zero_if_null
-from jobmart.operators.counting import add_up, count_by_source, count_rows
+from jobmart.operators.counting import count_by_source, count_rows
 from jobmart.operators.dimensions import ENTRY_KEY, codes_by_dimension, entries_per_snapshot
 from jobmart.operators.facts import (
     CAPTURE_ORDER,
@@ -198,17 +198,17 @@ def _identified_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each delivery's mix of codes lies from that of its region's last stored month.
 
-    A recoded or emptied column passes validation, but shows here. Per posting dimension, ``distance``
-    is the share of postings that would have to change their code, null and ``''`` included, for the
-    two mixes to agree. It is null if the baseline is missing or has no postings.
+    A recoded or emptied column passes validation, but shows here. Per posting dimension,
+    ``distance`` is the share of postings that would have to change their code, null and ``''``
+    included, for the two mixes to agree. It is null if the baseline is missing or has no postings.
     """
     tables = TableFolder(spark, data_dir)
     records = read_table(spark, data_dir, "drop_postings")
     identified = records.where(is_valid_id() & F.col("general_id").isNotNull())
     kept = latest_captures(identified, [dimension.key for dimension in POSTING_DIMENSIONS])
     delivered = materialise(_code_counts(kept))
-    sizes = add_up(delivered, "snapshot_id", "dim_table", name="n")
-    baselines = materialise(_baselines(sizes.select("snapshot_id").distinct(), tables.calendar()))
+    deliveries = delivered.select("snapshot_id").distinct()
+    baselines = materialise(_baselines(deliveries, tables.calendar()))
     compared = baselines.selectExpr("baseline_id AS snapshot_id")
     stored = _code_counts(tables.postings().join(compared, "snapshot_id", "left_semi"))
     expected = baselines.join(stored.withColumnRenamed("snapshot_id", "baseline_id"), "baseline_id")
@@ -228,7 +228,8 @@ def delivery_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _code_counts(postings: DataFrame) -> DataFrame:
-    return count_rows(codes_by_dimension(postings, "snapshot_id"), "snapshot_id", *ENTRY_KEY, name="n")
+    codes = codes_by_dimension(postings, "snapshot_id")
+    return count_rows(codes, "snapshot_id", *ENTRY_KEY, name="n")
 
 
 def _baselines(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.execution import union_all
 from jobmart.functions.values import zero_if_null
 from jobmart.jobs.workspace import full_copy, own_warehouse, warehouse_copy
+from jobmart.operators.baskets import baskets
 from jobmart.operators.counting import count_by_source, count_rows
 from jobmart.operators.facts import typed_records
 from jobmart.plans.importing import import_checked
@@ -41,14 +42,14 @@ def checked_import(
         "fact_postings": typed_records(raw.postings),
         "fact_skills": raw.skills,
         SKILL_DICTIONARY.table: raw.skills.select(*SKILL_DICTIONARY.columns).distinct(),
-        **{each.table: raw.postings.select(*each.columns).distinct() for each in POSTING_DIMENSIONS},
+        **{d.table: raw.postings.select(*d.columns).distinct() for d in POSTING_DIMENSIONS},
     }
     warehouse = own_warehouse(spark, warehouse_dir)
 
     def summary_of(import_no: int, tables: dict[str, DataFrame]) -> DataFrame:
         outcome = import_checked(warehouse, tables)
         after = warehouse.as_of()
-        rows = (after.table(name).select(F.lit(name).alias("table_name")) for name in WAREHOUSE_SCHEMAS)
+        rows = (after.table(name).select(F.lit(name).alias("table_name")) for name in prepared)
         sizes = count_rows(union_all(rows), "table_name", name="n_rows")
         return outcome.summary.join(sizes, "table_name", "left").select(
             F.lit(import_no).alias("import_no"),
@@ -91,8 +92,8 @@ def reclaim_storage(
 ) -> DataFrame:
     """Overwrite the redelivered snapshots, abandon a load of the others, and free the space.
 
-    Works on a full copy of the stored warehouse. Per snapshot: whether it was ``replaced``, the fact
-    rows that readers see, and ``n_rows_on_storage``, those that are left in any file.
+    Works on a full copy of the stored warehouse. Per snapshot: whether it was ``replaced``, the
+    fact rows that readers see, and ``n_rows_on_storage``, those that are left in any file.
     """
     warehouse = full_copy(spark, data_dir, warehouse_dir)
     deliveries = UnpackedDeliveries.from_tables(spark, data_dir)
@@ -135,8 +136,8 @@ def skill_demand(tables: StarSchema, snapshots: DataFrame) -> DataFrame:
     """The postings of some snapshots that ask for each skill, per month and level-5 occupation."""
     snapshot_ids = snapshots.agg(F.collect_set("snapshot_id")).scalar()
     is_wanted = F.array_contains(snapshot_ids, F.col("snapshot_id"))
-    asked = tables.skills().where(is_wanted).groupBy(POSTING_KEY).agg(F.collect_set(SKILL).alias("skills"))
     postings = tables.postings().where(is_wanted).join(snapshots, "snapshot_id")
-    uses = postings.join(asked, POSTING_KEY).withColumn(SKILL, F.explode("skills"))
+    asking = postings.join(baskets(tables.skills().where(is_wanted)), POSTING_KEY)
     cell = ["year", "month", OCCUPATION.key, SKILL]
-    return count_rows(uses.select(*POSTING_KEY, *cell).distinct(), *cell)
+    uses = asking.withColumn(SKILL, F.explode("skills")).select(*POSTING_KEY, *cell)
+    return count_rows(uses.distinct(), *cell)

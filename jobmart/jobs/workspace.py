@@ -37,7 +37,7 @@ def warehouse_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def full_copy(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
-    """The warehouse in ``warehouse_dir``; a new one starts with its own files of all stored rows."""
+    """The warehouse in ``warehouse_dir``; a new one gets its own files of all stored rows."""
     stored = TableFolder(spark, data_dir)
     tables = {name: stored.table(name) for name in WAREHOUSE_SCHEMAS}
     return _starting_with(own_warehouse(spark, warehouse_dir), tables)

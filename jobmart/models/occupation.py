@@ -24,9 +24,9 @@ def classify_occupation(
 ) -> DataFrame:
     """The stated and the predicted level-4 occupation of each later posting that has skills.
 
-    The model is multinomial naive Bayes. It is a table of counts, fitted by aggregation and applied by
-    a join, so every skill counts however many there are. It chooses among the occupations that asked
-    for any of the posting's skills, and answers the commonest occupation if none did.
+    The model is multinomial naive Bayes. It is a table of counts, fitted by aggregation and applied
+    by a join, so every skill counts however many there are. It chooses among the occupations that
+    asked for any of the posting's skills, and answers the commonest occupation if none did.
     """
     tables = open_tables(spark, data_dir)
     postings = baskets(tables.skills()).join(tables.postings(), POSTING_KEY)
@@ -36,7 +36,8 @@ def classify_occupation(
         examples = ScratchTable(
             split_by_year(tables, postings, first_test_year)
             .where("NOT is_training OR idesco_level_4 IS NOT NULL")
-            .selectExpr(*POSTING_KEY, "is_training", "skills", "idesco_level_4 AS stated_occupation"),
+            .select(*POSTING_KEY, "is_training", "skills", "idesco_level_4")
+            .withColumnRenamed("idesco_level_4", "stated_occupation"),
             n_training=F.count_if("is_training"),
         )
         if examples.n_rows and not examples.metrics["n_training"]:
@@ -57,19 +58,21 @@ def classify_occupation(
             accuracy=F.avg((stated == F.col("predicted_occupation")).cast("int")),
             baseline=F.avg((stated == commonest).cast("int")),
         )
-        log.info("accuracy %(accuracy)s; the commonest occupation gives %(baseline)s", result.metrics)
+        log.info("accuracy %(accuracy)s; the commonest code gives %(baseline)s", result.metrics)
         return scope.keep(result).rows
 
 
 def _likeliest(postings: DataFrame, training: DataFrame, classes: DataFrame) -> DataFrame:
     """Each posting's best ``occupation``; a tie goes to the least code.
 
-    An occupation starts out as if it had asked for none of the skills, and gains for each that it did.
+    An occupation starts out as if it had asked for none of the skills, and gains for each that it
+    did.
     """
     uses = training.select("occupation", F.explode("skills").alias(SKILL))
     counts = materialise(count_rows(uses, SKILL, "occupation", name="n"))
     gain = _whole_log(F.col("n") / _SMOOTHING + 1).alias("gain")
-    model = ScratchTable(counts.groupBy(SKILL).agg(F.collect_list(F.struct("occupation", gain)).alias("gains")))
+    gains = F.collect_list(F.struct("occupation", gain)).alias("gains")
+    model = ScratchTable(counts.groupBy(SKILL).agg(gains))
     evidence = (
         postings.select(*POSTING_KEY, F.explode("skills").alias(SKILL))
         .join(model.rows, SKILL)

@@ -50,10 +50,11 @@ def cluster_skill_profiles(
     with ScratchScope() as scope:
         vocabulary = Vocabulary(skills)
         if vocabulary.size * k > _MAX_COORDINATES:
-            raise ValueError(f"{k} centres over {vocabulary.size} skills are too large to broadcast")
+            raise ValueError(f"{k} centres over {vocabulary.size} skills cannot be broadcast")
         postings = baskets(vocabulary.encode(skills), F.count("*").alias("n_skills"))
         start = F.pmod(F.xxhash64("axes"), k).cast("int")
-        postings = materialise(postings.withColumnRenamed("skills", "axes").withColumn("cluster", start))
+        vectors = postings.withColumnRenamed("skills", "axes")
+        postings = materialise(vectors.withColumn("cluster", start))
         centres = _fit(postings.select("axes", "cluster"), vocabulary.size, k, tolerance)
 
         @F.arrow_udf("int")

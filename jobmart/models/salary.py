@@ -43,9 +43,9 @@ def predict_salary(
     """The stated and the predicted pay of every posting from ``first_test_year`` on.
 
     Pay is modelled as a product of one effect per code in ``PAY_FACTORS``, however many codes there
-    are. The effects are fitted in steps of aggregations and joins, until one explains no more than the
-    fraction ``tolerance`` beyond what so many codes would by chance. A null or unseen code has no effect, and no estimate leaves
-    the training range.
+    are. The effects are fitted in steps of aggregations and joins, until one explains no more than
+    the fraction ``tolerance`` beyond what so many codes would by chance. A null or unseen code has
+    no effect, and no estimate leaves the training range.
     """
     tables = open_tables(spark, data_dir)
     postings = tables.look_up(tables.postings(), OCCUPATION, "idesco_level_4")
@@ -53,7 +53,8 @@ def predict_salary(
     with ScratchScope() as scope:
         examples = ScratchTable(
             split_by_year(tables, postings, first_test_year)
-            .select(*POSTING_KEY, *PAY_FACTORS, "is_training", usable_salary().alias("stated_salary"))
+            .withColumn("stated_salary", usable_salary())
+            .select(*POSTING_KEY, *PAY_FACTORS, "is_training", "stated_salary")
             .where("NOT is_training OR stated_salary IS NOT NULL")
             .withColumn("log_pay", F.rint(F.log(training_pay) * _UNITS).cast("long")),
             n_training=F.count("log_pay"),
@@ -65,7 +66,8 @@ def predict_salary(
         known = examples.metrics
         if examples.n_rows and not known["n_training"]:
             raise NothingToLearnFrom(f"no posting before {first_test_year} states a usable salary")
-        estimated, gain = examples.rows.withColumn("estimate", F.lit(known["start"]).cast("long")), 1
+        estimated = examples.rows.withColumn("estimate", F.lit(known["start"]).cast("long"))
+        gain = 1.0
         while examples.n_rows and gain > tolerance:
             estimated, gain = _improve(estimated)
         pay = _clamp(F.exp(F.col("estimate") / _UNITS), known["lowest"], known["highest"])
@@ -75,7 +77,7 @@ def predict_salary(
             error=_median_log_error(F.col("predicted_salary")),
             baseline=_median_log_error(F.lit(known["median"])),
         )
-        log.info("median log error %(error)s; the training median gives %(baseline)s", result.metrics)
+        log.info("median log error %(error)s; training median %(baseline)s", result.metrics)
         return scope.keep(result).rows
 
 
@@ -100,7 +102,13 @@ def _improve(estimated: DataFrame) -> tuple[DataFrame, float]:
     x = F.when(F.col("is_training"), F.col("proposal")).cast("decimal(9)")
     y = F.col("pull").cast("decimal(9)")
     stored = ScratchTable(
-        rows, n=F.count(y), x=F.sum(x), y=F.sum(y), xx=F.sum(x * x), xy=F.sum(x * y), yy=F.sum(y * y)
+        rows,
+        n=F.count(y),
+        x=F.sum(x),
+        y=F.sum(y),
+        xx=F.sum(x * x),
+        xy=F.sum(x * y),
+        yy=F.sum(y * y),
     )
     n, x, y, xx, xy, yy = (Fraction(stored.metrics[name]) for name in "n x y xx xy yy".split())
     slope = (n * xy - x * y) / (n * xx - x * x) if n * xx != x * x else 0

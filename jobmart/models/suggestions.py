@@ -55,9 +55,10 @@ def suggest_skills(
             model.baskets(skills.where("NOT is_training"))
             .where(F.size("skills") >= 3)
             .withColumn("hidden", middle)
+            .withColumn("hidden_skill", F.col("hidden.key"))
             .withColumn("skills", F.array_remove("skills", F.col("hidden")))
         )
-        suggested = scope.result(model.suggest(tests, k)).withColumn("hidden_skill", F.col("hidden.key"))
+        suggested = scope.result(model.suggest(tests, k))
 
     # Codes count the commonest skills first, so this is the hidden skill's place in the baseline.
     place = "hidden.code - size(filter(skills.code, code -> code < hidden.code))"
@@ -71,9 +72,10 @@ def suggest_skills(
 class SkillSuggester:
     """The votes that some skill facts teach.
 
-    A join would give each posting a row for every skill. So the votes stay a sparse table in the shared
-    folder, and tasks read it themselves, in blocks of candidates that have at most ``max_votes`` cells.
-    Each posting carries its best candidates from block to block, so their number changes no result.
+    A join would give each posting a row for every skill. So the votes stay a sparse table in the
+    shared folder, and tasks read it themselves, in blocks of candidates that have at most
+    ``max_votes`` cells. Each posting carries its best candidates from block to block, so their
+    number changes no result.
     """
 
     def __init__(self, training: DataFrame, max_votes: int = MAX_VOTES_IN_MEMORY):

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.execution import union_all
-from jobmart.functions.values import zero_if_null
 from jobmart.schema import PRIMARY_KEYS, WAREHOUSE_SCHEMAS
 from jobmart.sources.findings import report
 from jobmart.sources.scratch import ScratchTable
@@ -18,7 +17,7 @@ _COUNTS = ("n_offered", *_FAULTS.values())
 
 
 class ImportOutcome(NamedTuple):
-    """``summary`` has a row for each of the fourteen tables; ``report`` is the path of the faults."""
+    """``summary`` has a row for every table; ``report`` is the path of any faulty keys."""
 
     accepted: bool
     summary: DataFrame
@@ -28,9 +27,10 @@ class ImportOutcome(NamedTuple):
 def import_checked(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> ImportOutcome:
     """Add rows to any of the fourteen tables, all at once, unless a single key is at fault.
 
-    Per ``table_name`` the summary counts the rows offered, those with a null in their key, and among
-    the other keys those offered more than once and those that are stored already. A refused import
-    changes no table, and writes each offending ``key`` with its table and ``fault`` to a report.
+    Per ``table_name`` the summary counts the rows offered, those with a null in their key, and
+    among the other keys those offered more than once and those that are stored already. A refused
+    import changes no table, and writes each offending ``key`` with its table and ``fault`` to a
+    report.
     """
     if not tables or tables.keys() - PRIMARY_KEYS:
         raise ValueError(f"offer one or more of the tables {', '.join(PRIMARY_KEYS)}")
@@ -46,9 +46,9 @@ def import_checked(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Imp
         load = stored.begin_load(IMPORT_LABEL)
         load.write_all(typed)
         load.publish()
-    names = warehouse.spark.range(1).select(F.explode(F.lit(list(PRIMARY_KEYS))).alias("table_name"))
+    names = warehouse.spark.tvf.explode(F.lit(list(PRIMARY_KEYS))).toDF("table_name")
     totals = audited.rows.groupBy("table_name").agg(*(F.sum(n).alias(n) for n in _COUNTS))
-    summary = names.join(totals, "table_name", "left").select("table_name", *map(zero_if_null, _COUNTS))
+    summary = names.join(totals, "table_name", "left").fillna(0)
     return ImportOutcome(path is None, summary, path)
 
 

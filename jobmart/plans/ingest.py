@@ -1,8 +1,8 @@
 """Loading deliveries into the warehouse: reduce, write, audit, publish.
 
 Any number of snapshots go through the same few Spark jobs together, and still succeed or fail
-one by one. Their wide records are reduced to thin facts, which are written once, to the folders of an
-unpublished load, and audited there. The snapshots that pass appear in the warehouse all at once.
+one by one. Their wide records are reduced to thin facts, which are written once, to the folders of
+an unpublished load, and audited there. The snapshots that pass appear in the warehouse all at once.
 
 Imported facts may lack a catalogue row. A delivery of their snapshot is added to them and audited
 with them; only an overwrite takes rows away.
@@ -185,7 +185,8 @@ class Ingestion:
             new = skill_facts(records.skill_keys).join(earlier, SKILL_FACT_KEY, "left_anti")
             return earlier.unionByName(load.write("fact_skills", new))
 
-        (added, postings), skills = run_together(snapshots.sparkSession, [write_postings, write_skills])
+        writes = [write_postings, write_skills]
+        (added, postings), skills = run_together(self._warehouse.spark, writes)
         return added, audit(postings, skills)
 
     def _reported(self, outcomes: DataFrame, **aggregates: Column) -> ScratchTable:

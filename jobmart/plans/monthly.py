@@ -2,10 +2,9 @@
 
 ::
 
-    _published/<refresh>                         one empty marker per finished refresh
-    rows/refresh_id=<refresh>/year=<y>/month=<m> the months that a refresh computed
-    sources/<refresh>                            the version of each snapshot that the table reflects,
-                                                 and the refresh that holds its month
+    _published/<refresh>          one empty marker per finished refresh
+    rows/refresh_id=<refresh>/    the months that a refresh computed, by year and month
+    sources/<refresh>/            each snapshot's version, and the refresh that holds its month
 """
 
 from collections.abc import Callable
@@ -32,12 +31,16 @@ _SOURCES = struct_of(
 class MonthlyTable:
     """A table in ``folder`` whose rows for a month depend only on that month's snapshots.
 
-    ``compute(tables, snapshots)`` is given ``snapshot_id``, ``year`` and ``month`` of all snapshots of
-    some months, and returns the rows of those months, with ``year`` and ``month`` among their columns.
+    ``compute(tables, snapshots)`` is given ``snapshot_id``, ``year`` and ``month`` of all snapshots
+    of some months, and returns the rows of those months, with ``year`` and ``month`` among their
+    columns.
     """
 
     def __init__(
-        self, warehouse: Warehouse, folder: str, compute: Callable[[StarSchema, DataFrame], DataFrame]
+        self,
+        warehouse: Warehouse,
+        folder: str,
+        compute: Callable[[StarSchema, DataFrame], DataFrame],
     ):
         self._warehouse = warehouse
         self._spark = warehouse.spark

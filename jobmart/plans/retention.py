@@ -32,11 +32,13 @@ def withdraw_snapshots(
     """Remove the facts and catalogue rows of whole snapshots, all at once, and return their ids.
 
     Name the ``snapshots``, or give ``keep_months`` to remove all that lie that many months or more
-    before the latest. Dimension rows stay, and so do facts without a catalogue row. A removed snapshot
-    can be loaded again like a new one.
+    before the latest. Dimension rows stay, and so do facts without a catalogue row. A removed
+    snapshot can be loaded again like a new one.
     """
-    if (snapshots is None) == (keep_months is None) or (keep_months is not None and keep_months < 1):
-        raise ValueError("give either snapshots or a positive number of months to keep")
+    if (snapshots is None) == (keep_months is None):
+        raise ValueError("give either snapshots or a number of months to keep")
+    if snapshots is None and keep_months < 1:
+        raise ValueError("keep at least one month")
     stored = warehouse.as_of()
     if snapshots is None:
         latest = stored.calendar().agg(F.max(month_number())).scalar()
@@ -55,9 +57,10 @@ def withdraw_snapshots(
 def reclaim(warehouse: Warehouse) -> DataFrame:
     """Find the folders that no current reader needs, and remove those that this run wrote.
 
-    They hold the old facts of replaced and removed snapshots, and all that was written by loads that
-    were abandoned or overtaken. A load that can still publish is left alone. No current row is touched,
-    so a stop does no harm, but ``as_of`` an earlier load then lacks the facts that were freed.
+    They hold the old facts of replaced and removed snapshots, and all that was written by loads
+    that were abandoned or overtaken. A load that can still publish is left alone. No current row is
+    touched, so a stop does no harm, but ``as_of`` an earlier load then lacks the facts that were
+    freed.
 
     Returns each folder's ``path``, ``load_id``, ``snapshot_id`` and whether it was ``freed``. This
     library never deletes what another run made: hand those paths to the storage's own tools.

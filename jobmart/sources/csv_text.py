@@ -25,7 +25,7 @@ _QUOTE = ord('"')
 
 
 class RecordTooLong(Exception):
-    """A well-formed record is too long to be held. That fails the job; the archive is not at fault."""
+    """A well-formed record is too long to be held. That fails the job, not the archive."""
 
 
 def _ends_in_quotes(text: bytes, separators: bytes, begins_in_quotes: bool) -> bool:

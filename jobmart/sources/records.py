@@ -140,7 +140,7 @@ class CsvArchives:
         self._blocks = inspected.rows.join(self.unsound, "file_name", "left_anti")
 
     def records(self, kind: ArchiveKind) -> DataFrame:
-        """Every record's ``snapshot_id``, a ``row_id`` that rises in file order, and its columns."""
+        """Each record's ``snapshot_id``, a ``row_id`` that rises in file order, and its columns."""
         block_start = F.shiftleft(F.col("block_no").cast("long"), 32)
         blocks = self._blocks_of(kind).withColumn("first_row", block_start)
         return _parse_blocks(blocks, list(kind.columns))

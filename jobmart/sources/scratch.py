@@ -73,7 +73,7 @@ class ScratchTable:
 
 
 class ScratchScope:
-    """A ``with`` block that frees the scratch tables made in it, except those it is told to keep."""
+    """A ``with`` block that frees the scratch tables made in it, but for those that it keeps."""
 
     def __enter__(self) -> "ScratchScope":
         self.tables: list[ScratchTable] = []

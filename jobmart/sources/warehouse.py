@@ -146,7 +146,7 @@ class Warehouse(StarSchema):
         return [one.removeprefix("load_id=") for one in folders if one.startswith("load_id=")]
 
     def withdrawals(self) -> DataFrame:
-        """Each replaced or removed ``snapshot_id``, and the last load that did so, ``withdrawn_by``."""
+        """Each replaced or removed ``snapshot_id``, and the last load it was ``withdrawn_by``."""
         return self._withdrawals(self.loads())
 
     def history(self, label: str | None = None) -> DataFrame:

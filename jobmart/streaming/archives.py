@@ -30,8 +30,9 @@ class ArchiveIngest(UpsertJob):
     The stream's state is one small row per delivery; archives are read from the folder when their
     turn comes. A replayed batch finds its snapshots catalogued, and so loads nothing twice.
 
-    A stream of files never shows an empty file, or one that is sent again under its name. So the job
-    also records the sizes and times of the files that it has examined, and compares the folder with that.
+    A stream of files never shows an empty file, or one that is sent again under its name. So the
+    job also records the sizes and times of the files that it has examined, and compares the folder
+    with that.
     """
 
     def __init__(self, watched: Folder, warehouse: Warehouse, folder: str):
@@ -71,7 +72,9 @@ class ArchiveIngest(UpsertJob):
         return (
             union_all([self.current(), self._examined()])
             .groupBy("snapshot_id")
-            .agg(F.bool_or("complete").alias("complete"), F.max("last_arrival").alias("last_arrival"))
+            .agg(
+                F.bool_or("complete").alias("complete"), F.max("last_arrival").alias("last_arrival")
+            )
             .join(loaded, "snapshot_id", "left")
             .join(stored, "snapshot_id", "left")
             .select(
@@ -87,7 +90,7 @@ class ArchiveIngest(UpsertJob):
         return self.spark.read.schema(_EXAMINED).parquet(f"{self.folder}/examined")
 
     def _examine(self, snapshots: DataFrame | None = None) -> None:
-        """Try to load the complete deliveries, of all or of some, whose files are new or changed."""
+        """Try to load those of all or some deliveries that are complete, and new or changed."""
         described = F.concat_ws(" ", "kind", "size_bytes", "modified_at")
         files = F.array_join(F.sort_array(F.collect_set(described)), ", ").alias("files")
         listed = _deliveries(self._watched.files(), files)

@@ -16,10 +16,11 @@ _FACTS = struct_of(*SKILL_FACT_KEY, "state")
 class SkillFacts(StreamJob):
     """Distinct skill facts, and whether each has its posting.
 
-    A fact is written once, by the batch that brings it: as ``matched`` if its posting has come, else as
-    ``waiting``. A posting that comes after some of its facts is written as ``late``, and that one row
-    promotes them all. So a batch reads nothing that earlier batches wrote, however large the backlog.
-    A join of the two streams could not say which facts are still orphans without giving up on them.
+    A fact is written once, by the batch that brings it: as ``matched`` if its posting has come,
+    else as ``waiting``. A posting that comes after some of its facts is written as ``late``, and
+    that one row promotes them all. So a batch reads nothing that earlier batches wrote, however
+    large the backlog. A join of the two streams could not say which facts are still orphans without
+    giving up on them.
     """
 
     def __init__(self, skills: DataFrame, postings: DataFrame, folder: str):
@@ -43,7 +44,8 @@ class SkillFacts(StreamJob):
     def absorb(self, changes: DataFrame, batch_id: str) -> None:
         news = materialise(changes)
         postings = news.where("is_posting").selectExpr(*POSTING_KEY, "'matched' AS state")
-        facts = news.where("NOT is_posting").select(SKILL_FACT_KEY).join(postings, POSTING_KEY, "left")
+        new_facts = news.where("NOT is_posting").select(SKILL_FACT_KEY)
+        facts = new_facts.join(postings, POSTING_KEY, "left")
         late = news.where("is_late").selectExpr(*SKILL_FACT_KEY, "'late' AS state")
         self.write("facts", batch_id, facts.fillna({"state": "waiting"}).union(late), "state")
 
@@ -53,8 +55,9 @@ class SkillFacts(StreamJob):
 
     def result(self) -> DataFrame:
         written = self.read("facts", _FACTS, self.live_batches())
-        matched = written.where("state = 'matched'").selectExpr(*SKILL_FACT_KEY, "true AS has_posting")
-        late = written.where("state = 'late'").selectExpr(*POSTING_KEY, "true AS has_posting")
+        has_posting = F.lit(True).alias("has_posting")
+        matched = written.where("state = 'matched'").select(*SKILL_FACT_KEY, has_posting)
+        late = written.where("state = 'late'").select(*POSTING_KEY, has_posting)
         waiting = written.where("state = 'waiting'").select(SKILL_FACT_KEY)
         return matched.union(waiting.join(late, POSTING_KEY, "left").fillna(False))
 

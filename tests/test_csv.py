@@ -96,7 +96,8 @@ def test_hundreds_of_unsound_archives_are_all_reported_by_name(spark, tmp_path,
     files = {f"A{n}_skills.zip": b"not a zip" for n in range(250)}
     listing = Directory(spark, write_files(tmp_path / "in", files)).files()
     CsvArchives(listing, report_dir=str(tmp_path / "reports"))
-    assert sorted(row.file_name for row in reported(spark, caplog, "unsound archives")) == sorted(files)
+    named = [row.file_name for row in reported(spark, caplog, "unsound archives")]
+    assert sorted(named) == sorted(files)
     assert any(tmp_path.glob("reports/unsound-archives-*/*.parquet"))
 
 

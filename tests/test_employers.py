@@ -66,7 +66,9 @@ def test_precision_and_recall_among_surnames_one_letter_apart(spark, tmp_path):
             mistyped = firm[:at] + letter + firm[at + chance.randint(not letter, 1) :]
             postings.append((mistyped if chance.random() < 0.03 else firm, firm))
     tables = write_tables(tmp_path, fact_postings=[{"companyname": name} for name, _ in postings])
-    resolved = {row.companyname: row.employer_name for row in resolve_employers(spark, tables).collect()}
+    resolved = {
+        row.companyname: row.employer_name for row in resolve_employers(spark, tables).collect()
+    }
     slips = {(name, firm) for name, firm in postings if name != firm}
     merged = {(name, employer) for name, employer in resolved.items() if name != employer}
     assert len(merged & slips) >= 0.9 * len(merged) and len(merged & slips) >= 0.85 * len(slips)

@@ -131,7 +131,9 @@ def test_the_rarest_of_very_many_codes_and_skills_still_count(spark, tmp_path):
     def rare_posting(snapshot_id: str, advert: int, sort: str) -> dict:
         pay = 2e4 if sort == "za" else 6e4
         codes = {"idsector": sort, "idesco_level_5": sort if "2025" in snapshot_id else None}
-        return {"snapshot_id": snapshot_id, "general_id": f"{sort}{advert}", "salaryvalue": pay, **codes}
+        return {
+            "snapshot_id": snapshot_id, "general_id": f"{sort}{advert}", "salaryvalue": pay, **codes
+        }
 
     common = [
         {"snapshot_id": "AA_2025_1", "general_id": str(n), "idsector": str(n % 2500)}
@@ -143,8 +145,12 @@ def test_the_rarest_of_very_many_codes_and_skills_still_count(spark, tmp_path):
     asked = {str(n): [f"s{(n * 14 + m) % 35_000}" for m in range(14)] for n in range(15_000)}
     skills = skill_rows(asked)
     for row in rare:
-        skills += skill_rows({row["general_id"]: [row["idsector"] + n for n in "123"]}, row["snapshot_id"])
-    occupations = [{"idesco_level_5": code, "idesco_level_4": code} for code in ("usual", "za", "zb")]
+        skills += skill_rows(
+            {row["general_id"]: [row["idsector"] + n for n in "123"]}, row["snapshot_id"]
+        )
+    occupations = [
+        {"idesco_level_5": code, "idesco_level_4": code} for code in ("usual", "za", "zb")
+    ]
     data_dir = write_tables(
         tmp_path,
         dim_snapshot=catalogued("AA_2025_1", "AA_2026_1"),

@@ -20,7 +20,8 @@ def by_dense_fit(region: str, postings: list[dict]) -> list[tuple]:
     log_pay = np.log([row["pay"] for row in postings])
     inverse = np.linalg.pinv(design, rtol=1e-10)
     # An effect is determined exactly if the fit can reproduce it.
-    effects, is_determined = [0, *(inverse @ log_pay)], [True, *np.isclose(np.diag(inverse @ design), 1)]
+    effects = [0, *(inverse @ log_pay)]
+    is_determined = [True, *np.isclose(np.diag(inverse @ design), 1)]
     means = [log_pay[[period == month for period in periods]].mean() for month in months]
     return [
         (region, *month, periods.count(month), 100 * math.exp(mean - means[0]))
@@ -35,18 +36,27 @@ def test_the_index_is_that_of_a_fit_to_all_rows(spark, request, tables):
     for row in labelled_postings(data_dir).values():
         if row["pay"] and row["year"]:
             regions[row["region_code"]].append(row)
-    expected = [row for region, postings in regions.items() for row in by_dense_fit(region, postings)]
+    expected = [
+        row for region, postings in regions.items() for row in by_dense_fit(region, postings)
+    ]
     assert_same_rows(advertised_pay_index(spark, data_dir), expected)
 
 
 def test_a_shift_to_better_paid_jobs_moves_only_the_raw_index(spark, tmp_path):
     salaries = [(1, "cook", 100.0), (2, "cook", 110.0), (2, "pilot", 440.0), (3, "pilot", 480.0)]
     postings = [
-        {"snapshot_id": f"AA_2025_{month}", "region_code": "AA", JOB_TYPE[0]: job, "salaryvalue": pay}
+        {
+            "snapshot_id": f"AA_2025_{month}",
+            "region_code": "AA",
+            JOB_TYPE[0]: job,
+            "salaryvalue": pay,
+        }
         for month, job, pay in [*salaries, (4, "judge", 900.0)]
     ]
     catalogue = catalogued(*(f"AA_2025_{month}" for month in range(1, 5)))
-    index = advertised_pay_index(spark, write_tables(tmp_path, fact_postings=postings, dim_snapshot=catalogue))
+    index = advertised_pay_index(
+        spark, write_tables(tmp_path, fact_postings=postings, dim_snapshot=catalogue)
+    )
     assert_same_rows(
         index.select("month", "raw_index", "adjusted_index"),
         [(1, 100.0, 100.0), (2, 220.0, 110.0), (3, 480.0, 120.0), (4, 900.0, None)],

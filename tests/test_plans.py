@@ -71,7 +71,9 @@ def test_duplicates_are_reduced_before_the_shuffle(spark, sample_dir, plan_of):
     assert "partial_min" in plan and "Window" not in plan
 
 
-def test_distinct_adverts_are_counted_in_one_scan_without_multiplying_rows(spark, sample_dir, plan_of):
+def test_distinct_adverts_are_counted_in_one_scan_without_multiplying_rows(
+    spark, sample_dir, plan_of
+):
     plan = plan_of(demand.unique_postings(spark, sample_dir))
     assert "Expand" not in plan and plan.count("ReadSchema") == 1
 

@@ -28,7 +28,15 @@ from jobmart.jobs.upkeep import checked_import, skill_demand
 from jobmart.schema import DIMENSIONS, PRIMARY_KEYS, SKILL_DICTIONARY, WAREHOUSE_SCHEMAS
 from jobmart.sources.storage import CommitLog
 from jobmart.sources.warehouse import Load
-from tests.builders import catalogued, delivery, posting, skill, skill_rows, write_files, write_tables
+from tests.builders import (
+    catalogued,
+    delivery,
+    posting,
+    skill,
+    skill_rows,
+    write_files,
+    write_tables,
+)
 from tests.compare import assert_same_rows, rows_of, stored_rows
 
 
@@ -71,12 +79,15 @@ def test_uncatalogued_facts_survive_a_delivery_of_their_snapshot(spark, tmp_path
         ("AA_2026_2", "stored_key", None, None, None),
         ("AA_2026_3", "orphan_skills", None, None, None),
     ]
-    assert (Warehouse(spark, root).postings().count(), Warehouse(spark, root).skills().count()) == (4, 5)
+    loaded = Warehouse(spark, root)
+    assert (loaded.postings().count(), loaded.skills().count()) == (4, 5)
     assert ("AA_2026_1", True) in rows_of(warehouse_integrity(spark, root)["snapshot_id", "intact"])
 
 
 def test_the_drill_stops_at_a_good_snapshot_even_if_the_last_load_has_none(spark, tmp_path):
-    records = [posting("1", snapshot_id="AA_2026_1", row_id=1), posting(None, snapshot_id="ZZ_2026_1")]
+    records = [
+        posting("1", snapshot_id="AA_2026_1", row_id=1), posting(None, snapshot_id="ZZ_2026_1")
+    ]
     data_dir, root = write_tables(tmp_path / "in", drop_postings=records), str(tmp_path / "out")
     assert rows_of(ingest_restart(spark, data_dir, warehouse_dir=root)) == [("AA_2026_1", 1, 1, 0)]
     assert Warehouse(spark, root).on_storage("fact_postings").count() == 2
@@ -93,7 +104,8 @@ def test_of_simultaneous_writers_exactly_one_publishes(warehouse, monkeypatch):
     loads = [warehouse.begin_load() for _ in range(4)]
     with ThreadPoolExecutor(len(loads)) as pool:
         attempts = [pool.submit(load.publish) for load in loads]
-    assert Counter(type(each.exception()) for each in attempts) == {type(None): 1, WarehouseError: 3}
+    failures = [type(each.exception()) for each in attempts if each.exception()]
+    assert failures == [WarehouseError] * 3
     assert len(warehouse.loads()) == 2
 
 
@@ -110,12 +122,16 @@ def test_a_checked_import_is_all_or_nothing_and_names_every_faulty_key(spark, wa
     def offer(*keys: str | None):
         facts = [("AA_2026_1", "1", key) for key in keys]
         tables = {"fact_skills": facts, "dim_contract": [("", "none")]}
-        frames = {name: spark.createDataFrame(tables[name], WAREHOUSE_SCHEMAS[name]) for name in tables}
+        frames = {
+            name: spark.createDataFrame(tables[name], WAREHOUSE_SCHEMAS[name]) for name in tables
+        }
         return import_checked(warehouse, frames)
 
     refused = offer("s", "s", "t", "t", "u", None)
     faults = spark.read.parquet(refused.report).selectExpr("key[2]", "fault")
-    assert_same_rows(faults, [("s", "repeated"), ("s", "stored"), ("t", "repeated"), (None, "null_key")])
+    assert_same_rows(
+        faults, [("s", "repeated"), ("s", "stored"), ("t", "repeated"), (None, "null_key")]
+    )
     assert not refused.accepted and ("fact_skills", 6, 1, 2, 1) in rows_of(refused.summary)
     assert warehouse.table("dim_contract").isEmpty() and len(asked(warehouse)) == 3
     assert offer("t", "u").accepted
@@ -131,7 +147,9 @@ def test_the_import_job_counts_as_counting_by_hand_does(spark, request, tables):
     for each in DIMENSIONS:
         records = skills if each is SKILL_DICTIONARY else postings
         uncleaned[each.table] = {tuple(map(row.get, each.columns)): row for row in records}.values()
-    prepared = {name: source.table(name).select(key).collect() for name, key in PRIMARY_KEYS.items()}
+    prepared = {
+        name: source.table(name).select(key).collect() for name, key in PRIMARY_KEYS.items()
+    }
 
     expected, held = [], {name: set() for name in PRIMARY_KEYS}
     for import_no, offered in enumerate([prepared, uncleaned], start=1):
@@ -159,7 +177,9 @@ def test_removed_snapshots_are_gone_and_can_be_loaded_again(warehouse, tmp_path)
     assert asked(warehouse) == [("AA_2026_1", "t"), ("AA_2026_2", "s")]
 
 
-def test_reclaiming_frees_only_what_is_dead_and_of_this_run(spark, warehouse, tmp_path, monkeypatch):
+def test_reclaiming_frees_only_what_is_dead_and_of_this_run(
+    spark, warehouse, tmp_path, monkeypatch
+):
     def stage(snapshot_id: str, key: str):
         deliveries = ZippedDeliveries(open_folder(spark, deliver(tmp_path, snapshot_id, key)))
         return next(Ingestion(warehouse, deliveries, overwrite=True).staged_loads())

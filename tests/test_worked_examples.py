@@ -12,7 +12,9 @@ from tests.compare import assert_same_rows
 
 def stored(snapshot_id: str, general_id: object, **fields) -> dict:
     region = snapshot_id.partition("_")[0]
-    return {"snapshot_id": snapshot_id, "general_id": str(general_id), "region_code": region, **fields}
+    return {
+        "snapshot_id": snapshot_id, "general_id": str(general_id), "region_code": region, **fields
+    }
 
 
 def many(snapshot_id: str, n_postings: int, **fields) -> list[dict]:
@@ -58,7 +60,10 @@ def test_an_adverts_history_follows_the_calendar_and_skips_unusable_pay(spark, t
     data_dir = write_tables(tmp_path, fact_postings=postings, dim_snapshot=catalogued(*pay))
     assert_same_rows(
         trends.advert_history(spark, data_dir),
-        [("1", "AA_2024_12", "BB_2025_10", 6, 2, 2, 2), ("01", "AA_2025_9", "AA_2025_9", 1, 1, 1, 0)],
+        [
+            ("1", "AA_2024_12", "BB_2025_10", 6, 2, 2, 2),
+            ("01", "AA_2025_9", "AA_2025_9", 1, 1, 1, 0),
+        ],
     )
 
 
@@ -91,7 +96,9 @@ def test_a_trend_tells_no_demand_from_a_month_that_was_never_loaded(spark, tmp_p
 
 def test_a_board_breaks_only_beyond_twice_and_from_ten_postings(spark, tmp_path):
     volumes = {1: 10, 2: 5, 4: 11, 5: 0, 6: 9, 7: 1}
-    postings = [row for month, n in volumes.items() for row in many(f"AA_2025_{month}", n, source="b")]
+    postings = [
+        row for month, n in volumes.items() for row in many(f"AA_2025_{month}", n, source="b")
+    ]
     postings += many("AA_2025_1", 20, source="") + many("AA_2025_3", 20, source="uncatalogued")
     catalogue = catalogued(*(f"AA_2025_{month}" for month in volumes))
     data_dir = write_tables(tmp_path, fact_postings=postings, dim_snapshot=catalogue)
@@ -137,7 +144,9 @@ def test_reposts_chain_into_vacancies_that_are_new_only_once(spark, tmp_path):
 def test_an_advert_counts_once_in_each_region_and_once_in_all(spark, tmp_path):
     keys = [("AA_2025_1", 1), ("AA_2025_2", 1), ("BB_2025_1", 1), ("BB_2025_1", 2)]
     data_dir = write_tables(tmp_path, fact_postings=[stored(*key) for key in keys])
-    assert_same_rows(unique_postings(spark, data_dir), [("AA", 2, 1, 2), ("BB", 2, 2, 1), (None, 4, 2, 3)])
+    assert_same_rows(
+        unique_postings(spark, data_dir), [("AA", 2, 1, 2), ("BB", 2, 2, 1), (None, 4, 2, 3)]
+    )
 
 
 def test_a_delivery_is_compared_with_its_regions_last_earlier_month(spark, tmp_path):
