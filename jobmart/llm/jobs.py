@@ -13,7 +13,7 @@ from jobmart.llm.lattice import PieceVocabulary
 from jobmart.llm.licences import fit_licences, scan_licences
 from jobmart.llm.mixing import Corpus, Mix
 from jobmart.llm.near_copies import find_near_copies
-from jobmart.llm.packing import cut_into_pieces, place_pieces
+from jobmart.llm.packing import cut_into_pieces, group_count, place_pieces
 from jobmart.llm.personal_data import replace_personal_data, secret_of
 from jobmart.llm.sharding import ShardDirectory, text_bytes
 from jobmart.llm.similar_vectors import find_similar_vectors
@@ -73,9 +73,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its ids' checksum."""
-    pieces = training_pieces(read_corpus_table(spark, data_dir), tokenizer_dir)
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
-    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    documents = read_corpus_table(spark, data_dir)
+    pieces = training_pieces(documents, tokenizer_dir).withColumn("ids_crc32", F.crc32("token_ids"))
+    return place_pieces(pieces.drop("token_ids"), group_count(documents)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_languages(

@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobmart.execution import spread
+from jobmart.execution import task_count
 from jobmart.llm.batches import Batches, binary_array, in_slices, offsets_of, rows_of
 from jobmart.llm.frames import boxed, broadcast_with_code, id_and_text
 from jobmart.llm.tokens import TOKEN_TYPE, TextEncoder
-from jobmart.sources.scratch import ScratchTable
 
 SEQUENCE_LENGTH = 1024
 
 _PIECES = "doc_id long, occurrence long, start long, length long, doc_tokens long, token_ids binary"
 _SEQUENCE_BITS = 32
+_BYTES_PER_TOKEN = 4
 
 
 class CapacityTree:
@@ -97,20 +97,30 @@ def cut_into_pieces(
     return id_and_text(documents, id_column, text_column).mapInArrow(cut, _PIECES)
 
 
+def group_count(
+    documents: DataFrame,
+    sequence_length: int = SEQUENCE_LENGTH,
+    group_size: int = 2048,
+    text_column: str = "text",
+) -> int:
+    """How many groups give each about ``group_size`` pieces, judged without tokenising."""
+    n_rows, n_bytes = documents.agg(F.count("*"), F.sum(F.octet_length(text_column))).first()
+    return (n_rows + (n_bytes or 0) // (_BYTES_PER_TOKEN * sequence_length)) // group_size + 1
+
+
 def place_pieces(
-    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, group_size: int = 2048, seed: int = 0
+    pieces: DataFrame, n_groups: int, sequence_length: int = SEQUENCE_LENGTH, seed: int = 0
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to the pieces of :func:`cut_into_pieces`.
+    """Add ``sequence_id`` and ``offset`` to the pieces of :func:`cut_into_pieces`, in one shuffle.
 
     Only ``doc_id``, ``occurrence``, ``start`` and ``length`` are read and the rest is carried along,
-    so drop ``token_ids`` first if the layout is all you need. ``group_size`` is the mean number of
-    pieces in a group. Pieces of equal length are taken in an order drawn from ``seed``. A sequence's
+    so drop ``token_ids`` first if the layout is all you need. Take ``n_groups`` from
+    :func:`group_count`. Pieces of equal length are taken in an order drawn from ``seed``. A sequence's
     pieces lie without gaps from offset 0; sequence ids are unique but not consecutive.
     """
-    stored = ScratchTable(pieces.drop("sequence_id", "offset"))
-    n_groups = stored.n_rows // group_size + 1
     draw = F.xxhash64(F.lit(seed), "doc_id", "occurrence", "start")
-    dealt = boxed(stored.rows, group=F.pmod(draw, F.lit(n_groups)), size=F.col("length"), draw=draw)
+    drawn = {"group": F.pmod(draw, F.lit(n_groups)).cast("int"), "size": F.col("length"), "draw": draw}
+    dealt = boxed(pieces.drop("sequence_id", "offset"), **drawn)
 
     def first_fit_decreasing(group: pa.Table) -> pa.Table:
         group = group.sort_by([("size", "descending"), ("draw", "ascending")])
@@ -120,7 +130,7 @@ def place_pieces(
         return pa.table({"row": group["row"], "sequence_id": first_id + sequences, "offset": offsets})
 
     placed = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    groups = spread(dealt, "group").groupBy("group")
+    groups = dealt.repartitionById(task_count(pieces.sparkSession), "group").groupBy("group")
     return groups.applyInArrow(first_fit_decreasing, placed).select("row.*", "sequence_id", "offset")
 
 

@@ -71,7 +71,7 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
     rows = odd_documents()
     documents = table(spark, rows).coalesce(1)
     pieces = cut_into_pieces(documents, tokenizer_file(TRAINING_TOKENIZER), 50256, 200)
-    sequences = build_sequences(place_pieces(pieces, 200, group_size=500), 99_999, 200)
+    sequences = build_sequences(place_pieces(pieces, 5, 200), 99_999, 200)
     parts = defaultdict(list)
     for sequence in sequences.collect():
         ids = np.frombuffer(sequence.token_ids, "<u4").tolist()
@@ -89,5 +89,5 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
     documents = table(spark, [(1, "a b c d e f g"), (2, "a b c d e f")])
     pieces = cut_into_pieces(documents, tokenizer_file(TRAINING_TOKENIZER), 0, 10)
-    sequences = build_sequences(place_pieces(pieces, 10), 1, 10).collect()
+    sequences = build_sequences(place_pieces(pieces, 1, 10), 1, 10).collect()
     assert sorted((row.n_tokens, len(row.token_ids) // 4) for row in sequences) == [(7, 10), (8, 8)]
