@@ -11,7 +11,7 @@ from jobmart.llm import jobs
 from jobmart.llm.exact_copies import drop_exact_copies
 from jobmart.llm.language import keep_identified
 from jobmart.llm.near_copies import drop_near_copies
-from jobmart.llm.packing import place_pieces
+from jobmart.llm.packing import group_count, place_pieces
 from jobmart.sources.scratch import ScratchScope, ScratchTable
 
 
@@ -50,7 +50,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every repeat of a document is packed, and a null text is the end-of-document token alone.
     """
-    return place_pieces(jobs.training_pieces(docs))
+    return place_pieces(jobs.training_pieces(docs), group_count(docs))
 
 
 STAGES = [
