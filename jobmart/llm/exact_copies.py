@@ -7,20 +7,23 @@ third of the corpus costs its partition one row for each reading task.
 """
 
 import hashlib
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobmart.llm.batches import Batches
-from jobmart.llm.frames import boxed, id_and_text
+from jobmart.llm.batches import Batches, in_slices
+from jobmart.llm.frames import boxed, for_all_cores, id_and_text
 from jobmart.llm.patricia import OwnerTrie, Terminal
-from jobmart.sources.scratch import ScratchScope, ScratchTable, materialise, shared_folder
+from jobmart.sources.scratch import materialise, shared_folder
 from jobmart.sources.storage import OwnLocation
 
+TRIE_BYTES = 256 << 20
+
 _ROWS = pa.schema(
     {
         "id": pa.int64(),
@@ -38,7 +41,7 @@ _BATCH_BYTES = 4 << 20
 def find_exact_copies(
     documents: DataFrame,
     keep: str = "smallest",
-    trie_bytes: int = 256 << 20,
+    trie_bytes: int = TRIE_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -51,10 +54,7 @@ def find_exact_copies(
     A null text counts as empty. Repeated rows are all returned and all counted in ``group_size``.
     A null id stays only if its text has no other. Other columns are ignored; no rows give no rows.
     """
-    if keep not in ("smallest", "largest"):
-        raise ValueError("keep must be 'smallest' or 'largest'")
-    # Tries keep the smallest id. Flipping all bits reverses the order, and cannot overflow.
-    ordered = F.col if keep == "smallest" else F.bitwise_not
+    ordered = _id_order(keep)
     texts = id_and_text(documents, id_column, text_column).select(
         ordered("id").alias("id"), F.col("text").cast("binary")
     )
@@ -68,44 +68,72 @@ def find_exact_copies(
 
 
 def drop_exact_copies(
-    documents: DataFrame, keep: str = "smallest", id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    keep: str = "smallest",
+    trie_bytes: int = TRIE_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
-    """One unchanged row for each distinct text, as :func:`find_exact_copies` chooses it.
+    """One unchanged row for each distinct text: the one that :func:`find_exact_copies` keeps.
 
-    Of several rows with that text and that id, any one stays.
+    Of several rows with that text and that id, one stays. The owner's row travels through the tries
+    with its text, so this takes one shuffle and no join.
     """
-    with ScratchScope() as scope:
-        found = find_exact_copies(documents, keep, id_column=id_column, text_column=text_column)
-        copies = found.where("group_size > 1").groupBy(id_column, "text_sha256", "kept").count()
-        surplus = copies.where("NOT kept OR count > 1").toDF("copy_id", "copy_sha", "kept", "count")
-        contested = scope.keep(ScratchTable(surplus, n_repeated_owners=F.count_if("kept")))
-    sha = F.sha2(F.coalesce(text_column, F.lit("")), 256)
-    same = F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("sha") == F.col("copy_sha"))
-    rows = boxed(documents, id=F.col(id_column), sha=sha)
-    staying = rows.join(contested.rows, same, "left_anti")
-    if contested.metrics["n_repeated_owners"]:
-        repeated = rows.join(contested.rows.where("kept"), same, "left_semi")
-        staying = staying.union(repeated.dropDuplicates(["sha"]))
-    return staying.select("row.*")
+    text = F.col(text_column)
+    rows = boxed(
+        for_all_cores(documents),
+        id=_id_order(keep)(id_column).cast("long"),
+        text=F.coalesce(text, F.lit("")).cast("binary"),
+    )
+    # Of the text, the row itself keeps only whether it was null.
+    has_text = F.col("row")[text_column].isNotNull()
+    rows = rows.withColumn("row", F.col("row").withField(text_column, F.when(has_text, "")))
+    reduce = partial(_owners_only, _trie_maker(documents.sparkSession, trie_bytes))
+    by_content = rows.mapInArrow(reduce, rows.schema).repartition(F.length("text"), F.xxhash64("text"))
+    restored = F.col("row").withField(text_column, F.when(has_text, F.col("text").cast("string")))
+    return by_content.mapInArrow(reduce, rows.schema).select(restored.alias("row")).select("row.*")
+
+
+def _id_order(keep: str) -> Callable[[str], Column]:
+    """Tries keep the smallest id. Flipping all bits reverses the order, and cannot overflow."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError("keep must be 'smallest' or 'largest'")
+    return F.col if keep == "smallest" else F.bitwise_not
+
+
+def _trie_maker(spark: SparkSession, trie_bytes: int) -> Callable[[], OwnerTrie]:
+    spill_folder = OwnLocation(shared_folder(spark), "spill-")
+    spill_folder.make_folder()
+    spill_folder.remove_at_exit()
+    return partial(OwnerTrie, trie_bytes, str(spill_folder))
+
+
+def _key(text: bytes) -> bytes:
+    """The whole text, behind its digest, which keeps a trie shallow and its subtrees even."""
+    return hashlib.sha256(text).digest() + text
+
+
+def _owners_only(new_trie: Callable[[], OwnerTrie], batches: Batches) -> Batches:
+    trie, schema = new_trie(), None
+    for batch in in_slices(batches):
+        schema = batch.schema
+        for row, row_id, text in zip(*batch.to_pydict().values()):
+            trie.insert(_key(text), Terminal(row_id, 1, [], pickle.dumps(row)))
+    owners = ((pickle.loads(end.payload), end.owner, key[_DIGEST_BYTES:]) for key, end in trie.drain())
+    yield from _in_batches(owners, schema)
 
 
 def _with_owners(texts: DataFrame, trie_bytes: int) -> DataFrame:
     """``id`` and ``digest`` of every row, with the ``owner`` and ``n_rows`` of its text."""
-    spill_folder = OwnLocation(shared_folder(texts.sparkSession), "spill-")
-    spill_folder.make_folder()
-    new_trie = partial(OwnerTrie, trie_bytes, str(spill_folder))
-    schema = from_arrow_schema(_ROWS)
+    new_trie, schema = _trie_maker(texts.sparkSession, trie_bytes), from_arrow_schema(_ROWS)
     by_content = F.xxhash64(F.length("text"), "digest")
     route = F.when(F.col("is_delegate"), by_content).otherwise(F.xxhash64("id", "digest"))
-    try:
-        settled = materialise(
-            texts.mapInArrow(lambda rows: _in_batches(_choose_delegates(rows, new_trie)), schema)
-            .repartition(route)
-            .mapInArrow(lambda rows: _settle_delegates(rows, new_trie), schema)
-            .drop("text")
-        )
-    finally:
-        spill_folder.remove()
+    settled = materialise(
+        texts.mapInArrow(lambda rows: _in_batches(_choose_delegates(rows, new_trie)), schema)
+        .repartition(route)
+        .mapInArrow(lambda rows: _settle_delegates(rows, new_trie), schema)
+        .drop("text")
+    )
     delegates = settled.where("is_delegate").select("id", "digest", "owner", "n_rows")
     answers = delegates.where("n_rows > 1").distinct().toDF("via", "of", "owner", "n_rows")
     others = settled.where("NOT is_delegate").selectExpr("id", "digest", "owner AS delegate")
@@ -115,10 +143,9 @@ def _with_owners(texts: DataFrame, trie_bytes: int) -> DataFrame:
 
 def _choose_delegates(batches: Batches, new_trie: Callable[[], OwnerTrie]) -> Iterator[tuple]:
     trie = new_trie()
-    for batch in batches:
+    for batch in in_slices(batches):
         for row_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
-            # The digest goes first to keep the trie shallow and its subtrees even.
-            trie.insert(hashlib.sha256(text).digest() + text, Terminal(row_id, 1, [row_id]))
+            trie.insert(_key(text), Terminal(row_id, 1, [row_id]))
     for key, terminal in trie.drain():
         digest, text = key[:_DIGEST_BYTES], key[_DIGEST_BYTES:]
         yield terminal.owner, digest, True, terminal.owner, terminal.n_rows, text
@@ -141,13 +168,13 @@ def _settle_delegates(batches: Batches, new_trie: Callable[[], OwnerTrie]) -> Ba
     )
 
 
-def _in_batches(rows: Iterable[tuple]) -> Batches:
+def _in_batches(rows: Iterable[tuple], schema: pa.Schema = _ROWS) -> Batches:
     held, n_bytes = [], 0
     for row in rows:
         held.append(row)
         n_bytes += _DIGEST_BYTES + len(row[-1] or b"")
         if n_bytes > _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*held)), schema=_ROWS)
+            yield pa.record_batch(list(zip(*held)), schema=schema)
             held, n_bytes = [], 0
     if held:
-        yield pa.record_batch(list(zip(*held)), schema=_ROWS)
+        yield pa.record_batch(list(zip(*held)), schema=schema)

@@ -17,21 +17,29 @@ _SPILLED = pa.schema(
         "owner": pa.int64(),
         "n_rows": pa.int64(),
         "members": pa.list_(pa.int64()),
+        "payload": pa.large_binary(),
     }
 )
 
 
 @dataclass
 class Terminal:
-    """What is known of one string: its smallest id, its number of rows, and the ids inserted."""
+    """What is known of one string: its smallest id, its number of rows, and the ids inserted.
+
+    ``payload`` is whatever else the owner's row holds.
+    """
 
     owner: int | None
     n_rows: int
     members: list[int | None]
+    payload: bytes = b""
+
+    def _rank(self) -> tuple:
+        return self.owner is None, self.owner or 0, self.payload
 
     def absorb(self, other: "Terminal") -> None:
-        if self.owner is None or (other.owner is not None and other.owner < self.owner):
-            self.owner = other.owner
+        if other._rank() < self._rank():
+            self.owner, self.payload = other.owner, other.payload
         self.n_rows += other.n_rows
         self.members += other.members
 
@@ -76,7 +84,7 @@ class OwnerTrie:
             child = node.children.get(key[depth])
             if child is None:
                 child = _Node(key[depth:])
-                self._n_bytes += len(child.label) + _NODE_BYTES
+                self._n_bytes += len(child.label) + len(terminal.payload) + _NODE_BYTES
             elif not key.startswith(child.label, depth):
                 shared = commonprefix([child.label, key[depth : depth + len(child.label)]])
                 child.label = child.label[len(shared) :]
