@@ -3,6 +3,7 @@
 A ragged array is given as its values and ``offsets``: row i has ``values[offsets[i]:offsets[i+1]]``.
 """
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -44,6 +45,7 @@ def in_slices(batches: Batches) -> Batches:
     for batch in batches:
         for start, stop in bounded_runs(batch["text"], _SLICE_BYTES):
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +62,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def plain_ascii(texts: pa.Array, separators: str) -> pa.Array:
+    """Texts with A to Z lower-cased and a space for each of some ASCII characters. Null is empty."""
+    signs, plain = string.ascii_uppercase + separators, string.ascii_lowercase + " " * len(separators)
+    data, offsets = bytes_of(texts.fill_null(""))
+    translated = data.tobytes().translate(bytes.maketrans(signs.encode(), plain.encode()))
+    return binary_array(np.frombuffer(translated, np.uint8), offsets).view(pa.large_string())
+
+
 def non_empty_parts(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lists of strings as a ragged array, without the empty strings."""
     parts = lists.flatten()
@@ -83,7 +93,7 @@ class WordMemo:
     variable, one memo serves all the tasks that a Python worker runs.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 96 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._known: list[pa.RecordBatch] = []

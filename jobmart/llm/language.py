@@ -5,6 +5,7 @@ its lower-cased runs of letters. No piece spans two of them, so the sum over all
 the text is the product of the sums for its words, and each distinct word is summed only once.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,7 @@ from jobmart.llm.batches import (
     bounded_runs,
     in_slices,
     non_empty_parts,
+    plain_ascii,
     row_sums,
     rows_of,
     split_words,
@@ -32,7 +34,7 @@ from jobmart.sources.scratch import ScratchScope, materialise
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 1000
-_LATTICE_CELLS = 1 << 21
+_LATTICE_CELLS = 1 << 19
 # Expected counts are added as whole multiples of 1/1024, so that their order cannot matter.
 _COUNT_UNITS = 1024
 
@@ -54,7 +56,7 @@ class LanguageModel:
         def predict(texts: pa.Array) -> pa.Array:
             totals = [np.zeros((0, len(labels) + 1))]
             for batch in in_slices([pa.record_batch({"text": texts})]):
-                tokens, offsets = split_words(batch["text"])
+                tokens, offsets = _tokens(batch["text"])
                 values, indices = memo.value.look_up(tokens)
                 columns = values.flatten().to_numpy().reshape(-1, len(labels) + 1).T.copy()
                 totals.append(np.column_stack([row_sums(c[indices], offsets) for c in columns]))
@@ -156,6 +158,11 @@ def _sample_by_language(rows: DataFrame, sample_size: int) -> tuple[list[str], D
     return languages, sample.select("language", "text")
 
 
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """A cheap first cut of all bytes. Only distinct tokens are then looked at as Unicode."""
+    return split_words(plain_ascii(texts, string.punctuation + string.digits))
+
+
 def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words in each token, lower-cased and led by a space, as a ragged array."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(tokens), r"[^\pL\pM]+", " ")
@@ -167,7 +174,7 @@ def _count_words(batches: Batches) -> Batches:
     for batch in in_slices(batches):
         for language in pc.unique(batch["language"]):
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            tokens, counts = pc.value_counts(split_words(texts)[0]).flatten()
+            tokens, counts = pc.value_counts(_tokens(texts)[0]).flatten()
             words, offsets = _letter_runs(tokens)
             found = pa.table({"word": words, "n": counts.take(rows_of(offsets))})
             summed = found.group_by("word", use_threads=False).aggregate([("n", "sum")])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from jobmart.llm import licence_texts
-from jobmart.llm.batches import binary_array, bytes_of, offsets_of, row_sums, rows_of, split_words
+from jobmart.llm.batches import offsets_of, plain_ascii, row_sums, rows_of, split_words
 
 UNKNOWN = "unknown"
 CONFIRMING_SIMILARITY = 0.75
@@ -17,13 +17,6 @@ CONFIRMING_SIMILARITY = 0.75
 _EXAMPLES_PER_FAMILY = 250
 _PENALTY = 2e-5
 _N_STEPS = 120
-_PLAIN_BYTES = np.frombuffer(
-    bytes.maketrans(
-        (string.ascii_uppercase + string.punctuation).encode(),
-        (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
-    ),
-    np.uint8,
-)
 
 
 class SparseRows(NamedTuple):
@@ -169,6 +162,5 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _plain_words(paragraphs: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words without ASCII capitals or punctuation, and with one spelling of "licence"."""
-    data, offsets = bytes_of(paragraphs)
-    plain = binary_array(_PLAIN_BYTES.take(data), offsets).view(pa.large_string())
+    plain = plain_ascii(paragraphs, string.punctuation)
     return split_words(pc.replace_substring(plain, "licenc", "licens"))
