@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.execution import spread_if_small
+from jobmart.sources.scratch import ScratchTable
+
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def for_all_cores(rows: DataFrame) -> DataFrame:
@@ -32,6 +35,15 @@ def boxed(rows: DataFrame, **beside: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *working)
 
 
+def id_list(ids: DataFrame) -> DataFrame:
+    """The distinct ids in any of the columns, as ``id``, to pick out or leave out heavy rows with.
+
+    They are counted first. Up to 16 MB of them are broadcast, which spares those rows a shuffle.
+    """
+    listed = ScratchTable(ids.select(F.explode(F.array(*ids.columns)).alias("id")).distinct())
+    return F.broadcast(listed.rows) if listed.n_rows <= _MAX_BROADCAST_IDS else listed.rows
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -39,7 +39,7 @@ class Copies:
     def representatives(self) -> DataFrame:
         """The row with the smallest ``id`` of each group, with the group's size as ``n_copies``."""
         chosen = self._rows.join(self._parts, self._key).where("id = representative")
-        return chosen.dropDuplicates(self._key).drop(*self._key, "representative")
+        return chosen.dropDuplicates([*self._key, "id"]).drop(*self._key, "representative")
 
     def members(self, findings: DataFrame) -> DataFrame:
         """Every row with its ``representative``, ``n_copies`` and what was found for that ``id``."""

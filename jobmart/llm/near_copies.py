@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jobmart.execution import union_all
 from jobmart.llm import forest
-from jobmart.llm.frames import boxed, id_and_text
+from jobmart.llm.frames import boxed, id_and_text, id_list
 from jobmart.llm.groups import Copies, components
 from jobmart.llm.shingles import shingle_sets, similar_pairs
 from jobmart.sources.scratch import ScratchScope, ScratchTable, materialise
@@ -58,15 +58,17 @@ def find_near_copies(
         distinct = materialise(copies.representatives())
         proposed = forest.search(distinct, threshold, leaf_size, slice_size)
         proposed = materialise(proposed.where(f"low < high OR n_trees >= {_MIN_CROWDED_TREES}"))
-        involved = proposed.select(F.explode(F.array("low", "high")).alias("id")).distinct()
-        sets = shingle_sets(texts.join(materialise(involved), "id", "left_semi"), shingle_words)
+        involved = texts.join(id_list(proposed.select("low", "high")), "id", "left_semi")
+        sets = materialise(shingle_sets(involved, shingle_words))
+        crowded = id_list(proposed.where("low = high").select("low"))
 
-        graph = _Graph(materialise(sets), Fraction(threshold).limit_denominator(10_000))
+        graph = _Graph(Fraction(threshold).limit_denominator(10_000))
         pairs = proposed.where("low < high").select("low", "high")
         first_tried = pairs.groupBy("high").agg(F.min("low").alias("low"))
-        graph.confirm(first_tried)
-        graph.confirm(graph.unconnected(pairs))
-        graph.confirm(graph.all_possible(proposed.where("low = high").selectExpr("low AS id")))
+        graph.confirm(first_tried, sets)
+        others = materialise(graph.unconnected(pairs.join(first_tried, pairs.columns, "left_anti")))
+        graph.confirm(others, sets.join(id_list(others), "id", "left_semi"))
+        graph.complete(sets.join(crowded, "id", "left_semi"))
 
         placed = copies.members(graph.components).select(
             "id", "size", F.coalesce("component", "representative").alias("component")
@@ -84,22 +86,20 @@ def find_near_copies(
 
 def drop_near_copies(documents: DataFrame, id_column: str = "doc_id", **settings) -> DataFrame:
     """The rows, unchanged, whose id :func:`find_near_copies` keeps under the given settings."""
-    with ScratchScope() as scope:
-        found = find_near_copies(documents, id_column=id_column, **settings)
-        dropped = scope.result(found.where("NOT kept").select(F.col(id_column).alias("id")))
+    found = find_near_copies(documents, id_column=id_column, **settings)
+    dropped = id_list(found.where("NOT kept").select(id_column))
     return boxed(documents, id=F.col(id_column)).join(dropped, "id", "left_anti").select("row.*")
 
 
 class _Graph:
-    """The links confirmed so far among some shingle sets, and the ``components`` that they form."""
+    """The links confirmed so far, and the ``components`` that they form."""
 
-    def __init__(self, sets: DataFrame, threshold: Fraction):
-        self._sets = sets
+    def __init__(self, threshold: Fraction):
         self._threshold = threshold
         self._links: list[ScratchTable] = []
 
-    def confirm(self, pairs: DataFrame) -> None:
-        found = ScratchTable(similar_pairs(pairs, self._sets, self._threshold))
+    def confirm(self, pairs: DataFrame, sets: DataFrame) -> None:
+        found = ScratchTable(similar_pairs(pairs, sets, self._threshold))
         if found.n_rows or not self._links:
             self._links.append(found)
             links = union_all(table.rows for table in self._links)
@@ -109,7 +109,13 @@ class _Graph:
         labelled = self._label(self._label(pairs, "low", "of_low"), "high", "of_high")
         return labelled.where("of_low != of_high").select("low", "high")
 
-    def all_possible(self, ids: DataFrame) -> DataFrame:
+    def complete(self, sets: DataFrame) -> None:
+        """Find every link that is still missing between the components of these sets."""
+        labelled = ScratchTable(self._label(sets, "id", "component"))
+        if labelled.n_rows:
+            self.confirm(self._all_possible(labelled.rows), labelled.rows)
+
+    def _all_possible(self, sets: DataFrame) -> DataFrame:
         """Every unconnected pair of these documents that prefix filtering cannot rule out.
 
         With shingles ordered from rare to common, two sets have no more in common than either has
@@ -117,7 +123,7 @@ class _Graph:
         Documents are paired by way of their components, so a large group is not paired with itself.
         """
         share, whole = self._threshold.as_integer_ratio()
-        rare = materialise(self._rarest_shingles(ids))
+        rare = materialise(self._rarest_shingles(sets))
         # The largest set that a document could match, were this the first shingle that they share.
         reach = (F.col("rest") * (whole + share) / share - F.col("size")).alias("reach")
         entries = rare.select("shingle", "component", "id", "size", reach)
@@ -138,11 +144,10 @@ class _Graph:
         ends = F.least("id", "other_id").alias("low"), F.greatest("id", "other_id").alias("high")
         return pairs.select(*ends).distinct()
 
-    def _rarest_shingles(self, ids: DataFrame) -> DataFrame:
+    def _rarest_shingles(self, sets: DataFrame) -> DataFrame:
         """The shingles at which a match could begin, of those that occur in several components."""
         share, whole = self._threshold.as_integer_ratio()
-        chosen = self._label(self._sets.join(ids, "id", "left_semi"), "id", "component")
-        held = chosen.withColumn("size", F.size("shingles").cast("long")).select(
+        held = sets.withColumn("size", F.size("shingles").cast("long")).select(
             "id", "component", "size", F.explode("shingles").alias("shingle")
         )
         spanning = (
