@@ -1,6 +1,5 @@
 """The ready-made corpus jobs, against SQL where it can state them, and on tables without rows."""
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
