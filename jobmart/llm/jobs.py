@@ -62,7 +62,7 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page may be used, by the longest of ``URL_RULES`` that fits. No rule allows it."""
+    """The verdict on each page by the longest of ``URL_RULES`` that fits; without one, allow."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
@@ -71,8 +71,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_corpus_table(spark, data_dir)).allocation()
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens, with its ids' checksum."""
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum."""
     documents = read_corpus_table(spark, data_dir)
     pieces = training_pieces(documents, tokenizer_dir).withColumn("ids_crc32", F.crc32("token_ids"))
     return place_pieces(pieces.drop("token_ids"), group_count(documents)).select(
@@ -83,7 +85,7 @@ def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def document_languages(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The language of every document. A third is ``held_out`` of training, to measure accuracy on."""
+    """The language of every document. A third is ``held_out`` of training, for measuring."""
     documents = read_corpus_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language_model(documents.where(~held_out), tokenizer_dir)
@@ -111,8 +113,8 @@ def pseudonymised_documents(
 ) -> DataFrame:
     """Every document with surrogates in place of its personal data and secrets.
 
-    Without a ``secret`` one is derived from all the texts, so surrogates change with the corpus. Give
-    your own to keep them from one release to the next.
+    Without a ``secret`` one is derived from all the texts, so surrogates change with the corpus.
+    Give your own to keep them from one release to the next.
     """
     documents = read_corpus_table(spark, data_dir)
     return replace_personal_data(documents, secret or secret_of(documents))
@@ -121,7 +123,7 @@ def pseudonymised_documents(
 def document_shards(
     spark: SparkSession, data_dir: str, folder: str | None = None, max_bytes: int = 16 << 20
 ) -> DataFrame:
-    """Write the documents as shards of at most 16 MiB of text, and read back where each one lies."""
+    """Write the documents as shards of at most 16 MiB of text, and read back where each lies."""
     directory = ShardDirectory(read_corpus_table(spark, data_dir), max_bytes)
     written = directory.write(output_folder(spark, folder, "shards"))
     placed = written.select("doc_id", "shard_id", text_bytes("text").alias("n_bytes"))
@@ -133,3 +135,17 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The family of licences that each document gives notice of, or ``unknown``."""
     documents = read_corpus_table(spark, data_dir)
     return scan_licences(documents, fit_licences(documents))
+
+
+JOBS = (
+    url_verdicts,
+    document_languages,
+    document_licences,
+    pseudonymised_documents,
+    exact_copies,
+    near_copies,
+    similar_embeddings,
+    source_mix,
+    packing_layout,
+    document_shards,
+)

@@ -3,24 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
-from jobmart.llm import jobs
+from jobmart.llm.__main__ import main
+from jobmart.llm.jobs import JOBS
 from jobmart.sources.tables import table_path
 from jobmart.statements import expected_sql
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, run_sql, stored_rows
 
 TABLES = ("documents", "embeddings", "pages")
-JOBS = (
-    jobs.url_verdicts,
-    jobs.source_mix,
-    jobs.pseudonymised_documents,
-    jobs.similar_embeddings,
-    jobs.packing_layout,
-    jobs.document_languages,
-    jobs.exact_copies,
-    jobs.near_copies,
-    jobs.document_shards,
-    jobs.document_licences,
-)
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if expected_sql(job)])
@@ -34,3 +23,8 @@ def test_job_returns_no_rows_for_empty_tables(spark, sample_dir, tmp_path, job):
         schema = pq.read_schema(table_path(sample_dir, name))
         pq.write_table(schema.empty_table(), table_path(tmp_path, name))
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_jobs_result(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, table_path(tmp_path, "verdicts")])
+    assert len(stored_rows(tmp_path, "verdicts")) == len(stored_rows(sample_dir, "pages"))
