@@ -2,6 +2,7 @@
 
 import ipaddress
 import string
+import unicodedata
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -51,7 +52,8 @@ def iban_digits(country: str, account: str) -> str:
 
 
 def _script(letter: str) -> str:
-    return CYRILLIC if "Ѐ" <= letter <= "ӿ" else GREEK if "Ͱ" <= letter <= "Ͽ" else LATIN
+    name = unicodedata.name(letter, "")
+    return CYRILLIC if "CYRILLIC" in name else GREEK if "GREEK" in name else LATIN
 
 
 def _outline(value: str) -> str:
@@ -69,7 +71,8 @@ def _read_email(written: str) -> tuple[str, str]:
 
 def _read_phone(written: str) -> tuple[str, str] | None:
     national = _signs(_COUNTRY_CODE.sub("", written)).lstrip("0")
-    return (national, NONZERO_DIGIT.ljust(len(national), DIGIT)) if 7 <= len(national) <= 13 else None
+    shape = NONZERO_DIGIT.ljust(len(national), DIGIT)
+    return (national, shape) if 7 <= len(national) <= 13 else None
 
 
 def _read_card(written: str) -> tuple[str, str] | None:
@@ -106,7 +109,7 @@ def _read_secret(written: str) -> tuple[str, str]:
 
 
 class _Format(NamedTuple):
-    """``cue`` is a cheap test that Arrow runs on all texts; ``pattern`` runs only where it holds."""
+    """``cue`` is a cheap test that Arrow runs on all texts; ``pattern`` runs where it holds."""
 
     kind: str
     cue: str
@@ -119,14 +122,26 @@ class _Format(NamedTuple):
                 yield Mention(self.kind, *match.span(), *entity)
 
 
-_COUNTRY_CODE = regex.compile(r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...)")
+# International calling codes have one of these beginnings, or else three digits.
+_COUNTRY_CODE = regex.compile(
+    r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|...)"
+)
 # The prefixes by which services mark their access keys.
 _ISSUERS = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk-|[rs]k_live_|xox[abp]-"
 _ISSUER = regex.compile(f"(?i)^(?:{_ISSUERS})(?=.{{16}})")
-_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']? *[=:]"""
+_SECRET_LABEL = (
+    r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)["']? *[=:]"""
+)
+_HAS_DIGIT = r"(?=[\w/+-]*?[0-9])"
 _SIGN = r"0-9\p{Latin}\p{Greek}\p{Cyrillic}"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_BEGINS, _ENDS = r"(?<![0-9A-Za-z]|[0-9][.-])", r"(?![0-9A-Za-z]|[.-][0-9])"
+
+
+def _number(*layouts: str) -> str:
+    """Any of some layouts of ASCII digits, unless it is part of a longer word or number."""
+    return rf"(?a)(?<![0-9A-Za-z]|\d[.-])(?:{'|'.join(layouts)})(?![0-9A-Za-z]|[.-]\d)"
+
+
 _FORMATS = (
     _Format(
         "email",
@@ -137,10 +152,13 @@ _FORMATS = (
     _Format(
         "secret",
         _SECRET_LABEL,
-        rf"""{_SECRET_LABEL} *(?:["']\K[^\s"']{{6,}}+(?=["'])|\K[\w/+-]{{8,}}+(?<=[0-9][\w/+-]*?))""",
+        rf"""{_SECRET_LABEL} *(?:["']\K[^\s"']{{6,}}+(?=["'])"""
+        rf"|\K{_HAS_DIGIT}[\w/+-]{{8,}}+(?:\.[\w/+-]++)*+)",
         _read_secret,
     ),
-    _Format("secret", _ISSUERS, rf"\b(?:{_ISSUERS})[\w-]{{16,}}+(?<=[0-9][\w-]*?)", _read_secret),
+    _Format(
+        "secret", _ISSUERS, rf"(?<![\w/+-])(?:{_ISSUERS}){_HAS_DIGIT}[\w-]{{16,}}", _read_secret
+    ),
     _Format(
         "iban",
         r"[A-Z]{2}\d\d ?[0-9A-Z]{4}",
@@ -150,20 +168,22 @@ _FORMATS = (
     _Format(
         "phone",
         r"\+\d|\d{3}[ .-]\d{4}|0\d[\d ./-]{8}",
-        rf"{_BEGINS}(?:(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}"
-        r"|\+[1-9](?:[ .()-]{0,2}[0-9]){7,10}[0-9]{0,4}(?:[ .-][0-9]{1,3}(?![ .-]?[0-9]))?"
-        rf"|0[1-9](?:[ .][0-9]{{2}}){{4}}|0[1-9][0-9]{{1,3}}[ /-][0-9]{{3,4}} ?[0-9]{{3,4}}){_ENDS}",
+        _number(
+            r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+            r"\+[1-9](?:[ .()-]{0,2}\d){7,10}\d{0,4}(?:[ .-]\d{1,3}(?![ .-]?\d))?",
+            r"0[1-9](?:[ .]\d\d){4}",
+            r"0[1-9]\d{1,3}[ /-]\d{3,4} ?\d{3,4}",
+        ),
         _read_phone,
     ),
     _Format(
         "card",
         r"\d{4}[ -]?\d{4}",
-        rf"{_BEGINS}(?:[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}"
-        rf"|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}}){_ENDS}",
+        _number(r"\d{13,19}", r"\d{4}(?:[ -]\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}"),
         _read_card,
     ),
-    _Format("ssn", r"\d-\d\d-\d", rf"{_BEGINS}[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_ENDS}", _read_number),
-    _Format("ipv4", r"\d\.\d+\.\d+\.\d", rf"{_BEGINS}{_OCTET}(?:\.{_OCTET}){{3}}{_ENDS}", _read_number),
+    _Format("ssn", r"\d-\d\d-\d", _number(r"\d{3}-\d\d-\d{4}"), _read_number),
+    _Format("ipv4", r"\d\.\d+\.\d+\.\d", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _read_number),
     _Format(
         "ipv6",
         r"[[:xdigit:]]{4}:[[:xdigit:]]*:",
