@@ -1,6 +1,7 @@
 """Work on whole Arrow batches of text inside a task, without a Python step for every word.
 
-A ragged array is given as its values and ``offsets``: row i has ``values[offsets[i]:offsets[i+1]]``.
+A ragged array is given as its values and ``offsets``: row i has
+``values[offsets[i]:offsets[i+1]]``.
 """
 
 import string
@@ -63,8 +64,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def plain_ascii(texts: pa.Array, separators: str) -> pa.Array:
-    """Texts with A to Z lower-cased and a space for each of some ASCII characters. Null is empty."""
-    signs, plain = string.ascii_uppercase + separators, string.ascii_lowercase + " " * len(separators)
+    """Texts with A to Z lower-cased and some ASCII characters as spaces. Null is empty."""
+    signs = string.ascii_uppercase + separators
+    plain = string.ascii_lowercase.ljust(len(signs))
     data, offsets = bytes_of(texts.fill_null(""))
     translated = data.tobytes().translate(bytes.maketrans(signs.encode(), plain.encode()))
     return binary_array(np.frombuffer(translated, np.uint8), offsets).view(pa.large_string())
@@ -89,8 +91,8 @@ class WordMemo:
     """Computes something once for each distinct word, as most words of a corpus are repeats.
 
     ``compute`` turns an array of words into an array of their values. A full memo forgets the words
-    that it met last, which are the rarest; that costs time and changes no result. Sent as a broadcast
-    variable, one memo serves all the tasks that a Python worker runs.
+    that it met last, which are the rarest; that costs time and changes no result. Sent as a
+    broadcast variable, one memo serves all the tasks that a Python worker runs.
     """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):

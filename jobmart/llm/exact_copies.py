@@ -89,7 +89,8 @@ def drop_exact_copies(
     has_text = F.col("row")[text_column].isNotNull()
     rows = rows.withColumn("row", F.col("row").withField(text_column, F.when(has_text, "")))
     reduce = partial(_owners_only, _trie_maker(documents.sparkSession, trie_bytes))
-    by_content = rows.mapInArrow(reduce, rows.schema).repartition(F.length("text"), F.xxhash64("text"))
+    delegates = rows.mapInArrow(reduce, rows.schema)
+    by_content = delegates.repartition(F.length("text"), F.xxhash64("text"))
     restored = F.col("row").withField(text_column, F.when(has_text, F.col("text").cast("string")))
     return by_content.mapInArrow(reduce, rows.schema).select(restored.alias("row")).select("row.*")
 
@@ -119,7 +120,10 @@ def _owners_only(new_trie: Callable[[], OwnerTrie], batches: Batches) -> Batches
         schema = batch.schema
         for row, row_id, text in zip(*batch.to_pydict().values()):
             trie.insert(_key(text), Terminal(row_id, 1, [], pickle.dumps(row)))
-    owners = ((pickle.loads(end.payload), end.owner, key[_DIGEST_BYTES:]) for key, end in trie.drain())
+    owners = (
+        (pickle.loads(terminal.payload), terminal.owner, key[_DIGEST_BYTES:])
+        for key, terminal in trie.drain()
+    )
     yield from _in_batches(owners, schema)
 
 

@@ -36,7 +36,7 @@ _N_LEADING_EQUAL = _EQUAL_LABELS.cumprod(axis=1).sum(axis=1)
 
 
 def signatures(texts: DataFrame, n_words: int, seed: int) -> DataFrame:
-    """Per ``id``: ``size`` and ``fingerprint`` of its shingle set, its ``regions`` and ``labels``."""
+    """Per ``id``: its shingle set's ``size``, ``fingerprint``, ``regions`` and ``labels``."""
     multipliers = np.random.default_rng(seed).integers(1 << 32, size=_N_MINIMA, dtype=np.uint32) | 1
 
     def sign(batches: Batches) -> Batches:
@@ -68,7 +68,7 @@ def signatures(texts: DataFrame, n_words: int, seed: int) -> DataFrame:
 
 
 def search(signed: DataFrame, threshold: float, leaf_size: int, slice_size: int) -> DataFrame:
-    """Candidate pairs ``low`` and ``high``, with ``n_trees``, the number of trees that propose them.
+    """Candidate pairs ``low`` and ``high``, with the ``n_trees`` that propose them.
 
     Each region is followed down until at most ``leaf_size`` documents share a prefix, and those are
     paired. Every document is also paired with its longest-prefix neighbour and with the least id of
@@ -123,8 +123,8 @@ def _propose(rows: pa.RecordBatch, threshold: float, leaf_size: int) -> pa.Recor
 
     pairs = [*_leaf_mates(shared, crowd_depth), _nearest(shared), _with_least_id(shared, ids)]
     one, other = np.concatenate(pairs, axis=1)
-    distinct = np.unique((np.minimum(one, other) * len(rows) + np.maximum(one, other))[one != other])
-    one, other = np.divmod(distinct, len(rows))
+    numbered = np.minimum(one, other) * len(rows) + np.maximum(one, other)
+    one, other = np.divmod(np.unique(numbered[one != other]), len(rows))
 
     # Unequal minima still have equal labels a quarter of the time. Allow five standard deviations.
     expected = threshold + (1 - threshold) / 4
@@ -144,7 +144,7 @@ def _common_prefix(differences: np.ndarray) -> np.ndarray:
 
 
 def _crowd_depth(shared: np.ndarray, leaf_size: int) -> np.ndarray:
-    """For each row, its longest prefix that more than ``leaf_size`` rows have; -1 if there is none."""
+    """For each row, its longest prefix that more than ``leaf_size`` rows have, or else -1."""
     padded = np.pad(shared, leaf_size - 1, constant_values=-1)
     of_window = sliding_window_view(padded, leaf_size).min(axis=1)
     return sliding_window_view(of_window, leaf_size + 1).max(axis=1)

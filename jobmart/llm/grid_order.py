@@ -6,8 +6,8 @@ by their cell in a grid of width epsilon on those axes. Two intervals of that se
 joining their parts, unless their bounding boxes lie more than epsilon apart. Spark runs this
 recursion down to blocks of a few megabytes, and tasks go on from there. No link is missed.
 
-How much is skipped depends on the data. Where no direction spreads the vectors by more than epsilon,
-every pair of blocks is multiplied out, and the work grows with the square of the rows.
+How much is skipped depends on the data. Where no direction spreads the vectors by more than
+epsilon, every pair of blocks is multiplied out, and the work grows with the square of the rows.
 """
 
 import math
@@ -45,7 +45,7 @@ class GridOrder:
         self._epsilon = math.sqrt(2 - 2 * threshold) + _SLACK
         (usual_length,) = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()
         axes = _principal_axes(vectors, min(usual_length, _MAX_PROJECTED_COORDINATES))
-        self._n_coordinates = axes.shape[1] + 1
+        self._coordinates = range(axes.shape[1] + 1)
         epsilon = self._epsilon
 
         @F.arrow_udf("point array<double>, cell binary")
@@ -79,7 +79,7 @@ class GridOrder:
 
     def _enclose(self, boxes: DataFrame) -> DataFrame:
         corners = (
-            F.array(*(extreme(F.col(name)[axis]) for axis in range(self._n_coordinates))).alias(name)
+            F.array(*(extreme(F.col(name)[axis]) for axis in self._coordinates)).alias(name)
             for name, extreme in (("low", F.min), ("high", F.max))
         )
         return boxes.groupBy("node").agg(*corners)
@@ -97,7 +97,7 @@ class GridOrder:
                 f"greatest(0, left_part.low[{axis}] - right_part.high[{axis}],"
                 f" right_part.low[{axis}] - left_part.high[{axis}])"
             )
-            for axis in range(self._n_coordinates)
+            for axis in self._coordinates
         )
         close = pairs.where(sum(gap * gap for gap in gaps) <= self._epsilon**2)
         parts = close.select("left_part.node", "right_part.node").toDF("left", "right")

@@ -42,7 +42,7 @@ class Copies:
         return chosen.dropDuplicates([*self._key, "id"]).drop(*self._key, "representative")
 
     def members(self, findings: DataFrame) -> DataFrame:
-        """Every row with its ``representative``, ``n_copies`` and what was found for that ``id``."""
+        """Every row with its ``representative``, ``n_copies`` and the findings on that ``id``."""
         found = findings.withColumnRenamed("id", "representative")
         return self._rows.join(self._parts.join(found, "representative", "left"), self._key)
 
@@ -62,8 +62,8 @@ def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
 def components(links: DataFrame, n_links: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``component``, the least id reachable, for each ``id`` that reaches a lesser one.
 
-    ``links`` has ``n_links`` rows of ``low`` and ``high``. Each task shrinks a bounded share of them
-    to stars, and joins merge the stars of different tasks.
+    ``links`` has ``n_links`` rows of ``low`` and ``high``. Each task shrinks a bounded share of
+    them to stars, and joins merge the stars of different tasks.
     """
 
     def to_stars(batches: Batches) -> Batches:

@@ -66,7 +66,7 @@ class LanguageModel:
         return predict(text)
 
     def _evidence(self, tokens: pa.Array) -> pa.Array:
-        """Per token: its log-likelihood in each language and in none, and its words with letters."""
+        """Per token: its log-likelihood in each language and in none, and its number of words."""
         uniform = np.full(len(self.vocabulary), -np.log(len(self.vocabulary)))
         models = np.column_stack([self.log_probabilities, uniform])
         words, offsets = _letter_runs(tokens)
@@ -106,7 +106,7 @@ def fit_languages(
         return LanguageModel(vocabulary, languages, probabilities)
     shared_vocabulary = broadcast_with_code(labelled.sparkSession, vocabulary)
     with ScratchScope():
-        counted = for_all_cores(sample).mapInArrow(_count_words, "language int, word string, n long")
+        counted = sample.mapInArrow(_count_words, "language int, word string, n long")
         by_word = spread(counted, "language", "word").groupBy("language", "word")
         words = materialise(by_word.agg(F.sum("n").alias("n")))
         for _ in range(n_passes):
@@ -155,7 +155,7 @@ def _sample_by_language(rows: DataFrame, sample_size: int) -> tuple[list[str], D
     position = F.array_position(F.lit(languages).cast("array<string>"), F.col("label"))
     indexed = drawn.withColumn("language", position.cast("int") - 1)
     sample = indexed.where(F.col("draw") <= F.get(limits, "language"))
-    return languages, sample.select("language", "text")
+    return languages, for_all_cores(sample.select("language", "text"))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

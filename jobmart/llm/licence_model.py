@@ -29,7 +29,8 @@ class SparseRows(NamedTuple):
         return self.columns[self.offsets[index] : self.offsets[index + 1]]
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        return np.column_stack([row_sums(each.take(self.columns), self.offsets) for each in matrix.T])
+        products = [row_sums(column.take(self.columns), self.offsets) for column in matrix.T]
+        return np.column_stack(products)
 
     def transposed(self, n_columns: int) -> "SparseRows":
         rows = rows_of(self.offsets)[np.argsort(self.columns, kind="stable")]
@@ -51,8 +52,8 @@ class NGrams:
     def found_in(self, paragraphs: pa.Array) -> SparseRows:
         (word_rows, words), (pair_rows, pairs) = self._occurrences(paragraphs)
         pairs = self._pair_numbers[pairs]
-        cells = np.append(word_rows * self.size + words, (pair_rows * self.size + pairs)[pairs >= 0])
-        cells.sort()
+        pair_cells = (pair_rows * self.size + pairs)[pairs >= 0]
+        cells = np.sort(np.append(word_rows * self.size + words, pair_cells))
         rows, columns = np.divmod(cells[np.diff(cells, prepend=-1) > 0], self.size)
         return SparseRows(columns, np.searchsorted(rows, np.arange(len(paragraphs) + 1)))
 
@@ -70,8 +71,9 @@ class LicenceModel:
     """Fitted to distorted licence templates, and to decoys and ``prose`` as the unknown class.
 
     ``prose`` is a bounded sample of ordinary paragraphs; any that hold a template are left out.
-    Probabilities are calibrated on examples that the fit has not seen and that are distorted more, by
-    a temperature and a shift of the unknown class. ``classes`` lists the families, then ``unknown``.
+    Probabilities are calibrated on examples that the fit has not seen and that are distorted more,
+    by a temperature and a shift of the unknown class. ``classes`` lists the families, then
+    ``unknown``.
     """
 
     def __init__(self, prose: list[str], seed: int = 0):
@@ -102,7 +104,7 @@ class LicenceModel:
         return _softmax(self._scores(paragraphs))
 
     def similarities(self, paragraph: np.ndarray) -> np.ndarray:
-        """Per family, the largest share of a template's word pairs that a paragraph's n-grams hold."""
+        """Per family, the largest share of a template's word pairs among a paragraph's n-grams."""
         present = np.zeros((self.ngrams.size, 1))
         present[paragraph] = 1
         shares = self._template_pairs.times(present)[:, 0] / np.diff(self._template_pairs.offsets)
@@ -114,29 +116,33 @@ class LicenceModel:
     def _examples(
         self, prose: list[str], chance: random.Random, noise: float
     ) -> tuple[SparseRows, np.ndarray]:
+        def context() -> str:
+            return chance.choice(prose) if prose and chance.random() < 0.3 else ""
+
         def distorted(sentence: str) -> str:
             kept = " ".join(word for word in sentence.split() if chance.random() >= noise)
-            before, after = (chance.choice(prose) if prose and chance.random() < 0.3 else "" for _ in "ba")
-            return f"{before} {kept} {after}"
+            return f"{context()} {kept} {context()}"
 
         texts, labels = [], []
         for label, (family, sentences) in enumerate(licence_texts.templates().items()):
             passages = licence_texts.PASSAGES.get(family, sentences)
             for _ in range(_EXAMPLES_PER_FAMILY):
-                texts.append(distorted(chance.choice(passages if chance.random() < 0.2 else sentences)))
+                wordings = passages if chance.random() < 0.2 else sentences
+                texts.append(distorted(chance.choice(wordings)))
                 labels.append(label)
         unknown = ["", *prose, *map(distorted, licence_texts.decoys() * 3)]
         labels += [self.classes.index(UNKNOWN)] * len(unknown)
         return self.ngrams.found_in(pa.array(texts + unknown)), np.array(labels)
 
     def _fit(self, examples: SparseRows, labels: np.ndarray) -> None:
-        """Minimise the penalised log loss by gradient steps with momentum, scaled for each weight."""
+        """Minimise the penalised log loss by adaptive gradient steps with momentum."""
         by_ngram = examples.transposed(self.ngrams.size)
         wanted = np.eye(len(self.classes))[labels]
         momentum = squares = 0
         for _ in range(_N_STEPS):
             errors = (self.probabilities(examples) - wanted) / len(labels)
-            slope = np.vstack((by_ngram.times(errors) + _PENALTY * self._weights, errors.sum(axis=0)))
+            of_weights = by_ngram.times(errors) + _PENALTY * self._weights
+            slope = np.vstack((of_weights, errors.sum(axis=0)))
             squares = squares + slope**2
             momentum = 0.9 * momentum + 0.2 * slope / (np.sqrt(squares) + 1e-3)
             self._weights -= momentum[:-1]

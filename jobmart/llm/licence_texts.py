@@ -19,8 +19,12 @@ NAMES = {
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
     ),
-    "CC-BY-ND": ("a Creative Commons Attribution-NoDerivatives License", "CC BY-ND 4.0", "CC BY-ND 3.0"),
-    "CC-BY-SA": ("a Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA 3.0"),
+    "CC-BY-ND": (
+        "a Creative Commons Attribution-NoDerivatives License", "CC BY-ND 4.0", "CC BY-ND 3.0"
+    ),
+    "CC-BY-SA": (
+        "a Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA 3.0"
+    ),
     "GPL": (
         "the GNU General Public License, version 3",
         "the GNU General Public License, version 2",
@@ -83,7 +87,9 @@ PASSAGES = {
         "The above copyright notice and this permission notice shall be included in all copies or"
         " substantial portions of the Software.",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "proprietary": (
         "All rights reserved.",
         "Alle Rechte vorbehalten.",

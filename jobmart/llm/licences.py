@@ -55,14 +55,15 @@ def scan_licences(
     """For every row: its id, ``licence``, ``probability``, ``families`` and ``notices``.
 
     Every paragraph of the whole text is classified. A paragraph is a line, with those that follow
-    while it breaks off in mid-sentence. ``notices`` lists the paragraphs that are more likely a notice
-    than not: their ``paragraph`` number from 0, likeliest ``family``, its ``probability``, and their
-    ``similarity`` to that family's nearest template. From ``min_similarity`` up, one is ``confirmed``.
+    while it breaks off in mid-sentence. ``notices`` lists the paragraphs that are more likely a
+    notice than not: their ``paragraph`` number from 0, likeliest ``family``, its ``probability``,
+    and their ``similarity`` to that family's nearest template. From ``min_similarity`` up, one is
+    ``confirmed``.
 
-    ``families`` are those of the confirmed notices, sorted. ``licence`` and ``probability`` are those of
-    the likeliest; a tie goes to the higher similarity and then to the last family by name. Without a
-    confirmed notice, as for a null or empty text, they are ``unknown`` and null. Null and repeated ids
-    are passed through, other columns are ignored, and no rows give no rows.
+    ``families`` are those of the confirmed notices, sorted. ``licence`` and ``probability`` are
+    those of the likeliest; a tie goes to the higher similarity and then to the last family by name.
+    Without a confirmed notice, as for a null or empty text, they are ``unknown`` and null. Null and
+    repeated ids are passed through, other columns are ignored, and no rows give no rows.
     """
     scan = partial(_scan, broadcast_with_code(documents.sparkSession, model))
     texts = id_and_text(documents, id_column, text_column)
@@ -92,7 +93,6 @@ def _scan(shared_model: Broadcast, batches: Batches) -> Batches:
         for index in np.flatnonzero(of_families.sum(axis=1) > 0.5):
             family, row = of_families[index].argmax(), rows[index]
             similarity = model.similarities(ngrams.row(index))[family]
-            notices[row].append(
-                (of_families[index, family], similarity, model.classes[family], index - offsets[row])
-            )
+            probability, paragraph = of_families[index, family], index - offsets[row]
+            notices[row].append((probability, similarity, model.classes[family], paragraph))
         yield pa.record_batch([batch["id"], notices], schema=_SCANNED)

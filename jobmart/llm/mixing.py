@@ -82,8 +82,8 @@ class Mix:
     one gives nothing. See :func:`fill_to_caps` for the targets. No document is taken more often
     than ``max_epochs``, rounded up. The choice depends only on the rows and the corpus's seed.
 
-    Rows equal in id, text and source are all measured, and are taken equally often. Ids may be null.
-    Other columns play no part, and a corpus without rows or words gives an empty mix.
+    Rows equal in id, text and source are all measured, and are taken equally often. Ids may be
+    null. Other columns play no part, and a corpus without rows or words gives an empty mix.
     """
 
     def __init__(
@@ -96,7 +96,8 @@ class Mix:
         self._corpus = corpus
         if isinstance(weights, Mapping):
             stated = [(source, float(weight)) for source, weight in weights.items()]
-            weights = corpus.sources.sparkSession.createDataFrame(stated, "source string, weight double")
+            spark = corpus.sources.sparkSession
+            weights = spark.createDataFrame(stated, "source string, weight double")
         weights = weights.select("source", F.col("weight").cast("double"))
         with ScratchScope() as scope:
             weighted = materialise(_by_source(corpus.sources, weights))
@@ -106,7 +107,7 @@ class Mix:
             self._plan = scope.result(_cut_fractions(corpus.sizes, plan))
 
     def allocation(self) -> DataFrame:
-        """For every row: its id, ``size``, ``source_size``, ``target``, ``taken`` and ``n_copies``."""
+        """Per row: its id, ``size``, ``source_size``, ``target``, ``taken`` and ``n_copies``."""
         return _by_source(self._corpus.sizes, self._plan).select(
             F.col("id").alias(self._corpus.id_column),
             "size",
@@ -120,9 +121,9 @@ class Mix:
     def rows(self) -> DataFrame:
         """The mixed corpus: each row of the documents, unchanged, as often as it is taken."""
         corpus = self._corpus
-        planned = _by_source(boxed(corpus.documents, source=corpus.source, draw=corpus.draw), self._plan)
+        drawn = boxed(corpus.documents, source=corpus.source, draw=corpus.draw)
         repeats = F.explode(F.array_repeat(F.lit(0), _n_copies().cast("int")))
-        return planned.select("row", repeats).select("row.*")
+        return _by_source(drawn, self._plan).select("row", repeats).select("row.*")
 
 
 def _by_source(rows: DataFrame, of_source: DataFrame) -> DataFrame:
@@ -147,12 +148,9 @@ def _cut_fractions(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     the bands finds the one that holds the cut, and only that band is gone through one by one.
     """
     band_documents = F.greatest(F.sqrt("n_documents"), F.lit(_MIN_BAND_DOCUMENTS))
-    plan = plan.withColumns(
-        {
-            "n_bands": F.ceil(F.col("n_documents") / band_documents),
-            "wanted": F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"),
-        }
-    )
+    n_bands = F.ceil(F.col("n_documents") / band_documents)
+    wanted = F.rint(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
+    plan = plan.withColumns({"n_bands": n_bands, "wanted": wanted})
     fractions = plan.select("source", "n_bands", "wanted")
     banded = _by_source(sizes, fractions).where("wanted > 0").withColumn("band", _band())
     bands = banded.groupBy("source", "wanted", "band").agg(F.sum("size").alias("size"))

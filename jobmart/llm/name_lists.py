@@ -18,7 +18,9 @@ GIVEN_NAMES = {
         Thomas William Wolfgang
     """.split(),
     (CYRILLIC, FEMININE): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    (CYRILLIC, MASCULINE): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Пётр Сергей".split(),
+    (CYRILLIC, MASCULINE): """
+        Александр Алексей Андрей Владимир Дмитрий Иван Михаил Пётр Сергей
+    """.split(),
     (GREEK, FEMININE): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     (GREEK, MASCULINE): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }

@@ -1,7 +1,7 @@
 """Near-duplicate detection with a MinHash LSH forest.
 
 Documents with equal shingle sets are searched as one. The forest proposes pairs, and only pairs
-whose full sets are similar enough become links. Pairs are confirmed in three rounds, each skipping
+whose full sets are similar enough become links. Pairs are confirmed in three passes, each skipping
 those that are connected already, so a large group costs about one comparison for each member:
 
 1. each document with the least of its proposed partners;
@@ -41,8 +41,8 @@ def find_near_copies(
 
     Words are the runs between ASCII white space of the whole text, with A to Z lower-cased. Two
     documents are linked if the Jaccard similarity of their sets of shingles is at least
-    ``threshold``; the forest is sized for 0.7 and above. ``component_id`` is the least id that links
-    lead to, and that document is ``kept``. See :func:`forest.search` for the two sizes.
+    ``threshold``; the forest is sized for 0.7 and above. ``component_id`` is the least id that
+    links lead to, and that document is ``kept``. See :func:`forest.search` for the two sizes.
 
     A text with fewer than ``shingle_words`` words is one shingle. A null or blank text, and a row
     with a null id, links with nothing and is kept. Rows that repeat an id are all returned, and are
@@ -156,9 +156,8 @@ class _Graph:
             .where("spans")
         )
         common_first = Window.partitionBy("id").orderBy(F.desc("n"), "shingle")
-        ranked = held.join(materialise(spanning), "shingle").select(
-            "shingle", "component", "id", "size", F.row_number().over(common_first).cast("long").alias("rest")
-        )
+        rest = F.row_number().over(common_first).cast("long").alias("rest")
+        ranked = held.join(materialise(spanning), "shingle").select(*held.columns, rest)
         return ranked.where(F.col("rest") * whole >= F.col("size") * share)
 
     def _label(self, rows: DataFrame, column: str, label: str) -> DataFrame:

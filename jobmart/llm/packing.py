@@ -113,25 +113,27 @@ def place_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to the pieces of :func:`cut_into_pieces`, in one shuffle.
 
-    Only ``doc_id``, ``occurrence``, ``start`` and ``length`` are read and the rest is carried along,
-    so drop ``token_ids`` first if the layout is all you need. Take ``n_groups`` from
-    :func:`group_count`. Pieces of equal length are taken in an order drawn from ``seed``. A sequence's
-    pieces lie without gaps from offset 0; sequence ids are unique but not consecutive.
+    Only ``doc_id``, ``occurrence``, ``start`` and ``length`` are read and the rest is carried
+    along, so drop ``token_ids`` first if the layout is all you need. Take ``n_groups`` from
+    :func:`group_count`. Pieces of equal length are taken in an order drawn from ``seed``. A
+    sequence's pieces lie without gaps from offset 0; sequence ids are unique but not consecutive.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "occurrence", "start")
-    drawn = {"group": F.pmod(draw, F.lit(n_groups)).cast("int"), "size": F.col("length"), "draw": draw}
-    dealt = boxed(pieces.drop("sequence_id", "offset"), **drawn)
+    group_no = F.pmod(draw, F.lit(n_groups)).cast("int")
+    unplaced = pieces.drop("sequence_id", "offset")
+    dealt = boxed(unplaced, group=group_no, size=F.col("length"), draw=draw)
 
     def first_fit_decreasing(group: pa.Table) -> pa.Table:
         group = group.sort_by([("size", "descending"), ("draw", "ascending")])
         bins = CapacityTree(len(group), sequence_length)
         sequences, offsets = np.array([bins.place(size) for size in group["size"].to_pylist()]).T
-        first_id = group["group"][0].as_py() << _SEQUENCE_BITS
-        return pa.table({"row": group["row"], "sequence_id": first_id + sequences, "offset": offsets})
+        sequences += group["group"][0].as_py() << _SEQUENCE_BITS
+        return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets})
 
-    placed = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     groups = dealt.repartitionById(task_count(pieces.sparkSession), "group").groupBy("group")
-    return groups.applyInArrow(first_fit_decreasing, placed).select("row.*", "sequence_id", "offset")
+    placed = groups.applyInArrow(first_fit_decreasing, schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def build_sequences(

@@ -1,9 +1,10 @@
 """Replacing personal data by surrogates that are consistent across a whole corpus.
 
-A first pass lists the distinct entities, as keyed hashes. Each draws a surrogate, and joins find the
-draws that hit a real value of the corpus or another entity's surrogate; those draw again. The second
-pass rewrites the texts. It derives first draws from the key alone, so only the few entities that drew
-again are joined to their documents, and an address that is in every document is no hot key.
+A first pass lists the distinct entities, as keyed hashes. Each draws a surrogate, and joins find
+the draws that hit a real value of the corpus or another entity's surrogate; those draw again. The
+second pass rewrites the texts. It derives first draws from the key alone, so only the few entities
+that drew again are joined to their documents, and an address that is in every document is no hot
+key.
 """
 
 from functools import partial
@@ -32,18 +33,19 @@ def replace_personal_data(
 ) -> DataFrame:
     """For every row: its id, the rewritten ``text``, ``n_replaced`` and the ``spans`` replaced.
 
-    E-mail addresses, phone, card, bank and social security numbers, IP addresses, access secrets and
-    names in Latin, Cyrillic and Greek script are replaced in the whole text. A span is the ``kind``,
-    ``start`` and ``end`` of a surrogate, in code points of the new text. A name is recognised by a
-    title or a common given name, and then wherever else that document uses its words.
+    E-mail addresses, phone, card, bank and social security numbers, IP addresses, access secrets
+    and names in Latin, Cyrillic and Greek script are replaced in the whole text. A span is the
+    ``kind``, ``start`` and ``end`` of a surrogate, in code points of the new text. A name is
+    recognised by a title or a common given name, and then wherever else that document uses its
+    words.
 
-    A surrogate keeps format, capitals, script, check digits and the gender of a name. One entity has
-    one surrogate in all documents however it is written, and no two of a kind share one. Apart from
-    common given names, none is a value that was found in the corpus. Where a format has run out of
-    unused values, the surrogate is a label like ``[ipv4-5f0c...]``.
+    A surrogate keeps format, capitals, script, check digits and the gender of a name. One entity
+    has one surrogate in all documents however it is written, and no two of a kind share one. Apart
+    from common given names, none is a value that was found in the corpus. Where a format has run
+    out of unused values, the surrogate is a label like ``[ipv4-5f0c...]``.
 
-    A text without personal data, null and empty ones included, is returned as it is. Null and repeated
-    ids are passed through, other columns are ignored, and no rows give no rows.
+    A text without personal data, null and empty ones included, is returned as it is. Null and
+    repeated ids are passed through, other columns are ignored, and no rows give no rows.
     """
     key = SurrogateKey(secret)
     texts = id_and_text(documents, id_column, text_column, null_text=None)
@@ -52,7 +54,8 @@ def replace_personal_data(
         listed = texts.mapInArrow(partial(_list_entities, key), from_arrow_schema(_MENTIONED))
         mentioned = materialise(listed)
         redrawn = mentioned.join(_redraws(mentioned, key), "entity").groupBy("document")
-        redraws = scope.result(redrawn.agg(F.collect_set(F.struct("entity", "attempt")).alias("redraws")))
+        attempts = F.collect_set(F.struct("entity", "attempt"))
+        redraws = scope.result(redrawn.agg(attempts.alias("redraws")))
     rewritten = texts.join(redraws, "document", "left").mapInArrow(
         partial(_rewrite_all, key), from_arrow_schema(_REWRITTEN)
     )
@@ -82,8 +85,8 @@ def _list_entities(key: SurrogateKey, batches: Batches) -> Batches:
 def _redraws(mentioned: DataFrame, key: SurrogateKey) -> DataFrame:
     """The ``attempt`` at which each ``entity`` gets a free surrogate, unless that is its first.
 
-    Of entities that draw the same value, the least keeps it. A name that is used for both genders has
-    two shapes, and is settled once the draws for both are free.
+    Of entities that draw the same value, the least keeps it. A name that is used for both genders
+    has two shapes, and is settled once the draws for both are free.
     """
     pending = ScratchTable(mentioned.drop("document").distinct())
     taken = [pending.rows.selectExpr("entity AS drawn")]
@@ -119,7 +122,8 @@ def _rewrite_all(key: SurrogateKey, batches: Batches) -> Batches:
     for batch in in_slices(batches):
         texts, spans = batch["text"].cast(pa.binary()).to_pylist(), [[]] * len(batch)
         for row, text, mentions in find_mentions(batch["text"]):
-            attempts = {each["entity"]: each["attempt"] for each in batch["redraws"][row].as_py() or ()}
+            redraws = batch["redraws"][row].as_py() or ()
+            attempts = {each["entity"]: each["attempt"] for each in redraws}
             texts[row], spans[row] = _rewrite(key, text, mentions, attempts)
         yield pa.record_batch([batch["id"], texts, spans], schema=_REWRITTEN)
 

@@ -28,8 +28,8 @@ class ShardDirectory:
     distributed as the corpus. Slots that are still too large there get a further, deeper page.
 
     The hash covers ``seed``, id and text, so null ids and copies of a text spread like other rows,
-    and a null text has no bytes. What no bit can part, a single text over the limit or rows equal in
-    id and text, gets a shard to itself that is marked ``oversized``. No rows give no shards.
+    and a null text has no bytes. What no bit can part, a single text over the limit or rows equal
+    in id and text, gets a shard to itself that is marked ``oversized``. No rows give no shards.
     """
 
     def __init__(
@@ -63,7 +63,7 @@ class ShardDirectory:
                 first_depth = depth + 1
 
     def manifest(self) -> DataFrame:
-        """Per ``shard_id``: ``prefix``, ``local_depth``, ``shard_bytes``, ``shard_rows``, ``oversized``."""
+        """Per ``shard_id``: its prefix, depth, bytes and rows, and whether it is ``oversized``."""
         slots = union_all(self._pages.values())
         shards = slots.groupBy("shard_id").agg(
             F.sum("n_bytes").alias("shard_bytes"), F.sum("n_rows").alias("shard_rows")
@@ -95,7 +95,11 @@ class ShardDirectory:
 
     def _page(self, sizes: DataFrame, first_depth: int, depth: int) -> DataFrame:
         """The slots at ``depth`` that have a shard: their shortest prefix that need not split."""
-        totals = F.sum("n_bytes").alias("n_bytes"), F.min("low").alias("low"), F.max("high").alias("high")
+        totals = (
+            F.sum("n_bytes").alias("n_bytes"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+        )
         slots = (
             sizes.select(_prefix(depth), "n_bytes", "key", "key")
             .toDF("slot", "n_bytes", "low", "high")

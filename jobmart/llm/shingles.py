@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobmart.llm.batches import Batches, in_slices, split_words
 
@@ -63,5 +62,5 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
 
     # Hubs are low ends. They are joined last, when their rows weigh enough to show as skew.
     for end in ("high", "low"):
-        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"{end}_set")), end)
+        pairs = pairs.join(sets.select("id", "shingles").toDF(end, f"{end}_set"), end)
     return pairs.mapInArrow(confirm, "low long, high long")

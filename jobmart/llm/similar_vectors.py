@@ -25,9 +25,9 @@ def find_similar_vectors(
     two blocks of about ``block_values`` numbers each.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
-    and so does a row with a null id. Vectors of unequal length are never linked. Rows that repeat an
-    id are all returned, and are one node that has all their links. Other columns are ignored, and no
-    rows give no rows.
+    and so does a row with a null id. Vectors of unequal length are never linked. Rows that repeat
+    an id are all returned, and are one node that has all their links. Other columns are ignored,
+    and no rows give no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")

@@ -35,7 +35,7 @@ class SurrogateKey:
         # among those of their script and gender, which keeps them distinct and moves every one.
         self._next_name = {}
         for names in GIVEN_NAMES.values():
-            cycle = sorted((self.entity("given_name", name.lower()), name.lower()) for name in names)
+            cycle = sorted((self.entity("given_name", one), one) for one in map(str.lower, names))
             for (entity, _), (_, name) in zip(cycle, cycle[1:] + cycle[:1]):
                 self._next_name[entity] = name
 
@@ -74,7 +74,8 @@ class SurrogateKey:
     def _numbers(self, label: bytes) -> Iterator[int]:
         seed = hmac.digest(self._secret, b"draw:" + label, "sha256")
         for index in count():
-            yield int.from_bytes(hashlib.blake2b(index.to_bytes(8), key=seed, digest_size=8).digest())
+            block = hashlib.blake2b(index.to_bytes(8), key=seed, digest_size=8)
+            yield int.from_bytes(block.digest())
 
 
 def written_like(surrogate: str, mention: Mention, original: str) -> str:

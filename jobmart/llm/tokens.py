@@ -17,7 +17,7 @@ _SPACES, _STOPS = b" \n", b"!#$%&)*,-."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, or else in the folder ``TOKENIZER_DIR`` names."""
+    """The path of a vocabulary file in ``folder``, or else in ``$TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"give the folder that holds {name}, or set TOKENIZER_DIR")
@@ -58,7 +58,7 @@ class TextEncoder:
         self._memo = WordMemo(self._encode_each)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. A call for each word would cost as much as the encoding."""
+        """The ids of each word as bytes. One call for each word would double the cost."""
         ids, n_ids = [np.zeros(0, TOKEN_TYPE)], np.zeros(len(words), np.int64)
         for start, stop in bounded_runs(words, _BYTES_PER_CALL):
             texts = [word.decode(errors="replace") for word in words[start:stop].to_numpy(False)]

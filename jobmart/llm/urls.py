@@ -1,9 +1,9 @@
 """Allowing and blocking URLs by a sort-merge range join with the rules.
 
-With its labels reversed, ``blog.example.org`` has the key ``org.example.blog.``, and a host with all
-its subdomains becomes one interval: the keys that begin with its own. Such intervals nest or lie
-apart. URLs and rules are sorted together, and one sweep keeps the open intervals on a stack, which
-thus holds exactly the rules of the current URL's host and of its parent domains.
+With its labels reversed, ``blog.example.org`` has the key ``org.example.blog.``, and a host with
+all its subdomains becomes one interval: the keys that begin with its own. Such intervals nest or
+lie apart. URLs and rules are sorted together, and one sweep keeps the open intervals on a stack,
+which thus holds exactly the rules of the current URL's host and of its parent domains.
 
 The keys are cut into ranges with equally many URLs, if need be in the middle of a host. A rule goes
 to each range that its interval overlaps, so the list of rules is never broadcast.

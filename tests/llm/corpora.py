@@ -13,7 +13,9 @@ CLASHING_NAMES = """
 """.split()
 
 
-def table(spark: SparkSession, rows: Iterable[tuple], schema="doc_id long, text string") -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[tuple], schema="doc_id long, text string"
+) -> DataFrame:
     """The rows, with further columns that any careless operator would trip over."""
     frame = spark.createDataFrame(list(rows), schema)
     extra = (name for name in [*CLASHING_NAMES, "dotted.name"] if name not in frame.columns)

@@ -90,7 +90,8 @@ def test_texts_in_no_learned_language_are_rejected(spark, model):
 def test_ties_go_to_the_first_language_and_no_labels_give_none(spark):
     documents = table(spark, [(1, "abab")])
     twins = table(spark, [("abab", "b"), ("abab", "a")] * 40, LABELLED)
-    ((_, language, score),) = identify_languages(documents, fit_languages(twins, VOCABULARY, 1)).collect()
+    tied = fit_languages(twins, VOCABULARY, sample_size=1)
+    _, language, score = identify_languages(documents, tied).first()
     assert language == "a" and math.isclose(score, 0.5, abs_tol=0.01)
     unlabelled = fit_languages(table(spark, [("abab", None)], LABELLED), VOCABULARY)
     assert_same_rows(identify_languages(documents, unlabelled), [(1, "und", 0.0)])

@@ -71,7 +71,10 @@ def test_odd_rows_are_repeated_as_allocated_and_keep_their_columns(spark):
     mix = Mix(Corpus(documents), {"short": 1, None: 1})
     assert_same_rows(
         mix.allocation().select("doc_id", "size", "n_copies"),
-        [(id_, len((text or "").encode().split()), 3 if source else 1) for id_, text, source in rows],
+        [
+            (id_, len((text or "").encode().split()), 3 if source else 1)
+            for id_, text, source in rows
+        ],
     )
     assert mix.rows().columns == documents.columns
     assert_same_rows(

@@ -64,7 +64,9 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = random_words(random.Random(5), 202)
     texts = [words[:101], words[:81], words[101:], words[101:181]]
     found = find_near_copies(table(spark, enumerate(map(" ".join, texts))), 2)
-    assert_same_rows(found, [(0, 100, 0, True), (1, 80, 0, False), (2, 100, 2, True), (3, 79, 3, True)])
+    assert_same_rows(
+        found, [(0, 100, 0, True), (1, 80, 0, False), (2, 100, 2, True), (3, 79, 3, True)]
+    )
 
 
 def test_odd_rows_each_get_a_result(spark):
@@ -76,7 +78,10 @@ def test_odd_rows_each_get_a_result(spark):
     dropped = {8: 4, 2**63 - 1: -(2**63)}
     assert_same_rows(
         find_near_copies(documents),
-        [(id_, size, dropped.get(id_, id_), id_ not in dropped) for (id_, _), size in zip(rows, sizes)],
+        [
+            (id_, size, dropped.get(id_, id_), id_ not in dropped)
+            for (id_, _), size in zip(rows, sizes)
+        ],
     )
     staying = table(spark, (row for row in rows if row[0] not in dropped))
     assert_same_rows(drop_near_copies(documents), staying)

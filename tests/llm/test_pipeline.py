@@ -23,7 +23,10 @@ EXACT_COPY, NEAR_COPY, UNLABELLED = 10_005, 10_006, 10_007
 def corpus(sample_dir) -> list[dict]:
     rows = stored_rows(sample_dir, "documents")
     longest, second, third = sorted(rows, key=lambda row: -len(row["text"]))[:3]
-    rows += [rows[0] | {"doc_id": doc_id, "text": text, "lang": None} for doc_id, text in UNREADABLE.items()]
+    rows += [
+        rows[0] | {"doc_id": doc_id, "text": text, "lang": None}
+        for doc_id, text in UNREADABLE.items()
+    ]
     rows += [longest | {"doc_id": EXACT_COPY}] * 2
     rows.append(second | {"doc_id": NEAR_COPY, "text": second["text"] + " The end."})
     backwards = " ".join(reversed(third["text"].split()))
@@ -62,7 +65,9 @@ def test_all_but_the_last_stage_return_documents_unchanged(corpus, results):
 def test_unreadable_texts_go_and_clean_ones_stay(corpus, results):
     dropped = (ids(corpus) - ids(results["language_id"])).keys()
     assert dropped >= UNREADABLE.keys()
-    assert all(len(row["text"]) < 20 for row in corpus if row["doc_id"] in dropped - UNREADABLE.keys())
+    assert all(
+        len(row["text"]) < 20 for row in corpus if row["doc_id"] in dropped - UNREADABLE.keys()
+    )
 
 
 def test_one_row_of_each_text_and_one_of_each_near_group_stay(results):
@@ -76,7 +81,8 @@ def test_one_row_of_each_text_and_one_of_each_near_group_stay(results):
 
 def test_the_mix_repeats_some_documents_and_keeps_the_number_of_words(results):
     before, after = (
-        sum(len(row["text"].split()) for row in results[name]) for name in ("near_dedup", "source_mixing")
+        sum(len(row["text"].split()) for row in results[name])
+        for name in ("near_dedup", "source_mixing")
     )
     assert after == pytest.approx(before, rel=0.01)
     assert set(ids(results["source_mixing"]).values()) == {1, 2, 3}
@@ -89,7 +95,8 @@ def test_the_pieces_spell_every_row_of_the_mix(results):
         starts = range(0, len(tokens), 1024)
         expected.update((row["doc_id"], tokens[start : start + 1024].tobytes()) for start in starts)
     assert Counter((row["doc_id"], row["token_ids"]) for row in results["packing"]) == expected
-    assert len({(row["sequence_id"], row["offset"]) for row in results["packing"]}) == expected.total()
+    places = {(row["sequence_id"], row["offset"]) for row in results["packing"]}
+    assert len(places) == expected.total()
 
 
 def test_a_whole_run_gives_the_same_pieces_and_keeps_only_its_result(spark, data_dir, results):

@@ -16,7 +16,9 @@ def split_one_by_one(hashed: list[tuple], limit: int, prefix: str = "") -> list[
     return [
         placed
         for longer in (f"{prefix}0", f"{prefix}1")
-        for placed in split_one_by_one([r for r in hashed if r[1].startswith(longer)], limit, longer)
+        for placed in split_one_by_one(
+            [r for r in hashed if r[1].startswith(longer)], limit, longer
+        )
     ]
 
 
@@ -38,10 +40,11 @@ def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark):
 
 
 def test_a_growing_corpus_only_splits_shards(spark):
-    before, after = (
-        dict(ShardDirectory(table(spark, uneven_rows(n)), 8000).assigned()["doc_id", "shard_id"].collect())
-        for n in (1000, 1500)
-    )
+    def shards(n_rows: int) -> dict[int, int]:
+        directory = ShardDirectory(table(spark, uneven_rows(n_rows)), 8000)
+        return dict(directory.assigned().select("doc_id", "shard_id").collect())
+
+    before, after = shards(1000), shards(1500)
     assert all(f"{after[doc_id]:b}".startswith(f"{shard:b}") for doc_id, shard in before.items())
     assert 0 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < 1000
 

@@ -16,7 +16,14 @@ def test_urls_are_parsed_and_judged_as_stated(spark):
     )
     long_path = "/es/" + "x" * 200_000
     expected = [
-        (1, "HTTP://A.Example.ORG/es/ok?x#y", "a.example.org", "/es/ok", "a.example.org/es/ok", "allow"),
+        (
+            1,
+            "HTTP://A.Example.ORG/es/ok?x#y",
+            "a.example.org",
+            "/es/ok",
+            "a.example.org/es/ok",
+            "allow",
+        ),
         (2, "http://b.a.example.org/es/", "b.a.example.org", "/es/", "example.org/es/", "block"),
         (2, "http://b.a.example.org/es/", "b.a.example.org", "/es/", "example.org/es/", "block"),
         (3, "http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
@@ -65,7 +72,9 @@ def test_sweep_agrees_with_trying_every_rule(spark, configure, n_ranges):
 def test_incomplete_rules_are_ignored_and_unknown_verdicts_refused(spark):
     pages = table(spark, [(1, "x://a.org/b"), (2, None)], PAGES)
     schema = "host string, path string, verdict string"
-    incomplete = [(None, "/", "block"), ("", "", "block"), ("a.org", "/b", None), ("org", None, "block")]
+    incomplete = [
+        (None, "/", "block"), ("", "", "block"), ("a.org", "/b", None), ("org", None, "block")
+    ]
     assert_same_rows(
         judge_urls(pages, table(spark, incomplete, schema)).select("page_id", "rule", "verdict"),
         [(1, "org", "block"), (2, None, "allow")],
