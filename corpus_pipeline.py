@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
-All but the last return rows of ``docs`` unchanged. No rows give no rows, and any further columns are
-carried along whatever their names.
+All but the last return rows of ``docs`` unchanged. No rows give no rows, and any further columns
+are carried along whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ from jobmart.sources.scratch import ScratchScope, ScratchTable
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that are in none of them.
 
-    Null and empty texts, and those without a letter, go. A row without a label is judged by its text
-    like any other; if no row has a label, no language is known and nothing stays.
+    Null and empty texts, and those without a letter, go. A row without a label is judged by its
+    text like any other; if no row has a label, no language is known and nothing stays.
     """
     return keep_identified(docs, jobs.language_model(docs))
 
