@@ -33,8 +33,8 @@ def top_skills_by_occupation(
     tables = open_tables(spark, data_dir)
     group = ["snapshot_id", "idesco_level_4"]
     labels = tables.table(SKILL_DICTIONARY.table).select(SKILL, "escoskill_level_3")
-    known = _skills_by_occupation(tables, selection).join(labels, SKILL, "left_semi")
-    top = top_per_group(count_rows(known, *group, SKILL), group, [SKILL], k).join(labels, SKILL)
+    counts = count_rows(_skills_by_occupation(tables, selection), *group, SKILL)
+    top = top_per_group(counts.join(labels, SKILL), group, [SKILL], k)
     return top.select(*group, "position", SKILL, "escoskill_level_3", "n_postings")
 
 
