@@ -6,7 +6,9 @@ They have the supplier's own column names and order, and a numeric ``general_id`
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from jobmart.execution import fits_broadcast, task_count
 from jobmart.functions.dates import split_date
 from jobmart.functions.values import non_empty, numeric_advert_id
 from jobmart.schema import POSTING_DIMENSIONS, SKILL, SKILL_DICTIONARY, SKILLS_FILE
@@ -88,11 +90,15 @@ def widen_postings(postings: DataFrame, dimensions: Mapping[str, DataFrame]) ->
 def widen_skills(dated_skills: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """34 columns for each skill fact, which must come with its posting's ``grab_date``."""
     columns = (f"{name} AS {_SKILL_HEADERS.get(name, name)}" for name in SKILLS_FILE.columns)
-    return (
-        dated_skills.withColumns({"general_id": numeric_advert_id(), **split_date("grab_date")})
-        .join(dimensions[SKILL_DICTIONARY.table], SKILL, "left")
-        .selectExpr(*columns, "snapshot_id")
-    )
+    facts = dated_skills.withColumns({"general_id": numeric_advert_id(), **split_date("grab_date")})
+    entries, key = dimensions[SKILL_DICTIONARY.table], [SKILL]
+    if not fits_broadcast(entries):
+        # One skill has a tenth of the facts. With a copy of each entry per salt, tasks share it.
+        n_salts = task_count(facts.sparkSession) // 2 + 1
+        facts = facts.withColumn("salt", F.pmod(F.hash("general_id"), n_salts))
+        entries = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+        key.append("salt")
+    return facts.join(entries, key, "left").selectExpr(*columns, "snapshot_id")
 
 
 def named_companies(postings: DataFrame) -> DataFrame:
