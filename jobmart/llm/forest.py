@@ -27,6 +27,7 @@ N_TREES = 32
 
 _REGION_DEPTH = 4
 _N_MINIMA = N_TREES * _REGION_DEPTH
+_LEAF_SIZE = 3
 _SHINGLES_AT_ONCE = 1024
 _SHIFTS = (6, 4, 2, 0)
 # For the difference of two path bytes: which of its four labels are equal, first label first.
@@ -67,14 +68,14 @@ def signatures(texts: DataFrame, n_words: int, seed: int) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
-def search(signed: DataFrame, threshold: float, leaf_size: int, slice_size: int) -> DataFrame:
+def search(signed: DataFrame, threshold: float, region_size: int, slice_size: int) -> DataFrame:
     """Candidate pairs ``low`` and ``high``, with the ``n_trees`` that propose them.
 
-    Each region is followed down until at most ``leaf_size`` documents share a prefix, and those are
-    paired. Every document is also paired with its longest-prefix neighbour and with the least id of
-    its region. Pairs whose sizes or labels rule the threshold out are not emitted.
+    The depth adapts to each region. One of up to ``region_size`` documents is a single leaf. A
+    larger one is *crowded*, and is followed down until at most three documents share a prefix.
+    Every document is paired with the others of its leaf, with its longest-prefix neighbour, and
+    with the least id of its region, unless their sizes or labels rule the threshold out.
 
-    A region with more than ``leaf_size`` documents is *crowded*: not all its pairs were looked at.
     Rows with ``low`` equal to ``high`` say in how many trees that document's region is crowded.
     A region larger than ``slice_size`` is dealt over several tasks.
     """
@@ -92,7 +93,7 @@ def search(signed: DataFrame, threshold: float, leaf_size: int, slice_size: int)
 
     def sweep(batches: Batches) -> Batches:
         for rows in _whole_regions(batches):
-            yield _propose(rows, threshold, leaf_size)
+            yield _propose(rows, threshold, region_size)
 
     ordered = spread(placed, "region").sortWithinPartitions("region", "path", "id")
     proposed = ordered.mapInArrow(sweep, "low long, high long")
@@ -112,14 +113,15 @@ def _whole_regions(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _propose(rows: pa.RecordBatch, threshold: float, leaf_size: int) -> pa.RecordBatch:
+def _propose(rows: pa.RecordBatch, threshold: float, region_size: int) -> pa.RecordBatch:
     regions, ids, sizes = (rows[name].to_numpy() for name in ("region", "id", "size"))
     paths = bytes_of(rows["path"])[0].reshape(len(rows), N_TREES)
     # shared[i]: how many labels rows i - 1 and i have in common; -1 where a region begins or ends.
     shared = np.full(len(rows) + 1, -1)
     inner = np.flatnonzero(regions[1:] == regions[:-1]) + 1
     shared[inner] = _common_prefix(paths[inner] ^ paths[inner - 1])
-    crowd_depth = _crowd_depth(shared, leaf_size)
+    is_crowded = _crowd_depth(shared, region_size) >= 0
+    crowd_depth = np.where(is_crowded, _crowd_depth(shared, _LEAF_SIZE), -1)
 
     pairs = [*_leaf_mates(shared, crowd_depth), _nearest(shared), _with_least_id(shared, ids)]
     one, other = np.concatenate(pairs, axis=1)
@@ -132,7 +134,7 @@ def _propose(rows: pa.RecordBatch, threshold: float, leaf_size: int) -> pa.Recor
     n_equal = _N_EQUAL[paths[one] ^ paths[other]].sum(axis=1)
     smaller, larger = np.sort((sizes[one], sizes[other]), axis=0)
     possible = (n_equal >= fewest_equal) & (smaller >= np.floor(threshold * larger))
-    crowded = ids[(crowd_depth >= 0) | rows["is_hot"].to_numpy(zero_copy_only=False)]
+    crowded = ids[is_crowded | rows["is_hot"].to_numpy(zero_copy_only=False)]
     low, high = np.sort((ids[one[possible]], ids[other[possible]]), axis=0)
     return pa.record_batch({"low": np.append(low, crowded), "high": np.append(high, crowded)})
 

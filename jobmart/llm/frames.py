@@ -7,7 +7,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.execution import spread_if_small
+from jobmart.execution import spread_if_small, union_all
 from jobmart.sources.scratch import ScratchTable
 
 _MAX_BROADCAST_IDS = 2_000_000
@@ -40,7 +40,7 @@ def id_list(ids: DataFrame) -> DataFrame:
 
     They are counted first. Up to 16 MB of them are broadcast, which spares those rows a shuffle.
     """
-    listed = ScratchTable(ids.select(F.explode(F.array(*ids.columns)).alias("id")).distinct())
+    listed = ScratchTable(union_all(ids.select(name).toDF("id") for name in ids.columns).distinct())
     return F.broadcast(listed.rows) if listed.n_rows <= _MAX_BROADCAST_IDS else listed.rows
 
 

@@ -31,7 +31,7 @@ def find_near_copies(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    leaf_size: int = 16,
+    region_size: int = 16,
     slice_size: int = 50_000,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -48,7 +48,7 @@ def find_near_copies(
     with a null id, links with nothing and is kept. Rows that repeat an id are all returned, and are
     one node of the graph. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, leaf_size, slice_size) < 1:
+    if not 0 < threshold <= 1 or min(shingle_words, region_size, slice_size) < 1:
         raise ValueError("threshold must be above 0 and at most 1, and all sizes positive")
     texts = id_and_text(documents, id_column, text_column)
     with ScratchScope() as scope:
@@ -56,7 +56,7 @@ def find_near_copies(
         linkable = F.col("id").isNotNull() & (F.col("size") > 0)
         copies = Copies(signed.where(linkable))
         distinct = materialise(copies.representatives())
-        proposed = forest.search(distinct, threshold, leaf_size, slice_size)
+        proposed = forest.search(distinct, threshold, region_size, slice_size)
         proposed = materialise(proposed.where(f"low < high OR n_trees >= {_MIN_CROWDED_TREES}"))
         involved = texts.join(id_list(proposed.select("low", "high")), "id", "left_semi")
         sets = materialise(shingle_sets(involved, shingle_words))

@@ -56,7 +56,7 @@ def test_no_link_is_lost_in_crowded_or_sliced_regions(spark):
     texts = [passage + random_words(chance, chance.randint(20, 28)) for _ in range(250)]
     texts += [edited(chance, original, chance.randint(5, 6)) for _ in range(250)]
     rows = numbered(chance, [*texts, passage, *[original] * 200])
-    found = find_near_copies(table(spark, rows), 2, leaf_size=2, slice_size=40)
+    found = find_near_copies(table(spark, rows), 2, region_size=2, slice_size=40)
     assert_same_rows(found, by_all_pairs(rows, 2))
 
 
