@@ -157,7 +157,16 @@ _FORMATS = (
         _read_secret,
     ),
     _Format(
-        "secret", _ISSUERS, rf"(?<![\w/+-])(?:{_ISSUERS}){_HAS_DIGIT}[\w-]{{16,}}", _read_secret
+        "secret",
+        _ISSUERS,
+        rf"(?<![\w/+-])(?:(?:{_ISSUERS}){_HAS_DIGIT}[\w-]{{16,}}|AKIA[A-Z]{{16}}\b)",
+        _read_secret,
+    ),
+    _Format(
+        "secret",
+        "PRIVATE KEY-----",
+        r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+\K[\w/+=\s]{40,}+",
+        _read_secret,
     ),
     _Format(
         "iban",
