@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-_SLICE_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -44,7 +44,7 @@ def bounded_runs(texts: pa.Array, max_bytes: int) -> Iterable[tuple[int, int]]:
 def in_slices(batches: Batches) -> Batches:
     """Cut batches to a few megabytes of ``text``, which bounds the memory for their words."""
     for batch in batches:
-        for start, stop in bounded_runs(batch["text"], _SLICE_BYTES):
+        for start, stop in bounded_runs(batch["text"], BATCH_BYTES):
             yield batch.slice(start, stop - start)
             pa.default_memory_pool().release_unused()
 
@@ -95,7 +95,7 @@ class WordMemo:
     broadcast variable, one memo serves all the tasks that a Python worker runs.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 56 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._known: list[pa.RecordBatch] = []

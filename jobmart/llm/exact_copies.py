@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from jobmart.llm.batches import Batches, in_slices
+from jobmart.llm.batches import BATCH_BYTES, Batches, in_slices
 from jobmart.llm.frames import boxed, for_all_cores, id_and_text
 from jobmart.llm.patricia import OwnerTrie, Terminal
 from jobmart.sources.scratch import materialise, shared_folder
@@ -35,7 +35,6 @@ _ROWS = pa.schema(
     }
 )
 _DIGEST_BYTES = hashlib.sha256().digest_size
-_BATCH_BYTES = 4 << 20
 
 
 def find_exact_copies(
@@ -177,7 +176,7 @@ def _in_batches(rows: Iterable[tuple], schema: pa.Schema = _ROWS) -> Batches:
     for row in rows:
         held.append(row)
         n_bytes += _DIGEST_BYTES + len(row[-1] or b"")
-        if n_bytes > _BATCH_BYTES:
+        if n_bytes > BATCH_BYTES:
             yield pa.record_batch(list(zip(*held)), schema=schema)
             held, n_bytes = [], 0
     if held:

@@ -8,13 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.execution import spread_if_small, union_all
+from jobmart.llm.batches import BATCH_BYTES
 from jobmart.sources.scratch import ScratchTable
 
 _MAX_BROADCAST_IDS = 2_000_000
 
 
 def for_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small to give each core a task; work on texts is costly."""
+    """Ready texts for Python tasks: give each core some, and have them sent in small batches.
+
+    The second lowers a limit of the session. At Spark's default, the copies of one batch on both
+    sides of the pipe take a quarter of a gigabyte for each task.
+    """
+    spark = rows.sparkSession
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spread_if_small(rows, share=1)
 
 

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.frames import boxed, for_all_cores
+from jobmart.execution import spread_if_small
+from jobmart.llm.frames import boxed
 from jobmart.sources.scratch import ScratchScope, materialise
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -65,7 +66,7 @@ class Corpus:
         self.source = F.col(source_column).cast("string")
         self.draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 1)
         texts = documents.select(id_column, self.source, self.draw, text_column)
-        texts = for_all_cores(texts.toDF("id", "source", "draw", "text"))
+        texts = spread_if_small(texts.toDF("id", "source", "draw", "text"), share=1)
         size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
         self.sizes = materialise(texts.select("id", "source", "draw", size.alias("size")))
         self.sources = materialise(
