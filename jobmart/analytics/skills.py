@@ -208,7 +208,13 @@ def reach_from_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def _skills_by_occupation(tables: StarSchema, selection: Selection) -> DataFrame:
-    """The skill facts that have a posting, with that posting's ``idesco_level_4``."""
+    """The skill facts that have a posting, with that posting's ``idesco_level_4``.
+
+    The two facts grow together, so they are merged by partition: a broadcast would build all the
+    postings into one table on one core. Only a region filter can make the postings the small side.
+    """
     postings = tables.look_up(tables.postings(selection), OCCUPATION, "idesco_level_4")
     occupations = postings.select(*POSTING_KEY, "idesco_level_4")
+    if selection.regions is None:
+        occupations = occupations.hint("merge")
     return tables.skills_to_join(selection).join(occupations, POSTING_KEY)

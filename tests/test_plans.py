@@ -86,6 +86,13 @@ def test_the_occupation_is_looked_up_per_posting(spark, configure, sample_dir, p
     assert shuffled and not any("skill" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize("job", [skills.top_skills_by_occupation, skills.skills_per_occupation])
+def test_postings_are_broadcast_only_when_a_region_narrows_them(spark, sample_dir, plan_of, job):
+    assert "SortMergeJoin" in plan_of(job(spark, sample_dir))
+    narrowed = job(spark, sample_dir, selection=Selection(regions=["ITC4"]))
+    assert "SortMergeJoin" not in plan_of(narrowed)
+
+
 def test_a_large_snapshot_is_split_and_a_selection_prunes_partitions(spark, tmp_path, plan_of):
     facts = spark.range(1_601_000).selectExpr(
         "if(id < 1600000, 'BIG_2025_1', concat('AA_2025_', id % 10)) AS snapshot_id",
