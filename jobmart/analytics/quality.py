@@ -8,7 +8,7 @@ from jobmart.operators.counting import count_rows
 from jobmart.operators.dimensions import ENTRY_KEY, codes_by_dimension
 from jobmart.operators.validation import audit
 from jobmart.schema import DIMENSIONS, SKILL, SKILL_DICTIONARY, SKILL_FACT_KEY
-from jobmart.sources.star import EVERYTHING, Selection
+from jobmart.sources.star import EVERYTHING, Selection, StarSchema
 from jobmart.sources.warehouse import open_tables
 
 
@@ -17,12 +17,7 @@ def dimension_reference_audit(
 ) -> DataFrame:
     """Per snapshot and dimension, the fact rows whose code is null, stored, or dangling."""
     tables = open_tables(spark, data_dir)
-    skill_codes = tables.skills(selection).select(
-        "snapshot_id",
-        F.lit(SKILL_DICTIONARY.table).alias("dim_table"),
-        F.col(SKILL).alias("dim_key"),
-    )
-    codes = codes_by_dimension(tables.postings(selection), "snapshot_id").unionByName(skill_codes)
+    codes = _codes_in_use(tables, selection)
     stored = tables.dimension_entries(DIMENSIONS).select(*ENTRY_KEY, F.lit(True).alias("stored"))
     return (
         codes.join(stored, ENTRY_KEY, "left")
@@ -40,7 +35,9 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat a load's audit on what is stored, as is wise after an import or a restore.
 
     A snapshot is ``intact`` if it is catalogued with the counts that its facts have, no posting
-    lacks an id, no posting or skill fact is repeated, and each skill fact has a posting.
+    lacks an id, no posting or skill fact is repeated, each skill fact has a posting, and no code is
+    ambiguous. ``n_ambiguous_codes`` counts the facts' uses of a key that its dimension holds more
+    than once; a join with that dimension would multiply those facts.
     """
     tables = open_tables(spark, data_dir)
     catalogue = tables.table("dim_snapshot").select(
@@ -48,12 +45,21 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     copies = count_rows(tables.skills(), *SKILL_FACT_KEY, name="n").where("n > 1")
     repeated_skills = copies.groupBy("snapshot_id").agg(F.expr("sum(n - 1) AS n_repeated_skills"))
+    entries = count_rows(tables.dimension_entries(DIMENSIONS), *ENTRY_KEY, name="n")
+    ambiguous = _codes_in_use(tables).join(entries.where("n > 1"), ENTRY_KEY, "left_semi")
     sizes = ["n_postings", "n_skills"]
-    faults = ["n_null_ids", "n_repeats", "n_repeated_skills", "n_orphan_skills"]
+    faults = [
+        "n_null_ids",
+        "n_repeats",
+        "n_repeated_skills",
+        "n_orphan_skills",
+        "n_ambiguous_codes",
+    ]
     as_listed = "listed.n_postings <=> n_postings AND listed.n_skills <=> n_skills"
     return (
         audit(tables.postings(), tables.skills())
         .join(repeated_skills, "snapshot_id", "left")
+        .join(count_rows(ambiguous, "snapshot_id", name="n_ambiguous_codes"), "snapshot_id", "left")
         .join(catalogue, "snapshot_id", "full")
         .fillna(0, sizes + faults)
         .select(
@@ -102,3 +108,13 @@ def source_coverage_breaks(
         before.alias("n_before"),
         signal.alias("signal"),
     )
+
+
+def _codes_in_use(tables: StarSchema, selection: Selection = EVERYTHING) -> DataFrame:
+    """``snapshot_id``, ``dim_table`` and ``dim_key`` of each code in either fact table."""
+    skill_codes = tables.skills(selection).select(
+        "snapshot_id",
+        F.lit(SKILL_DICTIONARY.table).alias("dim_table"),
+        F.col(SKILL).alias("dim_key"),
+    )
+    return codes_by_dimension(tables.postings(selection), "snapshot_id").unionByName(skill_codes)

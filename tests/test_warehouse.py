@@ -150,3 +150,23 @@ def test_integrity_notices_facts_that_the_catalogue_counts_but_storage_lacks(spa
     warehouse.import_tables({"dim_snapshot": open_tables(spark, source).table("dim_snapshot")})
     report = warehouse_integrity(spark, str(tmp_path / "out")).select("snapshot_id", "intact")
     assert rows_of(report) == [("AA_2025_1", False), ("AA_2025_2", True)]
+
+
+def test_integrity_notices_codes_that_a_dimension_holds_twice(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        dim_snapshot=catalogued("AA_2025_1", "AA_2025_2"),
+        dim_geography=[{"idcity": code, "city": city} for code, city in ("1a", "1b", "2c")],
+        dim_esco_skill=[{"idescoskill_level_3": key} for key in "xxy"],
+        fact_postings=[
+            {"snapshot_id": "AA_2025_1", "general_id": "1", "idcity": "1", "idsector": "1"},
+            {"snapshot_id": "AA_2025_2", "general_id": "1", "idcity": "2"},
+        ],
+        fact_skills=skill_rows({"1": "xy"}) + skill_rows({"1": "y"}, "AA_2025_2"),
+    )
+    report = warehouse_integrity(spark, data_dir)
+    assert_same_rows(
+        report.select("snapshot_id", "n_ambiguous_codes", "intact"),
+        [("AA_2025_1", 2, False), ("AA_2025_2", 0, True)],
+    )
+    assert_same_table(report, run_sql(data_dir, expected_sql(warehouse_integrity)))
