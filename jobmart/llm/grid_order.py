@@ -4,7 +4,7 @@ Between unit vectors a cosine of at least t is a distance of at most epsilon, th
 2 - 2t, and projecting on the leading principal axes can only shorten a distance. Vectors are sorted
 by their cell in a grid of width epsilon on those axes. Two intervals of that sequence are joined by
 joining their parts, unless their bounding boxes lie more than epsilon apart. Spark runs this
-recursion down to blocks of a few megabytes, and tasks go on from there. No link is missed.
+recursion down to blocks that fit a task, and tasks go on from there. No link is missed.
 
 How much is skipped depends on the data. Where no direction spreads the vectors by more than
 epsilon, every pair of blocks is multiplied out, and the work grows with the square of the rows.
@@ -37,7 +37,9 @@ _SLACK = 1e-3
 class GridOrder:
     """Rows of ``id``, ``vector`` and ``n_copies`` in grid order, cut into numbered blocks.
 
-    There must be some, and each vector must be finite and not zero.
+    There must be some, and each vector must be finite and not zero. A block is sent once to every
+    block near it, so there are only as many as give each core a pair and keep a block within
+    ``block_values`` numbers.
     """
 
     def __init__(self, vectors: DataFrame, threshold: float, block_values: int):
@@ -48,13 +50,15 @@ class GridOrder:
         self._coordinates = range(axes.shape[1] + 1)
         epsilon = self._epsilon
 
-        @F.arrow_udf("point array<double>, cell binary")
+        @F.arrow_udf("point array<float>, cell binary")
         def locate(column: pa.Array) -> pa.Array:
             return _locate(column, axes, epsilon)
 
         located = vectors.withColumn("at", locate("vector")).select(*vectors.columns, "at.*")
         numbered = number_rows(located, F.size("vector"), "cell", "id")
-        block_size = max(block_values // usual_length, 1)
+        fewest_blocks = math.sqrt(2 * vectors.sparkSession.sparkContext.defaultParallelism)
+        largest_block = max(block_values // usual_length, 1)
+        block_size = min(math.ceil(numbered.n_rows / math.ceil(fewest_blocks)), largest_block)
         self.n_blocks = math.ceil(numbered.n_rows / block_size)
         self._rows = numbered.rows.withColumn("block", F.expr(f"code DIV {block_size}"))
         self._axes = axes
@@ -112,13 +116,15 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        matrix = pc.list_flatten(vectors.take(rows)).to_numpy().astype(float).reshape(-1, length)
-        matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-        yield rows, matrix, np.linalg.norm(matrix, axis=1, keepdims=True)
+        alike = vectors if len(rows) == len(vectors) else vectors.take(rows)
+        matrix = pc.list_flatten(alike).to_numpy().astype(float).reshape(-1, length)
+        largest = np.maximum(matrix.max(axis=1), -matrix.min(axis=1))
+        np.ldexp(matrix, -np.frexp(largest)[1][:, None], out=matrix)
+        yield rows, matrix, np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
 
 
 def _project(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    return units[:, : len(axes)] @ axes[: units.shape[1]]
+    return units[:, : len(axes)] @ axes[: units.shape[1]].astype(units.dtype)
 
 
 def _principal_axes(vectors: DataFrame, n_coordinates: int) -> np.ndarray:
@@ -143,15 +149,15 @@ def _principal_axes(vectors: DataFrame, n_coordinates: int) -> np.ndarray:
 
 def _locate(vectors: pa.Array, axes: np.ndarray, epsilon: float) -> pa.Array:
     """Each vector's projected ``point``, and its ``cell`` as bytes that sort in grid order."""
-    points = np.zeros((len(vectors), axes.shape[1] + 1))
+    points = np.zeros((len(vectors), axes.shape[1] + 1), np.float32)
     for rows, matrix, norms in _by_length(vectors):
         points[rows, :-1] = _project(matrix / norms, axes)
         # A last coordinate puts vectors of unequal length out of each other's reach.
         points[rows, -1] = 3 * matrix.shape[1]
     cells = (np.floor(points[:, :-1] / epsilon) + 2**15).astype(">u2")
     keys = binary_array(cells.ravel(), np.arange(len(cells) + 1) * axes.shape[1]).cast(pa.binary())
-    located = [pa.array(list(points), pa.list_(pa.float64())), keys]
-    return pa.StructArray.from_arrays(located, ["point", "cell"])
+    lists = pa.FixedSizeListArray.from_arrays(points.ravel(), points.shape[1])
+    return pa.StructArray.from_arrays([lists.cast(pa.list_(pa.float32())), keys], ["point", "cell"])
 
 
 def _close_leaves(
@@ -186,7 +192,7 @@ def _join_blocks(axes: np.ndarray, threshold: float, epsilon: float, pair: pa.Ta
     ids, n_copies, blocks = (pair[name].to_numpy() for name in ("id", "n_copies", "block"))
     n_links, roots = np.zeros(len(pair), np.int64), np.arange(len(pair))
     for rows, matrix, norms in _by_length(pair["vector"]):
-        units = (matrix / norms).astype(np.float32)
+        units = np.divide(matrix, norms, out=np.empty(matrix.shape, np.float32))
         sides = (pair[side][0].as_py() for side in ("left", "right"))
         intervals = (range(*np.searchsorted(blocks[rows], (side, side + 1))) for side in sides)
         for left, right in _close_leaves(_project(units, axes), *intervals, epsilon):

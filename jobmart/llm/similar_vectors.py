@@ -13,7 +13,7 @@ from jobmart.sources.scratch import ScratchScope, ScratchTable
 def find_similar_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    block_values: int = 1 << 19,
+    block_values: int = 1 << 22,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -22,7 +22,7 @@ def find_similar_vectors(
     Two rows are linked if their cosine, in double precision, is at least ``threshold``; identical
     vectors always are, and are searched as one. ``n_links`` counts the other rows linked directly.
     ``component_id`` is the least id that links lead to, and that row is ``kept``. A task compares
-    two blocks of about ``block_values`` numbers each.
+    two blocks of up to about ``block_values`` numbers each; their size changes no result.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing,
     and so does a row with a null id. Vectors of unequal length are never linked. Rows that repeat

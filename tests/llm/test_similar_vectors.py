@@ -44,6 +44,13 @@ def test_most_blocks_are_skipped_when_a_few_directions_dominate(spark):
     assert order.close_blocks().count() < 0.12 * math.comb(201, 2)
 
 
+def test_blocks_grow_with_the_rows_instead_of_multiplying(spark):
+    rows = spark.range(3000).selectExpr("id", "array(sin(id), cos(id)) AS vector", "1L AS n_copies")
+    n_blocks = GridOrder(rows, 0.95, block_values=1 << 22).n_blocks
+    n_cores = spark.sparkContext.defaultParallelism
+    assert math.comb(n_blocks - 1, 2) < n_cores <= math.comb(n_blocks + 1, 2)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     expected = [
         (1, None, 0, 1),
