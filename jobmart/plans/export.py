@@ -80,11 +80,15 @@ def _dated_skills(tables: StarSchema, selection: Selection) -> DataFrame:
 def _in_id_order(widen: Callable, facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     """Widen and sort. A wide row has some twenty times the bytes of its fact.
 
-    A broadcast join leaves rows in their partition. So while the dimensions are small enough for
-    one, the thin facts are shuffled into id ranges and the labels never cross the network.
+    A broadcast join leaves rows in their partition and their order. So while the dimensions are
+    small enough for one, only the thin facts are shuffled into id ranges and sorted, and the labels
+    neither cross the network nor spill to disk.
     """
     if not all(fits_broadcast(rows) for rows in dimensions.values()):
         return widen(facts, dimensions).orderBy("general_id")
     broadcast = {name: F.broadcast(rows) for name, rows in dimensions.items()}
-    ranges = facts.repartitionByRange(numeric_advert_id())
-    return widen(ranges, broadcast).sortWithinPartitions("general_id")
+    ranges = facts.repartitionByRange(numeric_advert_id()).sortWithinPartitions(numeric_advert_id())
+    # The optimiser drops a sort below a join, unless a step in between depends on the row order.
+    ordered = ranges.where(F.monotonically_increasing_id() >= 0)
+    # This guarantees the order, and costs nothing where Spark sees that the joins have kept it.
+    return widen(ordered, broadcast).sortWithinPartitions("general_id")
