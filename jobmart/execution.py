@@ -1,5 +1,6 @@
 """Helpers for running Spark jobs: spreading work and overlapping jobs."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -9,6 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# So many thin rows take a few hundred megabytes in a sort or a hash table.
+ROWS_PER_TASK = 1_000_000
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the whole cluster busy."""
@@ -25,6 +29,20 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def tasks_for(n_rows: int) -> int:
+    """How many tasks must share some rows, so that each can hold its part in memory."""
+    return math.ceil(n_rows / ROWS_PER_TASK)
+
+
+def spread_by_size(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for steps that will sort or hash ``n_rows`` rows in all.
+
+    Codes take a few bytes a row in a file or a shuffle, and a hundred or more in memory, so tasks
+    that Spark sizes by bytes get too many. Here more rows make more tasks instead of larger ones.
+    """
+    return frame.repartition(max(tasks_for(n_rows), task_count(frame.sparkSession)), *keys)
+
+
 def spread_if_small(scan: DataFrame, *keys: str, share: float = 0.25) -> DataFrame:
     """Spread a table that is stored in too few bytes for Spark to read it with many tasks.
 

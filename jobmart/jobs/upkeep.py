@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.execution import union_all
+from jobmart.execution import spread_by_size, union_all
 from jobmart.functions.values import zero_if_null
 from jobmart.jobs.workspace import full_copy, own_warehouse, warehouse_copy
 from jobmart.operators.baskets import baskets
@@ -136,8 +136,11 @@ def skill_demand(tables: StarSchema, snapshots: DataFrame) -> DataFrame:
     """The postings of some snapshots that ask for each skill, per month and level-5 occupation."""
     snapshot_ids = snapshots.agg(F.collect_set("snapshot_id")).scalar()
     is_wanted = F.array_contains(snapshot_ids, F.col("snapshot_id"))
-    postings = tables.postings().where(is_wanted).join(snapshots, "snapshot_id")
-    asking = postings.join(baskets(tables.skills().where(is_wanted)), POSTING_KEY)
-    cell = ["year", "month", OCCUPATION.key, SKILL]
-    uses = asking.withColumn(SKILL, F.explode("skills")).select(*POSTING_KEY, *cell)
-    return count_rows(uses.distinct(), *cell)
+    dated = tables.postings().where(is_wanted).join(snapshots, "snapshot_id")
+    group = ["year", "month", OCCUPATION.key]
+    facts = dated.select(*POSTING_KEY, *group), tables.skills().where(is_wanted)
+    n_rows = union_all(facts).count()
+    postings, skills = (spread_by_size(rows, n_rows, *POSTING_KEY) for rows in facts)
+    # A basket has no skill twice, so only the postings need to be rid of copies.
+    asking = postings.distinct().join(baskets(skills), POSTING_KEY)
+    return count_rows(asking.withColumn(SKILL, F.explode("skills")), *group, SKILL)
