@@ -7,7 +7,7 @@ reduce the skills to one row per posting first, it does, which shuffles about an
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmart.execution import union_all
+from jobmart.execution import spread_by_size, union_all
 from jobmart.functions.values import non_empty
 from jobmart.operators.counting import at_each_level, count_rows, top_per_group
 from jobmart.schema import OCCUPATION, POSTING_KEY, SECTOR, SKILL, SKILL_DICTIONARY
@@ -117,7 +117,8 @@ def skill_hierarchy_rollup(
 
     per_skill = per_level(count_rows(skills, SKILL, name="n_skill_rows"), "n_skill_rows")
     # With a posting's rows in one partition, all four distinct counts need no further shuffle.
-    per_posting = per_level(skills.repartition(*POSTING_KEY), *POSTING_KEY).distinct()
+    by_posting = spread_by_size(skills, skills.count() * len(levels), *POSTING_KEY)
+    per_posting = per_level(by_posting, *POSTING_KEY).distinct()
     counts = union_all([per_skill, count_rows(per_posting, "level", "code")])
     return counts.groupBy("level", "code").agg(
         F.sum("n_skill_rows").alias("n_skill_rows"),
