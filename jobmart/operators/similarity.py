@@ -6,10 +6,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.execution import spread, union_all
+from jobmart.execution import spread, spread_by_size, union_all
 from jobmart.operators.baskets import baskets, pick_skill
 from jobmart.operators.counting import count_rows
 from jobmart.operators.vocabulary import Vocabulary
@@ -52,18 +52,19 @@ def similar_postings(skills: DataFrame, threshold: Fraction, min_skills: int) ->
     Postings with equal skills are searched as one set, and expanded only for the result.
     """
     rarest_first = baskets(Vocabulary(skills, "n_postings").encode(skills))
-    set_id = F.unhex(F.sha2(F.concat(F.col("skills").cast("string"), "snapshot_id"), 256))
-    postings = materialise(
-        rarest_first.where(F.size("skills") >= min_skills).withColumn("set", set_id)
-    )
-    sets = materialise(count_rows(postings, "set", "snapshot_id", "skills"))
+    postings = materialise(rarest_first.where(F.size("skills") >= min_skills))
+    content = ["snapshot_id", "skills"]
+    # Every signature carries the id of its set, so that is a mere number. Writing it fixes it.
+    numbered = count_rows(postings, *content).withColumn("set", F.monotonically_increasing_id())
+    sets = materialise(numbered)
     equal = sets.where("n_postings > 1").selectExpr(
         "set AS set_a", "set AS set_b", "size(skills) AS n_shared", "1D AS jaccard"
     )
     matches = _similar_sets(sets, threshold, min_skills).unionByName(equal)
 
-    side_a = postings.selectExpr("snapshot_id", "general_id AS id_a", "set AS set_a")
-    side_b = postings.selectExpr("general_id AS id_b", "set AS set_b")
+    members = materialise(postings.join(sets, content).select("snapshot_id", "general_id", "set"))
+    side_a = members.selectExpr("snapshot_id", "general_id AS id_a", "set AS set_a")
+    side_b = members.selectExpr("general_id AS id_b", "set AS set_b")
     pairs = join_in_tiles(matches.join(side_a, "set_a"), side_b, ["set_b"])
     return pairs.where("set_a != set_b OR id_a < id_b").select(
         "snapshot_id",
@@ -76,19 +77,23 @@ def similar_postings(skills: DataFrame, threshold: Fraction, min_skills: int) ->
 
 def _similar_sets(sets: DataFrame, threshold: Fraction, min_skills: int) -> DataFrame:
     signatures = _signatures(sets, threshold, min_skills)
-    # Nearly all signatures are unique, and finding that out shuffles nothing but their hashes.
-    shared = materialise(count_rows(signatures, "signature", name="n_sets").where("n_sets > 1"))
-    signatures = materialise(signatures.join(shared, "signature", "left_semi"))
-    side_a, side_b = (signatures.toDF("signature", f"set_{s}", f"size_{s}") for s in "ab")
+    # Nearly all signatures are unique, and get no further than this one shuffle.
+    gathered = spread_by_size(signatures, signatures.count(), "signature")
+    counted = gathered.withColumn("n_sets", F.count("*").over(Window.partitionBy("signature")))
+    shared = materialise(counted.where("n_sets > 1").drop("n_sets"))
+    side_a, side_b = (shared.toDF("signature", f"set_{s}", f"size_{s}", f"bits_{s}") for s in "ab")
 
     def reaches(n_shared: Column) -> Column:
         n_either = F.col("size_a") + F.col("size_b") - n_shared
         return n_shared * threshold.denominator >= n_either * threshold.numerator
 
+    # Each bit that differs stands for at least one skill that only one of the sets has.
+    n_apart = F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    n_at_most = F.shiftright(F.col("size_a") + F.col("size_b") - n_apart, 1)
     candidates = (
         join_in_tiles(side_a, side_b, ["signature"])
-        .where((F.col("set_a") < F.col("set_b")) & reaches(F.least("size_a", "size_b")))
-        .drop("signature")
+        .where((F.col("set_a") < F.col("set_b")) & reaches(F.least("size_a", "size_b", n_at_most)))
+        .drop("signature", "bits_a", "bits_b")
         .distinct()
     )
     for side in "ab":
@@ -107,19 +112,22 @@ def _signatures(sets: DataFrame, threshold: Fraction, min_skills: int) -> DataFr
     only so many to spare. With skills ordered rarest first, the first k that two sets share must
     then lie within the first ``spare + k`` of each. Every k of those make a signature. The smaller
     set of a pair decides k, so a set also signs for the smallest partner that it can have.
+
+    Each comes with its ``set``, the set's ``size``, and its skills folded into 64 ``bits``.
     """
     size = F.size("skills").cast("long")
     least_shared = F.ceil(size * threshold.numerator / threshold.denominator)
+    bits = F.expr("aggregate(skills, 0L, (bits, code) -> bits | shiftleft(1L, code % 64))")
     parts, above = [], 0
     for length, up_to in _SIGNATURE_LENGTHS.items():
         picks = [f"pick_{n}" for n in range(min(length, math.ceil(min_skills * threshold)))]
         signing = sets.where((size > above) & (least_shared <= up_to))
-        signing = signing.withColumn("place", F.lit(-1))
+        signing = signing.withColumns({"place": F.lit(-1), "bits": bits})
         for n_picked, pick in enumerate(picks):
             last = (size - least_shared + n_picked).cast("int")
             signing = pick_skill(signing, pick, F.col("place") + 1, last)
         signature = F.xxhash64("snapshot_id", *picks).alias("signature")
-        parts.append(signing.select(signature, "set", size.alias("size")))
+        parts.append(signing.select(signature, "set", size.alias("size"), "bits"))
         above = up_to
     return union_all(parts)
 
