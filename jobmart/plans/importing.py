@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.execution import union_all
-from jobmart.schema import PRIMARY_KEYS, WAREHOUSE_SCHEMAS
+from jobmart.execution import spread_by_size, union_all
+from jobmart.schema import FACT_TABLES, PRIMARY_KEYS, WAREHOUSE_SCHEMAS
 from jobmart.sources.findings import report
 from jobmart.sources.scratch import ScratchTable
 from jobmart.sources.warehouse import IMPORT_LABEL, Warehouse
@@ -61,8 +61,11 @@ def _audit_keys(tables: Mapping[str, DataFrame], stored: Warehouse) -> DataFrame
 
     offered = (keys_of(name, rows, True) for name, rows in tables.items())
     present = (keys_of(name, stored.table(name), False) for name in tables)
+    keys = union_all([*offered, *present])
+    # Nearly all keys are those of facts, and distinct: grouping before the shuffle saves nothing.
+    n_facts = keys.where(F.col("table_name").isin(*FACT_TABLES)).count()
     per_key = (
-        union_all([*offered, *present])
+        spread_by_size(keys, n_facts, "table_name", "key")
         .groupBy("table_name", "key")
         .agg(F.count_if("is_offered").alias("n_offered"), F.count("*").alias("n_rows"))
         .where("n_offered > 0")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from jobmart.execution import empty_frame, run_together, union_all
+from jobmart.execution import empty_frame, run_together, tasks_for, union_all
 from jobmart.schema import DIMENSIONS, FACT_TABLES, POSTING_KEY, WAREHOUSE_SCHEMAS, struct_of
 from jobmart.sources.findings import report
 from jobmart.sources.lock import publish_after
@@ -271,19 +271,31 @@ class Load:
         self.is_abandoned = False
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write this load's rows of one table, and return them as read back.
+        """Write this load's rows of one table, and return them as read back."""
+        if name in FACT_TABLES:
+            self.write_facts(name, rows, tasks_for(rows.count()))
+        else:
+            rows.write.parquet(self._new_folder(name))
+        return self.read(name, rows.schema)
+
+    def write_facts(self, name: str, rows: DataFrame, n_tasks: int) -> None:
+        """Write this load's rows of a fact table, which are enough work for ``n_tasks``.
 
         Facts are cut into even ranges of postings. So a large snapshot is written in parallel, a
-        small one becomes one file, and a search for an id opens one file of each snapshot.
+        small one becomes one file, and a search for an id opens one file of each snapshot. Spark
+        chooses the number of ranges only where there is less than a task's work for each core.
         """
+        if n_tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            in_ranges = rows.repartitionByRange(n_tasks, *POSTING_KEY)
+        else:
+            in_ranges = rows.repartitionByRange(*POSTING_KEY)
+        writer = in_ranges.sortWithinPartitions(POSTING_KEY).write.partitionBy("snapshot_id")
+        writer.parquet(self._new_folder(name))
+
+    def _new_folder(self, name: str) -> str:
         folder = self._folders[name] = OwnLocation(self._warehouse.root / name, "load_id=", self.id)
         Load.of_this_run[self.id] = self
-        if name in FACT_TABLES:
-            in_ranges = rows.repartitionByRange(*POSTING_KEY).sortWithinPartitions(POSTING_KEY)
-            in_ranges.write.partitionBy("snapshot_id").parquet(str(folder))
-        else:
-            rows.write.parquet(str(folder))
-        return self.read(name, rows.schema)
+        return str(folder)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """What this load has written to a table. It may have more columns than readers see."""
