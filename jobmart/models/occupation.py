@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobmart.execution import spread_by_size
 from jobmart.models.training import FIRST_TEST_YEAR, NothingToLearnFrom, split_by_year
 from jobmart.operators.baskets import baskets
 from jobmart.operators.counting import count_rows
 from jobmart.schema import OCCUPATION, POSTING_KEY, SKILL
-from jobmart.sources.scratch import ScratchScope, ScratchTable, materialise
+from jobmart.sources.scratch import ScratchScope, ScratchTable
 from jobmart.sources.warehouse import open_tables
 
 log = logging.getLogger(__name__)
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 _SMOOTHING = 0.1
 # Logarithms are added as whole multiples of a millionth, so that their order does not matter.
 _UNITS = 10**6
+# A model with up to so many pairs of a skill and an occupation, some 50 MB, is broadcast.
+_BROADCAST_PAIRS = 1_000_000
 
 
 def classify_occupation(
@@ -51,7 +54,9 @@ def classify_occupation(
             commonest=F.min_by("occupation", F.struct(-F.col("n_postings"), "occupation")),
         )
         commonest = F.lit(classes.metrics["commonest"])
-        predicted = later.join(_likeliest(later, training, classes.rows), POSTING_KEY, "left")
+        n_scores = (examples.n_rows - examples.metrics["n_training"]) * classes.n_rows
+        likeliest = _likeliest(later, training, classes.rows, n_scores)
+        predicted = later.join(likeliest, POSTING_KEY, "left")
         answer = F.coalesce("occupation", commonest).alias("predicted_occupation")
         result = ScratchTable(
             predicted.select(*POSTING_KEY, stated, answer),
@@ -62,22 +67,34 @@ def classify_occupation(
         return scope.keep(result).rows
 
 
-def _likeliest(postings: DataFrame, training: DataFrame, classes: DataFrame) -> DataFrame:
+def _likeliest(
+    postings: DataFrame, training: DataFrame, classes: DataFrame, n_scores: int
+) -> DataFrame:
     """Each posting's best ``occupation``; a tie goes to the least code.
 
     An occupation starts out as if it had asked for none of the skills, and gains for each that it
-    did.
+    did. A skill's gains are many times the size of its key, so a posting is brought to the task
+    that scores it before they are looked up. They are shuffled only if the model is too large to
+    broadcast. ``n_scores`` is the number of postings times that of the occupations.
     """
     uses = training.select("occupation", F.explode("skills").alias(SKILL))
-    counts = materialise(count_rows(uses, SKILL, "occupation", name="n"))
+    counts = ScratchTable(count_rows(uses, SKILL, "occupation", name="n"))
     gain = _whole_log(F.col("n") / _SMOOTHING + 1).alias("gain")
     gains = F.collect_list(F.struct("occupation", gain)).alias("gains")
-    model = ScratchTable(counts.groupBy(SKILL).agg(gains))
-    evidence = (
-        postings.select(*POSTING_KEY, F.explode("skills").alias(SKILL))
-        .join(model.rows, SKILL)
+    model = ScratchTable(counts.rows.groupBy(SKILL).agg(gains))
+    is_small = counts.n_rows <= _BROADCAST_PAIRS
+    entries, classes = (F.broadcast(rows) if is_small else rows for rows in (model.rows, classes))
+    known = (
+        spread_by_size(postings, n_scores, *POSTING_KEY)
+        .select(*POSTING_KEY, F.explode("skills").alias(SKILL))
+        .join(entries, SKILL, "left_semi")
         .withColumn("n_known", F.count("*").over(Window.partitionBy(POSTING_KEY)))
-        .select(*POSTING_KEY, "n_known", F.inline("gains"))
+        .join(entries, SKILL)
+    )
+    if not is_small:
+        known = spread_by_size(known, n_scores, *POSTING_KEY)
+    evidence = (
+        known.select(*POSTING_KEY, "n_known", F.inline("gains"))
         .groupBy(*POSTING_KEY, "n_known", "occupation")
         .agg(F.sum("gain").alias("gain"))
     )
