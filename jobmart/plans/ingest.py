@@ -1,8 +1,10 @@
-"""Loading deliveries into the warehouse: reduce, write, audit, publish.
+"""Loading deliveries into the warehouse: reduce, audit, write, publish.
 
 Any number of snapshots go through the same few Spark jobs together, and still succeed or fail
-one by one. Their wide records are reduced to thin facts, which are written once, to the folders of
-an unpublished load, and audited there. The snapshots that pass appear in the warehouse all at once.
+one by one. Their wide records are reduced to thin facts, which are audited while they lie in a few
+large files. Those of the snapshots that pass are written to the folders of an unpublished load, and
+appear in the warehouse all at once. There is a folder for each snapshot, and listing and opening
+thousands of them is slow, so a load never reads them back.
 
 Imported facts may lack a catalogue row. A delivery of their snapshot is added to them and audited
 with them; only an overwrite takes rows away.
@@ -20,6 +22,7 @@ Every offered snapshot ends with the first ``status`` that applies:
 """
 
 import logging
+import math
 import re
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
@@ -29,7 +32,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from jobmart.execution import run_together, union_all
+from jobmart.execution import run_together, tasks_for, union_all
 from jobmart.functions.snapshots import SNAPSHOT_ID_FORMAT, id_parts, is_valid_id
 from jobmart.functions.values import non_empty
 from jobmart.operators.dimensions import as_dimension, new_entries, new_skills
@@ -58,6 +61,8 @@ SKIPPED = "skipped"
 
 _BAD_ID = "the id is not REGION_YEAR_MONTH"
 _MISSING = "no archive of kind %s"
+# However few rows a snapshot has, it costs the task that writes it a folder and a file.
+_SNAPSHOTS_PER_TASK = 50
 
 
 class SnapshotRejected(RuntimeError):
@@ -139,26 +144,31 @@ class Ingestion:
         is_accepted = F.col("status") == INGESTED
         with ScratchScope() as scope:
             records = self._deliveries.read(snapshots, stored.report_dir)
-            (postings, counts), stored_entries = run_together(
-                stored.spark,
-                [lambda: self._write_facts(load, records, snapshots), stored.dimension_entries],
+            (postings, skills, counts), stored_entries = run_together(
+                stored.spark, [lambda: self._reduce(records, snapshots), stored.dimension_entries]
             )
             verdicts = _judge(snapshots, records.unsound, counts)
             outcomes = scope.keep(self._reported(verdicts, n_accepted=F.count_if(is_accepted)))
             accepted, n_accepted = outcomes.rows.where(is_accepted), outcomes.metrics["n_accepted"]
             if not n_accepted:
-                load.remove_files()
+                load.abandon()
                 return StagedLoad(load, outcomes.rows, 0)
 
-            skills = records.skill_entries
-            if n_accepted < outcomes.n_rows:
-                rejected = outcomes.rows.where(~is_accepted).select("snapshot_id").toArrow()
-                load.remove_facts(set(rejected[0].to_pylist()))
-                postings = load.read("fact_postings", postings.schema)
-                skills = skills.join(accepted, "snapshot_id", "left_semi")
+            def of_accepted(rows: DataFrame) -> DataFrame:
+                is_all = n_accepted == outcomes.n_rows
+                return rows if is_all else rows.join(accepted, "snapshot_id", "left_semi")
+
+            def write_facts(name: str, facts: ScratchTable) -> None:
+                rows = of_accepted(facts.rows).select(WAREHOUSE_SCHEMAS[name].names)
+                n_tasks = max(tasks_for(facts.n_rows), math.ceil(n_accepted / _SNAPSHOTS_PER_TASK))
+                load.write_facts(name, rows, n_tasks)
+
+            kept, entries = of_accepted(postings.rows), of_accepted(records.skill_entries)
             writes = [
-                lambda: insert_posting_dimensions(load, postings, records.postings, stored_entries),
-                lambda: insert_skills(load, skills, stored.table(SKILL_DICTIONARY.table)),
+                lambda: write_facts("fact_postings", postings),
+                lambda: write_facts("fact_skills", skills),
+                lambda: insert_posting_dimensions(load, kept, records.postings, stored_entries),
+                lambda: insert_skills(load, entries, stored.table(SKILL_DICTIONARY.table)),
                 lambda: load.write("dim_snapshot", _catalogue_rows(accepted)),
             ]
             if self._overwrite:
@@ -166,28 +176,30 @@ class Ingestion:
             run_together(stored.spark, writes)
         return StagedLoad(load, outcomes.rows, n_accepted)
 
-    def _write_facts(
-        self, load: Load, records: Records, snapshots: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The postings as written, and the audit of all facts that the snapshots would have."""
+    def _reduce(
+        self, records: Records, snapshots: DataFrame
+    ) -> tuple[ScratchTable, ScratchTable, DataFrame]:
+        """The postings and skills to add, and the audit of all facts the snapshots would have."""
 
         def staying(name: str) -> DataFrame:
             facts = self._warehouse.imported_facts(name).where(F.lit(not self._overwrite))
             return facts.join(snapshots, "snapshot_id", "left_semi")
 
-        def write_postings() -> tuple[DataFrame, DataFrame]:
-            added = load.write("fact_postings", posting_facts(records.postings, records.companies))
+        def reduce_postings() -> tuple[ScratchTable, DataFrame]:
+            added = ScratchTable(posting_facts(records.postings, records.companies))
             earlier = staying("fact_postings").select(POSTING_KEY).dropna().distinct()
-            return added, earlier.union(added.select(POSTING_KEY))
+            return added, earlier.union(added.rows.select(POSTING_KEY))
 
-        def write_skills() -> DataFrame:
+        def reduce_skills() -> tuple[ScratchTable, DataFrame]:
             earlier = staying("fact_skills")
-            new = skill_facts(records.skill_keys).join(earlier, SKILL_FACT_KEY, "left_anti")
-            return earlier.unionByName(load.write("fact_skills", new))
-
-        writes = [write_postings, write_skills]
-        (added, postings), skills = run_together(self._warehouse.spark, writes)
-        return added, audit(postings, skills)
+            delivered = skill_facts(records.skill_keys)
+            added = ScratchTable(delivered.join(earlier, SKILL_FACT_KEY, "left_anti"))
+            return added, earlier.unionByName(added.rows)
+
+        (postings, all_postings), (skills, all_skills) = run_together(
+            self._warehouse.spark, [reduce_postings, reduce_skills]
+        )
+        return postings, skills, audit(all_postings, all_skills)
 
     def _reported(self, outcomes: DataFrame, **aggregates: Column) -> ScratchTable:
         """Compute the statuses of some snapshots, and report those that are rejected."""
