@@ -1,5 +1,6 @@
 """Deliveries waiting to be loaded, either zipped in a folder or unpacked into tables."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -24,7 +25,13 @@ from jobmart.schema import (
 )
 from jobmart.sources.archives import UnsoundArchive, delivery_archives, missing_kinds
 from jobmart.sources.folders import Folder
-from jobmart.sources.records import checked_fields, cut_archives, each_block, unsound_archives
+from jobmart.sources.records import (
+    BLOCK_BYTES,
+    checked_fields,
+    cut_archives,
+    each_block,
+    unsound_archives,
+)
 from jobmart.sources.scratch import ScratchTable
 from jobmart.sources.tables import read_table
 
@@ -40,6 +47,8 @@ _PARSED = struct_of(
     ("skills", T.ArrayType(T.StringType())),
     *SKILL_DICTIONARY.columns,
 )
+# About what the columns of a parsed block take in memory besides its text.
+_BLOCK_OVERHEAD = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -128,15 +137,31 @@ class ZippedDeliveries:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Check and parse each block once, whatever is read from it later."""
-    schema = to_arrow_schema(_PARSED)
-    for block in each_block(batches):
+    """Check and parse each block once, whatever is read from it later.
+
+    So wide a batch costs more than the records of a small archive do, so these share their batches.
+    """
+    schema, blocks = to_arrow_schema(_PARSED), each_block(batches)
+    while parts := _next_parts(blocks):
+        for pieces in parts.values():
+            rows = pa.concat_tables(pieces).combine_chunks()
+            padded = pa.concat_tables([schema.empty_table(), rows], promote_options="default")
+            yield from padded.to_batches()
+
+
+def _next_parts(blocks: Iterator[dict]) -> dict[str, list[pa.Table]]:
+    """By part, the rows of the next full block, or of as many small ones as amount to one."""
+    parts, n_bytes = defaultdict(list), 0
+    for block in blocks:
         for part, rows in _parts_of(block).items():
             origin = {"file_name": block["file_name"], "snapshot_id": block["snapshot_id"]}
             for name, value in {**origin, "part": part}.items():
-                rows = rows.append_column(name, pa.repeat(value, len(rows)))
-            padded = pa.concat_tables([schema.empty_table(), rows], promote_options="default")
-            yield from padded.to_batches()
+                rows = rows.append_column(name, pa.repeat(pa.scalar(value, pa.string()), len(rows)))
+            parts[part].append(rows)
+        n_bytes += (block["n_bytes"] or 0) + _BLOCK_OVERHEAD
+        if n_bytes >= BLOCK_BYTES:
+            break
+    return parts
 
 
 def _parts_of(block: dict) -> dict[str, pa.Table]:
